@@ -78,7 +78,9 @@ def to_database(spark: SparkSession, source: str, url: str, schema: str) -> Outc
     """Replace the tables in a database's schema by those that `stage` or `model` wrote."""
     written = Store(spark, source).snapshot()
     keys = {table: key for table, key in PRIMARY_KEYS.items() if table in written}
-    return Database(spark, url, schema).replace_tables({name: written.read(name) for name in keys or [staging.STAGING]}, keys)
+    return Database(spark, url, schema).replace_tables(
+        {name: written.read(name) for name in keys or [staging.STAGING]}, keys
+    )
 
 
 def _exports(store: Store) -> Outcome:
@@ -87,7 +89,14 @@ def _exports(store: Store) -> Outcome:
     return {name: {"rows": rows, "path": written.path(name)} for name, rows in sorted(counts)}
 
 
-COMMANDS = {"clean": clean, "stage": stage, "model": model, "export": export_csv, "run": run, "to-database": to_database}
+COMMANDS = {
+    "clean": clean,
+    "stage": stage,
+    "model": model,
+    "export": export_csv,
+    "run": run,
+    "to-database": to_database,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,7 +110,9 @@ def _parser() -> argparse.ArgumentParser:
                 arguments.add_argument(parameter.name)
             else:
                 action = "store_true" if parameter.default is False else "store"
-                arguments.add_argument(f"--{parameter.name.replace('_', '-')}", action=action, default=parameter.default)
+                arguments.add_argument(
+                    f"--{parameter.name.replace('_', '-')}", action=action, default=parameter.default
+                )
     return parser
 
 

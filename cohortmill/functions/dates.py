@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortmill.functions.text import strip
-
 # Accepted layouts in order of preference: day-first wins over month-first.
 DATE_LAYOUTS = ("Y-M-D", "D/M/Y", "D-M-Y", "M/D/Y", "Y/M/D", "Y-M-D h:m:s", "D.M.Y", "YYYYMMDD", "D Month Y")
 
@@ -34,7 +32,7 @@ def lenient_date(value: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column
     One pattern covers all layouts and rewrites the text as year-month-day. Trying them in turn with
     ``try_to_date`` would raise and catch a JVM exception for every layout that does not fit.
     """
-    text = strip(value.cast("string"))
+    text = value.cast("string")
     in_digits = [layout for layout in layouts if "Month" not in layout]
     in_words = [layout for layout in layouts if "Month" in layout]
     readings = []
@@ -61,7 +59,9 @@ def _year_month_day(text: Column, layouts: Sequence[str]) -> Column:
         "".join(f"${group}" for group, filled in enumerate(captured, 1) if filled == part)
         for part in ("year", "month", "day")
     )
-    return F.nullif(F.regexp_replace(text, rf"(?s)\A(?:{choices}|.*)\z", reordered), F.lit("--"))
+    padding = r"\p{IsWhite_Space}*+"
+    fitting_or_not = rf"(?s)\A{padding}(?:(?:{choices}){padding}|.*)\z"
+    return F.nullif(F.regexp_replace(text, fitting_or_not, reordered), F.lit("--"))
 
 
 def strict_date(text: Column) -> Column:

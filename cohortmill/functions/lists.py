@@ -15,6 +15,11 @@ def split_list(text: Column, separator: str = ";") -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{solid}(?:[^{mark}]*{solid})?"), 0)
 
 
+def has_items(text: Column, separator: str = ";") -> Column:
+    """Whether a list holds anything besides separators and white space. Never null."""
+    return text.isNotNull() & text.rlike(rf"[^{re.escape(separator)}\p{{IsWhite_Space}}]")
+
+
 def item_set(text: Column, separator: str = ";") -> Column:
     """The distinct items of a list in code-point order."""
     return F.sort_array(F.array_distinct(split_list(text, separator)))

@@ -25,6 +25,9 @@ _GAP = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD = r"\p{L}\p{N}_"
 
+# Most cells need no rewriting, and telling so costs a fraction of a rewrite that changes nothing.
+_ONLY_PLAIN_SPACES = r"\A[ -~\xa1-\x{167f}]*\z"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
@@ -33,21 +36,26 @@ def strip(text: Column) -> Column:
 
 def squeeze_whitespace(value: Column) -> Column:
     """Trim, and collapse inner white space to one space. Blank text becomes ``''``."""
-    anything_but_a_lone_space = rf"{_GAP}(?:{_GAP}++|(?<! ))"
-    return F.trim(F.regexp_replace(value.cast("string"), anything_but_a_lone_space, " "))
+    text = value.cast("string")
+    is_tidy = text.rlike(_ONLY_PLAIN_SPACES) & ~text.contains("  ")
+    return F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, f"{_GAP}+", " ")))
 
 
 def name_case(value: Column, particles: Sequence[str] = FRENCH_PARTICLES) -> Column:
     """Squeeze a name and capitalise each run of letters but the particles: ``d'Orval-Bruzac``.
 
-    ``initcap`` only starts a word after a space. Squeezed text holds no tab or line feed, so real
-    spaces can hide as tabs while a space marks each letter to capitalise. The leading line feed
-    keeps a particle in first place lower case.
+    ``initcap`` only starts a word after a space. So the gaps of the name hide as tabs, with one more in
+    front, while a space marks each letter to capitalise.
     """
-    hidden = F.concat(F.lit("\n"), F.replace(F.lower(squeeze_whitespace(value)), F.lit(" "), F.lit("\t")))
-    particle = rf"[^{_WORD}](?:{'|'.join(particles)})(?![{_WORD}])" if particles else "(?!)"
-    before_a_capital = rf"(?=[^{_CASED}][{_CASED}])(?!{particle})(?s:.)"
-    return F.translate(F.initcap(F.regexp_replace(hidden, before_a_capital, "$0 ")), "\t \n", " ")
+    text = value.cast("string")
+    tabbed = F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), f"{_GAP}+", "\t")
+    particle = rf"(?:{'|'.join(particles)})(?![{_WORD}])" if particles else "(?!)"
+    before_a_capital = rf"(?![^{_WORD}]{particle})[^{_CASED}](?=[{_CASED}])"
+    capitalised = F.replace(F.initcap(F.regexp_replace(tabbed, f"(?![a-z]){before_a_capital}", "$0 ")), F.lit(" "))
+
+    tidy_word = f"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{{{max(map(len, particles), default=0)},}}"
+    is_tidy = text.rlike(rf"\A{tidy_word}(?:[ -]{tidy_word})?\z")
+    return F.when(is_tidy, text).otherwise(F.trim(F.replace(capitalised, F.lit("\t"), F.lit(" "))))
 
 
 def fold_accents(text: Column) -> Column:
@@ -56,18 +64,20 @@ def fold_accents(text: Column) -> Column:
     Spark has no normalisation function, so this calls the ICU library that it ships. Use the result
     in a projection, because Spark does not allow ``java_method`` in join conditions or aggregates.
     """
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(True)
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.lower(
+        F.coalesce(F.when(beyond_ascii, F.regexp_replace(decomposed, _combining_mark(), "")), text, F.lit(""))
     )
-    return F.lower(F.regexp_replace(decomposed, _combining_mark(), ""))
 
 
 @cache
 def _combining_mark() -> str:
-    """A pattern for the characters of non-zero combining class, which rules out ASCII first."""
+    """A pattern for the characters of non-zero combining class, which settles Latin text in two steps."""
     marks = [point for point in range(sys.maxunicode) if unicodedata.combining(chr(point))]
-    runs = [list(run) for _, run in groupby(enumerate(marks), lambda item: item[1] - item[0])]
-    return r"[\P{ASCII}&&[" + "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs) + "]]"
+    runs = [[point for _, point in run] for _, run in groupby(enumerate(marks), lambda item: item[1] - item[0])]
+    latin, *others = (f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    return rf"(?=[{chr(marks[0])}-{chr(marks[-1])}])(?:[{latin}]|[{''.join(others)}])"
 
 
 def company_key(name: Column, legal_forms: Sequence[str] = LEGAL_FORMS) -> Column:

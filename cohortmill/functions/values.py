@@ -36,15 +36,24 @@ def boolean_label(flag: Column, missing: str | None = "NULL") -> Column:
 
 
 def lenient_integer(value: Column) -> Column:
-    """The value of a decimal number that is whole and fits 32 bits (``2020.0``), else null."""
-    text = strip(value.cast("string"))
+    """The value of a decimal number that is whole and fits 32 bits (``2020.0``), else null.
+
+    The rare hard case runs inside ``transform``, which strips the text once for its many uses. It
+    also makes Spark compile the surrounding projection as small methods: fused into a single one, a
+    row's 17 cleaners are too long for the JVM's JIT compiler and run much slower.
+    """
+    text = value.cast("string")
+    any_decimal = F.transform(F.array(strip(text)), _whole_value)[0]
+    return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("int")).otherwise(any_decimal)
+
+
+def _whole_value(text: Column) -> Column:
     number = text.try_cast("double")
     whole = number.try_cast("int")
     # A double hides a fraction beyond its precision, so the significant digits must agree too.
     digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     is_whole = (number == whole) & (digits == F.btrim(whole.cast("string"), F.lit("-0")))
-    is_decimal = text.rlike(r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
-    return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("int")).when(is_decimal & is_whole, whole)
+    return F.when(text.rlike(r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z") & is_whole, whole)
 
 
 def strict_integer(text: Column) -> Column:

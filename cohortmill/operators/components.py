@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the node within two hops whose hash is lowest."""
     both_ways = links.union(links.select("other", "node"))
-    node, other = (F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in links.columns)
+    node, other = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in links.columns
+    )
     one_hop = both_ways.groupBy("node").agg(F.min(F.least(node, other))).toDF("other", "nearby")
     two_hops = lookup(both_ways, one_hop, ["other"]).groupBy("node").agg(F.min("nearby")["id"].alias("leader"))
     return materialize(two_hops)

@@ -1,12 +1,15 @@
 """Primary key, uniqueness, not-null and foreign key checks for tables that cannot enforce them."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import lookup
+from cohortmill.operators.profiling import small_table
 from cohortmill.operators.rows import union_all
 
 
@@ -38,22 +41,31 @@ class ForeignKey:
 
 
 def check_keys(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> DataFrame:
-    """One row for each rule: ``table_name``, ``rule``, ``rows_checked`` and ``bad_rows``."""
-    tallies = [_tally(tables[rule.table], rule) for rule in rules]
-    return union_all(tallies).groupBy("table_name", "rule").agg(
-        F.sum("n").alias("rows_checked"), F.sum(F.when(F.col("is_bad"), F.col("n")).otherwise(0)).alias("bad_rows")
+    """One row for each rule: ``table_name``, ``rule``, ``rows_checked`` and ``bad_rows``.
+
+    The keys of all rules are stacked and counted in one shuffle.
+    """
+    keys = union_all(_keys(tables[rule.table], rule) for rule in rules)
+    types = {"table_name": "string", "rule": "string", "count": "bigint"}
+    even_if_empty = small_table(keys.sparkSession, [(rule.table, rule.name, 0) for rule in rules], types)
+    groups = keys.groupBy(*keys.columns).count().unionByName(even_if_empty, allowMissingColumns=True)
+    return groups.groupBy("table_name", "rule").agg(
+        F.sum("count").alias("rows_checked"),
+        F.expr("sum(if(unfilled OR count > 1 AND NOT may_share, count, 0))").alias("bad_rows"),
     )
 
 
-def _tally(table: DataFrame, rule: KeyRule) -> DataFrame:
-    def any_null(columns: Sequence[str]) -> str:
-        return " OR ".join([*(f"`{name}` IS NULL" for name in columns), "false"])
+def _keys(table: DataFrame, rule: KeyRule) -> DataFrame:
+    def any_null(columns: Sequence[str]) -> Column:
+        return reduce(operator.or_, map(F.isnull, columns), F.lit(False))
 
-    groups = table.groupBy(*rule.unique, F.expr(any_null(rule.not_null)).alias("_unfilled")).agg(F.count("*").alias("n"))
-    shared = f"n > 1 AND NOT ({any_null(rule.exempt_if_null)})" if rule.unique else "false"
-    even_if_empty = table.sparkSession.sql("SELECT 0L AS n, false AS is_bad")
-    verdicts = groups.selectExpr("n", f"_unfilled OR ({shared}) AS is_bad").union(even_if_empty)
-    return verdicts.withColumns({"table_name": F.lit(rule.table), "rule": F.lit(rule.name)})
+    return table.select(
+        F.lit(rule.table).alias("table_name"),
+        F.lit(rule.name).alias("rule"),
+        F.array(*(F.col(name).cast("string") for name in rule.unique)).alias("key"),
+        any_null(rule.not_null).alias("unfilled"),
+        (any_null(rule.exempt_if_null) if rule.unique else F.lit(True)).alias("may_share"),
+    )
 
 
 def check_references(

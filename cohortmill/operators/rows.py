@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,13 @@ def select_aliased(df: DataFrame, sources: Mapping[str, str]) -> DataFrame:
 
 def clean_columns(df: DataFrame, cleaners: Mapping[str, Cleaner]) -> DataFrame:
     """Apply each cleaner to its column, if the column is there."""
-    return df.withColumns({name: clean(F.col(name)) for name, clean in cleaners.items() if name in df.columns})
+    return df.withColumns({name: _cleaned(name, clean) for name, clean in cleaners.items() if name in df.columns})
+
+
+@lru_cache(maxsize=256)
+def _cleaned(name: str, clean: Cleaner) -> Column:
+    """Building an expression takes hundreds of calls into the JVM, and the same few are needed again and again."""
+    return clean(F.col(name))
 
 
 def conform_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -65,7 +71,9 @@ def repair_date_range(df: DataFrame, start: str, end: str) -> DataFrame:
     """Exchange the bounds of an inverted range. A lone bound stays where it is."""
     first, last = F.col(start), F.col(end)
     inverted = last < first
-    return df.withColumns({start: F.when(inverted, last).otherwise(first), end: F.when(inverted, first).otherwise(last)})
+    return df.withColumns(
+        {start: F.when(inverted, last).otherwise(first), end: F.when(inverted, first).otherwise(last)}
+    )
 
 
 def fill_from(df: DataFrame, target: str, *fallbacks: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Choices that depend on how large the files behind a DataFrame are."""
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortmill.sources.filesystem import input_bytes
 
@@ -16,16 +18,22 @@ def is_broadcast_size(df: DataFrame) -> bool:
     return threshold > 0 and input_bytes(df, threshold) <= threshold
 
 
-def spread(df: DataFrame, by: Column | str) -> DataFrame:
-    """Share a few modest files among all cores ahead of costly per-row work.
+def spread(scan: DataFrame, by: Column | str) -> DataFrame:
+    """Share a scan among all cores ahead of costly per-row work, if it would leave most of them idle.
 
-    An input with enough files or splits to keep the cores busy is returned as it is.
+    A Parquet row group is read by one task, so a modest file can be a single task's work. Any input
+    with enough row groups is returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    one_wave = cores * _bytes_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes")
-    if len(df.inputFiles()) * 2 <= cores and _WORTH_SPREADING < input_bytes(df, one_wave) < one_wave:
-        return df.repartition(cores, by)
-    return df
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    one_wave = cores * _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    size = input_bytes(scan, one_wave) if len(scan.inputFiles()) < cores else one_wave
+    if not _WORTH_SPREADING < size < one_wave:
+        return scan
+    busy = math.ceil(size / max(_bytes_setting(spark, "spark.sql.files.openCostInBytes"), 1))
+    if busy * 2 > cores:
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, by) if busy * 2 <= cores else scan
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

@@ -46,7 +46,9 @@ def internship_durations(star: Star) -> DataFrame:
     group, days, n = ["pays", "start_year"], F.col("days"), F.col("n")
     histogram = (
         _dated_internships(star)
-        .groupBy("pays", F.year("date_debut").alias("start_year"), (F.datediff("date_fin", "date_debut") + 1).alias("days"))
+        .groupBy(
+            "pays", F.year("date_debut").alias("start_year"), (F.datediff("date_fin", "date_debut") + 1).alias("days")
+        )
         .agg(F.count("*").alias("n"))
     )
     whole = Window.partitionBy(*group)
@@ -67,7 +69,9 @@ def internship_durations(star: Star) -> DataFrame:
 def top_internship_hosts(star: Star, hosts: int = 5) -> DataFrame:
     """Each school's companies with the most distinct internships."""
     companies = star.internships.where(F.isnotnull("entreprise")).select("id_stage", "entreprise")
-    facts = lookup_all(star.facts, Match(companies, ["id_stage"], how="inner"), Match(star.schools, ["id_ecole"], how="inner"))
+    facts = lookup_all(
+        star.facts, Match(companies, ["id_stage"], how="inner"), Match(star.schools, ["id_ecole"], how="inner")
+    )
     counts = facts.groupBy("nom_ecole", "entreprise").agg(
         F.count_distinct("id_stage").alias("internships"), F.max("annee").alias("last_year")
     )
@@ -79,7 +83,9 @@ def top_internship_hosts(star: Star, hosts: int = 5) -> DataFrame:
 
 def internship_to_hire(star: Star) -> DataFrame:
     """For each host: its interns, how many it then hired, and how long after their first day."""
-    started = filter_not_null(star.internships, ["entreprise", "date_debut"]).select("id_stage", "entreprise", "date_debut")
+    started = filter_not_null(
+        star.internships, ["entreprise", "date_debut"]
+    ).select("id_stage", "entreprise", "date_debut")
     interns = (
         lookup(star.facts, started, ["id_stage"], how="inner")
         .groupBy("id_etudiant", "entreprise")
@@ -107,7 +113,11 @@ def internship_mobility(star: Star) -> DataFrame:
     origins = star.students.where(F.isnotnull("nationalite")).select("id_etudiant", "nationalite")
     destinations = star.internships.where(F.isnotnull("pays")).select("id_stage", F.col("pays").alias("stage_pays"))
     flows = (
-        lookup_all(_placements(star), Match(origins, ["id_etudiant"], how="inner"), Match(destinations, ["id_stage"], how="inner"))
+        lookup_all(
+            _placements(star),
+            Match(origins, ["id_etudiant"], how="inner"),
+            Match(destinations, ["id_stage"], how="inner"),
+        )
         .groupBy("nationalite", "stage_pays")
         .agg(F.count("*").alias("placements"))
     )
@@ -124,4 +134,6 @@ def overlapping_internships(star: Star) -> DataFrame:
 
 def internships_per_month(star: Star) -> DataFrame:
     """By country and month: the internships running and started, their days, and the busiest day's load."""
-    return monthly_load(_dated_internships(star), ["pays"], "date_debut", "date_fin").withColumnRenamed("days", "intern_days")
+    return monthly_load(
+        _dated_internships(star), ["pays"], "date_debut", "date_fin"
+    ).withColumnRenamed("days", "intern_days")

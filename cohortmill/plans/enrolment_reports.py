@@ -37,7 +37,9 @@ def publication_rates(star: Star) -> DataFrame:
     """Each school's projects of a year by published flag, its ``rate`` and its rank among that year's schools."""
     used = distinct_rows(star.facts, ["annee", "id_ecole", "id_projet"])
     named_projects = star.projects.where(F.isnotnull("nom_projet")).select("id_projet", "publier")
-    projects = lookup_all(used, Match(named_projects, ["id_projet"], how="inner"), Match(star.schools, ["id_ecole"], how="inner"))
+    projects = lookup_all(
+        used, Match(named_projects, ["id_projet"], how="inner"), Match(star.schools, ["id_ecole"], how="inner")
+    )
     flag = F.col("publier")
     counts = (
         distinct_rows(projects, ["nom_ecole", "annee", "id_projet", "publier"])
@@ -73,7 +75,9 @@ def school_transfers(star: Star) -> DataFrame:
     years = attended.groupBy("id_etudiant", "annee").agg(F.collect_set("nom_ecole").alias("now"))
     steps = years.withColumn("next", F.lead("now").over(Window.partitionBy("id_etudiant").orderBy("annee")))
     moves = (
-        steps.select("id_etudiant", F.array_except("now", "next").alias("left"), F.array_except("next", "now").alias("joined"))
+        steps.select(
+            "id_etudiant", F.array_except("now", "next").alias("left"), F.array_except("next", "now").alias("joined")
+        )
         .withColumn("from_school", F.explode("left"))
         .withColumn("to_school", F.explode("joined"))
     )
@@ -90,9 +94,16 @@ def student_summary(star: Star) -> DataFrame:
         Match(star.subject_lists, ["id_matiere"]),
     )
     # Everything to be counted becomes one stack of (kind, id or subject), made distinct in one shuffle.
-    counted = {"study_years": "annee", "schools": "id_ecole", "internships": "id_stage", "published_projects": "published"}
+    counted = {
+        "study_years": "annee",
+        "schools": "id_ecole",
+        "internships": "id_stage",
+        "published_projects": "published",
+    }
     ids = F.array(*(F.col(column).cast("string") for column in counted.values()))
-    stacked = facts.select("id_etudiant", F.posexplode(F.concat(ids, split_list(F.col("nom_matiere")))).alias("kind", "value"))
+    stacked = facts.select(
+        "id_etudiant", F.posexplode(F.concat(ids, split_list(F.col("nom_matiere")))).alias("kind", "value")
+    )
     kind = F.col("kind")
     things = stacked.where(F.isnotnull("value")).withColumn("kind", F.least(kind, F.lit(len(counted)))).distinct()
     year = F.when(kind == 0, F.col("value").try_cast("int"))
@@ -103,4 +114,6 @@ def student_summary(star: Star) -> DataFrame:
     )
     counts = ["study_years", "schools", "internships", "subjects", "published_projects"]
     students = lookup(star.students, star.employments, ["id_employe"]).join(courses, "id_etudiant", "left")
-    return students.fillna(0, counts).select("id_etudiant", *NAMES, "entreprise", "date_embauche", "first_year", "last_year", *counts)
+    return students.fillna(0, counts).select(
+        "id_etudiant", *NAMES, "entreprise", "date_embauche", "first_year", "last_year", *counts
+    )

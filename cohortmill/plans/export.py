@@ -77,7 +77,9 @@ def flat_view_with_employment(star: Star) -> DataFrame:
 def write_exports(tables: Mapping[str, DataFrame], load: Load, separator: str = ",") -> None:
     """Write one CSV folder for each table, side by side."""
     load.notes["separator"] = separator
-    concurrently(load.spark, {name: partial(write_csv, rows, load.claim(name), separator) for name, rows in tables.items()})
+    concurrently(
+        load.spark, {name: partial(write_csv, rows, load.claim(name), separator) for name, rows in tables.items()}
+    )
 
 
 def export_star(star: Star, load: Load, separator: str = ",") -> None:
@@ -116,7 +118,11 @@ def measure_exports(snapshot: Snapshot, names: Sequence[str] = tuple(EXPORT_TYPE
 def flat_view_query(database: Database) -> str:
     """The flat view as SQL for a database that holds the star, with the matched student's id to sort by."""
     columns = [f'f.{quoted("id_template")}', f'f.{quoted("annee")}']
-    columns += [f"{table}.{quoted(own)} AS {quoted(name)}" for table in FLAT_SOURCES for name, own in FLAT_SOURCES[table].items()]
+    columns += [
+        f"{table}.{quoted(own)} AS {quoted(name)}"
+        for table in FLAT_SOURCES
+        for name, own in FLAT_SOURCES[table].items()
+    ]
     columns.append(f'{schema.STUDENTS}.{quoted("id_etudiant")} AS {quoted("matched_student")}')
     keys = {table: quoted(PRIMARY_KEYS[table]) for table in FLAT_SOURCES}
     joins = [f"LEFT JOIN {database.table(table)} {table} ON {table}.{key} = f.{key}" for table, key in keys.items()]

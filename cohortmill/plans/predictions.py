@@ -38,8 +38,12 @@ def predict_publication(star: Star, load: Load) -> DataFrame:
     """The chance that each named project is published, from all its words and its schools and years."""
     projects = star.projects.where(F.isnotnull("nom_projet"))
     text = F.lower(F.concat_ws(" ", "nom_projet", "description"))
-    words = projects.select("id_projet", F.explode_outer(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)).alias("token"))
-    settings = star.facts.select("id_projet", F.explode(F.array(_tagged("school", "id_ecole"), _tagged("year", "annee"))))
+    words = projects.select(
+        "id_projet", F.explode_outer(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)).alias("token")
+    )
+    settings = star.facts.select(
+        "id_projet", F.explode(F.array(_tagged("school", "id_ecole"), _tagged("year", "annee")))
+    )
     labelled = projects.select("id_projet", F.col("publier").alias("label"))
     scored = _scored(labelled, words.union(settings), "id_projet", 5.0, load, PUBLICATION_QUALITY)
     return scored.select("id_projet", "role", "probability")
@@ -48,7 +52,9 @@ def predict_publication(star: Star, load: Load) -> DataFrame:
 def predict_hiring(star: Star, load: Load) -> DataFrame:
     """The chance that each student with facts is hired, from their years, schools, subjects and internships."""
     facts = lookup(star.facts.where(F.isnotnull("id_etudiant")), star.subject_lists, ["id_matiere"])
-    course = F.array(_tagged("school", "id_ecole"), _tagged("year", "annee"), _tagged("internship", F.isnotnull("id_stage")))
+    course = F.array(
+        _tagged("school", "id_ecole"), _tagged("year", "annee"), _tagged("internship", F.isnotnull("id_stage"))
+    )
     tokens = facts.select("id_etudiant", F.explode(F.concat(course, split_list(F.col("nom_matiere")))).alias("token"))
     labelled = star.students.select("id_etudiant", F.isnotnull("id_employe").alias("label"))
     scored = _scored(labelled, tokens, "id_etudiant", 5.0, load, HIRING_QUALITY)
@@ -63,7 +69,9 @@ def cluster_subject_profiles(star: Star, load: Load, profiles: int = 8) -> DataF
     """
     taken = materialize(subjects_taken(star).select("id_etudiant", F.explode("subjects").alias("subject")).distinct())
     students = materialize(taken.groupBy("id_etudiant").agg(learning.token_set(F.col("subject")).alias("tokens")))
-    assigned = materialize(_assign_profiles(learning.with_hashed_features(students, "tokens", _SUBJECT_FEATURES), profiles))
+    assigned = materialize(
+        _assign_profiles(learning.with_hashed_features(students, "tokens", _SUBJECT_FEATURES), profiles)
+    )
     members = lookup(taken, assigned, ["id_etudiant"])
 
     sizes = assigned.groupBy("profile").agg(F.count("*").alias("students"))
@@ -78,7 +86,9 @@ def cluster_subject_profiles(star: Star, load: Load, profiles: int = 8) -> DataF
         .agg(F.count("*").cast("int").alias("subjects"), F.sum(1 - 2 * F.col("mean")).alias("offset"))
     )
     distance = F.greatest(F.col("norm") + F.col("offset"), F.lit(0.0))
-    return sums.join(F.broadcast(norms), "profile").select("id_etudiant", "subjects", "profile", distance.alias("distance"))
+    return sums.join(F.broadcast(norms), "profile").select(
+        "id_etudiant", "subjects", "profile", distance.alias("distance")
+    )
 
 
 def _assign_profiles(vectors: DataFrame, profiles: int) -> DataFrame:

@@ -22,7 +22,10 @@ def reconcile(staging: DataFrame, star: Star) -> DataFrame:
     facts = lookup_all(
         star.facts,
         Match(star.students.select("id_etudiant", *PERSON), ["id_etudiant"], how="inner"),
-        Match(star.projects.select("id_projet", "nom_projet", "publier").toDF("id_projet", "projet", "publie"), ["id_projet"]),
+        Match(
+            star.projects.select("id_projet", "nom_projet", "publier").toDF("id_projet", "projet", "publie"),
+            ["id_projet"],
+        ),
         Match(star.schools.withColumnRenamed("nom_ecole", "ecole"), ["id_ecole"]),
     )
     sides = staging.select(*PERSON_YEAR, *_COMPARED, F.lit(True).alias("staged")).union(
@@ -40,4 +43,6 @@ def reconcile(staging: DataFrame, star: Star) -> DataFrame:
         .when(F.min(F.least("in_staging", "in_facts")) > 0, "same")
         .otherwise("changed")
     )
-    return variants.groupBy(*PERSON_YEAR).agg(staging_rows.alias("staging_rows"), fact_rows.alias("fact_rows"), status.alias("status"))
+    return variants.groupBy(*PERSON_YEAR).agg(
+        staging_rows.alias("staging_rows"), fact_rows.alias("fact_rows"), status.alias("status")
+    )

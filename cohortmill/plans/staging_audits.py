@@ -1,9 +1,10 @@
 """What a warehouse build would do to the staging rows: lose them, multiply them or split their people."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill import schema
+from cohortmill.functions.lists import has_items
 from cohortmill.functions.text import empty_to_null
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.rows import clean_columns, distinct_rows, filter_not_null, filter_present
@@ -15,19 +16,15 @@ from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, RECORD
 TRACKED = ("nationalite", "entreprise", "pays_entreprise", "date_embauche")
 
 
-def _has_subject() -> Column:
-    return F.coalesce(F.col("matiere").rlike(r"[^;\p{IsWhite_Space}]"), F.lit(False))
-
-
 def lost_rows(staging: DataFrame) -> DataFrame:
     """The rows that give no fact, each with the first ``reason``: ``no_year``, ``no_name`` or ``no_subject``."""
     reason = (
         F.when(F.isnull("annee"), "no_year")
         .when(F.isnull("nom") | F.isnull("prenom"), "no_name")
-        .when(~_has_subject(), "no_subject")
+        .when(~has_items(F.col("matiere")), "no_subject")
     )
     at_risk = staging.select(*RECORD, reason.alias("reason")).where(F.isnotnull("reason"))
-    with_subjects = distinct_rows(dimensions.named_years(staging).where(_has_subject()), PERSON_YEAR)
+    with_subjects = distinct_rows(dimensions.named_years(staging).where(has_items(F.col("matiere"))), PERSON_YEAR)
     return lookup(at_risk, with_subjects, [*NAMES, "annee"], ["date_naissance"], how="anti")
 
 
@@ -36,17 +33,21 @@ def student_fan_out(staging: DataFrame) -> DataFrame:
 
     The facts are counted, not built: each member gets one for every distinct year, school, project and internship.
     """
-    members = dimensions.student_values(filter_not_null(staging, NAMES)).groupBy(*PERSON).agg(F.count("*").alias("members"))
+    members = dimensions.student_values(
+        filter_not_null(staging, NAMES)
+    ).groupBy(*PERSON).agg(F.count("*").alias("members"))
     internship = F.when(dimensions.finds_internship(), F.struct(*dimensions.SOURCES[schema.INTERNSHIPS].values()))
     combinations = (
         dimensions.without_empty_text(dimensions.named_years(staging))
         .groupBy(*PERSON_YEAR, "ecole", *dimensions.SOURCES[schema.PROJECTS].values(), internship.alias("internship"))
-        .agg(F.bool_or(_has_subject()).alias("studied"))
+        .agg(F.bool_or(has_items(F.col("matiere"))).alias("studied"))
     )
     years = combinations.groupBy(*PERSON_YEAR).agg(F.count("*").alias("n"), F.bool_or("studied").alias("studied"))
     courses = years.where("studied").groupBy(*PERSON).agg(F.count("*").alias("study_years"), F.sum("n").alias("each"))
     people = lookup(members.where("members > 1"), courses, NAMES, ["date_naissance"]).fillna(0, ["study_years", "each"])
-    return people.selectExpr(*PERSON, "members", "study_years", "members * each AS facts", "(members - 1) * each AS surplus_facts")
+    return people.selectExpr(
+        *PERSON, "members", "study_years", "members * each AS facts", "(members - 1) * each AS surplus_facts"
+    )
 
 
 def spelling_splits(staging: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def student_history(staging: DataFrame) -> DataFrame:
 
     A year is first reduced to its least state, so the window holds one row for each year of a person.
     """
-    rows = clean_columns(dimensions.named_years(staging), {name: empty_to_null for name in TRACKED if name in schema.TEXTS})
+    rows = clean_columns(
+        dimensions.named_years(staging), {name: empty_to_null for name in TRACKED if name in schema.TEXTS}
+    )
     nulls_last = F.struct(*(part for name in TRACKED for part in (F.isnull(name), F.col(name))))
     years = rows.groupBy(*PERSON_YEAR).agg(F.min(nulls_last).alias("state"))
     timeline = Window.partitionBy(*PERSON).orderBy("annee")

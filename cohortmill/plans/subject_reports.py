@@ -4,8 +4,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.functions.lists import item_set, split_list
+from cohortmill.functions.lists import has_items, item_set, split_list
 from cohortmill.operators.joins import Match, lookup, lookup_all
+from cohortmill.operators.sizing import spread
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.tables import Star
@@ -34,7 +35,8 @@ def subject_enrolment(star: Star) -> DataFrame:
 
 
 def _baskets(star: Star) -> DataFrame:
-    return star.subject_lists.select(item_set(F.col("nom_matiere")).alias("items")).where(F.size("items") > 0)
+    subjects = F.col("nom_matiere")
+    return spread(star.subject_lists, "id_matiere").where(has_items(subjects)).select(item_set(subjects).alias("items"))
 
 
 def subject_pairs(star: Star) -> DataFrame:
@@ -48,7 +50,9 @@ def subject_pairs(star: Star) -> DataFrame:
         .groupBy("subject_a", "subject_b")
         .agg(F.sum("weight").alias("baskets"))
     )
-    sized = lookup_all(pairs, *(Match(singles.toDF(f"subject_{side}", f"with_{side}"), [f"subject_{side}"]) for side in "ab"))
+    sized = lookup_all(
+        pairs, *(Match(singles.toDF(f"subject_{side}", f"with_{side}"), [f"subject_{side}"]) for side in "ab")
+    )
     lift = F.col("baskets").cast("double") * total / (F.col("with_a").cast("double") * F.col("with_b"))
     return sized.select(*pairs.columns, lift.alias("lift"))
 
@@ -65,5 +69,7 @@ def frequent_subject_sets(star: Star, one_in: int = 200, at_least: int = 5) -> D
         miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark))
         found = miner.fit(baskets).freqItemsets
     return found.select(
-        F.array_join(F.sort_array("items"), "; ").alias("subjects"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
+        F.array_join(
+            F.sort_array("items"), "; "
+        ).alias("subjects"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
     )

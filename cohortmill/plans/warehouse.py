@@ -61,7 +61,9 @@ def enforce_keys(tables: Mapping[str, DataFrame]) -> None:
     """Raise if a primary key, the unique school name or the non-null year is violated."""
     broken = check_keys(tables, DECLARED_KEYS).where("bad_rows > 0").collect()
     if broken:
-        raise ConstraintViolation("; ".join(f"{row.table_name} breaks {row.rule} in {row.bad_rows} rows" for row in broken))
+        raise ConstraintViolation(
+            "; ".join(f"{row.table_name} breaks {row.rule} in {row.bad_rows} rows" for row in broken)
+        )
 
 
 def enforce_references(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> None:
@@ -78,7 +80,9 @@ def resolve_foreign_keys(staging: DataFrame, star: Star) -> DataFrame:
         F.min("id_etudiant").alias("id_etudiant"), F.count("*").alias("student_matches")
     )
     resolved = lookup_all(dimensions.without_empty_text(staging), *matches, Match(people, NAMES, ["date_naissance"]))
-    ids = resolved.select(*PERSON_YEAR, "id_employe", "id_etudiant", "student_matches", "id_ecole", "id_projet", "id_stage")
+    ids = resolved.select(
+        *PERSON_YEAR, "id_employe", "id_etudiant", "student_matches", "id_ecole", "id_projet", "id_stage"
+    )
     return ids.fillna({"student_matches": 0})
 
 

@@ -64,7 +64,9 @@ def _highest_values(tables: dict[str, DataFrame]) -> dict[str, int | None]:
     Counting dangling keys too keeps a new member from being mistaken for the one that they lost.
     """
     columns = {"annee", *PRIMARY_KEYS.values()}
-    cells = union_all(rows.unpivot([], [c for c in rows.columns if c in columns], "name", "id") for rows in tables.values())
+    cells = union_all(
+        rows.unpivot([], [c for c in rows.columns if c in columns], "name", "id") for rows in tables.values()
+    )
     return dict(cells.groupBy("name").agg(F.max("id")).collect())
 
 
@@ -110,5 +112,7 @@ def prune_unused_members(star: Star, load: Load) -> DataFrame:
         gone = before[table].join(load.read(table), key, "anti")
         return gone.select(F.lit(table).alias("table_name"), F.col(key).alias("member_id"))
 
-    concurrently(load.spark, {table: partial(prune, table, before[schema.FACTS]) for table in schema.PARENTS[schema.FACTS]})
+    concurrently(
+        load.spark, {table: partial(prune, table, before[schema.FACTS]) for table in schema.PARENTS[schema.FACTS]}
+    )
     return union_all(map(removed, schema.DIMENSIONS))

@@ -43,7 +43,9 @@ def run_stage(source: Store, target: Store) -> bool:
     """The person-year CSV to the staging table."""
     cleaned = source.snapshot()
     records = cleaning.published_records(cleaned)
-    return _unless_current(target, cleaned.load_id, lambda load: load.replace(staging.STAGING, staging.type_records(records)))
+    return _unless_current(
+        target, cleaned.load_id, lambda load: load.replace(staging.STAGING, staging.type_records(records))
+    )
 
 
 def run_model(source: Store, target: Store, on_written: warehouse.Progress = lambda step: None) -> bool:
@@ -92,7 +94,9 @@ def run_from_sheet(rows: DataFrame, workspace: Workspace, separator: str = ",")
         with workspace.clean.load() as load:
             load.write_json(cleaning.QUALITY_REPORT, cleaning.quality_report(staged))
 
-    concurrently(rows.sparkSession, {"report": report, "model": lambda: run_model(workspace.staging, workspace.warehouse)})
+    concurrently(
+        rows.sparkSession, {"report": report, "model": lambda: run_model(workspace.staging, workspace.warehouse)}
+    )
     run_export(workspace.warehouse, workspace.exports, separator)
 
 

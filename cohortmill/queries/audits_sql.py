@@ -32,7 +32,8 @@ QUARANTINE_UNREADABLE_CELLS = f"WITH typed AS MATERIALIZED ({TYPED_CELLS}) " + "
 
 AMBIGUOUS_DATES_BY_SCHOOL = rf"""
 WITH cells AS (
-    SELECT {sql.squeeze("ecole")} AS ecole, unnest([{", ".join(map(sql.strip, schema.DATES))}]) AS cell FROM sheet_rows),
+    SELECT {sql.squeeze("ecole")} AS ecole, unnest([{", ".join(map(sql.strip, schema.DATES))}]) AS cell
+    FROM sheet_rows),
 readings AS (
     SELECT ecole, {sql.date_as("cell", "%d/%m/%Y")} AS dmy, {sql.date_as("cell", "%m/%d/%Y")} AS mdy
     FROM cells WHERE regexp_full_match(cell, '\d\d?/\d\d?/\d{{4}}'))

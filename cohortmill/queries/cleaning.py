@@ -7,12 +7,12 @@ from cohortmill.plans import cleaning, incremental, sheet_audits
 from cohortmill.schema import DATES, RECORD, TEXTS
 from cohortmill.sources import deliveries, workbooks
 from cohortmill.sources.scratch import scratch_store
-from cohortmill.sources.tables import read_table, sheet_rows
+from cohortmill.sources.tables import delivered_files, sheet_rows
 
 
 def workbook_folder(spark: SparkSession, data_dir: str) -> str:
     """A fresh folder that holds the archived workbooks as files."""
-    return deliveries.lay_out(read_table(spark, data_dir, "workbooks"), "xlsx")
+    return deliveries.lay_out(delivered_files(spark, data_dir, "workbooks"), "xlsx")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,9 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which workbooks can be cleaned, and which headers the others lack."""
-    return workbooks.validate(cleaning.decode_workbooks(read_table(spark, data_dir, "workbooks"))).drop("file_name")
+    return workbooks.validate(
+        cleaning.decode_workbooks(delivered_files(spark, data_dir, "workbooks"))
+    ).drop("file_name")
 
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def _edits(name: str) -> str:
 
     def narrowed(side: str) -> str:
         alphabet = f"list_sort(list_distinct(string_split(a.{name} || b.{name}, '')))"
-        letters = f"[chr(list_position({alphabet}, letter)) FOR letter IN string_split({side}.{name}, '') IF letter != '']"
+        letters = f"[chr(list_position({alphabet}, c)) FOR c IN string_split({side}.{name}, '') IF c != '']"
         return f"coalesce(array_to_string({letters}, ''), '')"
 
     return f"levenshtein({narrowed('a')}, {narrowed('b')})"

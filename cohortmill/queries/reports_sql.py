@@ -117,7 +117,8 @@ JOIN dimension_etudiant USING (id_etudiant) JOIN dimension_info_stage USING (id_
 WHERE nationalite || pays IS NOT NULL GROUP BY nationalite, pays"""
 
 OVERLAPPING_INTERNSHIPS = f"""
-WITH placed AS (SELECT DISTINCT id_etudiant, id_stage, date_debut, date_fin FROM fait_annee JOIN ({_DATED}) USING (id_stage))
+WITH placed AS (
+    SELECT DISTINCT id_etudiant, id_stage, date_debut, date_fin FROM fait_annee JOIN ({_DATED}) USING (id_stage))
 SELECT id_etudiant, a.id_stage AS id_stage_a, b.id_stage AS id_stage_b,
     greatest(a.date_debut, b.date_debut) AS overlap_start,
     (least(a.date_fin, b.date_fin) - overlap_start + 1)::INT AS overlap_days

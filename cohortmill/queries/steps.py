@@ -19,7 +19,7 @@ from cohortmill.sources import csv_records, csv_tables, workbooks
 from cohortmill.sources.jdbc import open_database
 from cohortmill.sources.scratch import materialize, scratch_folder, scratch_store
 from cohortmill.sources.store import Store
-from cohortmill.sources.tables import Star, read_table, sheet_rows, staging_rows, stored_star
+from cohortmill.sources.tables import Star, delivered_files, read_table, sheet_rows, staging_rows, stored_star
 
 # Connectors
 
@@ -75,12 +75,12 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records.read_records(read_table(spark, data_dir, "csv_files"), RECORD).drop("file_name")
+    return csv_records.read_records(delivered_files(spark, data_dir, "csv_files"), RECORD).drop("file_name")
 
 
 def rename_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook cells under column names instead of headers, with markers such as N/A still in them."""
-    decoded = cleaning.decode_workbooks(read_table(spark, data_dir, "workbooks"))
+    decoded = cleaning.decode_workbooks(delivered_files(spark, data_dir, "workbooks"))
     cells = workbooks.data_rows(decoded, list(schema.SHEET_HEADERS), null_values=[""])
     return rows.rename_headers(cells, schema.SHEET_HEADERS).drop("file_name", "number_cells")
 
@@ -103,7 +103,7 @@ def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the valid CSV files, cast to the staging table's types."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = delivered_files(spark, data_dir, "csv_files")
     return staging.accepted_records(files, staging.validate_files(files)).drop("file_name")
 
 

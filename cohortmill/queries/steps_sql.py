@@ -35,7 +35,8 @@ REQUIRE_COLUMNS = f"SELECT row_id, {RECORD} FROM sheet_rows"
 CONFORM_SCHEMA = ACCEPTED_RECORDS
 REPAIR_DATE_RANGE = """
 SELECT * FROM dimension_info_stage WHERE (date_fin < date_debut) IS NOT TRUE
-UNION ALL SELECT id_stage, pays, entreprise, date_fin, date_debut FROM dimension_info_stage WHERE date_fin < date_debut"""
+UNION ALL
+SELECT id_stage, pays, entreprise, date_fin, date_debut FROM dimension_info_stage WHERE date_fin < date_debut"""
 FILL_FROM = """
 SELECT * REPLACE (if(stage_entreprise != '', stage_entreprise, nullif(entreprise, '')) AS stage_entreprise)
 FROM ods_etudiants"""

@@ -9,7 +9,7 @@ from cohortmill.operators.joins import lookup
 from cohortmill.plans.staging import STAGING
 from cohortmill.sources import deliveries
 from cohortmill.sources.scratch import scratch_store
-from cohortmill.sources.tables import read_table, sheet_rows, stored_star
+from cohortmill.sources.tables import delivered_files, sheet_rows, stored_star
 from cohortmill.streaming import csv_intake, sheet_jobs
 from cohortmill.streaming.sheet_source import replay_sheet_rows
 
@@ -52,7 +52,7 @@ def stream_new_employments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that grew from the valid files of a watched folder."""
-    store, files = scratch_store(spark, "ods"), read_table(spark, data_dir, "csv_files")
+    store, files = scratch_store(spark, "ods"), delivered_files(spark, data_dir, "csv_files")
     files_per_batch = max(math.ceil(files.count() / _BATCHES), 1)
     csv_intake.follow_deliveries(deliveries.lay_out(files, "csv"), store, files_per_batch).awaitTermination()
     return store.read(STAGING).drop("file_name")

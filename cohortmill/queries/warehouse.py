@@ -25,7 +25,9 @@ def dim_employment(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student dimension, each member with its linked employment."""
     members = dimensions.students(staging_rows(spark, data_dir), dim_employment(spark, data_dir))
-    values = members.withColumnRenamed("pays_entreprise", "pays").select(*PERSON, "nationalite", "id_employe", *_EMPLOYMENT)
+    values = members.withColumnRenamed("pays_entreprise", "pays").select(
+        *PERSON, "nationalite", "id_employe", *_EMPLOYMENT
+    )
     return number_from_one(schema.STUDENTS, values)
 
 
@@ -56,9 +58,13 @@ def fact_year(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = staging_rows(spark, data_dir)
     members = dimensions.derive_dimensions(staging)
     with scratch_store(spark, "dwh").load() as load:
-        members[schema.FACTS] = load.replace(schema.FACTS, number_from_one(schema.FACTS, dimensions.facts(staging, members)))
+        members[schema.FACTS] = load.replace(
+            schema.FACTS, number_from_one(schema.FACTS, dimensions.facts(staging, members))
+        )
     resolved = (name for table in dimensions.FACT_LOOKUPS for name in export.FLAT_SOURCES[table])
-    return export.flat_view_with_employment(Star(members.get)).select("id_template", "annee", *_STUDENT, "matieres", *resolved)
+    return export.flat_view_with_employment(Star(members.get)).select(
+        "id_template", "annee", *_STUDENT, "matieres", *resolved
+    )
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,9 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each declared key and the intended grain."""
-    return constraints.check_keys(stored_star(spark, data_dir).tables(), warehouse.DECLARED_KEYS + warehouse.INTENDED_GRAIN)
+    return constraints.check_keys(
+        stored_star(spark, data_dir).tables(), warehouse.DECLARED_KEYS + warehouse.INTENDED_GRAIN
+    )
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +111,9 @@ def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse_updates.append_new_years(staging_rows(spark, data_dir), load)
     before = row_counts(stored).withColumnRenamed("row_count", "stored_rows")
     counts = before.join(row_counts(Star(load.read).tables()), "table_name")
-    return counts.selectExpr("table_name", "stored_rows", "row_count - stored_rows AS added_rows", "row_count AS total_rows")
+    return counts.selectExpr(
+        "table_name", "stored_rows", "row_count - stored_rows AS added_rows", "row_count AS total_rows"
+    )
 
 
 def merge_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:

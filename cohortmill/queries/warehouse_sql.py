@@ -11,8 +11,8 @@ _INTERNSHIP = "pays, entreprise, date_debut, date_fin"
 
 # How a staging row o finds its member m in each dimension.
 MEMBER_CONDITIONS = {
-    schema.EMPLOYMENTS: """o.entreprise != '' AND o.pays_entreprise != '' AND
-        (m.date_embauche, m.entreprise, m.pays) IS NOT DISTINCT FROM (o.date_embauche, o.entreprise, o.pays_entreprise)""",
+    schema.EMPLOYMENTS: """o.entreprise != '' AND o.pays_entreprise != '' AND (m.date_embauche, m.entreprise, m.pays)
+        IS NOT DISTINCT FROM (o.date_embauche, o.entreprise, o.pays_entreprise)""",
     schema.STUDENTS: "m.nom = o.nom AND m.prenom = o.prenom AND " + same("m", "o", "date_naissance"),
     schema.SCHOOLS: "m.nom_ecole = o.ecole AND o.ecole != ''",
     schema.PROJECTS: """(m.nom_projet, m.description, m.publier)
@@ -99,8 +99,8 @@ APPEND_NEW_YEARS = derived_star(
 )
 
 ADD_NEW_SCHOOLS = """
-SELECT nom_ecole, id_ecole AS stored_id
-FROM dimension_ecole FULL JOIN (SELECT DISTINCT ecole AS nom_ecole FROM ods_etudiants WHERE ecole != '') USING (nom_ecole)"""
+SELECT nom_ecole, id_ecole AS stored_id FROM dimension_ecole
+FULL JOIN (SELECT DISTINCT ecole AS nom_ecole FROM ods_etudiants WHERE ecole != '') USING (nom_ecole)"""
 
 _LOWEST_MATCHES = " ".join(
     f"""LEFT JOIN (SELECT n, min({PRIMARY_KEYS[table]}) AS {PRIMARY_KEYS[table]}, count(*) AS in_{table}

@@ -1,10 +1,13 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,11 +51,13 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
 
 
 def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files of zero bytes in a folder."""
+    """The names of the files of zero bytes in a folder.
+
+    The listing leaves the JVM as one text, since asking about each file would cost a call apiece.
+    """
     files, location = _open(spark, folder)
-    return [
-        found.getPath().getName() for found in files.listStatus(location) if not found.getLen() and found.isFile()
-    ]
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(files.listStatus(location))
+    return re.findall(r"/([^/]+); isDirectory=false; length=0;", listing)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -86,7 +91,7 @@ def input_bytes(df: DataFrame, up_to: int) -> float:
     """The size of the files behind a DataFrame: infinite if unknown, or as soon as it passes ``up_to``."""
     paths, total = df.inputFiles(), 0
     for path in paths:
-        files, location = _open(df.sparkSession, df.sparkSession._jvm.java.net.URI(path))
+        files, location = _open(df.sparkSession, unquote(path))
         total += files.getFileStatus(location).getLen()
         if total > up_to:
             return float("inf")

@@ -85,7 +85,9 @@ class Database:
         with self._transaction() as sql:
             existing = self._table_names(sql)
             for name, key in keys.items():
-                sql.execute(f"CREATE INDEX {quoted(drafts[name] + '_key')} ON {self.table(drafts[name])} ({quoted(key)})")
+                sql.execute(
+                    f"CREATE INDEX {quoted(drafts[name] + '_key')} ON {self.table(drafts[name])} ({quoted(key)})"
+                )
             for name, draft in drafts.items():
                 if name in existing:
                     sql.execute(f"DROP TABLE {self.table(name)}")

@@ -47,6 +47,11 @@ def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "sheet_rows"), F.shiftright("row_id", 8))
 
 
+def delivered_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The archive of delivered ``workbooks`` or ``csv_files``."""
+    return spread(read_table(spark, data_dir, name), "file_id")
+
+
 def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed staging table."""
     return read_table(spark, data_dir, "ods_etudiants")

@@ -88,4 +88,6 @@ def data_rows(decoded: DataFrame, headers: Sequence[str], null_values: Sequence[
     markers = F.lit(list(null_values))
     cells = {header: F.get("cells", place) for place, header in enumerate(headers)}
     columns = (F.when(~F.array_contains(markers, cell), cell).alias(header) for header, cell in cells.items())
-    return decoded.where("missing_headers = '' AND sheet_row > 1").select(*FILE_KEY, "sheet_row", "number_cells", *columns)
+    return decoded.where("missing_headers = '' AND sheet_row > 1").select(
+        *FILE_KEY, "sheet_row", "number_cells", *columns
+    )

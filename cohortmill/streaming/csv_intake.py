@@ -10,7 +10,9 @@ from cohortmill.sources.store import Load, Store
 from cohortmill.streaming import runner
 
 
-def follow_deliveries(folder: str, store: Store, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
+def follow_deliveries(
+    folder: str, store: Store, files_per_batch: int = 1000, every: str | None = None
+) -> StreamingQuery:
     """Load each valid file once and record every file's verdict, both in one commit for a batch.
 
     Senders must write a file elsewhere or under a hidden name, and move it into view when it is whole.
@@ -28,4 +30,6 @@ def follow_deliveries(folder: str, store: Store, files_per_batch: int = 1000, ev
         with store.load() as load:
             nothing = deliveries.empty_deliveries(spark, [])
             load.replace(STAGING, accepted_records(nothing, validate_files(nothing)))
-    return runner.start(STAGING, deliveries.watch_folder(spark, folder, files_per_batch), store, append, "append", every)
+    return runner.start(
+        STAGING, deliveries.watch_folder(spark, folder, files_per_batch), store, append, "append", every
+    )

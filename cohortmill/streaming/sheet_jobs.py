@@ -32,7 +32,9 @@ def follow_person_years(rows: DataFrame, store: Store, every: str | None = None)
     """Upsert the person-years that each batch changes, merged by the rules of the batch job."""
     rules = {**MERGE_RULES, "source_rows": merge.TOTAL}
     merged = merge.consolidate(keyed_rows(rows).withColumn("source_rows", F.lit(1)), MATCH_KEY, rules, "row_id")
-    return runner.start(PERSON_YEARS.name, merged, store, lambda batch, load: PERSON_YEARS.upsert(load, batch), every=every)
+    return runner.start(
+        PERSON_YEARS.name, merged, store, lambda batch, load: PERSON_YEARS.upsert(load, batch), every=every
+    )
 
 
 def current_person_years(store: Store) -> DataFrame:
@@ -50,7 +52,9 @@ def follow_daily_quality(rows: DataFrame, store: Store, every: str | None = None
         F.count_if(flag.isNull()).alias("publie_null"),
         *(F.count_if(F.isnull(name)).alias(f"no_{name}") for name in DATES),
     )
-    return runner.start(DAILY_QUALITY, days, store, lambda batch, load: load.replace(DAILY_QUALITY, batch), "complete", every)
+    return runner.start(
+        DAILY_QUALITY, days, store, lambda batch, load: load.replace(DAILY_QUALITY, batch), "complete", every
+    )
 
 
 def follow_distinct_rows(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -59,7 +63,9 @@ def follow_distinct_rows(rows: DataFrame, store: Store, every: str | None = None
     ``dropDuplicates`` would send all copies of a row to one task. Here a row is new if its first and its
     last sighting carry the same batch time, which Spark keeps when it replays a batch.
     """
-    sightings = rows.withColumn("seen", F.current_timestamp()).groupBy(*RECORD).agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    sightings = rows.withColumn("seen", F.current_timestamp()).groupBy(*RECORD).agg(
+        (F.min("seen") == F.max("seen")).alias("is_new")
+    )
     new = sightings.where("is_new").drop("is_new")
     return runner.start(DISTINCT_ROWS, new, store, lambda batch, load: load.append(DISTINCT_ROWS, batch), every=every)
 

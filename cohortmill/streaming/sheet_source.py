@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.schema import SHEET_ROW_TYPES, ddl
 from cohortmill.sources.scratch import scratch_folder
 
+_SMALLEST_FILE_ROWS = 5000
+
 
 def watch_sheet_rows(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The sheet rows that arrive in a folder, under their declared schema."""
@@ -17,6 +19,9 @@ def replay_sheet_rows(rows: DataFrame, batches: int = 3) -> DataFrame:
     """All rows of a stored sheet as a stream of about ``batches`` batches, to backfill a streaming job."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "arrivals")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    rows_per_batch = math.ceil(rows.count() / batches)
+    one_file_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
+    rows_per_file = min(max(one_file_per_core, _SMALLEST_FILE_ROWS), rows_per_batch)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return watch_sheet_rows(spark, folder, math.ceil(files / batches))

@@ -24,9 +24,30 @@ TABLE_TYPES = {
 }
 
 MISSING = [None, None, "", " ", "NULL", "null", "Null"]
-NAMES = ["Zoé", "Zoé", "Zoé", "le Vornet", "le Vornet", "LE  VORNET", "le Vornat", "ZOE", "Zoe\N{COMBINING ACUTE ACCENT}"]
+NAMES = [
+    "Zoé",
+    "Zoé",
+    "Zoé",
+    "le Vornet",
+    "le Vornet",
+    "LE  VORNET",
+    "le Vornat",
+    "ZOE",
+    "Zoe\N{COMBINING ACUTE ACCENT}",
+]
 RARE_NAMES = [None, "", "null", "ﬁl", "Fil", "Йод", "#d'Or|val", "Zo"]
-PLACES = ["Nord", "Nord", "Nord", "Sud", "Sud", " Sud ", "nord", "Nord S.A.", "Nord\N{NO-BREAK SPACE}SA", "Île, \"l'\";"]
+PLACES = [
+    "Nord",
+    "Nord",
+    "Nord",
+    "Sud",
+    "Sud",
+    " Sud ",
+    "nord",
+    "Nord S.A.",
+    "Nord\N{NO-BREAK SPACE}SA",
+    "Île, \"l'\";",
+]
 SUBJECTS = ["Chimie", "Économie;Chimie", "chimie ;; Zoologie\t", "Physique; Chimie; Chimie; Économie", ";", "Œuvre"]
 DESCRIPTIONS = ["aa", "bb", "😀😀😀", "abcd", 'two\r\nlines \\" end\\', "long " * 9000]
 DAYS = [None, date(2001, 3, 4), date(2001, 3, 4), date(2001, 4, 3), date(2001, 3, 31), date(2004, 2, 29)]
