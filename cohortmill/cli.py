@@ -23,16 +23,15 @@ from cohortmill.sources.tables import Star
 Outcome = dict[str, Any]
 
 
-def clean(spark: SparkSession, workbooks: str, output: str) -> Outcome:
-    """Clean a folder of workbooks into the person-year CSV and its quality report."""
+def clean(spark: SparkSession, workbooks: str, output: str, workbook_copy: bool = False) -> Outcome:
+    """Clean a workbook, or a folder of them, into the person-year CSV and its quality report."""
     store = Store(spark, output)
-    workflow.run_clean(workbooks, store)
+    workflow.run_clean(workbooks, store, workbook_copy)
     written = store.snapshot()
     return {
-        "person_years": written.path(cleaning.PERSON_YEARS),
         "quality_report": written.read_json(cleaning.QUALITY_REPORT),
         "rejected_files": written.read(cleaning.REJECTED_WORKBOOKS).count(),
-        "verdicts": written.path(cleaning.REJECTED_WORKBOOKS),
+        "outputs": {name: written.path(name) for name in written.folders},
     }
 
 

@@ -17,9 +17,11 @@ from cohortmill.sources import deliveries, workbooks
 from cohortmill.sources.csv_tables import read_written, write_csv
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import Load, Snapshot
+from cohortmill.sources.workbook_sink import write_workbooks
 
 PERSON_YEARS = "person_years"
 QUALITY_REPORT = "quality_report.json"
+WORKBOOK_COPY = "person_year_workbooks"
 REJECTED_WORKBOOKS = "rejected_workbooks"
 
 TEXT_CLEANERS = {**dict.fromkeys(TEXTS, squeeze_whitespace), **dict.fromkeys(NAMES, name_case)}
@@ -78,6 +80,7 @@ def quality_report(merged: DataFrame) -> dict[str, Any]:
 def publish(merged: DataFrame, load: Load) -> DataFrame:
     """Write the person-year CSV and its quality report. Returns the typed rows that both describe."""
     stored = materialize(merged)
+    load.drop(WORKBOOK_COPY)
     outputs = {
         PERSON_YEARS: lambda: write_csv(stored, load.claim(PERSON_YEARS), missing_flag="NULL"),
         QUALITY_REPORT: lambda: load.write_json(QUALITY_REPORT, quality_report(stored)),
@@ -91,6 +94,13 @@ def published_records(snapshot: Snapshot) -> DataFrame:
     return read_written(snapshot.spark, snapshot.path(PERSON_YEARS), dict.fromkeys(RECORD, "string"))
 
 
+def publish_workbook_copy(load: Load) -> str:
+    """Write the person-year CSV once more as workbooks, and return their folder."""
+    records = published_records(load).withColumn("annee", F.col("annee").cast("int"))
+    write_workbooks(records, load.claim(WORKBOOK_COPY), PERSON_YEARS)
+    return load.path(WORKBOOK_COPY)
+
+
 def published_metrics(snapshot: Snapshot) -> DataFrame:
     """The written quality report as rows of a dotted ``metric`` name and its count ``n``."""
     metrics = []

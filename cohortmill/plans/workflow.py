@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortmill.operators.profiling import row_counts
 from cohortmill.plans import cleaning, export, staging, warehouse
 from cohortmill.session import concurrently
+from cohortmill.sources import deliveries
 from cohortmill.sources.store import Load, Store
 from cohortmill.sources.tables import Star
 
@@ -32,11 +33,15 @@ class Workspace:
         return cls(*(Store(spark, f"{root}/{name}") for name in ("clean", "ods", "dwh", "exports")))
 
 
-def run_clean(workbook_folder: str, target: Store) -> bool:
+def run_clean(workbook_folder: str, target: Store, workbook_copy: bool = False) -> bool:
     """Workbooks to the person-year CSV and its report. Like each stage, returns whether it had work to do."""
-    files = target.spark.read.format("binaryFile").load(workbook_folder)
-    fingerprint = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return _unless_current(target, str(fingerprint), lambda load: cleaning.clean_workbooks(workbook_folder, load))
+
+    def clean(load: Load) -> None:
+        cleaning.clean_workbooks(workbook_folder, load)
+        if workbook_copy:
+            cleaning.publish_workbook_copy(load)
+
+    return _unless_current(target, f"{deliveries.fingerprint(target.spark, workbook_folder)} {workbook_copy}", clean)
 
 
 def run_stage(source: Store, target: Store) -> bool:

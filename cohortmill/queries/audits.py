@@ -35,6 +35,11 @@ def ambiguous_dates_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_audits.date_habits_by_school(sheet_rows(spark, data_dir))
 
 
+def correct_month_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of month-first schools that the day-first rule misreads, with the date that was meant."""
+    return sheet_audits.month_first_corrections(sheet_rows(spark, data_dir))
+
+
 def repeated_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were sent again, each with its original."""
     return sheet_audits.repeated_rows(sheet_rows(spark, data_dir))

@@ -30,16 +30,20 @@ QUARANTINE_UNREADABLE_CELLS = f"WITH typed AS MATERIALIZED ({TYPED_CELLS}) " + "
     for name in (*schema.DATES, "publie", "annee")
 )
 
-AMBIGUOUS_DATES_BY_SCHOOL = rf"""
-WITH cells AS (
-    SELECT {sql.squeeze("ecole")} AS ecole, unnest([{", ".join(map(sql.strip, schema.DATES))}]) AS cell
-    FROM sheet_rows),
-readings AS (
-    SELECT ecole, {sql.date_as("cell", "%d/%m/%Y")} AS dmy, {sql.date_as("cell", "%m/%d/%Y")} AS mdy
-    FROM cells WHERE regexp_full_match(cell, '\d\d?/\d\d?/\d{{4}}'))
+_SLASHED_DATES = rf"""
+SELECT row_id, {sql.squeeze("ecole")} AS ecole, column_name, raw_value,
+    {sql.date_as(sql.strip("raw_value"), "%d/%m/%Y")} AS dmy, {sql.date_as(sql.strip("raw_value"), "%m/%d/%Y")} AS mdy
+FROM sheet_rows UNPIVOT (raw_value FOR column_name IN ({", ".join(schema.DATES)}))
+WHERE regexp_full_match({sql.strip("raw_value")}, '\d\d?/\d\d?/\d{{4}}')"""
+
+AMBIGUOUS_DATES_BY_SCHOOL = f"""
 SELECT ecole, count(dmy) FILTER (mdy IS NULL) AS day_first, count(mdy) FILTER (dmy IS NULL) AS month_first,
     count(*) FILTER (dmy != mdy) AS ambiguous, month_first > day_first AS suspect
-FROM readings GROUP BY ecole"""
+FROM ({_SLASHED_DATES}) GROUP BY ecole"""
+
+CORRECT_MONTH_FIRST_DATES = f"""
+SELECT row_id, ecole, column_name, raw_value, dmy AS read_as, mdy AS meant_as
+FROM ({_SLASHED_DATES}) JOIN ({AMBIGUOUS_DATES_BY_SCHOOL}) USING (ecole) WHERE suspect AND ecole != '' AND dmy != mdy"""
 
 REPEATED_SHEET_ROWS = f"""
 SELECT row_id, min(row_id) OVER equal AS first_row_id, count(*) OVER equal AS copies

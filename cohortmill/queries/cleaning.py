@@ -71,6 +71,14 @@ def clean_workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.published_records(load).fillna("")
 
 
+def person_years_to_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job with its spreadsheet copy. Returns the cells of those workbooks; empty ones are null."""
+    with scratch_store(spark, "clean").load() as load:
+        cleaning.publish(clean_records(spark, data_dir), load)
+        files = deliveries.read_folder(spark, cleaning.publish_workbook_copy(load))
+    return workbooks.data_rows(workbooks.decode(files, RECORD), RECORD, null_values=[""]).select(*RECORD)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON report on the cleaned person-years, and return its counters."""
     with scratch_store(spark, "clean").load() as load:

@@ -46,6 +46,10 @@ FROM ({KEYED_ROWS}) GROUP BY {MATCH_KEY}"""
 
 CLEAN_RECORDS = CLEAN_PERSON_YEARS = f"SELECT {RECORD} FROM ({MERGED_GROUPS})"
 
+PERSON_YEARS_TO_WORKBOOKS = f"""
+SELECT {each(RECORD.split(", "), lambda name: sql.no_empty(f"{name}::TEXT"))}
+FROM (SELECT * REPLACE ({sql.flag_label("publie")} AS publie) FROM ({CLEAN_PERSON_YEARS}))"""
+
 QUALITY_REPORT = f"WITH person_years AS MATERIALIZED ({CLEAN_PERSON_YEARS}) {sql.quality_metrics('person_years')}"
 
 INCREMENTAL_CLEAN = f"SELECT {RECORD}, source_rows, first_batch, last_batch FROM ({MERGED_GROUPS})"

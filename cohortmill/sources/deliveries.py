@@ -24,13 +24,22 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file of a folder, or for a single file. Executors read the contents."""
-    if not filesystem.exists(spark, folder):
-        raise InvalidInput(f"There is no {folder}.")
-    files = _identified(spark.read.format("binaryFile").load(folder))
+    files = _identified(_binary_files(spark, folder))
     empty = empty_file_names(spark, folder)
     return files.unionByName(empty_deliveries(spark, empty)) if empty else files
 
 
+def fingerprint(spark: SparkSession, folder: str) -> int | None:
+    """A number that changes when a file of the folder is added, removed or rewritten. Reads no content."""
+    return _binary_files(spark, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    if not filesystem.exists(spark, folder):
+        raise InvalidInput(f"There is no {folder}.")
+    return spark.read.format("binaryFile").load(folder)
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files that arrive in a folder, as a stream. Spark does not report those of zero bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)

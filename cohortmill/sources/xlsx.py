@@ -17,6 +17,8 @@ DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, Look
 # The built-in number formats that show a calendar day (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58}
 
+_ESCAPE = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+
 # A cell's text (None for an error value), and whether it is stored as a plain number.
 Cell = tuple[str | None, bool]
 
@@ -88,7 +90,7 @@ def _part_name(link: Element) -> str:
 def _text(string: Element) -> str:
     """Plain or rich text without phonetic guides. XML cannot hold control characters, so they are escaped."""
     text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in string.findall(path))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _date_styles(styles: Element) -> set[int]:

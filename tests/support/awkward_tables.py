@@ -114,6 +114,7 @@ def write_awkward_tables(folder, seed=7):
     rng = random.Random(seed)
     raw = [_raw_row(rng) for _ in range(300)]
     raw += rng.choices(raw, k=40) + raw[:1] * 150 + [{}, {}]
+    raw += [{"ecole": "Ouest", "stage_debut": "12/25/2020", "stage_fin": " 1/2/2021"}]
     row_ids = rng.sample(range(-50, 5000), len(raw))
     new_year = [datetime(2020, 12, 31, 23, 30, tzinfo=UTC), datetime(2021, 1, 1, 0, 30, tzinfo=UTC)]
     moments = [*new_year, datetime(2023, 6, 1, tzinfo=UTC)]

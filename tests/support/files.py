@@ -4,6 +4,7 @@ import csv
 import io
 import zipfile
 from datetime import date
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 from cohortmill.schema import RECORD, SHEET_HEADERS
@@ -81,3 +82,13 @@ def deliver(folder, files):
     for name, content in files.items():
         (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
     return str(folder)
+
+
+def local(address):
+    """The path behind a ``file:`` address."""
+    return Path(address.removeprefix("file:"))
+
+
+def written_lines(address):
+    """The lines after the header of each CSV part file, in the order of the parts."""
+    return [line for part in sorted(local(address).glob("part-*.csv")) for line in part.read_text().splitlines()[1:]]

@@ -14,6 +14,7 @@ from cohortmill.sources.jdbc import open_database
 from cohortmill.sources.keyed_table import KeyedTable
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import MissingOutput, Store
+from cohortmill.sources.workbook_sink import write_workbooks
 from tests.support.files import RawCell, deliver, workbook
 from tests.support.frames import assert_same_rows, frame
 
@@ -137,6 +138,15 @@ class TestWorkbooks:
         cells = workbooks.data_rows(decoded, ["A", "B", "C"]).select("file_id", "sheet_row", "A", "B", "C")
         assert_same_rows(cells, [(0, 3, "2020-04-03", "1", None), (0, 4, None, None, None)])
 
+    def test_written_workbooks_read_back_unchanged(self, spark, tmp_path):
+        rows = [(text, n) for n, text in enumerate([*ODD_TEXTS, "<a&b]]>😀", "\x00\x1b", "_x0041_", "_x0041\r", None])]
+        table = frame(spark, {"a<b": "string", "n": "int"}, rows).coalesce(1)
+        write_workbooks(table, str(tmp_path), "tab & name", rows_per_file=8)
+        assert sorted(path.name for path in tmp_path.iterdir()) == ["1.xlsx", "2.xlsx", "3.xlsx"]
+        decoded = workbooks.decode(deliveries.read_folder(spark, str(tmp_path)), table.columns)
+        cells = workbooks.data_rows(decoded, table.columns, null_values=[""]).select(*table.columns)
+        assert_same_rows(cells, [(text, str(n)) for text, n in rows])
+
     def test_no_damage_to_a_file_stops_the_job(self, spark):
         rng, sound = random.Random(4), workbook([["A"], ["x"], [1]])
         places = rng.sample(range(len(sound)), 600)
