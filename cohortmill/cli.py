@@ -45,10 +45,15 @@ def stage(spark: SparkSession, csv: str, target: str, all_or_nothing: bool = Fal
     return {**asdict(outcome), "verdicts": store.snapshot().path(staging.FILE_VERDICTS)}
 
 
-def model(spark: SparkSession, source: str, target: str, schema: str = "") -> Outcome:
+def stage_bulk(spark: SparkSession, csv: str, target: str, schema: str = "") -> Outcome:
+    """Replace the staging table from very large CSV files that share one header and hold no quoted line breaks."""
+    return {"rows": staging.refresh_from_bulk_file(csv, Store(spark, target, schema))}
+
+
+def model(spark: SparkSession, source: str, target: str, reproducible_ids: bool = False, schema: str = "") -> Outcome:
     """Rebuild and check the six dimensions and the fact table from the output of `stage`."""
     store = Store(spark, target, schema)
-    workflow.run_model(Store(spark, source), store)
+    workflow.run_model(Store(spark, source), store, reproducible_ids=reproducible_ids)
     return dict(row_counts(Star(store.snapshot().read).tables()).collect())
 
 
@@ -91,6 +96,7 @@ def _exports(store: Store) -> Outcome:
 COMMANDS = {
     "clean": clean,
     "stage": stage,
+    "stage-bulk": stage_bulk,
     "model": model,
     "export": export_csv,
     "run": run,

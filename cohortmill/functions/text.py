@@ -96,8 +96,8 @@ def null_word_to_null(text: Column) -> Column:
 
 
 def null_sentinels(text: Column) -> Column:
-    """Strip, then read ``''`` and ``NULL`` in any case as null."""
-    return null_word_to_null(strip(text))
+    """Strip, then read ``''`` and ``NULL`` in any case as null. The one-element array strips only once."""
+    return F.transform(F.array(strip(text)), null_word_to_null)[0]
 
 
 def trim_sentinels(text: Column) -> Column:

@@ -85,7 +85,7 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Column | str) -> DataF
     """The whole row that comes last in ``order`` for each key."""
     others = [name for name in df.columns if name not in key]
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return latest.select(*(name if name in key else F.col("_row")[name].alias(name) for name in df.columns))
+    return latest.select(*key, "_row.*").select(*df.columns)
 
 
 def collated_list(df: DataFrame, key: Sequence[str], item: str, name: str, separator: str = "; ") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.sources.filesystem import input_bytes
+from cohortmill.sources.scratch import materialize
 
 # Below this size, one task finishes the work sooner than a shuffle could share it out.
 _WORTH_SPREADING = 1 << 20
@@ -18,6 +19,11 @@ def is_broadcast_size(df: DataFrame) -> bool:
     return threshold > 0 and input_bytes(df, threshold) <= threshold
 
 
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """Store a derived table that a join will read twice, as it does when it looks for frequent keys."""
+    return df if is_broadcast_size(df) else materialize(df)
+
+
 def spread(scan: DataFrame, by: Column | str) -> DataFrame:
     """Share a scan among all cores ahead of costly per-row work, if it would leave most of them idle.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortmill.operators.intervals import monthly_load, overlapping_pairs
 from cohortmill.operators.joins import Match, lookup, lookup_all
 from cohortmill.operators.rows import distinct_rows, filter_not_null
+from cohortmill.operators.sizing import materialize_if_large
 from cohortmill.sources.tables import Star
 
 
@@ -15,7 +16,7 @@ def _dated_internships(star: Star) -> DataFrame:
 
 def _placements(star: Star) -> DataFrame:
     keys = ["id_etudiant", "id_stage"]
-    return distinct_rows(filter_not_null(star.facts, keys), keys)
+    return materialize_if_large(distinct_rows(filter_not_null(star.facts, keys), keys))
 
 
 def hiring_outcomes(star: Star) -> DataFrame:
@@ -97,7 +98,7 @@ def internship_to_hire(star: Star) -> DataFrame:
     wait = F.datediff("date_embauche", "first_day")
     days_to_hire = F.when((F.col("employer") == F.col("entreprise")) & (wait >= 0), wait)
     return (
-        lookup(interns, employers, ["id_etudiant"], how="inner")
+        lookup(materialize_if_large(interns), employers, ["id_etudiant"], how="inner")
         .groupBy("entreprise")
         .agg(
             F.count("*").alias("interns"),
@@ -128,7 +129,7 @@ def internship_mobility(star: Star) -> DataFrame:
 def overlapping_internships(star: Star) -> DataFrame:
     """The pairs of one student's internships that share at least a day."""
     ranges = _dated_internships(star).select("id_stage", "date_debut", "date_fin")
-    dated = lookup(_placements(star), ranges, ["id_stage"], how="inner")
+    dated = materialize_if_large(lookup(_placements(star), ranges, ["id_stage"], how="inner"))
     return overlapping_pairs(dated, ["id_etudiant"], "id_stage", "date_debut", "date_fin")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortmill import schema
 from cohortmill.functions.text import empty_to_null, trim_sentinels
-from cohortmill.operators.joins import Match, fan_out, lookup_all
+from cohortmill.operators.joins import Match, fan_out, lookup, lookup_all
 from cohortmill.operators.merge import collated_list
 from cohortmill.operators.numbering import surrogate_keys
 from cohortmill.operators.rows import (
@@ -24,6 +24,7 @@ from cohortmill.operators.rows import (
     filter_required_and_any,
     select_aliased,
 )
+from cohortmill.operators.sizing import materialize_if_large
 from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
 from cohortmill.session import concurrently
 
@@ -60,6 +61,13 @@ def number_after(last_id: int, table: str, rows: DataFrame) -> DataFrame:
     return surrogate_keys(rows, PRIMARY_KEYS[table], order, last_id)
 
 
+def number_by_value(table: str, rows: DataFrame) -> DataFrame:
+    """Ids that are the same on every run over the same rows, at the price of sorting each table."""
+    if table == schema.SUBJECT_LISTS:
+        return number_from_one(table, rows)
+    return surrogate_keys(rows, PRIMARY_KEYS[table], [F.asc_nulls_last(name) for name in rows.columns])
+
+
 def without_empty_text(staging: DataFrame) -> DataFrame:
     """Read ``''`` as null wherever it would name a member. In names and nationality it stays a value."""
     return clean_columns(staging, dict.fromkeys(_LOOKUP_TEXTS, empty_to_null))
@@ -114,7 +122,8 @@ def student_values(staging: DataFrame) -> DataFrame:
 
 def students(staging: DataFrame, employment_members: DataFrame) -> DataFrame:
     """``student_values`` with the id of each linked employment."""
-    return lookup_all(student_values(staging), member_match(schema.EMPLOYMENTS, employment_members))
+    values = materialize_if_large(student_values(staging))
+    return lookup_all(values, member_match(schema.EMPLOYMENTS, employment_members))
 
 
 def named_years(staging: DataFrame) -> DataFrame:
@@ -130,7 +139,7 @@ def person_year_subjects(staging: DataFrame) -> DataFrame:
 
 def subject_lists(staging: DataFrame, student_members: DataFrame) -> DataFrame:
     """One list for each student member and year. It is built once for a person, then fanned out."""
-    return fan_out(student_members, person_year_subjects(staging), NAMES, ["date_naissance"])
+    return lookup(student_members, person_year_subjects(staging), NAMES, ["date_naissance"], how="inner")
 
 
 def facts(staging: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
@@ -142,7 +151,7 @@ def facts(staging: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     resolved = lookup_all(without_empty_text(named_years(staging)), *matches)
     combinations = distinct_rows(resolved, [*PERSON_YEAR, *(PRIMARY_KEYS[table] for table in FACT_LOOKUPS)])
     bridge = members[schema.SUBJECT_LISTS].select(*PERSON_YEAR, "id_etudiant", "id_matiere")
-    paired = fan_out(combinations, bridge, [*NAMES, "annee"], ["date_naissance"])
+    paired = fan_out(materialize_if_large(combinations), bridge, [*NAMES, "annee"], ["date_naissance"])
     return paired.select(*list(schema.STAR_TYPES[schema.FACTS])[1:])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.lists import split_list
+from cohortmill.operators.cube import cube_with_distinct_counts
 from cohortmill.operators.joins import Match, lookup, lookup_all
 from cohortmill.operators.rows import distinct_rows, filter_not_null
 from cohortmill.schema import NAMES, PERSON, PERSON_YEAR
@@ -24,22 +25,16 @@ def enrolment_cube(star: Star) -> DataFrame:
         Match(star.students.select("id_etudiant", "nationalite"), ["id_etudiant"]),
         Match(star.schools, ["id_ecole"]),
     )
-    cube = facts.cube("annee", "nom_ecole", "nationalite").agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("facts"),
-        F.count_distinct("id_etudiant").alias("students"),
-        F.count_distinct("id_stage").alias("internships"),
-    )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
+    counted = {"students": "id_etudiant", "internships": "id_stage"}
+    cube = cube_with_distinct_counts(facts, ["annee", "nom_ecole", "nationalite"], counted)
+    return cube.withColumnRenamed("rows", "facts")
 
 
 def publication_rates(star: Star) -> DataFrame:
     """Each school's projects of a year by published flag, its ``rate`` and its rank among that year's schools."""
-    used = distinct_rows(star.facts, ["annee", "id_ecole", "id_projet"])
     named_projects = star.projects.where(F.isnotnull("nom_projet")).select("id_projet", "publier")
-    projects = lookup_all(
-        used, Match(named_projects, ["id_projet"], how="inner"), Match(star.schools, ["id_ecole"], how="inner")
-    )
+    matches = Match(named_projects, ["id_projet"], how="inner"), Match(star.schools, ["id_ecole"], how="inner")
+    projects = lookup_all(star.facts, *matches)
     flag = F.col("publier")
     counts = (
         distinct_rows(projects, ["nom_ecole", "annee", "id_projet", "publier"])

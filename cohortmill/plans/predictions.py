@@ -74,6 +74,7 @@ def cluster_subject_profiles(star: Star, load: Load, profiles: int = 8) -> DataF
     )
     members = lookup(taken, assigned, ["id_etudiant"])
 
+    # Both broadcast tables have one row for each profile.
     sizes = assigned.groupBy("profile").agg(F.count("*").alias("students"))
     takers = members.groupBy("profile", "subject").count().join(F.broadcast(sizes), "profile")
     means = load.replace(PROFILES, takers.selectExpr("profile", "students", "subject", "count / students AS mean"))

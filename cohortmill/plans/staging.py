@@ -12,9 +12,10 @@ from cohortmill.functions.dates import strict_date
 from cohortmill.functions.text import null_sentinels, null_word_to_null
 from cohortmill.functions.values import strict_boolean, strict_integer
 from cohortmill.operators.joins import lookup
-from cohortmill.operators.rows import clean_columns, conform_schema
+from cohortmill.operators.rows import clean_columns, conform_schema, require_rows
 from cohortmill.schema import DATES, RECORD, RECORD_TYPES, TEXTS
 from cohortmill.sources import csv_records, deliveries
+from cohortmill.sources.csv_tables import scan_csv
 from cohortmill.sources.deliveries import FILE_KEY
 from cohortmill.sources.store import Store
 
@@ -84,3 +85,14 @@ def refresh(folder: str, store: Store, all_or_nothing: bool = False) -> Refresh:
         if committed or STAGING not in load:
             load.replace(STAGING, accepted_records(files, verdicts).select(*RECORD).where(F.lit(committed)))
     return Refresh(delivered, rejected, committed, load.read(STAGING).count())
+
+
+def refresh_from_bulk_file(path: str, store: Store) -> int:
+    """Replace the staging table by CSV of any size that has one layout and no line breaks in fields.
+
+    Tasks share each file. A missing column, a lack of rows or one bad value refuses the whole load.
+    Returns the number of rows loaded.
+    """
+    records = require_rows(scan_csv(store.spark, path, RECORD, multi_line=False))
+    with store.load() as load:
+        return load.replace(STAGING, type_records(records)).count()

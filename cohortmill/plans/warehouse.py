@@ -34,12 +34,15 @@ FOREIGN_KEYS = tuple(
 Progress = Callable[[str], None]
 
 
-def build(staging: DataFrame, load: Load, on_written: Progress = lambda step: None) -> Star:
+def build(
+    staging: DataFrame, load: Load, on_written: Progress = lambda step: None, reproducible_ids: bool = False
+) -> Star:
     """Replace all seven tables with a star derived from ``staging``, which should be a stored table."""
-    members = dimensions.derive_dimensions(staging)
+    identify = dimensions.number_by_value if reproducible_ids else dimensions.number_from_one
+    members = dimensions.derive_dimensions(staging, identify)
     steps = {
         "dimensions": lambda: load.replace_all({name: dimensions.stored_form(name, members[name]) for name in members}),
-        "facts": lambda: dimensions.number_from_one(schema.FACTS, dimensions.facts(staging, members)),
+        "facts": lambda: identify(schema.FACTS, dimensions.facts(staging, members)),
     }
     facts = concurrently(load.spark, steps)["facts"]
     on_written("dimensions")

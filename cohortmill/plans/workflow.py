@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.profiling import row_counts
 from cohortmill.plans import cleaning, export, staging, warehouse
+from cohortmill.schema import RECORD
 from cohortmill.session import concurrently
 from cohortmill.sources import deliveries
+from cohortmill.sources.csv_tables import scan_csv
 from cohortmill.sources.store import Load, Store
 from cohortmill.sources.tables import Star
 
@@ -45,19 +47,23 @@ def run_clean(workbook_folder: str, target: Store, workbook_copy: bool = False)
 
 
 def run_stage(source: Store, target: Store) -> bool:
-    """The person-year CSV to the staging table."""
+    """The person-year CSV to the staging table. Cleaned text has no line breaks, so tasks can share a file."""
     cleaned = source.snapshot()
-    records = cleaning.published_records(cleaned)
-    return _unless_current(
-        target, cleaned.load_id, lambda load: load.replace(staging.STAGING, staging.type_records(records))
-    )
+
+    def stage(load: Load) -> None:
+        records = scan_csv(load.spark, cleaned.path(cleaning.PERSON_YEARS), RECORD, multi_line=False)
+        load.replace(staging.STAGING, staging.type_records(records))
+
+    return _unless_current(target, f"{cleaned.load_id}", stage)
 
 
-def run_model(source: Store, target: Store, on_written: warehouse.Progress = lambda step: None) -> bool:
+def run_model(
+    source: Store, target: Store, on_written: warehouse.Progress = lambda step: None, reproducible_ids: bool = False
+) -> bool:
     """The staging table to the checked star."""
     staged = source.snapshot()
-    rows = staged.read(staging.STAGING)
-    return _unless_current(target, staged.load_id, lambda load: warehouse.build(rows, load, on_written))
+    rows, edition = staged.read(staging.STAGING), f"{staged.load_id} {reproducible_ids}"
+    return _unless_current(target, edition, lambda load: warehouse.build(rows, load, on_written, reproducible_ids))
 
 
 def run_export(source: Store, target: Store, separator: str = ",") -> bool:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from cohortmill.sources.deliveries import FILE_KEY
 
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_SMALL_FILE_BYTES = 1 << 20
+
 
 def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's records: its key, ``missing_columns``, ``record_no`` from 1, and ``columns`` as text.
@@ -24,6 +26,34 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     Absent and empty fields are null, and of two columns with one name the last counts. A file without
     records gives one row whose ``record_no`` is null.
     """
+    records = _balanced_records(files, columns).withColumn("fields", _fields(F.col("record")))
+    return records.selectExpr(
+        *FILE_KEY,
+        "missing_columns",
+        "index + 1 AS record_no",
+        *(f"nullif(get(fields, places[{i}]), '') AS `{name}`" for i, name in enumerate(columns)),
+    )
+
+
+def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each record of each file, valid or not."""
+    return parse_files(files, columns).where(F.isnotnull("record_no")).drop("missing_columns")
+
+
+def _balanced_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Records stay in their file's task, unless that file outweighs a core's share of all the files."""
+    size = F.col("length") if "length" in files.columns else F.octet_length("content")
+    total, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    share = max(total // cores, _SMALL_FILE_BYTES)
+    if largest <= share:
+        return _records(files, columns)
+    shared_out = _records(files.where(size > share), columns).repartition(cores, "file_name", "index")
+    return _records(files.where(size <= share), columns).union(shared_out)
+
+
+def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``record`` as it was written, with the ``places`` of the wanted columns in its file."""
     records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
     headed = files.select(*FILE_KEY, records.alias("records")).withColumn(
         "header", _fields(F.coalesce(F.get("records", 0), F.lit("")))
@@ -36,18 +66,7 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         places.cast("array<int>").alias("places"),
         F.slice("records", 2, F.size("records")).alias("body"),
     )
-    rows = located.select("*", F.posexplode_outer("body").alias("index", "record"))
-    return rows.withColumn("fields", _fields(F.col("record"))).selectExpr(
-        *FILE_KEY,
-        "missing_columns",
-        "index + 1 AS record_no",
-        *(f"nullif(get(fields, places[{i}]), '') AS `{name}`" for i, name in enumerate(columns)),
-    )
-
-
-def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each record of each file, valid or not."""
-    return parse_files(files, columns).where(F.isnotnull("record_no")).drop("missing_columns")
+    return located.select("*", F.posexplode_outer("body").alias("index", "record")).drop("body")
 
 
 def _fields(record: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Folders of delivered files as tables of ``file_id``, ``file_name`` and ``content``.
+"""Folders of delivered files as tables of ``file_id``, ``file_name``, ``length`` and ``content``.
 
 ``file_id`` is the number that a file's name starts with, null without one. Deliveries are ordered by
 that number and then by name.
@@ -54,13 +54,13 @@ def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
 def empty_deliveries(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """The rows for files without content."""
     files = pa.table({"path": pa.array(names, pa.string())})
-    return _identified(spark.createDataFrame(files).withColumn("content", F.lit(b"")))
+    return _identified(spark.createDataFrame(files).withColumns({"length": F.lit(0), "content": F.lit(b"")}))
 
 
 def _identified(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     number = F.regexp_substr(name, F.lit(r"\A-?\d+")).try_cast("bigint")
-    return files.select(number.alias("file_id"), name.alias("file_name"), "content")
+    return files.select(number.alias("file_id"), name.alias("file_name"), "length", "content")
 
 
 def delivery_order(position: str) -> Column:

@@ -45,9 +45,10 @@ class FirstTab:
         for _, element in ElementTree.iterparse(self._archive.open(self._sheet)):
             if element.tag.endswith("}row"):
                 number, column, cells = int(element.get("r", number + 1)), 0, {}
+                namespace = element.tag.removesuffix("row")
                 for cell in element:
                     column = _column_number(cell.get("r", "")) or column + 1
-                    if (value := self._decode(cell, element.tag.removesuffix("row"))) is not None:
+                    if (value := self._decode(cell, namespace)) is not None:
                         cells[column] = value
                 element.clear()
                 if cells:
@@ -89,8 +90,9 @@ def _part_name(link: Element) -> str:
 
 def _text(string: Element) -> str:
     """Plain or rich text without phonetic guides. XML cannot hold control characters, so they are escaped."""
-    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in string.findall(path))
-    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    runs = (part for child in string if not child.tag.endswith("}rPh") for part in child.iter())
+    text = "".join([part.text or "" for part in runs if part.tag.endswith("}t")])
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(styles: Element) -> set[int]:
@@ -103,6 +105,7 @@ def _date_styles(styles: Element) -> set[int]:
 
 
 def _column_number(address: str) -> int:
+    """The column of an address such as ``AB7``, counted from 1. A cell without an address gives 0."""
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortmill.operators.joins import lookup
 from cohortmill.plans.staging import FILE_VERDICTS, STAGING, accepted_records, validate_files
+from cohortmill.schema import RECORD_TYPES, ddl
 from cohortmill.sources import deliveries
 from cohortmill.sources.store import Load, Store
 from cohortmill.streaming import runner
 
+_COLUMNS = {"file_id": "bigint", "file_name": "string", "record_no": "int", **RECORD_TYPES}
+
 
 def follow_deliveries(
     folder: str, store: Store, files_per_batch: int = 1000, every: str | None = None
@@ -20,16 +22,23 @@ def follow_deliveries(
     spark = store.spark
 
     def append(files: DataFrame, load: Load) -> None:
-        empty = deliveries.empty_deliveries(spark, deliveries.empty_file_names(spark, folder))
-        if FILE_VERDICTS in load:
-            empty = lookup(empty, load.read(FILE_VERDICTS).select("file_name"), ["file_name"], how="anti")
-        verdicts = load.append(FILE_VERDICTS, validate_files(files.unionByName(empty)))
+        verdicts = load.append(FILE_VERDICTS, validate_files(_with_new_empty_files(files, folder, load)))
         load.append(STAGING, accepted_records(files, verdicts))
 
     if STAGING not in store.snapshot():
         with store.load() as load:
-            nothing = deliveries.empty_deliveries(spark, [])
-            load.replace(STAGING, accepted_records(nothing, validate_files(nothing)))
+            load.replace(STAGING, spark.createDataFrame([], ddl(_COLUMNS)).limit(0))
     return runner.start(
         STAGING, deliveries.watch_folder(spark, folder, files_per_batch), store, append, "append", every
     )
+
+
+def _with_new_empty_files(files: DataFrame, folder: str, load: Load) -> DataFrame:
+    """A file of zero bytes starts a batch but gives it no row, and it needs a verdict like any other."""
+    names = deliveries.empty_file_names(load.spark, folder)
+    if not names:
+        return files
+    empty = deliveries.empty_deliveries(load.spark, names)
+    if FILE_VERDICTS in load:
+        empty = empty.join(load.read(FILE_VERDICTS).where("data_rows = 0"), "file_name", "anti")
+    return files.unionByName(empty)

@@ -39,6 +39,12 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(annee\)", plan_of(audits.student_history))
 
 
+def test_the_cube_fans_out_only_after_its_large_shuffles(plan_of):
+    found = operators(plan_of(reports.enrolment_cube))
+    after_the_fan_out = found[::-1][: found[::-1].index("Generate")]
+    assert "Expand" not in found and after_the_fan_out.count("Exchange") == 1
+
+
 def test_the_top_hosts_are_cut_before_the_shuffle(plan_of):
     assert operators(plan_of(reports.top_internship_hosts)).count("WindowGroupLimit") == 2
 

@@ -68,6 +68,13 @@ class TestCsvRecords:
             csv_records.read_records(files(spark, [content]), "x").select("x"), [('a"\n' * 200_000,), ("last",)]
         )
 
+    def test_the_records_of_a_dominant_file_are_shared_among_tasks(self, spark):
+        large = "x,y\n" + "".join(f'{n},"{"padding" * 9}\n"\n' for n in range(1, 20_001))
+        parsed = csv_records.read_records(files(spark, [large, "y,x\n,1"]), "x").select("file_id", "record_no", "x")
+        assert_same_rows(parsed, [(1, 1, "1"), *((0, n, str(n)) for n in range(1, 20_001))])
+        tasks = parsed.where("file_id = 0").select(F.spark_partition_id()).distinct()
+        assert tasks.count() == spark.sparkContext.defaultParallelism
+
 
 class TestCsvTables:
     TYPES = {"text": "string", "id": "bigint", "day": "date", "flag": "boolean"}
@@ -162,13 +169,18 @@ class TestDeliveries:
         contents = [b"", b"\x00\xff", "é\r\n".encode()]
         folder = deliveries.lay_out(files(spark, contents), "csv", str(tmp_path / "rentrée 100%"))
         assert_same_rows(
-            deliveries.read_folder(spark, folder), [(n, f"{n}.csv", content) for n, content in enumerate(contents)]
+            deliveries.read_folder(spark, folder).drop("length"), [
+                (n, f"{n}.csv", content) for n, content in enumerate(contents)
+            ]
         )
 
     def test_any_name_serves_and_hidden_files_are_ignored(self, spark, tmp_path):
         folder = deliver(tmp_path, {"012_été.csv": "a", "no number.csv": "", "_SUCCESS": "", ".draft": "b"})
         assert_same_rows(
-            deliveries.read_folder(spark, folder), [(12, "012_été.csv", b"a"), (None, "no number.csv", b"")]
+            deliveries.read_folder(spark, folder).drop("length"), [
+                (12, "012_été.csv", b"a"),
+                (None, "no number.csv", b""),
+            ]
         )
 
 

@@ -102,8 +102,29 @@ class TestStage:
         ) == Refresh(3, 2, False, 1)
         assert_same_rows(store.read(STAGING), old)
 
+    def test_a_bulk_file_loads_whole_or_not_at_all(self, store, tmp_path):
+        files = {**self.FILES, "header.csv": csv_text([]), "short.csv": csv_text([{}], schema.RECORD[2:])}
+        folder = deliver(tmp_path / "in", files)
+        assert staging.refresh_from_bulk_file(f"{folder}/good.csv", store) == 2
+        for name, complaint in {
+            "bad": "stage_fin is not a valid date",
+            "header": "no rows",
+            "short": "nom, prenom",
+        }.items():
+            with pytest.raises(Exception, match=complaint):
+                staging.refresh_from_bulk_file(f"{folder}/{name}.csv", store)
+        assert_same_rows(store.read(STAGING).select("nom", "annee"), [("A", 2020)] * 2)
+
 
 class TestModel:
+    def test_reproducible_ids_ignore_the_order_of_the_rows(self, spark, store, awkward_dir):
+        rows, builds = staging_rows(spark, awkward_dir), []
+        for staging_table in (rows, rows.repartition(3)):
+            with store.load() as load:
+                builds.append(warehouse.build(staging_table, load, reproducible_ids=True))
+        for name in schema.STAR_TABLES:
+            assert_same_rows(*(star.read(name) for star in builds))
+
     def test_tables_have_their_columns_and_gapless_ids(self, spark, store, awkward_dir):
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), store.load() as load:
             star = warehouse.build(staging_rows(spark, awkward_dir), load)
