@@ -1,9 +1,9 @@
 """Connected components of a graph given as a table of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import Match, lookup, lookup_all
+from cohortmill.operators.joins import Match, lookup, lookup_all, with_group_totals
 from cohortmill.sources.scratch import materialize
 
 
@@ -28,6 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def with_component_totals(nodes: DataFrame, key: str, edges: DataFrame, *totals: Column) -> DataFrame:
+    """Give each node aggregates over its connected component. A node without edges is one alone."""
+    labelled = nodes.join(connected_components(edges).toDF(key, "_component"), key, "left")
+    stored = materialize(labelled.withColumn("_component", F.coalesce("_component", key)))
+    return with_group_totals(stored, ["_component"], *totals).drop("_component")
+
+
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the node within two hops whose hash is lowest."""
     both_ways = links.union(links.select("other", "node"))

@@ -13,15 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.operators.rows import filter_not_null
 from cohortmill.operators.sizing import is_broadcast_size
 from cohortmill.session import shuffle_partitions
 
 # Maps the hash of a frequent key to the number of tasks that share its rows.
 HotKeys = dict[int, int]
 
+# Keys beyond the most frequent 500 hold under 0.2% of the rows each, and are joined unsalted.
 _REPORTED_KEYS = 500
 _TRACKED_KEYS = 4096
-_SMALLEST_SHARE = 1000
+
+# Parts are hashed to tasks, so they only even out if each task gets several. Tiny parts are not worth making.
+_SMALLEST_PART_ROWS = 1000
+_SMALLEST_PART_PAIRS = 20_000
+_PARTS_PER_TASK = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,19 +62,34 @@ def lookup(
 
 def lookup_all(rows: DataFrame, *matches: Match) -> DataFrame:
     """Several lookups by columns of ``rows``, with a single pass to find the frequent keys of all."""
+    for match in matches:
+        _require_same_types(rows, match.table, match.keys)
     shuffled = [match for match in matches if not is_broadcast_size(match.table)]
     hot = dict(zip(shuffled, find_hot_keys(rows, [match.keys for match in shuffled])))
     for match in matches:
-        rows = _join(rows, match, hot.get(match, {}), {})
+        rows = _join(rows, match, hot.get(match, {}))
     return rows
 
 
 def fan_out(rows: DataFrame, table: DataFrame, strict: Sequence[str] = (), null_safe: Sequence[str] = ()) -> DataFrame:
-    """An inner join in which a key may be frequent on either side, or on both."""
-    match = Match(table, strict, null_safe, "inner")
-    if is_broadcast_size(table):
-        return _join(rows, match, {}, {})
-    return _join(rows, match, *find_hot_keys(rows, [match.keys]), *find_hot_keys(table, [match.keys]))
+    """A many-to-many inner join, balanced by the size of its output.
+
+    A key with a few thousand rows on each side gives millions, however small the inputs look to Spark.
+    The pairs of such a key are cut into a grid, whose cells go to different tasks.
+    """
+    keys = [*strict, *null_safe]
+    _require_same_types(rows, table, keys)
+    rows, table = (filter_not_null(side, strict) for side in (rows, table))
+    row_parts, table_parts = _grids(rows, table, keys)
+    if not row_parts:
+        return _join(rows, Match(table, strict, null_safe, "inner"), {})
+
+    rows, table = _salt(rows, table, keys, row_parts, "_row_part")
+    table, rows = _salt(table, rows, keys, table_parts, "_table_part")
+    # An explicit number of tasks keeps adaptive execution from merging the cells again.
+    tasks, cell = shuffle_partitions(rows.sparkSession), F.struct(*keys, "_row_part", "_table_part")
+    rows, table = (side.withColumn("_cell", cell).drop("_row_part", "_table_part") for side in (rows, table))
+    return rows.repartition(tasks, "_cell").join(table.drop(*keys).repartition(tasks, "_cell"), "_cell").drop("_cell")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -80,7 +101,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
 
 def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """For each set of key columns, the keys with more than half a task's fair share of the rows.
+    """For each set of key columns, the keys whose rows would weigh noticeably on the task that got them.
 
     A fixed-size sketch estimates the counts. Its errors can affect the balance, never the result.
     """
@@ -92,28 +113,47 @@ def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Ho
     sketches = [F.expr(f"approx_top_k({name}, {_REPORTED_KEYS}, {_TRACKED_KEYS})") for name in hashes.columns]
     one_sketch_per_core = hashes.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
     total, *frequent = one_sketch_per_core.agg(F.count("*"), *sketches).first()
-    share = max(total / tasks / 2, _SMALLEST_SHARE)
+    share = max(total / (tasks * _PARTS_PER_TASK), _SMALLEST_PART_ROWS)
     return [{key: math.ceil(count / share) for key, count in found if count > share} for found in frequent]
 
 
-def _join(rows: DataFrame, match: Match, hot_in_rows: HotKeys, hot_in_table: HotKeys) -> DataFrame:
+def _grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """For the keys that make the most work, the number of parts to cut each side into."""
+    key = F.xxhash64(*keys).alias("key")
+    sides = rows.select(key, F.lit(True).alias("in_rows")).union(table.select(key, F.lit(False)))
+    sizes = sides.groupBy("key").agg(F.expr("count_if(in_rows) + 1D AS a"), F.expr("count_if(NOT in_rows) + 1D AS b"))
+    work = F.col("a") * F.col("b")
+    heaviest = sizes.where(work > _SMALLEST_PART_PAIRS).orderBy(work.desc()).take(_REPORTED_KEYS)
+    if not heaviest:
+        return {}, {}
+
+    cells = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    cell_size = max(sizes.agg(F.sum(work)).first()[0] / cells, _SMALLEST_PART_PAIRS)
+    row_parts, table_parts = {}, {}
+    for hashed, a, b in heaviest:
+        if (parts := math.ceil(a * b / cell_size)) > 1:
+            row_parts[hashed] = min(math.ceil(math.sqrt(parts * a / b)), parts)
+            table_parts[hashed] = math.ceil(parts / row_parts[hashed])
+    return row_parts, table_parts
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    for key in keys:
+        if rows.schema[key].dataType != table.schema[key].dataType:
+            raise TypeError(f"The two sides hold different types in the key column {key}.")
+
+
+def _join(rows: DataFrame, match: Match, hot: HotKeys) -> DataFrame:
     table, strict = match.table, list(match.strict)
     if match.how in ("semi", "anti"):
         table = table.select(*match.keys)
-    for key in match.keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
-            raise TypeError(f"The two sides hold different types in the key column {key}.")
-    if hot_in_rows:
-        rows, table = _salt(rows, table, match.keys, hot_in_rows, "_row_salt")
-        strict.append("_row_salt")
-    if hot_in_table:
-        table, rows = _salt(table, rows, match.keys, hot_in_table, "_table_salt")
-        strict.append("_table_salt")
+    if hot:
+        rows, table = _salt(rows, table, match.keys, hot, "_salt")
+        strict.append("_salt")
     partner = {key: f"_partner_{key}" for key in (*strict, *match.null_safe)}
     condition = [F.col(key) == F.col(partner[key]) for key in strict]
     condition += [F.col(key).eqNullSafe(F.col(partner[key])) for key in match.null_safe]
-    joined = rows.join(table.withColumnsRenamed(partner), condition, match.how)
-    return joined.drop(*partner.values(), "_row_salt", "_table_salt")
+    return rows.join(table.withColumnsRenamed(partner), condition, match.how).drop(*partner.values(), "_salt")
 
 
 def _salt(

@@ -98,7 +98,7 @@ def filter_required_and_any(df: DataFrame, required: Sequence[str], any_of: Sequ
 
 def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows without a null in these columns. Unlike ``dropna``, this reaches the Parquet scan."""
-    return df.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns)))
+    return df.where(reduce(operator.and_, map(F.isnotnull, columns), F.lit(True)))
 
 
 def _has_values(df: DataFrame, columns: Sequence[str]) -> list[Column]:

@@ -84,9 +84,7 @@ def top_internship_hosts(star: Star, hosts: int = 5) -> DataFrame:
 
 def internship_to_hire(star: Star) -> DataFrame:
     """For each host: its interns, how many it then hired, and how long after their first day."""
-    started = filter_not_null(
-        star.internships, ["entreprise", "date_debut"]
-    ).select("id_stage", "entreprise", "date_debut")
+    started = filter_not_null(star.internships, ["entreprise", "date_debut"])
     interns = (
         lookup(star.facts, started, ["id_stage"], how="inner")
         .groupBy("id_etudiant", "entreprise")
@@ -135,6 +133,5 @@ def overlapping_internships(star: Star) -> DataFrame:
 
 def internships_per_month(star: Star) -> DataFrame:
     """By country and month: the internships running and started, their days, and the busiest day's load."""
-    return monthly_load(
-        _dated_internships(star), ["pays"], "date_debut", "date_fin"
-    ).withColumnRenamed("days", "intern_days")
+    months = monthly_load(_dated_internships(star), ["pays"], "date_debut", "date_fin")
+    return months.withColumnRenamed("days", "intern_days")

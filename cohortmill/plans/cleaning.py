@@ -122,15 +122,12 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
 def clean_workbooks(folder: str, load: Load) -> DataFrame:
     """Clean a folder of workbooks as one sheet. Unusable files are listed with the reason and left out."""
     decoded = materialize(decode_workbooks(deliveries.read_folder(load.spark, folder)))
-    flag = F.col("publie")
-    flag_as_text = F.when(
-        F.array_contains("number_cells", "Publié"), boolean_label(number_to_boolean(flag))
-    ).otherwise(flag)
+    flag, is_number = F.col("publie"), F.array_contains("number_cells", "Publié")
+    flag_as_text = F.when(is_number, boolean_label(number_to_boolean(flag))).otherwise(flag)
     rows = workbook_rows(decoded).withColumns({"publie": flag_as_text, "place": deliveries.delivery_order("sheet_row")})
+    rejected = workbooks.validate(decoded).where("status != 'ok'")
     outputs = {
-        REJECTED_WORKBOOKS: lambda: load.replace(
-            REJECTED_WORKBOOKS, workbooks.validate(decoded).where("status != 'ok'")
-        ),
+        REJECTED_WORKBOOKS: lambda: load.replace(REJECTED_WORKBOOKS, rejected),
         PERSON_YEARS: lambda: publish(person_years(rows, "place"), load),
     }
     return concurrently(load.spark, outputs)[PERSON_YEARS]

@@ -26,9 +26,9 @@ def distinct_persons(rows: DataFrame) -> DataFrame:
     )
     grain = F.get(F.lit(["school_year", "school", "year", "all"]), F.grouping_id().cast("int"))
     levels = cells.cube("ecole", "annee").agg(
-        grain.alias("grain"), F.sum("n").alias("source_rows"), F.hll_sketch_estimate(
-            F.hll_union_agg("sketch")
-        ).alias("persons")
+        grain.alias("grain"),
+        F.sum("n").alias("source_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("persons"),
     )
     return levels.select("grain", "ecole", "annee", "source_rows", "persons")
 
@@ -51,10 +51,7 @@ def frequent_employers(rows: DataFrame, share: float = 0.005) -> DataFrame:
     """
     cut = share * 0.9
     named = rows.select(squeeze_whitespace(F.col("entreprise")).alias("entreprise")).where("entreprise != ''")
-    sketch = named.agg(
-        F.expr(
-            f"approx_top_k(entreprise, {int(1 / cut) * 2}, {_COUNTERS})"
-        ).alias("top"), F.count("*").alias("total_mentions")
-    )
+    top = F.expr(f"approx_top_k(entreprise, {int(1 / cut) * 2}, {_COUNTERS})")
+    sketch = named.agg(top.alias("top"), F.count("*").alias("total_mentions"))
     found = sketch.select(F.inline("top").alias("entreprise", "mentions"), "total_mentions")
     return found.where(F.col("mentions") >= F.col("total_mentions") * cut)

@@ -1,6 +1,6 @@
 """The export stage: the seven tables and their flat view as CSV."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,9 +39,12 @@ FLAT_TYPES = {
 }
 EXPORT_TYPES = {**STAR_TYPES, FLAT: FLAT_TYPES}
 
-# Each join shuffles what the earlier ones added, so the long project descriptions come last.
+# Each join shuffles what the earlier ones added, so only the few schools come after the long descriptions.
 _JOIN_ORDER = (schema.INTERNSHIPS, schema.STUDENTS, schema.SUBJECT_LISTS, schema.PROJECTS, schema.SCHOOLS)
 
+# The fact's id breaks ties, which lets the sort split a student with very many facts among tasks.
+_FLAT_ORDER = ("matched_student", "annee", "id_template")
+
 
 def _widened_facts(star: Star, from_student: Mapping[str, str]) -> DataFrame:
     def match(table: str) -> Match:
@@ -58,12 +61,9 @@ def flat_view(star: Star) -> DataFrame:
 
 
 def sorted_flat_view(star: Star) -> DataFrame:
-    """The flat view by matched student, unmatched last, then year.
-
-    The fact's id breaks ties, which lets the sort split a student with very many facts among tasks.
-    """
+    """The flat view by matched student, unmatched last, then year."""
     widened = _widened_facts(star, {"matched_student": "id_etudiant"})
-    return sort_rows(widened, ["matched_student", "annee", "id_template"]).select(*FLAT_TYPES)
+    return sort_rows(widened, _FLAT_ORDER).select(*FLAT_TYPES)
 
 
 def flat_view_with_employment(star: Star) -> DataFrame:
@@ -77,9 +77,8 @@ def flat_view_with_employment(star: Star) -> DataFrame:
 def write_exports(tables: Mapping[str, DataFrame], load: Load, separator: str = ",") -> None:
     """Write one CSV folder for each table, side by side."""
     load.notes["separator"] = separator
-    concurrently(
-        load.spark, {name: partial(write_csv, rows, load.claim(name), separator) for name, rows in tables.items()}
-    )
+    writes = {name: partial(write_csv, rows, load.claim(name), separator) for name, rows in tables.items()}
+    concurrently(load.spark, writes)
 
 
 def export_star(star: Star, load: Load, separator: str = ",") -> None:
@@ -92,7 +91,7 @@ def read_export(snapshot: Snapshot, name: str) -> DataFrame:
     return read_written(snapshot.spark, snapshot.path(name), EXPORT_TYPES[name], snapshot.notes["separator"])
 
 
-def measure_exports(snapshot: Snapshot, names: Sequence[str] = tuple(EXPORT_TYPES)) -> DataFrame:
+def measure_exports(snapshot: Snapshot) -> DataFrame:
     """``export_name``, ``header``, ``row_count`` and ``empty_fields``, measured on the written files."""
     separator = snapshot.notes["separator"]
 
@@ -105,7 +104,7 @@ def measure_exports(snapshot: Snapshot, names: Sequence[str] = tuple(EXPORT_TYPE
 
     is_header = F.col("is_header")
     return (
-        union_all(map(lines, names))
+        union_all(map(lines, EXPORT_TYPES))
         .groupBy("export_name")
         .agg(
             F.array_min(F.collect_set(F.when(is_header, F.array_join("fields", separator)))).alias("header"),
@@ -136,7 +135,7 @@ def export_database(database: Database, load: Load, separator: str = ",") -> Dat
     """
     tables = {table: database.read(table, key) for table, key in PRIMARY_KEYS.items()}
     flat = materialize(database.read(schema.FACTS, "id_template", flat_view_query(database)))
-    in_order = sort_rows(flat, ["matched_student", "annee", "id_template"])
+    in_order = sort_rows(flat, _FLAT_ORDER)
     write_exports({**tables, FLAT: in_order.select(*FLAT_TYPES)}, load, separator)
     load.notes["row_counts"] = dict(measure_exports(load).select("export_name", "row_count").collect())
     return flat.select(*FLAT_TYPES)

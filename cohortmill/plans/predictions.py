@@ -24,12 +24,12 @@ def _tagged(tag: str, value: Column | str) -> Column:
     return F.concat(F.lit(f"{tag}="), (F.col(value) if isinstance(value, str) else value).cast("string"))
 
 
-def _scored(subjects: DataFrame, tokens: DataFrame, key: str, penalty: float, load: Load, report: str) -> DataFrame:
-    """Learn the ``label`` of ``subjects`` from their tokens, score them all and write the held-out quality."""
-    described = subjects.join(tokens.groupBy(key).agg(learning.token_set(F.col("token")).alias("tokens")), key)
+def _scored(members: DataFrame, tokens: DataFrame, key: str, load: Load, report: str) -> DataFrame:
+    """Learn the ``label`` of ``members`` from their tokens, score them all and write the held-out quality."""
+    described = members.join(tokens.groupBy(key).agg(learning.token_set(F.col("token")).alias("tokens")), key)
     stored = materialize(described.withColumn("role", learning.role(F.col(key), F.col("label"))))
     examples = learning.with_hashed_features(stored, "tokens", _WORD_FEATURES)
-    scored = learning.score(learning.train(examples, penalty), examples)
+    scored = learning.score(learning.train(examples, penalty=5.0), examples)
     load.write_json(report, learning.held_out_quality(scored))
     return scored
 
@@ -45,7 +45,7 @@ def predict_publication(star: Star, load: Load) -> DataFrame:
         "id_projet", F.explode(F.array(_tagged("school", "id_ecole"), _tagged("year", "annee")))
     )
     labelled = projects.select("id_projet", F.col("publier").alias("label"))
-    scored = _scored(labelled, words.union(settings), "id_projet", 5.0, load, PUBLICATION_QUALITY)
+    scored = _scored(labelled, words.union(settings), "id_projet", load, PUBLICATION_QUALITY)
     return scored.select("id_projet", "role", "probability")
 
 
@@ -57,7 +57,7 @@ def predict_hiring(star: Star, load: Load) -> DataFrame:
     )
     tokens = facts.select("id_etudiant", F.explode(F.concat(course, split_list(F.col("nom_matiere")))).alias("token"))
     labelled = star.students.select("id_etudiant", F.isnotnull("id_employe").alias("label"))
-    scored = _scored(labelled, tokens, "id_etudiant", 5.0, load, HIRING_QUALITY)
+    scored = _scored(labelled, tokens, "id_etudiant", load, HIRING_QUALITY)
     return scored.select("id_etudiant", F.col("label").alias("hired"), "role", "probability")
 
 

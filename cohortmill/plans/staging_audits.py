@@ -33,9 +33,8 @@ def student_fan_out(staging: DataFrame) -> DataFrame:
 
     The facts are counted, not built: each member gets one for every distinct year, school, project and internship.
     """
-    members = dimensions.student_values(
-        filter_not_null(staging, NAMES)
-    ).groupBy(*PERSON).agg(F.count("*").alias("members"))
+    students = dimensions.student_values(filter_not_null(staging, NAMES))
+    members = students.groupBy(*PERSON).agg(F.count("*").alias("members"))
     internship = F.when(dimensions.finds_internship(), F.struct(*dimensions.SOURCES[schema.INTERNSHIPS].values()))
     combinations = (
         dimensions.without_empty_text(dimensions.named_years(staging))

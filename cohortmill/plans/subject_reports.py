@@ -1,5 +1,7 @@
 """Reports on the subjects inside the warehouse's subject lists."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,15 +63,12 @@ def frequent_subject_sets(star: Star, one_in: int = 200, at_least: int = 5) -> D
     """Every set of subjects found in one of ``one_in`` lists and ``at_least`` so many, by parallel FP-growth."""
     baskets = materialize(_baskets(star))
     spark, total = baskets.sparkSession, baskets.count()
-    needed = max(-(-total // one_in), at_least)
+    needed = max(math.ceil(total / one_in), at_least)
     if needed > total:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
         # FP-growth rounds its threshold up; half a basket less keeps float error from adding one.
         miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark))
         found = miner.fit(baskets).freqItemsets
-    return found.select(
-        F.array_join(
-            F.sort_array("items"), "; "
-        ).alias("subjects"), F.size("items").alias("set_size"), F.col("freq").alias("baskets")
-    )
+    subjects = F.array_join(F.sort_array("items"), "; ")
+    return found.select(subjects.alias("subjects"), F.size("items").alias("set_size"), F.col("freq").alias("baskets"))

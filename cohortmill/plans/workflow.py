@@ -6,11 +6,13 @@ A restart skips the stages whose output still matches their input.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.operators.profiling import row_counts
+from cohortmill.operators.rows import require_rows
 from cohortmill.plans import cleaning, export, staging, warehouse
 from cohortmill.schema import RECORD
 from cohortmill.session import concurrently
@@ -47,11 +49,16 @@ def run_clean(workbook_folder: str, target: Store, workbook_copy: bool = False)
 
 
 def run_stage(source: Store, target: Store) -> bool:
-    """The person-year CSV to the staging table. Cleaned text has no line breaks, so tasks can share a file."""
+    """The person-year CSV to the staging table. A CSV without rows never replaces an earlier load.
+
+    Cleaned text has no line breaks, so tasks can share a file.
+    """
     cleaned = source.snapshot()
 
     def stage(load: Load) -> None:
         records = scan_csv(load.spark, cleaned.path(cleaning.PERSON_YEARS), RECORD, multi_line=False)
+        if staging.STAGING in load:
+            require_rows(records)
         load.replace(staging.STAGING, staging.type_records(records))
 
     return _unless_current(target, f"{cleaned.load_id}", stage)
@@ -74,6 +81,7 @@ def run_export(source: Store, target: Store, separator: str = ",") -> bool:
 
 
 def _unless_current(target: Store, edition: str, work: Callable[[Load], object]) -> bool:
+    """The note names its own load, so a store that any other job has changed since counts as outdated."""
     current = target.snapshot()
     if current.notes.get("built_from") == {current.load_id: edition}:
         return False
@@ -103,11 +111,11 @@ def run_from_sheet(rows: DataFrame, workspace: Workspace, separator: str = ",")
 
     def report() -> None:
         with workspace.clean.load() as load:
+            load.drop(cleaning.PERSON_YEARS, cleaning.WORKBOOK_COPY, cleaning.REJECTED_WORKBOOKS)
             load.write_json(cleaning.QUALITY_REPORT, cleaning.quality_report(staged))
 
-    concurrently(
-        rows.sparkSession, {"report": report, "model": lambda: run_model(workspace.staging, workspace.warehouse)}
-    )
+    model = partial(run_model, workspace.staging, workspace.warehouse)
+    concurrently(rows.sparkSession, {"report": report, "model": model})
     run_export(workspace.warehouse, workspace.exports, separator)
 
 

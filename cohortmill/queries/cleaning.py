@@ -23,9 +23,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which workbooks can be cleaned, and which headers the others lack."""
-    return workbooks.validate(
-        cleaning.decode_workbooks(delivered_files(spark, data_dir, "workbooks"))
-    ).drop("file_name")
+    decoded = cleaning.decode_workbooks(delivered_files(spark, data_dir, "workbooks"))
+    return workbooks.validate(decoded).drop("file_name")
 
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:

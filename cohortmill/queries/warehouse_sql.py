@@ -89,9 +89,9 @@ _ADDED = {
             SELECT min(id_employe) FROM dimension_employe WHERE entreprise IS NOT NULL GROUP BY {_EMPLOYMENT}))""",
 }
 
-APPEND_NEW_YEARS = derived_star(
-    "(FROM ods_etudiants WHERE annee IS NOT NULL AND annee > ALL (SELECT annee FROM fait_annee))"
-) + " UNION ALL ".join(
+_NEW_YEARS = "(FROM ods_etudiants WHERE annee IS NOT NULL AND annee > ALL (SELECT annee FROM fait_annee))"
+
+APPEND_NEW_YEARS = derived_star(_NEW_YEARS) + " UNION ALL ".join(
     f"""SELECT *, stored_rows + added_rows AS total_rows FROM (
         SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS stored_rows, count(*) AS added_rows
         FROM {added})"""

@@ -18,8 +18,8 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from cohortmill.schema import ddl
 from cohortmill.session import concurrently
 from cohortmill.sources import filesystem
 
@@ -36,7 +36,7 @@ class Snapshot:
         self.version: int = commit.get("version", 0)
         self.load_id: str | None = commit.get("load_id")
         self.folders: dict[str, list[str]] = dict(commit.get("folders", {}))
-        self.schemas: dict[str, dict] = dict(commit.get("schemas", {}))
+        self.schemas: dict[str, str] = dict(commit.get("schemas", {}))
         self.notes: dict[str, Any] = dict(commit.get("notes", {}))
 
     def __contains__(self, name: str) -> bool:
@@ -46,7 +46,7 @@ class Snapshot:
         """A table. Later loads do not change what the DataFrame holds."""
         if name not in self.schemas:
             raise MissingOutput(f"No completed load has written a table {name}.")
-        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*self.folders[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*self.folders[name])
 
     def path(self, name: str) -> str:
         """Where an export, a report or a model lies."""
@@ -88,7 +88,7 @@ class Load(Snapshot):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         rows.write.parquet(self.claim(name))
-        self.schemas[name] = rows.schema.jsonValue()
+        self.schemas[name] = ddl(dict(rows.dtypes))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -112,18 +112,18 @@ class Load(Snapshot):
         rows.withColumn(label, rows[column]).write.partitionBy(label).parquet(target)
         folders = self.folders.get(name, []) + filesystem.matching(self.spark, f"{target}/{label}=*")
         self.folders[name] = list({folder.rsplit("/", 1)[1]: folder for folder in folders}.values())
-        self.schemas[name] = rows.schema.jsonValue()
+        self.schemas[name] = ddl(dict(rows.dtypes))
 
-    def drop(self, name: str) -> None:
-        """Leave a table out of the snapshot."""
-        self.folders.pop(name, None)
-        self.schemas.pop(name, None)
+    def drop(self, *names: str) -> None:
+        """Leave outputs out of the snapshot."""
+        for name in names:
+            self.folders.pop(name, None)
+            self.schemas.pop(name, None)
 
     def _require_same_columns(self, name: str, rows: DataFrame) -> None:
-        if name in self.schemas:
-            stored = StructType.fromJson(self.schemas[name]).simpleString()
-            if stored != rows.schema.simpleString():
-                raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}.")
+        columns = ddl(dict(rows.dtypes))
+        if self.schemas.get(name, columns) != columns:
+            raise ValueError(f"{name} holds {self.schemas[name]}, not {columns}.")
 
 
 class Store:

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cohortmill.plans import person_matcher
+from cohortmill.plans import person_matcher, person_resolution
 from cohortmill.queries import estimates, matching
 from cohortmill.queries.cleaning_sql import KEYED_ROWS
 from cohortmill.queries.sql_fragments import items, squeeze
@@ -152,7 +152,7 @@ def model(spark, sample_dir):
 
 def test_resolution_beats_the_exact_key_on_held_out_pairs(spark, sample_dir, model):
     person = dict(
-        person_matcher.assign_persons(sheet_rows(spark, sample_dir), model).select("row_id", "person_id").collect()
+        person_resolution.assign_persons(sheet_rows(spark, sample_dir), model).select("row_id", "person_id").collect()
     )
     key = {
         row[0]: row[1:]
@@ -176,7 +176,7 @@ def test_slips_are_joined_and_twins_and_namesakes_are_not(spark, model):
         {"prenom": None},
     ]
     others = [{"prenom": "Brigitte", "entreprise": "Beta"}, {"date_naissance": "20/7/1995"}]
-    resolved = person_matcher.resolve_persons(sheet(spark, [ana | change for change in slips + others]), model)
+    resolved = person_resolution.resolve_persons(sheet(spark, [ana | change for change in slips + others]), model)
     assert_same_rows(
         resolved.select("person_id", "nom", "prenom", "date_naissance", "source_rows"),
         [

@@ -151,9 +151,8 @@ def test_guessed_dates(spark):
         "en 1999": (date(1999, 1, 1), "year_only"),
         **dict.fromkeys(["31/02/2020", "3 jui 2020", "à venir", "?", "00/00/0000", "1/1/0000", "9" * 40]),
     }
-    words = frame(
-        spark, {"cell": "string"}, [(cell,) for cell in expected]
-    ).withColumn("words", date_words(F.col("cell")))
+    cells = frame(spark, {"cell": "string"}, [(cell,) for cell in expected])
+    words = cells.withColumn("words", date_words(F.col("cell")))
     guesses = words.select("cell", guess_date(F.col("words"), F.lit(2024))).collect()
     assert {cell: guess and tuple(guess) for cell, guess in guesses} == expected
 

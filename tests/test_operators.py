@@ -103,11 +103,20 @@ class TestJoins:
                 spark, {"key": "int", name: "int"}, [(key, n) for key, size in sizes.items() for n in range(size)]
             )
 
-        left, right = {1: 2500, 2: 2500, 3: 2, 4: 1}, {1: 1500, 2: 3, 3: 2500, 5: 1}
+        left, right = {1: 700, 2: 25_000, 3: 2, 4: 1, None: 9}, {1: 500, 2: 3, 3: 25_000, 5: 1, None: 9}
         pairs = joins.fan_out(side("a", left), side("b", right), ["key"])
         counts = pairs.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct("a", "b"))
         assert_same_rows(counts, [(key, left[key] * right[key], left[key] * right[key]) for key in (1, 2, 3)])
 
+    def test_small_inputs_with_a_large_output_are_shared_among_tasks(self, spark):
+        left, right = (
+            materialize(spark.range(1500, numPartitions=1).selectExpr("int(NULL) AS key", f"id AS {name}"))
+            for name in "ab"
+        )
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10mb"}):
+            pairs = joins.fan_out(left, right, null_safe=["key"])
+            assert largest_task_share(pairs) < 0.3 and pairs.distinct().count() == pairs.count() == 1500**2
+
     def test_only_dominant_keys_are_salted(self, skewed):
         by_key, by_id = joins.find_hot_keys(skewed, [["key"], ["id"]])
         assert len(by_key) == 2 and min(by_key.values()) > 2 and not by_id

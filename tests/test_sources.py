@@ -159,9 +159,8 @@ class TestWorkbooks:
         places = rng.sample(range(len(sound)), 600)
         damaged = [sound[:place] + rng.randbytes(2) + sound[place + 2 :] for place in places]
         verdicts = workbooks.validate(workbooks.decode(files(spark, damaged), ["A"])).collect()
-        assert len(verdicts) == 600 and {
-            (row.status, row.data_rows) for row in verdicts
-        } == {("ok", 2), ("unreadable", None)}
+        assert len(verdicts) == 600
+        assert {(row.status, row.data_rows) for row in verdicts} == {("ok", 2), ("unreadable", None)}
 
 
 class TestDeliveries:
@@ -249,9 +248,8 @@ class TestDatabase:
 
     def test_values_survive_and_a_second_load_replaces_the_first(self, spark, database):
         types = {"id": "int", "text": "string", "day": "date", "flag": "boolean"}
-        rows = [
-            (None, text, date(1900, 1, 1), None) for text in [*ODD_TEXTS, "", None]
-        ] + [(1, "a", date.max, True)] * 2001
+        rows = [(None, text, date(1900, 1, 1), None) for text in [*ODD_TEXTS, "", None]]
+        rows += [(1, "a", date.max, True)] * 2001
         for _ in range(2):
             assert database.replace_tables({"t": frame(spark, types, rows).coalesce(1)}) == {"t": len(rows)}
         assert_same_rows(database.read("t", "id"), rows)

@@ -97,9 +97,8 @@ class TestStage:
             staging.refresh(str(tmp_path / "absent"), store)
         assert staging.refresh(deliver(tmp_path / "none", {}), store) == Refresh(0, 0, False, 1)
         assert staging.refresh(deliver(tmp_path / "header", {"h.csv": csv_text([])}), store) == Refresh(1, 1, False, 1)
-        assert staging.refresh(
-            deliver(tmp_path / "in", self.FILES), store, all_or_nothing=True
-        ) == Refresh(3, 2, False, 1)
+        mixed = deliver(tmp_path / "in", self.FILES)
+        assert staging.refresh(mixed, store, all_or_nothing=True) == Refresh(3, 2, False, 1)
         assert_same_rows(store.read(STAGING), old)
 
     def test_a_bulk_file_loads_whole_or_not_at_all(self, store, tmp_path):
@@ -185,6 +184,13 @@ class TestWorkflow:
         assert workflow.run_stage(workspace.clean, workspace.staging)
         assert workspace.staging.read(STAGING).count() == 8
 
+    def test_a_delivery_without_rows_does_not_empty_the_staging_table(self, spark, workspace, tmp_path):
+        with workspace.staging.load() as load:
+            load.replace(STAGING, staged(spark, [{"nom": "old"}]))
+        with pytest.raises(InvalidInput, match="no rows"):
+            workflow.run_from_workbooks(deliver(tmp_path / "in", {"1.xlsx": b"cut off"}), workspace)
+        assert workspace.staging.read(STAGING).count() == 1
+
 
 class TestCommandLine:
     @pytest.fixture
