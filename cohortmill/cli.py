@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -125,6 +126,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input was refused."""
     arguments = vars(_parser().parse_args(argv))
     command = COMMANDS[arguments.pop("command")]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cohortmill").setLevel(logging.INFO)
     try:
         outcome = command(build_session(), **arguments)
     except (InvalidInput, MissingOutput, ConstraintViolation) as refusal:

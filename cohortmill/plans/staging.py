@@ -1,5 +1,6 @@
 """The staging stage: delivered CSV files are validated, typed and loaded into one table."""
 
+import logging
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from cohortmill.sources.csv_tables import scan_csv
 from cohortmill.sources.deliveries import FILE_KEY
 from cohortmill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 STAGING = "ods_etudiants"
 FILE_VERDICTS = "file_verdicts"
 
@@ -84,7 +87,9 @@ def refresh(folder: str, store: Store, all_or_nothing: bool = False) -> Refresh:
         committed = delivered > rejected and not (all_or_nothing and rejected)
         if committed or STAGING not in load:
             load.replace(STAGING, accepted_records(files, verdicts).select(*RECORD).where(F.lit(committed)))
-    return Refresh(delivered, rejected, committed, load.read(STAGING).count())
+    outcome = Refresh(delivered, rejected, committed, load.read(STAGING).count())
+    log.info("Delivery %s: %s", folder, outcome)
+    return outcome
 
 
 def refresh_from_bulk_file(path: str, store: Store) -> int:

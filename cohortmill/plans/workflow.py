@@ -4,6 +4,7 @@ Each stage reads only what the one before it stored, and notes which edition of
 A restart skips the stages whose output still matches their input.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from cohortmill.sources.csv_tables import scan_csv
 from cohortmill.sources.store import Load, Store
 from cohortmill.sources.tables import Star
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -84,6 +87,7 @@ def _unless_current(target: Store, edition: str, work: Callable[[Load], object])
     """The note names its own load, so a store that any other job has changed since counts as outdated."""
     current = target.snapshot()
     if current.notes.get("built_from") == {current.load_id: edition}:
+        log.info("%s is up to date", target.root)
         return False
     with target.load() as load:
         work(load)

@@ -1,5 +1,6 @@
 """Replacing and reading tables of a relational database with transactional DDL, such as PostgreSQL."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import partial
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.session import concurrently
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.cohortmill.jdbc.url"
 BATCH_ROWS = 1000
 
@@ -49,6 +52,7 @@ class Database:
             fills = {name: partial(self._fill, drafts[name], rows) for name, rows in tables.items()}
             counts = concurrently(self.spark, fills)
             self._swap_in(drafts, keys or {})
+            log.info("Rows inserted into schema %s: %s", self.schema, counts)
             return counts
         finally:
             with self._transaction() as sql:

@@ -11,6 +11,7 @@ Nothing is ever deleted here. ``Store.superseded`` lists what a retention rule m
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -23,6 +24,8 @@ from cohortmill.schema import ddl
 from cohortmill.session import concurrently
 from cohortmill.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 
 class MissingOutput(LookupError):
     """No completed load has written the output that was asked for."""
@@ -155,6 +158,7 @@ class Store:
         draft = f"{self.root}/_commits/{load.load_id}.draft"
         filesystem.write_text(self.spark, draft, json.dumps(load.describe(), indent=1))
         filesystem.rename(self.spark, draft, f"{self.root}/_commits/{load.version:09d}.json")
+        log.info("Committed %s/%s", self.root, load.load_id)
         if self.catalog_schema:
             self._publish_views(load)
 
