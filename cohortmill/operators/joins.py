@@ -4,6 +4,8 @@ A side whose input is within the broadcast threshold is left to Spark, which bro
 larger side, one pass over the key columns finds the frequent keys (null is one of them), and only
 those are salted. Adaptive execution alone is not enough: it cannot split a join whose other side is
 an aggregate on the same key, which is the usual shape here.
+
+A salt is a hash of the whole row, so pass only the columns that are needed afterwards.
 """
 
 import math
@@ -60,6 +62,13 @@ def lookup(
     return lookup_all(rows, Match(table, strict, null_safe, how))
 
 
+def lookup_distinct(
+    rows: DataFrame, table: DataFrame, strict: Sequence[str] = (), null_safe: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
+    """A lookup for rows that cannot have a frequent key, such as the result of a grouping. Reads them only once."""
+    return _join(rows, Match(table, strict, null_safe, how), {})
+
+
 def lookup_all(rows: DataFrame, *matches: Match) -> DataFrame:
     """Several lookups by columns of ``rows``, with a single pass to find the frequent keys of all."""
     for match in matches:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import lookup, with_group_totals
+from cohortmill.operators.joins import lookup_distinct, with_group_totals
 from cohortmill.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits, below the task's index.
@@ -46,7 +46,7 @@ def greatest_key(table: DataFrame, key: str) -> int:
 def absent_members(target: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """The distinct candidates that ``target`` lacks (nulls equal), numbered after its highest ``key``."""
     values = candidates.columns
-    unknown = lookup(candidates.distinct(), target.select(*values).distinct(), null_safe=values, how="anti")
+    unknown = lookup_distinct(candidates.distinct(), target.select(*values).distinct(), null_safe=values, how="anti")
     return surrogate_keys(unknown, key, after=greatest_key(target, key)).select(*target.columns)
 
 

@@ -15,16 +15,16 @@ def _dated_internships(star: Star) -> DataFrame:
 
 
 def _placements(star: Star) -> DataFrame:
-    keys = ["id_etudiant", "id_stage"]
-    return materialize_if_large(distinct_rows(filter_not_null(star.facts, keys), keys))
+    return materialize_if_large(star.student_facts("id_stage").where(F.isnotnull("id_stage")).distinct())
 
 
 def hiring_outcomes(star: Star) -> DataFrame:
     """By school and last study year: the students, those hired, those hired within a year, and those hired abroad."""
-    enrolled = lookup(star.facts.where(F.isnotnull("id_etudiant")), star.schools, ["id_ecole"])
+    enrolled = lookup(star.student_facts("annee", "id_ecole"), star.schools, ["id_ecole"])
     latest_first = F.rank().over(Window.partitionBy("id_etudiant").orderBy(F.desc("annee")))
     leavers = distinct_rows(enrolled, ["id_etudiant", "annee", "nom_ecole"]).withColumn("recency", latest_first)
-    students = lookup(star.students, star.employments.withColumn("is_hired", F.lit(True)), ["id_employe"])
+    origins = star.students.select("id_etudiant", "nationalite", "id_employe")
+    students = lookup(origins, star.employments.withColumn("is_hired", F.lit(True)), ["id_employe"])
     outcomes = (
         leavers.where("recency = 1 AND nom_ecole IS NOT NULL")
         .join(students, "id_etudiant")
@@ -71,7 +71,9 @@ def top_internship_hosts(star: Star, hosts: int = 5) -> DataFrame:
     """Each school's companies with the most distinct internships."""
     companies = star.internships.where(F.isnotnull("entreprise")).select("id_stage", "entreprise")
     facts = lookup_all(
-        star.facts, Match(companies, ["id_stage"], how="inner"), Match(star.schools, ["id_ecole"], how="inner")
+        star.facts.select("annee", "id_ecole", "id_stage"),
+        Match(companies, ["id_stage"], how="inner"),
+        Match(star.schools, ["id_ecole"], how="inner"),
     )
     counts = facts.groupBy("nom_ecole", "entreprise").agg(
         F.count_distinct("id_stage").alias("internships"), F.max("annee").alias("last_year")
@@ -86,11 +88,11 @@ def internship_to_hire(star: Star) -> DataFrame:
     """For each host: its interns, how many it then hired, and how long after their first day."""
     started = filter_not_null(star.internships, ["entreprise", "date_debut"])
     interns = (
-        lookup(star.facts, started, ["id_stage"], how="inner")
+        lookup(star.student_facts("id_stage"), started, ["id_stage"], how="inner")
         .groupBy("id_etudiant", "entreprise")
         .agg(F.min("date_debut").alias("first_day"))
     )
-    employers = lookup(star.students, star.employments, ["id_employe"]).select(
+    employers = lookup(star.students.select("id_etudiant", "id_employe"), star.employments, ["id_employe"]).select(
         "id_etudiant", F.col("entreprise").alias("employer"), "date_embauche"
     )
     wait = F.datediff("date_embauche", "first_day")

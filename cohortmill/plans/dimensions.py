@@ -4,7 +4,7 @@ A student member is a person with one nationality and one employment, but facts
 by name and birth date alone. Someone with k members therefore has each fact k times.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from cohortmill.operators.rows import (
 from cohortmill.operators.sizing import materialize_if_large
 from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
 from cohortmill.session import concurrently
+from cohortmill.sources.scratch import materialize
 
 # For each plain dimension, the staging column behind each of its own.
 SOURCES = {
@@ -73,8 +74,14 @@ def without_empty_text(staging: DataFrame) -> DataFrame:
     return clean_columns(staging, dict.fromkeys(_LOOKUP_TEXTS, empty_to_null))
 
 
+def lookup_values(staging: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """Each row's person-year, and the values by which it finds its member in some plain dimensions."""
+    keys = (key for table in tables for key in SOURCES[table].values())
+    return without_empty_text(staging.select(*PERSON_YEAR, *keys))
+
+
 def member_match(table: str, members: DataFrame) -> Match:
-    """How rows from ``without_empty_text`` find their id in a plain dimension."""
+    """How rows from ``lookup_values`` find their id in a plain dimension."""
     keys = SOURCES[table].values()
     renamed = members.select(PRIMARY_KEYS[table], *(F.col(own).alias(key) for own, key in SOURCES[table].items()))
     return Match(renamed, [key for key in keys if key in _STRICT], [key for key in keys if key not in _STRICT])
@@ -148,10 +155,10 @@ def facts(staging: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     Rows shrink to distinct ids before they meet their students, so only real facts are multiplied.
     """
     matches = (member_match(table, members[table]) for table in FACT_LOOKUPS)
-    resolved = lookup_all(without_empty_text(named_years(staging)), *matches)
+    resolved = lookup_all(lookup_values(named_years(staging), FACT_LOOKUPS), *matches)
     combinations = distinct_rows(resolved, [*PERSON_YEAR, *(PRIMARY_KEYS[table] for table in FACT_LOOKUPS)])
     bridge = members[schema.SUBJECT_LISTS].select(*PERSON_YEAR, "id_etudiant", "id_matiere")
-    paired = fan_out(materialize_if_large(combinations), bridge, [*NAMES, "annee"], ["date_naissance"])
+    paired = fan_out(materialize(combinations), bridge, [*NAMES, "annee"], ["date_naissance"])
     return paired.select(*list(schema.STAR_TYPES[schema.FACTS])[1:])
 
 
@@ -175,5 +182,9 @@ def derive_dimensions(staging: DataFrame, identify: Identify = number_from_one)
 
 
 def stored_form(table: str, rows: DataFrame) -> DataFrame:
-    """Exactly the columns that the warehouse stores for a table."""
-    return rows.select(*schema.STAR_TYPES[table])
+    """Exactly the columns that the warehouse stores for a table.
+
+    Facts are sorted within their files, so that Parquet's statistics serve as an index on year and student.
+    """
+    columns = rows.select(*schema.STAR_TYPES[table])
+    return columns.sortWithinPartitions("annee", "id_etudiant") if table == schema.FACTS else columns

@@ -21,7 +21,7 @@ def enrolment_cube(star: Star) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for the columns that are summed over, telling subtotals from real nulls.
     """
     facts = lookup_all(
-        star.facts,
+        star.facts.select("annee", "id_ecole", "id_etudiant", "id_stage"),
         Match(star.students.select("id_etudiant", "nationalite"), ["id_etudiant"]),
         Match(star.schools, ["id_ecole"]),
     )
@@ -34,7 +34,7 @@ def publication_rates(star: Star) -> DataFrame:
     """Each school's projects of a year by published flag, its ``rate`` and its rank among that year's schools."""
     named_projects = star.projects.where(F.isnotnull("nom_projet")).select("id_projet", "publier")
     matches = Match(named_projects, ["id_projet"], how="inner"), Match(star.schools, ["id_ecole"], how="inner")
-    projects = lookup_all(star.facts, *matches)
+    projects = lookup_all(star.facts.select("annee", "id_ecole", "id_projet"), *matches)
     flag = F.col("publier")
     counts = (
         distinct_rows(projects, ["nom_ecole", "annee", "id_projet", "publier"])
@@ -54,7 +54,7 @@ def publication_rates(star: Star) -> DataFrame:
 def cohort_retention(star: Star) -> DataFrame:
     """For each entry ``cohort`` and ``years_since``, the ``persons`` who study then and their share of the cohort."""
     people = filter_not_null(star.students, NAMES).select("id_etudiant", *PERSON)
-    years = distinct_rows(lookup(star.facts, people, ["id_etudiant"], how="inner"), PERSON_YEAR)
+    years = distinct_rows(lookup(star.student_facts("annee"), people, ["id_etudiant"], how="inner"), PERSON_YEAR)
     counts = (
         years.withColumn("cohort", F.min("annee").over(Window.partitionBy(*PERSON)))
         .groupBy("cohort", (F.col("annee") - F.col("cohort")).alias("years_since"))
@@ -66,7 +66,7 @@ def cohort_retention(star: Star) -> DataFrame:
 
 def school_transfers(star: Star) -> DataFrame:
     """The ``moves`` from a school left to a school joined between a student's successive years."""
-    attended = lookup(star.facts.where(F.isnotnull("id_etudiant")), star.schools, ["id_ecole"], how="inner")
+    attended = lookup(star.student_facts("annee", "id_ecole"), star.schools, ["id_ecole"], how="inner")
     years = attended.groupBy("id_etudiant", "annee").agg(F.collect_set("nom_ecole").alias("now"))
     steps = years.withColumn("next", F.lead("now").over(Window.partitionBy("id_etudiant").orderBy("annee")))
     moves = (
@@ -84,7 +84,7 @@ def school_transfers(star: Star) -> DataFrame:
 def student_summary(star: Star) -> DataFrame:
     """One row for each student member with the whole course of study and the employment."""
     facts = lookup_all(
-        star.facts.where(F.isnotnull("id_etudiant")),
+        star.student_facts("annee", "id_ecole", "id_stage", "id_projet", "id_matiere"),
         Match(star.projects.where("publier").select("id_projet", F.col("id_projet").alias("published")), ["id_projet"]),
         Match(star.subject_lists, ["id_matiere"]),
     )
@@ -108,7 +108,8 @@ def student_summary(star: Star) -> DataFrame:
         *(F.count_if(kind == place).alias(name) for place, name in enumerate([*counted, "subjects"])),
     )
     counts = ["study_years", "schools", "internships", "subjects", "published_projects"]
-    students = lookup(star.students, star.employments, ["id_employe"]).join(courses, "id_etudiant", "left")
+    employed = lookup(star.students.select("id_etudiant", *NAMES, "id_employe"), star.employments, ["id_employe"])
+    students = employed.join(courses, "id_etudiant", "left")
     return students.fillna(0, counts).select(
         "id_etudiant", *NAMES, "entreprise", "date_embauche", "first_year", "last_year", *counts
     )

@@ -31,11 +31,13 @@ def load_batches(rows: DataFrame, store: Store, on_batch: Callable[[int], None]
     replayed batch is skipped. ``on_batch`` hears of each commit.
     """
     spark, done = store.spark, store.snapshot().notes.get("batches", [])
+    for year in done:
+        start, end = (F.lit(f"{first:04d}-01-01T00:00:00Z").cast("timestamp") for first in (year, year + 1))
+        rows = rows.where((F.col("entered_at") < start) | (F.col("entered_at") >= end))
     batch = F.year(utc_date(F.col("entered_at")))
     tallies = {"batch": batch, "source_rows": F.lit(1), "first_batch": batch, "last_batch": batch}
-    states = merge.gather(
-        keyed_rows(rows.where(~batch.isin(done)).withColumns(tallies)), [*MATCH_KEY, "batch"], _RULES, "row_id"
-    )
+    states = merge.gather(keyed_rows(rows.withColumns(tallies)), [*MATCH_KEY, "batch"], _RULES, "row_id")
+
     # One pass cleans all pending batches, instead of one scan of the input for each.
     pending = scratch_folder(spark, "batches")
     states.write.partitionBy("batch").parquet(pending)

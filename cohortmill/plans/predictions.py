@@ -20,8 +20,8 @@ _WORD_FEATURES = 1 << 15
 _SUBJECT_FEATURES = 1 << 13
 
 
-def _tagged(tag: str, value: Column | str) -> Column:
-    return F.concat(F.lit(f"{tag}="), (F.col(value) if isinstance(value, str) else value).cast("string"))
+def _tagged(tag: str, column: str) -> Column:
+    return F.concat(F.lit(f"{tag}="), F.col(column).cast("string"))
 
 
 def _scored(members: DataFrame, tokens: DataFrame, key: str, load: Load, report: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _scored(members: DataFrame, tokens: DataFrame, key: str, load: Load, report:
     described = members.join(tokens.groupBy(key).agg(learning.token_set(F.col("token")).alias("tokens")), key)
     stored = materialize(described.withColumn("role", learning.role(F.col(key), F.col("label"))))
     examples = learning.with_hashed_features(stored, "tokens", _WORD_FEATURES)
-    scored = learning.score(learning.train(examples, penalty=5.0), examples)
+    scored = learning.score(learning.train(examples, penalty=20.0), examples)
     load.write_json(report, learning.held_out_quality(scored))
     return scored
 
@@ -51,10 +51,11 @@ def predict_publication(star: Star, load: Load) -> DataFrame:
 
 def predict_hiring(star: Star, load: Load) -> DataFrame:
     """The chance that each student with facts is hired, from their years, schools, subjects and internships."""
-    facts = lookup(star.facts.where(F.isnotnull("id_etudiant")), star.subject_lists, ["id_matiere"])
-    course = F.array(
-        _tagged("school", "id_ecole"), _tagged("year", "annee"), _tagged("internship", F.isnotnull("id_stage"))
+    facts = lookup(
+        star.student_facts("annee", "id_ecole", "id_stage", "id_matiere"), star.subject_lists, ["id_matiere"]
     )
+    internship = (F.when(F.isnotnull("id_stage"), token) for token in (F.lit("intern="), _tagged("intern", "annee")))
+    course = F.array(_tagged("school", "id_ecole"), _tagged("year", "annee"), *internship)
     tokens = facts.select("id_etudiant", F.explode(F.concat(course, split_list(F.col("nom_matiere")))).alias("token"))
     labelled = star.students.select("id_etudiant", F.isnotnull("id_employe").alias("label"))
     scored = _scored(labelled, tokens, "id_etudiant", load, HIRING_QUALITY)

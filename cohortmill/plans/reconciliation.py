@@ -20,7 +20,7 @@ def reconcile(staging: DataFrame, star: Star) -> DataFrame:
     gathering those sets or joining the sides.
     """
     facts = lookup_all(
-        star.facts,
+        star.student_facts("annee", "id_ecole", "id_projet"),
         Match(star.students.select("id_etudiant", *PERSON), ["id_etudiant"], how="inner"),
         Match(
             star.projects.select("id_projet", "nom_projet", "publier").toDF("id_projet", "projet", "publie"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import strict_date
 from cohortmill.functions.text import null_sentinels, null_word_to_null
 from cohortmill.functions.values import strict_boolean, strict_integer
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup_distinct
 from cohortmill.operators.rows import clean_columns, conform_schema, require_rows
 from cohortmill.schema import DATES, RECORD, RECORD_TYPES, TEXTS
 from cohortmill.sources import csv_records, deliveries
@@ -71,7 +71,7 @@ def accepted_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rejected files are removed before they are cut into records, so no file is a heavy join key.
     """
-    valid = lookup(files, verdicts.where("status != 'ok'").select(*FILE_KEY), null_safe=FILE_KEY, how="anti")
+    valid = lookup_distinct(files, verdicts.where("status != 'ok'").select(*FILE_KEY), null_safe=FILE_KEY, how="anti")
     return type_records(csv_records.read_records(valid, RECORD), keep=[*FILE_KEY, "record_no"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortmill import schema
 from cohortmill.functions.lists import has_items
 from cohortmill.functions.text import empty_to_null
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup, lookup_distinct
 from cohortmill.operators.rows import clean_columns, distinct_rows, filter_not_null, filter_present
 from cohortmill.plans import dimensions
 from cohortmill.plans.cleaning import IDENTITY, with_name_keys
@@ -43,7 +43,9 @@ def student_fan_out(staging: DataFrame) -> DataFrame:
     )
     years = combinations.groupBy(*PERSON_YEAR).agg(F.count("*").alias("n"), F.bool_or("studied").alias("studied"))
     courses = years.where("studied").groupBy(*PERSON).agg(F.count("*").alias("study_years"), F.sum("n").alias("each"))
-    people = lookup(members.where("members > 1"), courses, NAMES, ["date_naissance"]).fillna(0, ["study_years", "each"])
+    people = lookup_distinct(
+        members.where("members > 1"), courses, NAMES, ["date_naissance"]
+    ).fillna(0, ["study_years", "each"])
     return people.selectExpr(
         *PERSON, "members", "study_years", "members * each AS facts", "(members - 1) * each AS surplus_facts"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.lists import item_set, join_list
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup, lookup_distinct
 from cohortmill.operators.merge import latest_rows
 from cohortmill.operators.rows import distinct_rows, filter_not_null
 from cohortmill.plans.cleaning import MATCH_KEY, with_name_keys
@@ -23,7 +23,7 @@ def upsert_deliveries(stored: DataFrame, files: DataFrame, load: Load) -> DataFr
     records = accepted_records(files, load.replace(FILE_VERDICTS, validate_files(files)))
     changes = materialize(latest_rows(records, PERSON_YEAR, delivery_order("record_no")).select(*RECORD))
     known = distinct_rows(stored, PERSON_YEAR).withColumn("action", F.lit("updated"))
-    applied = lookup(changes, known, null_safe=PERSON_YEAR).fillna({"action": "inserted"})
+    applied = lookup_distinct(changes, known, null_safe=PERSON_YEAR).fillna({"action": "inserted"})
     kept = lookup(stored.select(*RECORD), changes.select(*PERSON_YEAR), null_safe=PERSON_YEAR, how="anti")
     return load.replace(STAGING, applied.unionByName(kept.withColumn("action", F.lit("kept"))))
 
@@ -62,7 +62,7 @@ def merge_person_years(stored: DataFrame, cleaned: DataFrame, load: Load) -> Dat
         for name, rule in _PAIR_RULES.items()
     )
     enriched = paired.select(*values, F.when(matched, "merged").otherwise("kept").alias("action"))
-    unknown = lookup(incoming, distinct_rows(keyed, MATCH_KEY), null_safe=MATCH_KEY, how="anti")
+    unknown = lookup_distinct(incoming, distinct_rows(keyed, MATCH_KEY), null_safe=MATCH_KEY, how="anti")
     return load.replace(STAGING, enriched.unionByName(unknown.select(*RECORD, F.lit("inserted").alias("action"))))
 
 

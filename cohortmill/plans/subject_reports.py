@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.lists import has_items, item_set, split_list
-from cohortmill.operators.joins import Match, lookup, lookup_all
+from cohortmill.operators.joins import lookup
 from cohortmill.operators.sizing import spread
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
@@ -16,8 +16,7 @@ from cohortmill.sources.tables import Star
 
 def subjects_taken(star: Star) -> DataFrame:
     """``id_etudiant``, ``annee`` and the array of ``subjects`` of each fact that has a student and a list."""
-    facts = star.facts.where(F.isnotnull("id_etudiant"))
-    listed = lookup(facts, star.subject_lists, ["id_matiere"], how="inner")
+    listed = lookup(star.student_facts("annee", "id_matiere"), star.subject_lists, ["id_matiere"], how="inner")
     return listed.select("id_etudiant", "annee", split_list(F.col("nom_matiere")).alias("subjects"))
 
 
@@ -52,9 +51,9 @@ def subject_pairs(star: Star) -> DataFrame:
         .groupBy("subject_a", "subject_b")
         .agg(F.sum("weight").alias("baskets"))
     )
-    sized = lookup_all(
-        pairs, *(Match(singles.toDF(f"subject_{side}", f"with_{side}"), [f"subject_{side}"]) for side in "ab")
-    )
+    sized = pairs
+    for side in "ab":
+        sized = sized.join(singles.toDF(f"subject_{side}", f"with_{side}"), f"subject_{side}")
     lift = F.col("baskets").cast("double") * total / (F.col("with_a").cast("double") * F.col("with_b"))
     return sized.select(*pairs.columns, lift.alias("lift"))
 

@@ -46,7 +46,7 @@ def build(
     }
     facts = concurrently(load.spark, steps)["facts"]
     on_written("dimensions")
-    load.replace(schema.FACTS, facts)
+    load.replace(schema.FACTS, dimensions.stored_form(schema.FACTS, facts))
     on_written("facts")
 
     star = Star(load.read)
@@ -82,7 +82,8 @@ def resolve_foreign_keys(staging: DataFrame, star: Star) -> DataFrame:
     people = star.students.groupBy(*PERSON).agg(
         F.min("id_etudiant").alias("id_etudiant"), F.count("*").alias("student_matches")
     )
-    resolved = lookup_all(dimensions.without_empty_text(staging), *matches, Match(people, NAMES, ["date_naissance"]))
+    rows = dimensions.lookup_values(staging, dimensions.SOURCES)
+    resolved = lookup_all(rows, *matches, Match(people, NAMES, ["date_naissance"]))
     ids = resolved.select(
         *PERSON_YEAR, "id_employe", "id_etudiant", "student_matches", "id_ecole", "id_projet", "id_stage"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.operators.joins import lookup, with_group_totals
+from cohortmill.operators.joins import lookup, lookup_distinct, with_group_totals
 from cohortmill.operators.numbering import absent_members
 from cohortmill.operators.rows import filter_not_null, union_all
 from cohortmill.plans import dimensions, warehouse
@@ -42,7 +42,9 @@ def append_new_years(
         if table in (schema.SUBJECT_LISTS, schema.FACTS):
             new[table] = number(members)
             return new[table]
-        known = materialize(lookup(members, warehouse.lowest_ids(table, stored[table]), null_safe=members.columns))
+        known = materialize(
+            lookup_distinct(members, warehouse.lowest_ids(table, stored[table]), null_safe=members.columns)
+        )
         new[table] = number(known.where(F.isnull(key)).drop(key))
         return new[table].unionByName(known.where(F.isnotnull(key)))
 
@@ -92,7 +94,7 @@ def merge_duplicate_students(star: Star, load: Load) -> DataFrame:
         F.count("*").alias("merged_facts"),
     )
     facts = materialize(collapsed.select(*schema.STAR_TYPES[schema.FACTS], "merged_facts"))
-    survivors = lookup(students, absorbed, ["id_etudiant"], how="anti")
+    survivors = lookup_distinct(students, absorbed, ["id_etudiant"], how="anti")
     load.replace_all({schema.STUDENTS: survivors, schema.FACTS: facts.drop("merged_facts")})
     return facts
 

@@ -153,7 +153,7 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _member_ids(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     match = dimensions.member_match(table, read_table(spark, data_dir, table))
-    resolved = joins.lookup_all(dimensions.without_empty_text(staging_rows(spark, data_dir)), match)
+    resolved = joins.lookup_all(dimensions.lookup_values(staging_rows(spark, data_dir), [table]), match)
     return resolved.select(*PERSON_YEAR, PRIMARY_KEYS[table])
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill import schema
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup_distinct
 from cohortmill.plans.staging import STAGING
 from cohortmill.sources import deliveries
 from cohortmill.sources.scratch import scratch_store
@@ -47,7 +47,7 @@ def stream_new_employments(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.load() as load:
         stored = load.replace(schema.EMPLOYMENTS, stored_star(spark, data_dir).employments)
     sheet_jobs.follow_employments(_arriving_rows(spark, data_dir), store).awaitTermination()
-    return lookup(sheet_jobs.mentioned_employments(store), stored, ["id_employe"], how="anti")
+    return lookup_distinct(sheet_jobs.mentioned_employments(store), stored, ["id_employe"], how="anti")
 
 
 def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

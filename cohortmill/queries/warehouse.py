@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortmill import schema
 from cohortmill.operators import constraints
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup_distinct
 from cohortmill.operators.profiling import row_counts
 from cohortmill.plans import dimensions, export, reconciliation, warehouse, warehouse_updates
 from cohortmill.plans.dimensions import number_from_one
@@ -99,7 +99,7 @@ def add_new_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.load() as load:
         warehouse_updates.add_new_schools(staging_rows(spark, data_dir), load)
     before = stored.select("id_ecole", F.col("id_ecole").alias("stored_id"))
-    return lookup(load.read(schema.SCHOOLS), before, ["id_ecole"]).select("nom_ecole", "stored_id", "id_ecole")
+    return lookup_distinct(load.read(schema.SCHOOLS), before, ["id_ecole"]).select("nom_ecole", "stored_id", "id_ecole")
 
 
 def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:

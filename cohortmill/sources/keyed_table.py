@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup_distinct
 from cohortmill.operators.merge import latest_rows
 from cohortmill.sources.store import Load, Snapshot
 
@@ -34,5 +34,5 @@ class KeyedTable:
         """The current rows, or those whose key occurs in ``only``."""
         editions = snapshot.read(self.name)
         if only is not None:
-            editions = lookup(editions, only.select(*self.key), null_safe=self.key, how="semi")
+            editions = lookup_distinct(editions, only.select(*self.key), null_safe=self.key, how="semi")
         return latest_rows(editions, self.key, "_version").drop("_version")

@@ -87,6 +87,7 @@ class Load(Snapshot):
     def write_json(self, name: str, report: Any) -> None:
         """Replace a small UTF-8 JSON report."""
         filesystem.write_text(self.spark, self.claim(name), json.dumps(report, ensure_ascii=False, indent=2))
+        log.info("%s: %s", name, report)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""

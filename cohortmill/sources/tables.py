@@ -27,6 +27,10 @@ class Star:
         """Tables by their stored names."""
         return {name: self.read(name) for name in names}
 
+    def student_facts(self, *columns: str) -> DataFrame:
+        """``id_etudiant`` and some more columns of the facts that name a student."""
+        return self.facts.where(F.isnotnull("id_etudiant")).select("id_etudiant", *columns)
+
     employments = property(lambda self: self.read(schema.EMPLOYMENTS))
     students = property(lambda self: self.read(schema.STUDENTS))
     schools = property(lambda self: self.read(schema.SCHOOLS))

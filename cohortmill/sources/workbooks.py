@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortmill.sources import xlsx
 from cohortmill.sources.deliveries import FILE_KEY
@@ -19,9 +20,15 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_DECODED = (
-    "file_id bigint, file_name string, missing_headers string, sheet_row int, "
-    "cells array<string>, number_cells array<string>"
+_DECODED = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_name": pa.string(),
+        "missing_headers": pa.string(),
+        "sheet_row": pa.int32(),
+        "cells": pa.list_(pa.string()),
+        "number_cells": pa.list_(pa.string()),
+    }
 )
 _ROWS_PER_BATCH = 10_000
 
@@ -32,9 +39,6 @@ def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = (
     ``number_cells`` names the headers over plain numbers. Row 1 always appears, and an unreadable
     file gives one row with a null ``sheet_row``. Of two columns with one header the leftmost counts.
     """
-    texts = pa.list_(pa.string())
-    types = (pa.int64(), pa.string(), pa.string(), pa.int32(), texts, texts)
-    names = [column.split()[0] for column in _DECODED.split(", ")]
 
     def rows_of(content: bytes) -> list[tuple]:
         rows, places = [], {}
@@ -51,7 +55,7 @@ def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = (
     def batches_of(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(rows), _ROWS_PER_BATCH):
             columns = zip(*rows[start : start + _ROWS_PER_BATCH])
-            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types)], names)
+            yield pa.record_batch(list(columns), schema=_DECODED)
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -67,20 +71,20 @@ def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = (
                     pending = []
         yield from batches_of(pending)
 
-    return files.select(*FILE_KEY, "content").mapInArrow(decode_files, _DECODED)
+    return files.select(*FILE_KEY, "content").mapInArrow(decode_files, from_arrow_schema(_DECODED))
 
 
 def validate(decoded: DataFrame) -> DataFrame:
     """Each file's ``status``, its ``missing_headers`` and its number of ``data_rows``."""
-    missing, data_rows = F.col("missing_headers"), F.col("data_rows")
+    missing = F.col("missing_headers")
     counted = decoded.groupBy(*FILE_KEY, missing).agg(F.sum((F.col("sheet_row") > 1).cast("int")).alias("data_rows"))
     status = (
         F.when(missing.isNull(), "unreadable")
         .when(missing != "", "missing_headers")
-        .when(data_rows == 0, "no_rows")
+        .when(F.col("data_rows") == 0, "no_rows")
         .otherwise("ok")
     )
-    return counted.select(*FILE_KEY, status.alias("status"), missing, data_rows)
+    return counted.select(*FILE_KEY, status.alias("status"), missing, "data_rows")
 
 
 def data_rows(decoded: DataFrame, headers: Sequence[str], null_values: Sequence[str] = MISSING_MARKERS) -> DataFrame:

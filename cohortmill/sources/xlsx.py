@@ -12,7 +12,17 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # What a truncated, encrypted or malformed file raises.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # The built-in number formats that show a calendar day (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58}

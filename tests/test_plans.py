@@ -9,8 +9,8 @@ from cohortmill.queries import audits, cleaning, exports, matching, reports, sta
 
 @pytest.fixture
 def plan_of(spark, tiny_dir, capsys, no_broadcast):
-    def plan(query):
-        query(spark, tiny_dir).explain("formatted")
+    def plan(query, data_dir=tiny_dir):
+        query(spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return plan
@@ -35,6 +35,19 @@ def test_unused_columns_are_neither_read_nor_cleaned(plan_of):
     assert columns_read(plan_of(reports.internship_durations)) == {"pays", "date_debut", "date_fin"}
 
 
+@pytest.mark.parametrize(
+    ("query", "unneeded"),
+    [
+        (reports.top_internship_hosts, {"id_template", "id_etudiant", "id_projet"}),
+        (reports.hiring_outcomes, {"id_template", "id_stage", "nom"}),
+        (warehouse.resolve_foreign_keys, {"matiere", "nationalite"}),
+    ],
+)
+def test_salting_reads_no_extra_columns(plan_of, large_dir, query, unneeded):
+    plan = plan_of(query, large_dir)
+    assert "_salt" in plan and not columns_read(plan) & unneeded
+
+
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(annee\)", plan_of(audits.student_history))
 

@@ -3,16 +3,18 @@
 import csv
 import io
 import random
+import tempfile
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortmill.operators.rows import InvalidInput
 from cohortmill.sources import csv_records, csv_tables, deliveries, workbooks
 from cohortmill.sources.jdbc import open_database
 from cohortmill.sources.keyed_table import KeyedTable
-from cohortmill.sources.scratch import materialize
+from cohortmill.sources.scratch import materialize, scratch_folder
 from cohortmill.sources.store import MissingOutput, Store
 from cohortmill.sources.workbook_sink import write_workbooks
 from tests.support.files import RawCell, deliver, workbook
@@ -240,6 +242,15 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(spark, "step").startswith(f"file:{tempfile.gettempdir()}/")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "step")
+
+
 class TestDatabase:
     @pytest.fixture
     def database(self, spark):
@@ -260,6 +271,17 @@ class TestDatabase:
             database.replace_tables({"a": spark.range(9), "b": failing(spark.range(9))})
         assert (database.read("a", "id").count(), database.read("b", "id").count()) == (1, 2)
 
+    def test_rows_inserted_twice_are_noticed_and_loaded_again(self, spark, database, monkeypatch):
+        write, repeats = DataFrameWriter.jdbc, iter([2, 1])
+
+        def repeated_once(writer, url, table, mode=None, properties=None):
+            for _ in range(next(repeats) if mode == "append" else 1):
+                write(writer, url, table, mode, properties)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", repeated_once)
+        assert database.replace_tables({"t": spark.range(5)}) == {"t": 5}
+        assert_same_rows(database.read("t", "id"), spark.range(5))
+
     def test_sparse_and_null_keys_are_read_once_in_even_tasks(self, spark, database):
         ids = [(n,) for n in (*range(400), -(2**63), 2**63 - 1, 10**12, None)]
         database.replace_tables({"t": frame(spark, {"id": "bigint"}, ids)}, {"t": "id"})
