@@ -55,12 +55,17 @@ def load_batches(rows: DataFrame, store: Store, on_batch: Callable[[int], None]
 
 def _upsert(states: DataFrame, year: int, store: Store) -> None:
     with store.load() as load:
-        if STATES.name in load:
-            states = merge.combine(STATES.read(load, only=states).unionByName(states), MATCH_KEY, _RULES)
-        STATES.upsert(load, states)
+        STATES.upsert(load, _merged_with(STATES.editions(load, states), states) if STATES.name in load else states)
         load.notes["batches"] = [*load.notes.get("batches", []), year]
 
 
+def _merged_with(editions: DataFrame, states: DataFrame) -> DataFrame:
+    """Each edition includes the earlier ones, so they need no sorting out as long as their rows count only once."""
+    both = editions.withColumnRenamed("source_rows", "stored_rows").unionByName(states, allowMissingColumns=True)
+    merged = merge.combine(both, MATCH_KEY, {**_RULES, "stored_rows": merge.LATEST})
+    return merged.withColumn("source_rows", F.col("source_rows") + F.zeroifnull("stored_rows")).drop("stored_rows")
+
+
 def current_person_years(store: Store) -> DataFrame:
     """The merged records so far, each with its ``source_rows``, ``first_batch`` and ``last_batch``."""
     return merge.finish(STATES.read(store.snapshot()), _RULES).select(*RECORD, *_TALLIES)

@@ -94,7 +94,9 @@ def cluster_subject_profiles(star: Star, load: Load, profiles: int = 8) -> DataF
 
 
 def _assign_profiles(vectors: DataFrame, profiles: int) -> DataFrame:
-    if vectors.isEmpty():
+    """K-means fails if it is asked for more groups than there are distinct vectors."""
+    profiles = min(profiles, vectors.select(F.xxhash64("features")).distinct().count())
+    if profiles < 2:
         return vectors.select("id_etudiant", F.lit(0).alias("profile"))
     model = KMeans(k=profiles, seed=1, maxIter=15, tol=0.01, predictionCol="profile").fit(vectors)
     return model.transform(vectors).select("id_etudiant", "profile")

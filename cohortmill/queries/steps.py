@@ -53,8 +53,8 @@ def sink_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> Dat
 
 
 def scan_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """The fact table as read from a database by ranges of its key."""
-    with open_database(spark, "dwh", url) as database:
+    """A copy of the fact table as read from a database by ranges of its key."""
+    with open_database(spark, "dwh_copy", url) as database:
         database.replace_tables({schema.FACTS: stored_star(spark, data_dir).facts}, {schema.FACTS: "id_template"})
         return materialize(database.read(schema.FACTS, "id_template"))
 

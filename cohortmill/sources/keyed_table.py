@@ -30,9 +30,10 @@ class KeyedTable:
         compacted = latest_rows(load.read(self.name).unionByName(editions), self.key, "_version")
         return load.replace(self.name, compacted).where(F.col("_version") == load.version).drop("_version")
 
-    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``only``."""
-        editions = snapshot.read(self.name)
-        if only is not None:
-            editions = lookup_distinct(editions, only.select(*self.key), null_safe=self.key, how="semi")
-        return latest_rows(editions, self.key, "_version").drop("_version")
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows."""
+        return latest_rows(snapshot.read(self.name), self.key, "_version").drop("_version")
+
+    def editions(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current and outdated rows whose key occurs in ``wanted``."""
+        return lookup_distinct(snapshot.read(self.name).drop("_version"), wanted, null_safe=self.key, how="semi")

@@ -8,13 +8,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cohortmill.plans import person_matcher, person_resolution
+from cohortmill.plans import person_matcher, person_resolution, predictions
 from cohortmill.queries import estimates, matching
 from cohortmill.queries.cleaning_sql import KEYED_ROWS
 from cohortmill.queries.sql_fragments import items, squeeze
+from cohortmill.schema import FACTS, STAR_TYPES, SUBJECT_LISTS
 from cohortmill.sources.scratch import scratch_store
-from cohortmill.sources.tables import read_table, sheet_rows
-from tests.support.frames import assert_same_rows, duckdb_over, sheet
+from cohortmill.sources.tables import Star, read_table, sheet_rows
+from tests.support.frames import assert_same_rows, duckdb_over, frame, sheet
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -91,6 +92,18 @@ def test_profiles_have_exact_distances_and_explain_the_subjects(spark, data_dir)
         assert set(profiles) == set(range(8)) and distances.sum() <= 0.8 * vectors.var(axis=0).sum() * len(result)
 
 
+def test_each_profiles_size_and_means_are_written(spark, store):
+    lists = [(1, "Chimie; Physique"), (2, "Droit"), (3, "Physique;Chimie;")]
+    tables = {
+        SUBJECT_LISTS: frame(spark, STAR_TYPES[SUBJECT_LISTS], lists),
+        FACTS: frame(spark, STAR_TYPES[FACTS], [{"id_etudiant": n, "id_matiere": n} for n, _ in lists]),
+    }
+    with store.load() as load:
+        predictions.cluster_subject_profiles(Star(tables.get), load)
+    means = store.read(predictions.PROFILES).drop("profile")
+    assert_same_rows(means, [(2, "Chimie", 1.0), (2, "Physique", 1.0), (1, "Droit", 1.0)])
+
+
 @pytest.mark.parametrize(
     ("query", "labels", "least_area"),
     [

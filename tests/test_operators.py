@@ -288,3 +288,15 @@ def test_held_out_quality_counts_test_rows_only(spark):
         "recall": 2 / 3,
         "area_under_roc": 4.5 / 6,
     }
+
+
+@pytest.mark.parametrize(
+    ("labels", "expected"),
+    [([], 0.5), ([True], 1.0), ([False, False], 0.0), ([True, True, True, False], 0.75)],
+)
+def test_examples_that_teach_little_still_give_a_probability(spark, labels, expected):
+    cells = [("test", True), *(("train", label) for label in labels)]
+    alike = frame(spark, {"role": "string", "label": "boolean"}, cells).withColumn("tokens", F.array(F.lit(1)))
+    examples = learning.with_hashed_features(alike, "tokens", 16)
+    scores = learning.score(learning.train(examples, penalty=1.0), examples).collect()
+    assert [row.probability for row in scores] == pytest.approx([expected] * len(cells))

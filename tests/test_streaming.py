@@ -13,7 +13,7 @@ from cohortmill.streaming import csv_intake, runner, sheet_jobs
 from cohortmill.streaming.sheet_source import watch_sheet_rows
 from tests.support import scenario
 from tests.support.files import local
-from tests.support.frames import assert_same_rows, bag, duckdb_over
+from tests.support.frames import assert_same_rows, bag, duckdb_over, sheet
 
 
 @pytest.fixture
@@ -87,6 +87,19 @@ def test_employments_keep_their_ids(spark, store, awkward_dir, follow_sheet, exp
     assert_same_rows(added.drop("id_employe"), expected(streams_sql.STREAM_NEW_EMPLOYMENTS))
 
 
+def test_a_polling_stream_keeps_the_table_current(spark, store, tmp_path):
+    folder = str(tmp_path)
+    query = sheet_jobs.follow_distinct_rows(watch_sheet_rows(spark, f"{folder}/wave*", 10), store, every="1 second")
+    try:
+        for wave, (names, distinct) in enumerate([("aab", 2), ("bc", 3)]):
+            sheet(spark, [{"nom": name} for name in names]).write.parquet(f"{folder}/draft")
+            filesystem.rename(spark, f"{folder}/draft", f"{folder}/wave{wave}")
+            query.processAllAvailable()
+            assert store.read(sheet_jobs.DISTINCT_ROWS).count() == distinct
+    finally:
+        query.stop()
+
+
 def test_csv_deliveries(spark, store, tmp_path, awkward_dir, crash_and_resume, expected):
     folder, files = str(tmp_path / "arrivals"), read_table(spark, awkward_dir, "csv_files")
     crash_and_resume(
