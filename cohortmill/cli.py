@@ -1,4 +1,4 @@
-"""Command-line entry points: each stage alone, or all four. Every command prints its outcome as JSON."""
+"""Command-line entry points: each stage alone, all four, or one query. Every command prints its outcome as JSON."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from cohortmill import queries
 from cohortmill.operators.constraints import ConstraintViolation
 from cohortmill.operators.profiling import row_counts
 from cohortmill.operators.rows import InvalidInput
@@ -88,6 +89,16 @@ def to_database(spark: SparkSession, source: str, url: str, schema: str) -> Outc
     )
 
 
+def query(spark: SparkSession, name: str, data_dir: str, output: str) -> Outcome:
+    """Run an audit, a report or any other query over a folder of Parquet tables, and store its result."""
+    known = queries.by_name()
+    if name not in known:
+        raise InvalidInput(f"There is no query {name}. Choose from: {', '.join(sorted(known))}")
+    with Store(spark, output).load() as load:
+        result = load.replace(name, known[name](spark, data_dir))
+    return {"rows": result.count(), "path": load.path(name)}
+
+
 def _exports(store: Store) -> Outcome:
     written = store.snapshot()
     counts = export.measure_exports(written).select("export_name", "row_count").collect()
@@ -102,6 +113,7 @@ COMMANDS = {
     "export": export_csv,
     "run": run,
     "to-database": to_database,
+    "query": query,
 }
 
 

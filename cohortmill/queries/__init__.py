@@ -3,3 +3,23 @@
 Jobs that write do so in a fresh scratch folder. Each ``*_sql`` module states in DuckDB SQL what
 the module beside it returns, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = "cleaning staging warehouse exports audits reports matching estimates streams steps".split()
+
+
+def by_name() -> dict[str, Query]:
+    """Every query of this package."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{module_name}") for module_name in _MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and function.__annotations__["return"] is DataFrame
+    }

@@ -129,14 +129,14 @@ def write_awkward_tables(folder, seed=7):
         "workbooks": [(10 - n, "same.xlsx", content) for n, content in enumerate(workbooks)],
         "match_labels": [(n, *rng.choices([*row_ids, 9999], k=2), rng.choice([None, True, False])) for n in range(40)],
     }
-    return _write(folder, tables)
+    return write_tables(folder, tables)
 
 
 def write_empty_tables(folder):
-    return _write(folder, dict.fromkeys(TABLE_TYPES, []))
+    return write_tables(folder, dict.fromkeys(TABLE_TYPES, []))
 
 
-def _write(folder, tables):
+def write_tables(folder, tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(TABLE_TYPES[name], rows), folder / f"{name}.parquet")
     return str(folder)

@@ -217,6 +217,11 @@ class TestCommandLine:
             assert command("to-database", dwh, database.url, "dwh") == scenario.TABLE_SIZES
             assert flat_lines(command("export", database.url, out)[export.FLAT]["path"]) == sorted(scenario.FLAT_LINES)
 
+    def test_any_query_runs_by_name(self, spark, command, awkward_dir, tmp_path):
+        outcome = command("query", "check_keys", awkward_dir, tmp_path)
+        assert outcome["rows"] == spark.read.parquet(outcome["path"]).count() == 11
+        assert "check_keys" in command("query", "unknown", awkward_dir, tmp_path, status=1)
+
     def test_refused_input_gives_a_message_and_status_one(self, command, tmp_path):
         assert "There is no" in command("run", tmp_path / "absent", tmp_path / "out", status=1)
         assert "No completed load" in command("model", tmp_path / "absent", tmp_path / "out", status=1)
