@@ -15,7 +15,7 @@ _WORTH_SPREADING = 1 << 20
 
 def is_broadcast_size(df: DataFrame) -> bool:
     """Whether all the input of ``df`` is known to be within the session's broadcast threshold."""
-    threshold = _bytes_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    threshold = bytes_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return threshold > 0 and input_bytes(df, threshold) <= threshold
 
 
@@ -32,16 +32,17 @@ def spread(scan: DataFrame, by: Column | str) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    one_wave = cores * _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    one_wave = cores * bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     size = input_bytes(scan, one_wave) if len(scan.inputFiles()) < cores else one_wave
     if not _WORTH_SPREADING < size < one_wave:
         return scan
-    busy = math.ceil(size / max(_bytes_setting(spark, "spark.sql.files.openCostInBytes"), 1))
+    busy = math.ceil(size / max(bytes_setting(spark, "spark.sql.files.openCostInBytes"), 1))
     if busy * 2 > cores:
         busy = scan.select(F.spark_partition_id()).distinct().count()
     return scan.repartition(cores, by) if busy * 2 <= cores else scan
 
 
-def _bytes_setting(spark: SparkSession, name: str) -> int:
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size among the session's settings, such as ``128m``, in bytes."""
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
