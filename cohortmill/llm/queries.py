@@ -6,12 +6,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.llm import bpe, decontamination, language, toxicity
+from cohortmill.llm import bpe, decontamination, embeddings, jaccard, language, licences, toxicity, urls, warc
 from cohortmill.operators.sizing import spread
+from cohortmill.sources.scratch import scratch_folder
 from cohortmill.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+URL_RULES = (
+    urls.Rule(urls.BLOCK, "net", "/"),
+    urls.Rule(urls.ALLOW, "example.net", "/en/"),
+    urls.Rule(urls.BLOCK, "example.com", "/de/"),
+    urls.Rule(urls.ALLOW, "org", "/fr/"),
+)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it resembles directly."""
+    return jaccard.similarity_join(documents(spark, data_dir))
+
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and checksums of its ids and of their decoded text."""
@@ -25,6 +38,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and its best-attested notice."""
+    docs = documents(spark, data_dir)
+    scanned = licences.scan(docs, licences.train(docs))
+    best = F.expr("array_max(transform(notices, n -> (n.confirmed, n.similarity, n.probability, n.family)))")
+    return scanned.select(
+        "doc_id",
+        F.array_join("licences", ",").alias("licences"),
+        F.size("notices").alias("n_notices"),
+        F.ifnull(best["family"], F.lit(licences.UNKNOWN)).alias("family"),
+        best["probability"].alias("probability"),
+        best["similarity"].alias("similarity"),
+        F.ifnull(best["confirmed"], F.lit(False)).alias("confirmed"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon that never saw the labels of the ``held_out`` fifth."""
     docs, held_out = documents(spark, data_dir), _fold(5) == 0
@@ -33,6 +62,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and list what those hold."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.inventory(spark, folder)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of a rule, or else that of a model of the URLs that the rules decide."""
+    judged = urls.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "acceptance")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's component of near duplicates, and how many vectors it resembles directly."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items, with a checksum of their ids."""
     return decontamination.find(documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortmill.llm.selection import spare_name
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.shipping import ship_library
 
@@ -30,7 +31,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def with_text_columns(df: DataFrame, text: Column | str, schema: str, compute: Callable[[pa.Array], Columns]):
+def with_text_columns(df: DataFrame, text: str, schema: str, compute: Callable[[pa.Array], Columns]) -> DataFrame:
     """Add the columns of ``schema``, which replace any of the same names.
 
     ``compute`` gets slices of the texts, with nulls as empty texts. No other column leaves the JVM.
@@ -99,14 +100,6 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tup
             yield values[start].tolist(), batch.slice(start, end - start)
 
 
-def spare_name(df: DataFrame, stem: str = "_spare") -> str:
-    """A column name that ``df`` does not use."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def _declare(df: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     ship_library(df.sparkSession)
     fields = StructType.fromDDL(schema)

@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
 Folding removes case, accents, invisible characters, look-alike letters and digits written for letters,
-so ``1d10t`` and ``ｉｄｉｏｔ`` meet ``idiot``. Terms match whole words. The weights of a text's matches
-are summed and divided by its length. Labelled documents extend the lexicon and set the threshold.
+so ``1d10t`` and ``ｉｄｉｏｔ`` meet ``idiot``. Terms match whole words, or a word's beginning if they end
+in ``*``. The weights of a text's matches are summed and divided by its length. Labelled documents
+extend the lexicon and set the threshold.
 """
 
 import math
@@ -12,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -31,6 +33,12 @@ _LENGTH_PRIOR = 100
 _LEAST_RATIO = 8
 _FULL_WEIGHT_RATIO = 100
 
+# The lengths of the word beginnings that may become terms, which catch inflected forms never seen in training.
+_STEM_LENGTHS = range(3, 9)
+
+# One document vouches for a word at most so many times, since texts repeat what they are about.
+_MOST_USES = 3
+
 _PENDING_COUNTS = 300_000
 
 _LATIN = {sign: letter for letter, signs in LOOKALIKES.items() for sign in signs}
@@ -91,7 +99,8 @@ class Lexicon:
         automaton = ahocorasick.Automaton()
         for phrase, weight in [*self.terms.items(), *((phrase, 0.0) for phrase in self.exceptions)]:
             if words := folded_words(phrase):
-                automaton.add_word(pattern := _spaced(words), (len(pattern), weight))
+                pattern = _spaced(words).rstrip() if phrase.endswith("*") else _spaced(words)
+                automaton.add_word(pattern, (len(pattern), weight))
         automaton.make_automaton()
         return automaton
 
@@ -114,17 +123,17 @@ def train(
     max_examples: int = 200_000,
     max_terms: int = 50_000,
 ) -> Lexicon:
-    """Add to ``seed`` the words that mark toxic documents, and fit its threshold.
+    """Add to ``seed`` the words and stems that mark toxic documents, and fit its threshold.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels
     are ignored, and a document labelled both ways is toxic. The fit uses at most ``max_examples``
-    labelled documents, chosen by a hash of their ids, and keeps the ``max_terms`` best attested words.
+    labelled documents, chosen by a hash of their ids, and keeps the ``max_terms`` best attested terms.
     Without examples of both kinds, the result is ``seed``.
     """
     examples = _examples(docs, labels, max_examples)
     if examples.select("toxic").distinct().count() < 2:
         return seed
-    lexicon = replace(seed, terms={**seed.terms, **_telling_words(examples, max_terms)})
+    lexicon = replace(seed, terms={**seed.terms, **_telling_terms(examples, max_terms)})
     rated = score(examples, lexicon).select("rate", "toxic").toArrow()
     threshold = _best_threshold(rated["rate"].to_numpy(), rated["toxic"].to_numpy())
     return replace(lexicon, threshold=threshold or seed.threshold)
@@ -151,39 +160,50 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return stored.join(F.broadcast(originals), "doc_id", "semi").select("text", "toxic")
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Partial counts by label. A word before the same next word, as in a repeated line, is one use."""
+
     def drained(toxic: bool) -> Columns:
         found, counts[toxic] = counts[toxic], Counter()
-        return {"word": list(found), "toxic": [toxic] * len(found), "documents": list(found.values())}
+        return {"term": list(found), "toxic": [toxic] * len(found), "uses": list(found.values())}
 
     counts = {False: Counter(), True: Counter()}
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            counts[toxic].update(set(folded_words(text.as_py())))
+            uses = Counter(word for word, _ in set(pairwise([*folded_words(text.as_py()), ""])))
+            counts[toxic].update({word: min(count, _MOST_USES) for word, count in uses.items()})
             if len(counts[toxic]) >= _PENDING_COUNTS:
                 yield drained(toxic)
     yield from map(drained, (False, True))
 
 
-def _telling_words(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The words that are much more frequent in toxic documents, beyond what chance gives in this vocabulary."""
-    partial_counts = map_batches(examples, "word string, toxic boolean, documents bigint", _count_documents)
-    sums = F.expr("sum(if(toxic, documents, 0)) AS toxic"), F.expr("sum(if(toxic, 0, documents)) AS clean")
-    counts = materialize(partial_counts.groupBy("word").agg(*sums))
-    vocabulary, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The terms that are much more frequent in toxic documents, beyond what chance gives in this vocabulary."""
+    partial_counts = map_batches(examples, "term string, toxic boolean, uses bigint", _count_uses)
+    sums = F.expr("sum(if(toxic, uses, 0)) AS toxic"), F.expr("sum(if(toxic, 0, uses)) AS clean")
+    words = materialize(partial_counts.groupBy("term").agg(*sums))
+    vocabulary, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return {}
 
+    toxic, clean = F.col("toxic"), F.col("clean")
+
     def log_likelihood_gain(count: Column, total: int) -> Column:
         expected = (toxic + clean) * (total / (all_toxic + all_clean))
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
     evidence = log_likelihood_gain(toxic, all_toxic) + log_likelihood_gain(clean, all_clean)
     ratio = toxic / (clean + 1) * (all_clean / all_toxic)
-    telling = counts.where((ratio >= _LEAST_RATIO) & (evidence >= math.log(vocabulary)))
+    telling = words.union(_stems(words)).where((ratio >= _LEAST_RATIO) & (evidence >= math.log(vocabulary)))
     weight = F.least(F.log(float(_FULL_WEIGHT_RATIO), ratio), F.lit(1.0))
-    return dict(telling.orderBy(evidence.desc(), "word").limit(limit).select("word", weight).collect())
+    return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", weight).collect())
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """The counts of word beginnings. A stem's commonest toxic word is left out, so it must earn its place."""
+    stems = F.array(*(F.concat(F.substring("term", 1, length), F.lit("*")) for length in _STEM_LENGTHS))
+    begun = words.where(F.length("term") >= _STEM_LENGTHS[0]).withColumn("term", F.explode(F.array_distinct(stems)))
+    return begun.groupBy("term").agg(F.expr("sum(toxic) - max(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
 
 
 def _best_threshold(rates: np.ndarray, toxic: np.ndarray) -> float | None:
