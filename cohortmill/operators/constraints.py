@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import Match, lookup_all
 from cohortmill.operators.profiling import small_table
 from cohortmill.operators.rows import union_all
+from cohortmill.sources.scratch import materialize
 
 
 class ConstraintViolation(RuntimeError):
@@ -33,7 +34,7 @@ class KeyRule:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """``column`` of ``child`` is null or occurs in the column of that name in ``parent``."""
+    """The 64-bit ``column`` of ``child`` is null or occurs in the column of that name in ``parent``."""
 
     child: str
     column: str
@@ -45,45 +46,87 @@ def check_keys(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> Dat
 
     The keys of all rules are stacked and counted in one shuffle.
     """
-    keys = union_all(_keys(tables[rule.table], rule) for rule in rules)
-    types = {"table_name": "string", "rule": "string", "count": "bigint"}
-    even_if_empty = small_table(keys.sparkSession, [(rule.table, rule.name, 0) for rule in rules], types)
+    keys = union_all(_keys(tables[rule.table], rule, place) for place, rule in enumerate(rules))
+    types = {"place": "int", "count": "bigint"}
+    even_if_empty = small_table(keys.sparkSession, [(place, 0) for place in range(len(rules))], types)
     groups = keys.groupBy(*keys.columns).count().unionByName(even_if_empty, allowMissingColumns=True)
-    return groups.groupBy("table_name", "rule").agg(
+    totals = groups.groupBy("place").agg(
         F.sum("count").alias("rows_checked"),
         F.expr("sum(if(unfilled OR count > 1 AND NOT may_share, count, 0))").alias("bad_rows"),
     )
+    names = _named(table_name=[rule.table for rule in rules], rule=[rule.name for rule in rules])
+    return totals.select(*names, "rows_checked", "bad_rows")
 
 
-def _keys(table: DataFrame, rule: KeyRule) -> DataFrame:
+def _named(**labels: list[str]) -> list[Column]:
+    """The labels behind the ``place`` that stood for a rule or a key in the shuffles."""
+    return [F.get(F.lit(values), "place").alias(name) for name, values in labels.items()]
+
+
+def _keys(table: DataFrame, rule: KeyRule, place: int) -> DataFrame:
+    """A key's first 64-bit column stays a number; only the rest of it becomes text."""
+
     def any_null(columns: Sequence[str]) -> Column:
         return reduce(operator.or_, map(F.isnull, columns), F.lit(False))
 
+    number = next((name for name in rule.unique if (name, "bigint") in table.dtypes), None)
+    rest = [F.col(name).cast("string") for name in rule.unique if name != number]
     return table.select(
-        F.lit(rule.table).alias("table_name"),
-        F.lit(rule.name).alias("rule"),
-        F.array(*(F.col(name).cast("string") for name in rule.unique)).alias("key"),
+        F.lit(place).alias("place"),
+        (F.col(number) if number else F.lit(None)).cast("bigint").alias("number"),
+        (F.array(*rest) if rest else F.lit(None)).cast("array<string>").alias("rest"),
         any_null(rule.not_null).alias("unfilled"),
         (any_null(rule.exempt_if_null) if rule.unique else F.lit(True)).alias("may_share"),
     )
 
 
+def dangling_ids(
+    children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]
+) -> DataFrame:
+    """The distinct ids that are pointed to but absent: ``child_table``, ``fk_column`` and ``missing_id``.
+
+    There is no join. Each task folds the ids that it sees into words of 64 neighbours, one bit for each,
+    and one shuffle of those words sets what is wanted against what is there.
+    """
+
+    def marks(table: DataFrame, places: list[int], side: str) -> DataFrame:
+        ids = F.array(*(F.struct(F.lit(place), F.col(foreign_keys[place].column).alias("id")) for place in places))
+        filled = table.select(F.inline(ids).alias("place", "id")).where("id IS NOT NULL")
+        bits = {"wanted": "0L", "present": "0L", side: "shiftleft(1L, int(id & 63))"}
+        return filled.selectExpr("place", "shiftright(id, 6) AS word", *(f"{bits[name]} AS {name}" for name in bits))
+
+    wanted = (marks(children[child], places, "wanted") for child, places in _places_by_child(foreign_keys).items())
+    present = (marks(parents[key.parent], [place], "present") for place, key in enumerate(foreign_keys))
+    words = union_all([*wanted, *present]).groupBy("place", "word")
+    gaps = words.agg(F.expr("bit_or(wanted) & ~bit_or(present) AS missing")).where("missing != 0")
+    bits = gaps.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(missing, bit) = 1")
+    names = _named(child_table=[key.child for key in foreign_keys], fk_column=[key.column for key in foreign_keys])
+    return bits.select(*names, F.expr("shiftleft(word, 6) + bit AS missing_id"))
+
+
 def check_references(
     children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]
 ) -> DataFrame:
     """Every dangling key: ``child_table``, ``child_id`` (its first column), ``fk_column`` and ``missing_id``.
 
-    All keys of a child are stacked, so that it is scanned once and joined once.
+    The children are joined with the dangling ids alone, which are usually few enough to broadcast.
     """
-    pointers = []
-    for child in dict.fromkeys(key.child for key in foreign_keys):
-        columns = [key.column for key in foreign_keys if key.child == child]
-        rows = children[child]
-        named = rows.select(F.lit(child).alias("child_table"), F.col(rows.columns[0]).alias("child_id"), *columns)
-        pointers.append(named.unpivot(["child_table", "child_id"], columns, "fk_column", "missing_id"))
-    members = union_all(
-        parents[key.parent].select(F.lit(key.column).alias("fk_column"), F.col(key.column).alias("missing_id"))
-        for key in foreign_keys
-    )
-    filled = union_all(pointers).where(F.isnotnull("missing_id"))
-    return lookup(filled, members, ["fk_column", "missing_id"], how="anti")
+    dangling = materialize(dangling_ids(children, parents, foreign_keys))
+
+    def offenders(child: str, places: list[int]) -> DataFrame:
+        columns, own = [foreign_keys[place].column for place in places], dangling.where(F.col("child_table") == child)
+        rows = children[child].select(F.col(children[child].columns[0]).alias("child_id"), *columns)
+        ids = {name: own.where(F.col("fk_column") == name).select("missing_id", "missing_id") for name in columns}
+        marked = lookup_all(rows, *(Match(ids[name].toDF(name, f"_lost_{name}"), [name]) for name in columns))
+        lost = marked.select("child_id", *(F.col(f"_lost_{name}").alias(name) for name in columns))
+        pointers = lost.unpivot("child_id", columns, "fk_column", "missing_id").where("missing_id IS NOT NULL")
+        return pointers.select(F.lit(child).alias("child_table"), "*")
+
+    return union_all(offenders(child, places) for child, places in _places_by_child(foreign_keys).items())
+
+
+def _places_by_child(foreign_keys: Sequence[ForeignKey]) -> dict[str, list[int]]:
+    places = {}
+    for place, key in enumerate(foreign_keys):
+        places.setdefault(key.child, []).append(place)
+    return places

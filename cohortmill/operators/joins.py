@@ -22,7 +22,8 @@ from cohortmill.session import shuffle_partitions
 # Maps the hash of a frequent key to the number of tasks that share its rows.
 HotKeys = dict[int, int]
 
-# Keys beyond the most frequent 500 hold under 0.2% of the rows each, and are joined unsalted.
+# The keys that one sketch reports and tracks. There are enough sketches to report two keys for each task,
+# so a key that goes unsalted holds at most about half a task's share of the rows.
 _REPORTED_KEYS = 500
 _TRACKED_KEYS = 4096
 
@@ -112,18 +113,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
     """For each set of key columns, the keys whose rows would weigh noticeably on the task that got them.
 
-    A fixed-size sketch estimates the counts. Its errors can affect the balance, never the result.
+    Fixed-size sketches estimate the counts. Their errors can affect the balance, never the result.
     """
     if not key_sets:
         return []
     spark = rows.sparkSession
     tasks = shuffle_partitions(spark)
-    hashes = rows.select(*(F.xxhash64(*keys).alias(f"key_{i}") for i, keys in enumerate(key_sets)))
-    sketches = [F.expr(f"approx_top_k({name}, {_REPORTED_KEYS}, {_TRACKED_KEYS})") for name in hashes.columns]
-    one_sketch_per_core = hashes.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    total, *frequent = one_sketch_per_core.agg(F.count("*"), *sketches).first()
-    share = max(total / (tasks * _PARTS_PER_TASK), _SMALLEST_PART_ROWS)
-    return [{key: math.ceil(count / share) for key, count in found if count > share} for found in frequent]
+    hashes = rows.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("key_set", "key"))
+    few_tasks = hashes.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    frequent = f"filter(approx_top_k(key, {_REPORTED_KEYS}, {_TRACKED_KEYS}), top -> top.count > {_SMALLEST_PART_ROWS})"
+    shards = few_tasks.groupBy("key_set", F.pmod("key", _sketches(tasks))).agg(F.count("*"), F.expr(frequent)).collect()
+    total = sum(count for key_set, _, count, _ in shards if key_set == 0)
+    share, hot = max(total / (tasks * _PARTS_PER_TASK), _SMALLEST_PART_ROWS), [{} for _ in key_sets]
+    for key_set, _, _, found in shards:
+        hot[key_set] |= {key: math.ceil(count / share) for key, count in found if count > share}
+    return hot
+
+
+def _sketches(tasks: int) -> int:
+    return math.ceil(2 * tasks / _REPORTED_KEYS)
 
 
 def _grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
@@ -131,15 +139,15 @@ def _grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[HotK
     key = F.xxhash64(*keys).alias("key")
     sides = rows.select(key, F.lit(True).alias("in_rows")).union(table.select(key, F.lit(False)))
     sizes = sides.groupBy("key").agg(F.expr("count_if(in_rows) + 1D AS a"), F.expr("count_if(NOT in_rows) + 1D AS b"))
-    work = F.col("a") * F.col("b")
-    heaviest = sizes.where(work > _SMALLEST_PART_PAIRS).orderBy(work.desc()).take(_REPORTED_KEYS)
-    if not heaviest:
-        return {}, {}
+    work, tasks = F.col("a") * F.col("b"), shuffle_partitions(rows.sparkSession)
+    # All light keys fall into one row, which comes first, so a single pass also gives the total.
+    loads = sizes.groupBy(F.when(work > _SMALLEST_PART_PAIRS, F.struct("key", "a", "b")).alias("heavy"))
+    ranked = loads.agg(F.sum(work).alias("work")).orderBy(F.isnotnull("heavy"), F.desc("work"))
+    heaviest = ranked.take(_sketches(tasks) * _REPORTED_KEYS)
 
-    cells = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    cell_size = max(sizes.agg(F.sum(work)).first()[0] / cells, _SMALLEST_PART_PAIRS)
+    cell_size = max(sum(row.work for row in heaviest) / (_PARTS_PER_TASK * tasks), _SMALLEST_PART_PAIRS)
     row_parts, table_parts = {}, {}
-    for hashed, a, b in heaviest:
+    for hashed, a, b in (row.heavy for row in heaviest if row.heavy):
         if (parts := math.ceil(a * b / cell_size)) > 1:
             row_parts[hashed] = min(math.ceil(math.sqrt(parts * a / b)), parts)
             table_parts[hashed] = math.ceil(parts / row_parts[hashed])
@@ -173,9 +181,12 @@ def _salt(
     The salt depends only on a row's values and its task, so a retried task deals the same way, while
     identical rows from different tasks still part.
     """
-    key = F.xxhash64(*keys)
-    is_hot = key.isin(list(hot))
-    parts = F.try_element_at(F.expr(f"map({', '.join(f'{hashed}L, {n}' for hashed, n in hot.items())})"), key)
+    key, by_parts = f"xxhash64({', '.join(f'`{column}`' for column in keys)})", {}
+    for hashed, n in hot.items():
+        by_parts.setdefault(n, []).append(f"{hashed}L")
+    is_hot = F.expr(f"{key} IN ({', '.join(f'{hashed}L' for hashed in hot)})")
+    cases = (f"WHEN {key} IN ({', '.join(by_parts[n])}) THEN {n}" for n in sorted(by_parts, reverse=True))
+    parts = F.expr(f"CASE {' '.join(cases)} END")
     values = [column for column, kind in split.dtypes if "map<" not in kind]
     dealt = F.pmod(F.hash(F.spark_partition_id(), *values), parts)
     every_part = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))

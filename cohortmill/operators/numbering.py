@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import lookup_distinct, with_group_totals
+from cohortmill.operators.joins import lookup, lookup_distinct, with_group_totals
 from cohortmill.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits, below the task's index.
@@ -43,11 +43,16 @@ def greatest_key(table: DataFrame, key: str) -> int:
     return table.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
 
 
-def absent_members(target: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """The distinct candidates that ``target`` lacks (nulls equal), numbered after its highest ``key``."""
-    values = candidates.columns
-    unknown = lookup_distinct(candidates.distinct(), target.select(*values).distinct(), null_safe=values, how="anti")
-    return surrogate_keys(unknown, key, after=greatest_key(target, key)).select(*target.columns)
+def absent_members(target: DataFrame, candidates: DataFrame, key: str, after: int | None = None) -> DataFrame:
+    """The distinct candidates that ``target`` lacks (nulls equal), numbered ``after`` its highest ``key``.
+
+    ``target`` is first cut down to the candidates, so a small batch never makes a large table shuffle.
+    """
+    values, wanted = candidates.columns, materialize(candidates.distinct())
+    known = lookup(target.select(*values), wanted, null_safe=values, how="semi").distinct()
+    unknown = lookup_distinct(wanted, known, null_safe=values, how="anti")
+    last = greatest_key(target, key) if after is None else after
+    return surrogate_keys(unknown, key, after=last).select(*target.columns)
 
 
 def insert_if_absent(target: DataFrame, candidates: DataFrame, key: str) -> DataFrame:

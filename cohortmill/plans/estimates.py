@@ -9,6 +9,7 @@ from cohortmill.functions.text import squeeze_whitespace
 from cohortmill.operators.rows import distinct_rows, filter_present
 from cohortmill.plans.cleaning import IDENTITY, keyed_rows
 from cohortmill.schema import PERSON
+from cohortmill.session import shuffle_partitions
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -49,9 +50,10 @@ def frequent_employers(rows: DataFrame, share: float = 0.005) -> DataFrame:
 
     The cut lies a tenth below ``share``, so that an undercount cannot hide an employer.
     """
-    cut = share * 0.9
+    spark, cut = rows.sparkSession, share * 0.9
     named = rows.select(squeeze_whitespace(F.col("entreprise")).alias("entreprise")).where("entreprise != ''")
     top = F.expr(f"approx_top_k(entreprise, {int(1 / cut) * 2}, {_COUNTERS})")
-    sketch = named.agg(top.alias("top"), F.count("*").alias("total_mentions"))
+    few_tasks = named.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    sketch = few_tasks.agg(top.alias("top"), F.count("*").alias("total_mentions"))
     found = sketch.select(F.inline("top").alias("entreprise", "mentions"), "total_mentions")
     return found.where(F.col("mentions") >= F.col("total_mentions") * cut)

@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cohortmill.operators import intervals, joins, learning, merge, numbering, rows, similarity, sizing
+from cohortmill.operators import intervals, joins, learning, merge, numbering, profiling, rows, similarity, sizing
 from cohortmill.operators.components import connected_components
-from cohortmill.operators.constraints import KeyRule, check_keys
+from cohortmill.operators.constraints import ForeignKey, KeyRule, check_keys, check_references
 from cohortmill.sources.scratch import materialize
 from tests.support.frames import assert_same_rows, bag, frame, settings
 
@@ -48,6 +48,11 @@ class TestRows:
         assert [n for (n,) in rows.sort_rows(numbers, ["n"]).collect()] == [1, 2, None]
 
 
+def test_value_counts_put_the_most_frequent_first_and_null_last_among_equals(spark):
+    values = frame(spark, {"name": "string"}, [(name,) for name in ("a", None, "c", "b", "c", None, "b", "c")])
+    assert profiling.value_counts(values, "name").collect() == [("c", 3), ("b", 2), (None, 2), ("a", 1)]
+
+
 class TestMerge:
     @pytest.mark.parametrize(
         ("rule", "kind", "groups"),
@@ -121,6 +126,12 @@ class TestJoins:
         by_key, by_id = joins.find_hot_keys(skewed, [["key"], ["id"]])
         assert len(by_key) == 2 and min(by_key.values()) > 2 and not by_id
 
+    def test_many_tasks_find_more_frequent_keys_than_one_sketch_reports(self, spark):
+        keys = spark.range(900 * 2000).selectExpr("id % 900 AS key")
+        with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+            (hot,) = joins.find_hot_keys(keys, [["key"]])
+        assert len(hot) == 900
+
     def test_keys_of_different_types_are_refused(self, spark):
         with pytest.raises(TypeError, match="id"):
             joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -186,6 +197,16 @@ def test_key_checks_count_every_offending_row(spark):
     assert_same_rows(check_keys({"t": table, "empty": table.limit(0)}, rules), expected)
 
 
+def test_dangling_keys_of_any_sign_and_size_are_found(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    tables = {
+        "child": frame(spark, {"row": "bigint", "id": "bigint"}, enumerate([*ids, *ids, None])),
+        "parent": frame(spark, {"id": "bigint"}, [(key,) for key in ids[1::2]]),
+    }
+    expected = [("child", row, "id", key) for row, key in enumerate(ids * 2) if key in ids[::2]]
+    assert_same_rows(check_references(tables, tables, [ForeignKey("child", "id", "parent")]), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     rng = random.Random(3)
     edges = [(n, n + 1) for n in range(2000)] + [(-1, -n) for n in range(1, 3000)] + [(9000, 9000)]
@@ -244,6 +265,22 @@ class TestEditDistance:
         assert_same_rows(found, self.close(product(left, right), max_edits))
 
 
+def test_a_thousand_names_on_one_deletion_signature_are_shared_among_tasks(spark, monkeypatch):
+    shares = []
+
+    def measured(*sides):
+        shares.append(largest_task_share(pairs := joins.fan_out(*sides)))
+        return pairs
+
+    monkeypatch.setattr(similarity, "fan_out", measured)
+    given = [chr(0x430 + n // 32) + chr(0x3B0 + n % 32) for n in range(1000)]
+    names = frame(spark, TestEditDistance.TYPES, [(n, 0, "vornet", name) for n, name in enumerate(given)])
+    found = similarity.edit_distance_pairs(names, ["block"], ["first", "second"], 2)
+    distances = ((a, b, sum(map(str.__ne__, given[a], given[b]))) for a, b in combinations(range(1000), 2))
+    assert_same_rows(found, distances)
+    assert max(shares) < 0.3
+
+
 class TestIntervals:
     TYPES = {"group": "int", "id": "int", "start": "date", "end": "date"}
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from cohortmill.operators.constraints import dangling_ids
+from cohortmill.plans.warehouse import FOREIGN_KEYS
 from cohortmill.queries import audits, cleaning, exports, matching, reports, staging, steps, warehouse
+from cohortmill.sources.tables import stored_star
 
 
 @pytest.fixture
@@ -48,6 +51,20 @@ def test_salting_reads_no_extra_columns(plan_of, large_dir, query, unneeded):
     assert "_salt" in plan and not columns_read(plan) & unneeded
 
 
+def test_foreign_keys_are_checked_in_one_shuffle_of_folded_ids(plan_of):
+    def dangling(spark, data_dir):
+        tables = stored_star(spark, data_dir).tables()
+        return dangling_ids(tables, tables, FOREIGN_KEYS)
+
+    plan = plan_of(dangling)
+    assert operators(plan).count("Exchange") == 1 and "partial_bit_or" in plan and "Join" not in plan
+
+
+def test_the_rows_with_dangling_keys_are_fetched_without_shuffling_the_facts(spark, large_dir, capsys):
+    warehouse.check_references(spark, large_dir).explain("formatted")
+    assert "Exchange" not in operators(capsys.readouterr().out)
+
+
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(annee\)", plan_of(audits.student_history))
 
