@@ -10,7 +10,15 @@ from cohortmill.functions.text import fold_accents, name_case, squeeze_whitespac
 from cohortmill.functions.values import boolean_label, lenient_boolean, lenient_integer, number_to_boolean
 from cohortmill.operators import merge
 from cohortmill.operators.profiling import flag_and_gap_counts, small_table
-from cohortmill.operators.rows import clean_columns, fill_from, rename_headers, repair_date_range, require_columns
+from cohortmill.operators.rows import (
+    InvalidInput,
+    clean_columns,
+    fill_from,
+    rename_headers,
+    repair_date_range,
+    require_columns,
+    sort_rows,
+)
 from cohortmill.schema import DATES, NAMES, RECORD, SHEET_HEADERS, TEXTS
 from cohortmill.session import concurrently
 from cohortmill.sources import deliveries, workbooks
@@ -42,13 +50,15 @@ MERGE_RULES = {
 
 
 def standardize(rows: DataFrame) -> DataFrame:
-    """Type the 17 raw cells of each row and repair its internship. Other columns pass through.
+    """Type the 17 raw cells of each row and repair its internship. Other columns, and real dates, pass through.
 
     The internship host is the only column that an input may lack, since the employer stands in for it.
     """
     if "stage_entreprise" not in rows.columns:
         rows = rows.withColumn("stage_entreprise", F.lit(None).cast("string"))
-    typed = clean_columns(require_columns(rows, RECORD), {**TEXT_CLEANERS, **VALUE_READERS})
+    types = dict(require_columns(rows, RECORD).dtypes)
+    readers = {name: read for name, read in VALUE_READERS.items() if types[name] != "date"}
+    typed = clean_columns(rows, {**TEXT_CLEANERS, **readers})
     return fill_from(repair_date_range(typed, "stage_debut", "stage_fin"), "stage_entreprise", "entreprise")
 
 
@@ -77,12 +87,13 @@ def quality_report(merged: DataFrame) -> dict[str, Any]:
     }
 
 
-def publish(merged: DataFrame, load: Load) -> DataFrame:
-    """Write the person-year CSV and its quality report. Returns the typed rows that both describe."""
+def publish(merged: DataFrame, load: Load, ordered: bool = False) -> DataFrame:
+    """Write the person-year CSV, by match key if ``ordered``, and its quality report. Returns ``merged`` as stored."""
     stored = materialize(merged)
+    records = (sort_rows(with_name_keys(stored), MATCH_KEY) if ordered else stored).select(*RECORD)
     load.drop(WORKBOOK_COPY)
     outputs = {
-        PERSON_YEARS: lambda: write_csv(stored, load.claim(PERSON_YEARS), missing_flag="NULL"),
+        PERSON_YEARS: lambda: write_csv(records, load.claim(PERSON_YEARS), missing_flag="NULL"),
         QUALITY_REPORT: lambda: load.write_json(QUALITY_REPORT, quality_report(stored)),
     }
     concurrently(load.spark, outputs)
@@ -94,11 +105,10 @@ def published_records(snapshot: Snapshot) -> DataFrame:
     return read_written(snapshot.spark, snapshot.path(PERSON_YEARS), dict.fromkeys(RECORD, "string"))
 
 
-def publish_workbook_copy(load: Load) -> str:
-    """Write the person-year CSV once more as workbooks, and return their folder."""
+def publish_workbook_copy(load: Load) -> None:
+    """Write the person-year CSV once more as workbooks."""
     records = published_records(load).withColumn("annee", F.col("annee").cast("int"))
     write_workbooks(records, load.claim(WORKBOOK_COPY), PERSON_YEARS)
-    return load.path(WORKBOOK_COPY)
 
 
 def published_metrics(snapshot: Snapshot) -> DataFrame:
@@ -119,13 +129,19 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
     return rename_headers(workbooks.data_rows(decoded, list(SHEET_HEADERS)), SHEET_HEADERS)
 
 
-def clean_workbooks(folder: str, load: Load) -> DataFrame:
-    """Clean a folder of workbooks as one sheet. Unusable files are listed with the reason and left out."""
+def clean_workbooks(folder: str, load: Load, allow_empty: bool = False) -> DataFrame:
+    """Clean a folder of workbooks as one sheet. Unusable files are listed with the reason and left out.
+
+    A folder without any usable workbook is refused, unless ``allow_empty`` asks for empty outputs.
+    """
     decoded = materialize(decode_workbooks(deliveries.read_folder(load.spark, folder)))
     flag, is_number = F.col("publie"), F.array_contains("number_cells", "Publié")
     flag_as_text = F.when(is_number, boolean_label(number_to_boolean(flag))).otherwise(flag)
     rows = workbook_rows(decoded).withColumns({"publie": flag_as_text, "place": deliveries.delivery_order("sheet_row")})
     rejected = workbooks.validate(decoded).where("status != 'ok'")
+    if not allow_empty and rows.isEmpty():
+        reasons = ", ".join(f"{n} {status}" for status, n in sorted(rejected.groupBy("status").count().collect()))
+        raise InvalidInput(f"{folder} gives no rows, as it holds no usable workbook ({reasons or 'no files'}).")
     outputs = {
         REJECTED_WORKBOOKS: lambda: load.replace(REJECTED_WORKBOOKS, rejected),
         PERSON_YEARS: lambda: publish(person_years(rows, "place"), load),

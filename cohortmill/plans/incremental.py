@@ -1,7 +1,8 @@
 """Keeping the person-year table current batch by batch, without cleaning history again.
 
 The table stores merge states instead of finished values: each first value keeps its row's id. A late
-row can therefore still win, and the order of the batches does not matter.
+row can therefore still win, and the order of the batches does not matter. A ledger of the ids already
+merged tells a late row from a replayed one.
 """
 
 from collections.abc import Callable
@@ -11,52 +12,61 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import utc_date
 from cohortmill.operators import merge
+from cohortmill.operators.joins import lookup_distinct
 from cohortmill.plans.cleaning import MATCH_KEY, MERGE_RULES, keyed_rows
 from cohortmill.schema import RECORD
+from cohortmill.session import concurrently
 from cohortmill.sources import filesystem
 from cohortmill.sources.keyed_table import KeyedTable
-from cohortmill.sources.scratch import scratch_folder
-from cohortmill.sources.store import Store
+from cohortmill.sources.scratch import materialize, scratch_folder
+from cohortmill.sources.store import Load, Store
 
 STATES = KeyedTable("person_year_states", MATCH_KEY)
+LEDGER = "merged_row_ids"
 
 _TALLIES = {"source_rows": merge.TOTAL, "first_batch": merge.EARLIEST, "last_batch": merge.LATEST}
 _RULES = {**MERGE_RULES, **_TALLIES}
 
 
 def load_batches(rows: DataFrame, store: Store, on_batch: Callable[[int], None] = lambda year: None) -> list[int]:
-    """Upsert each UTC year of ``entered_at`` that is not done yet, oldest first. Returns those years.
+    """Upsert the rows that are not merged yet, a batch for each UTC year of ``entered_at``. Returns those years.
 
-    A batch and the note that it is done are committed together, so a stopped run resumes and a
-    replayed batch is skipped. ``on_batch`` hears of each commit.
+    A batch and its ledger entries are committed together. So a stopped run resumes, a replay changes
+    nothing, and rows that arrive after their year was loaded make another batch of that year. Of the
+    rows merged earlier, only the ids are compared. ``on_batch`` hears of each commit.
     """
-    spark, done = store.spark, store.snapshot().notes.get("batches", [])
-    for year in done:
-        start, end = (F.lit(f"{first:04d}-01-01T00:00:00Z").cast("timestamp") for first in (year, year + 1))
-        rows = rows.where((F.col("entered_at") < start) | (F.col("entered_at") >= end))
+    spark, stored = store.spark, store.snapshot()
+    if LEDGER in stored:
+        new = materialize(lookup_distinct(rows.select("row_id"), stored.read(LEDGER), ["row_id"], how="anti"))
+        rows = lookup_distinct(rows, new, ["row_id"], how="semi")
     batch = F.year(utc_date(F.col("entered_at")))
-    tallies = {"batch": batch, "source_rows": F.lit(1), "first_batch": batch, "last_batch": batch}
-    states = merge.gather(keyed_rows(rows.withColumns(tallies)), [*MATCH_KEY, "batch"], _RULES, "row_id")
+    rows = rows.withColumns({"batch": batch, "source_rows": F.lit(1), "first_batch": batch, "last_batch": batch})
+    states = merge.gather(keyed_rows(rows), [*MATCH_KEY, "batch"], _RULES, "row_id")
+    ids = rows.select("row_id", "batch")
 
     # One pass cleans all pending batches, instead of one scan of the input for each.
-    pending = scratch_folder(spark, "batches")
-    states.write.partitionBy("batch").parquet(pending)
-    years = sorted(int(folder.rsplit("=", 1)[1]) for folder in filesystem.matching(spark, f"{pending}/batch=*"))
-
-    no_states = states.drop("batch").limit(0)
-    if not years and not done:
+    pending = concurrently(spark, {"states": lambda: _by_batch(states), "ids": lambda: _by_batch(ids)})
+    if not pending["ids"] and STATES.name not in stored:
+        with store.load() as load:
+            STATES.upsert(load, states.drop("batch").limit(0))
+    for year in sorted(pending["ids"]):
         with store.load() as load:
-            STATES.upsert(load, no_states)
-    for year in years:
-        _upsert(spark.read.schema(no_states.schema).parquet(f"{pending}/batch={year}"), year, store)
+            _upsert(pending["states"][year], pending["ids"][year], load)
+            load.notes["batches"] = [*load.notes.get("batches", []), year]
         on_batch(year)
-    return years
+    return sorted(pending["ids"])
+
+
+def _by_batch(rows: DataFrame) -> dict[int, DataFrame]:
+    spark, columns = rows.sparkSession, rows.drop("batch").schema
+    rows.write.partitionBy("batch").parquet(root := scratch_folder(spark, "batches"))
+    folders = filesystem.matching(spark, f"{root}/batch=*")
+    return {int(folder.rsplit("=", 1)[1]): spark.read.schema(columns).parquet(folder) for folder in folders}
 
 
-def _upsert(states: DataFrame, year: int, store: Store) -> None:
-    with store.load() as load:
-        STATES.upsert(load, _merged_with(STATES.editions(load, states), states) if STATES.name in load else states)
-        load.notes["batches"] = [*load.notes.get("batches", []), year]
+def _upsert(states: DataFrame, ids: DataFrame, load: Load) -> None:
+    merged = _merged_with(STATES.editions(load, states), states) if STATES.name in load else states
+    concurrently(load.spark, {"states": lambda: STATES.upsert(load, merged), "ids": lambda: load.append(LEDGER, ids)})
 
 
 def _merged_with(editions: DataFrame, states: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import logging
 import operator
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,19 +11,24 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import strict_date
 from cohortmill.functions.text import null_sentinels, null_word_to_null
 from cohortmill.functions.values import strict_boolean, strict_integer
-from cohortmill.operators.joins import lookup_distinct
+from cohortmill.operators.joins import lookup
 from cohortmill.operators.rows import clean_columns, conform_schema, require_rows
+from cohortmill.operators.sizing import materialize_if_large
 from cohortmill.schema import DATES, RECORD, RECORD_TYPES, TEXTS
 from cohortmill.sources import csv_records, deliveries
 from cohortmill.sources.csv_tables import scan_csv
 from cohortmill.sources.deliveries import FILE_KEY
-from cohortmill.sources.store import Store
+from cohortmill.sources.scratch import materialize, temporary_steps
+from cohortmill.sources.store import Load, Store
 
 log = logging.getLogger(__name__)
 
 STAGING = "ods_etudiants"
 FILE_VERDICTS = "file_verdicts"
 
+# The table has no key, so these columns divide it among the tasks that read it from a database.
+RANGE_KEY = ("annee", *DATES)
+
 _STRICT_READERS = {"annee": strict_integer, **dict.fromkeys(DATES, strict_date)}
 
 
@@ -38,12 +42,22 @@ class Refresh:
     rows: int
 
 
+def checked_records(files: DataFrame) -> DataFrame:
+    """The rows of ``csv_records.parse_files``, typed. ``is_bad`` marks those with an unreadable year or date."""
+    fields = _without_sentinels(csv_records.parse_files(files, RECORD))
+    unreadable = (F.isnotnull(name) & read(F.col(name)).isNull() for name, read in _STRICT_READERS.items())
+    return clean_columns(fields.withColumn("is_bad", reduce(operator.or_, unreadable)), _STRICT_READERS)
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """Each CSV file's ``status``, with its ``missing_columns``, ``data_rows`` and ``bad_rows``."""
-    fields = clean_columns(csv_records.parse_files(files, RECORD), dict.fromkeys(_STRICT_READERS, null_sentinels))
-    unreadable = (F.isnotnull(name) & read(F.col(name)).isNull() for name, read in _STRICT_READERS.items())
-    counted = fields.groupBy(*FILE_KEY, "missing_columns").agg(
-        F.count("record_no").alias("data_rows"), F.count_if(reduce(operator.or_, unreadable)).alias("bad_rows")
+    return verdicts_on(checked_records(files))
+
+
+def verdicts_on(checked: DataFrame) -> DataFrame:
+    """``validate_files`` for files that ``checked_records`` has already read."""
+    counted = checked.groupBy(*FILE_KEY, "missing_columns").agg(
+        F.count("record_no").alias("data_rows"), F.count_if("is_bad").alias("bad_rows")
     )
     status = (
         F.when(F.col("data_rows") == 0, "no_rows")
@@ -54,11 +68,13 @@ def validate_files(files: DataFrame) -> DataFrame:
     return counted.select(*FILE_KEY, status.alias("status"), "missing_columns", "data_rows", "bad_rows")
 
 
-def type_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Text fields as the 17 typed columns, after the columns to ``keep``. A bad year or date fails the job."""
-    cleaned = clean_columns(records, {**dict.fromkeys(RECORD, null_sentinels), "publie": strict_boolean})
-    types = dict(records.dtypes)
-    return conform_schema(cleaned, {**{name: types[name] for name in keep}, **RECORD_TYPES})
+def type_records(records: DataFrame) -> DataFrame:
+    """Text fields as the 17 typed columns. A bad year or date fails the job."""
+    return conform_schema(_without_sentinels(records), RECORD_TYPES)
+
+
+def _without_sentinels(records: DataFrame) -> DataFrame:
+    return clean_columns(records, {**dict.fromkeys(RECORD, null_sentinels), "publie": strict_boolean})
 
 
 def stage_typed(rows: DataFrame) -> DataFrame:
@@ -66,13 +82,17 @@ def stage_typed(rows: DataFrame) -> DataFrame:
     return clean_columns(rows, dict.fromkeys(TEXTS, null_word_to_null))
 
 
-def accepted_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The typed records of the valid files, with their file and ``record_no``.
+def accepted_records(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The typed records of the valid files, with their file and ``record_no``. Both inputs should be stored."""
+    spoiled = materialize_if_large(verdicts.where("status = 'bad_values'").select(*FILE_KEY))
+    complete = checked.where("missing_columns = '' AND record_no IS NOT NULL").select(*FILE_KEY, "record_no", *RECORD)
+    return lookup(complete, spoiled, null_safe=FILE_KEY, how="anti")
 
-    Rejected files are removed before they are cut into records, so no file is a heavy join key.
-    """
-    valid = lookup_distinct(files, verdicts.where("status != 'ok'").select(*FILE_KEY), null_safe=FILE_KEY, how="anti")
-    return type_records(csv_records.read_records(valid, RECORD), keep=[*FILE_KEY, "record_no"])
+
+def take_delivery(files: DataFrame, load: Load) -> DataFrame:
+    """Parse each file once, store every file's verdict, and return the ``accepted_records``."""
+    checked = materialize(checked_records(files))
+    return accepted_records(checked, load.replace(FILE_VERDICTS, verdicts_on(checked)))
 
 
 def refresh(folder: str, store: Store, all_or_nothing: bool = False) -> Refresh:
@@ -81,12 +101,12 @@ def refresh(folder: str, store: Store, all_or_nothing: bool = False) -> Refresh:
     The table stays as it was if no file is valid or, with ``all_or_nothing``, if any is not.
     """
     files = deliveries.read_folder(store.spark, folder)
-    with store.load() as load:
-        verdicts = load.replace(FILE_VERDICTS, validate_files(files))
-        delivered, rejected = verdicts.agg(F.count("*"), F.count_if(F.col("status") != "ok")).first()
+    with temporary_steps(store.spark), store.load() as load:
+        records = take_delivery(files, load)
+        delivered, rejected = load.read(FILE_VERDICTS).agg(F.count("*"), F.count_if(F.col("status") != "ok")).first()
         committed = delivered > rejected and not (all_or_nothing and rejected)
         if committed or STAGING not in load:
-            load.replace(STAGING, accepted_records(files, verdicts).select(*RECORD).where(F.lit(committed)))
+            load.replace(STAGING, records.select(*RECORD).where(F.lit(committed)))
     outcome = Refresh(delivered, rejected, committed, load.read(STAGING).count())
     log.info("Delivery %s: %s", folder, outcome)
     return outcome

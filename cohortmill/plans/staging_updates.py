@@ -8,7 +8,7 @@ from cohortmill.operators.joins import lookup, lookup_distinct
 from cohortmill.operators.merge import latest_rows
 from cohortmill.operators.rows import distinct_rows, filter_not_null
 from cohortmill.plans.cleaning import MATCH_KEY, with_name_keys
-from cohortmill.plans.staging import FILE_VERDICTS, STAGING, accepted_records, stage_typed, validate_files
+from cohortmill.plans.staging import STAGING, stage_typed, take_delivery
 from cohortmill.schema import PERSON_YEAR, RECORD
 from cohortmill.sources.deliveries import delivery_order
 from cohortmill.sources.scratch import materialize
@@ -20,12 +20,19 @@ def upsert_deliveries(stored: DataFrame, files: DataFrame, load: Load) -> DataFr
 
     ``action`` says whether a row was ``updated``, ``inserted`` or ``kept``.
     """
-    records = accepted_records(files, load.replace(FILE_VERDICTS, validate_files(files)))
+    records = take_delivery(files, load)
     changes = materialize(latest_rows(records, PERSON_YEAR, delivery_order("record_no")).select(*RECORD))
     known = distinct_rows(stored, PERSON_YEAR).withColumn("action", F.lit("updated"))
     applied = lookup_distinct(changes, known, null_safe=PERSON_YEAR).fillna({"action": "inserted"})
     kept = lookup(stored.select(*RECORD), changes.select(*PERSON_YEAR), null_safe=PERSON_YEAR, how="anti")
-    return load.replace(STAGING, applied.unionByName(kept.withColumn("action", F.lit("kept"))))
+    return write(applied.unionByName(kept.withColumn("action", F.lit("kept"))), load)
+
+
+def write(outcome: DataFrame, load: Load) -> DataFrame:
+    """Make the 17 record columns the staging table, and return the rows with their other columns too."""
+    stored = materialize(outcome)
+    load.replace(STAGING, stored.select(*RECORD))
+    return stored
 
 
 def _longer(stored: Column, incoming: Column) -> Column:
@@ -63,7 +70,7 @@ def merge_person_years(stored: DataFrame, cleaned: DataFrame, load: Load) -> Dat
     )
     enriched = paired.select(*values, F.when(matched, "merged").otherwise("kept").alias("action"))
     unknown = lookup_distinct(incoming, distinct_rows(keyed, MATCH_KEY), null_safe=MATCH_KEY, how="anti")
-    return load.replace(STAGING, enriched.unionByName(unknown.select(*RECORD, F.lit("inserted").alias("action"))))
+    return write(enriched.unionByName(unknown.select(*RECORD, F.lit("inserted").alias("action"))), load)
 
 
 def partition_by_year(rows: DataFrame, load: Load) -> None:
@@ -81,8 +88,7 @@ def replace_latest_year(files: DataFrame, store: Store) -> int | None:
         with store.load() as load:
             partition_by_year(load.read(STAGING), load)
     with store.load() as load:
-        verdicts = load.replace(FILE_VERDICTS, validate_files(files))
-        records = materialize(accepted_records(files, verdicts).select(*RECORD))
+        records = take_delivery(files, load).select(*RECORD)
         year = records.agg(F.max("annee")).first()[0]
         if year is not None:
             load.replace_partitions(STAGING, records.where(F.col("annee") == year), "annee")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.operators.constraints import ConstraintViolation, ForeignKey, KeyRule, check_keys, check_references
+from cohortmill.operators.constraints import ConstraintViolation, ForeignKey, KeyRule, check_keys, dangling_ids
 from cohortmill.operators.joins import Match, lookup_all
 from cohortmill.plans import dimensions
 from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
 from cohortmill.session import concurrently
+from cohortmill.sources.scratch import temporary_steps
 from cohortmill.sources.store import Load
 from cohortmill.sources.tables import Star
 
@@ -39,14 +40,16 @@ def build(
 ) -> Star:
     """Replace all seven tables with a star derived from ``staging``, which should be a stored table."""
     identify = dimensions.number_by_value if reproducible_ids else dimensions.number_from_one
-    members = dimensions.derive_dimensions(staging, identify)
-    steps = {
-        "dimensions": lambda: load.replace_all({name: dimensions.stored_form(name, members[name]) for name in members}),
-        "facts": lambda: identify(schema.FACTS, dimensions.facts(staging, members)),
-    }
-    facts = concurrently(load.spark, steps)["facts"]
-    on_written("dimensions")
-    load.replace(schema.FACTS, dimensions.stored_form(schema.FACTS, facts))
+    with temporary_steps(load.spark):
+        members = dimensions.derive_dimensions(staging, identify)
+        stored_forms = {name: dimensions.stored_form(name, members[name]) for name in members}
+        steps = {
+            "dimensions": lambda: load.replace_all(stored_forms),
+            "facts": lambda: identify(schema.FACTS, dimensions.facts(staging, members)),
+        }
+        facts = concurrently(load.spark, steps)["facts"]
+        on_written("dimensions")
+        load.replace(schema.FACTS, dimensions.stored_form(schema.FACTS, facts))
     on_written("facts")
 
     star = Star(load.read)
@@ -71,9 +74,9 @@ def enforce_keys(tables: Mapping[str, DataFrame]) -> None:
 
 def enforce_references(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> None:
     """Raise if a row of ``children`` points to no row of ``parents``."""
-    broken = check_references(children, parents, FOREIGN_KEYS).groupBy("child_table", "fk_column").count().collect()
+    broken = dangling_ids(children, parents, FOREIGN_KEYS).groupBy("child_table", "fk_column").count().collect()
     if broken:
-        raise ConstraintViolation("; ".join(f"{table}.{column} dangles in {n} rows" for table, column, n in broken))
+        raise ConstraintViolation("; ".join(f"{table}.{column} dangles with {n} ids" for table, column, n in broken))
 
 
 def resolve_foreign_keys(staging: DataFrame, star: Star) -> DataFrame:

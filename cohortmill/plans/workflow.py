@@ -17,8 +17,8 @@ from cohortmill.operators.rows import require_rows
 from cohortmill.plans import cleaning, export, staging, warehouse
 from cohortmill.schema import RECORD
 from cohortmill.session import concurrently
-from cohortmill.sources import deliveries
-from cohortmill.sources.csv_tables import scan_csv
+from cohortmill.sources import deliveries, filesystem
+from cohortmill.sources.csv_tables import read_written, scan_csv
 from cohortmill.sources.store import Load, Store
 from cohortmill.sources.tables import Star
 
@@ -40,11 +40,11 @@ class Workspace:
         return cls(*(Store(spark, f"{root}/{name}") for name in ("clean", "ods", "dwh", "exports")))
 
 
-def run_clean(workbook_folder: str, target: Store, workbook_copy: bool = False) -> bool:
+def run_clean(workbook_folder: str, target: Store, workbook_copy: bool = False, allow_empty: bool = False) -> bool:
     """Workbooks to the person-year CSV and its report. Like each stage, returns whether it had work to do."""
 
     def clean(load: Load) -> None:
-        cleaning.clean_workbooks(workbook_folder, load)
+        cleaning.clean_workbooks(workbook_folder, load, allow_empty)
         if workbook_copy:
             cleaning.publish_workbook_copy(load)
 
@@ -88,6 +88,7 @@ def _unless_current(target: Store, edition: str, work: Callable[[Load], object])
     current = target.snapshot()
     if current.notes.get("built_from") == {current.load_id: edition}:
         log.info("%s is up to date", target.root)
+        target.publish()
         return False
     with target.load() as load:
         work(load)
@@ -96,11 +97,18 @@ def _unless_current(target: Store, edition: str, work: Callable[[Load], object])
 
 
 def run_from_workbooks(
-    workbook_folder: str, workspace: Workspace, separator: str = ",", on_written: warehouse.Progress = lambda step: None
+    workbook_folder: str,
+    workspace: Workspace,
+    separator: str = ",",
+    on_written: warehouse.Progress = lambda step: None,
+    allow_empty: bool = False,
 ) -> list[str]:
-    """Bring all four stages up to date, and return the names of those that ran."""
+    """Bring all four stages up to date, and return the names of those that ran.
+
+    A folder without a usable workbook changes nothing and raises ``InvalidInput``, unless ``allow_empty``.
+    """
     ran = {
-        "clean": run_clean(workbook_folder, workspace.clean),
+        "clean": run_clean(workbook_folder, workspace.clean, allow_empty=allow_empty),
         "stage": run_stage(workspace.clean, workspace.staging),
         "model": run_model(workspace.staging, workspace.warehouse, on_written),
         "export": run_export(workspace.warehouse, workspace.exports, separator),
@@ -134,3 +142,16 @@ def account(workspace: Workspace) -> DataFrame:
     }
     parts = F.split("table_name", "/")
     return row_counts(outputs).select(parts[0].alias("stage"), parts[1].alias("output_name"), "row_count")
+
+
+def published_counts(workspace: Workspace, separator: str = ",") -> dict[str, int]:
+    """The records that a tool which knows only the fixed paths finds in the clean CSV and in each export."""
+    spark = workspace.exports.spark
+    outputs = {name: (workspace.exports, columns) for name, columns in export.EXPORT_TYPES.items()}
+    outputs[cleaning.PERSON_YEARS] = workspace.clean, RECORD
+    found = {
+        name: read_written(spark, f"{store.root}/{name}", dict.fromkeys(columns, "string"), separator)
+        for name, (store, columns) in outputs.items()
+        if filesystem.exists(spark, f"{store.root}/{name}")
+    }
+    return dict.fromkeys(outputs, 0) | dict(row_counts(found).collect() if found else ())

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,5 +37,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent jobs together, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        as_caller = inheritable_thread_target(spark)
+        running = {name: pool.submit(copy_context().run, as_caller(job)) for name, job in jobs.items()}
         return {name: job.result() for name, job in running.items()}

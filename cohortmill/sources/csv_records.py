@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.sources.deliveries import FILE_KEY
 
-# A quote is special only at the start of a field, and a carriage return only before a line feed.
+# A quote is special only at the start of a field. Outside quotes, LF, CRLF and a lone CR each end a line.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
+_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
 
 _SMALL_FILE_BYTES = 1 << 20
 
@@ -43,7 +43,7 @@ def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _balanced_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Records stay in their file's task, unless that file outweighs a core's share of all the files."""
     size = F.col("length") if "length" in files.columns else F.octet_length("content")
-    total, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
+    total, largest = files.where(size > 0).agg(F.sum(size), F.max(size)).fillna(0).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     share = max(total // cores, _SMALL_FILE_BYTES)
     if largest <= share:

@@ -41,10 +41,21 @@ def read_written(spark: SparkSession, path: str, types: Mapping[str, str], separ
     return conform_schema(_read_written(spark, path, list(types), separator, header=True), types)
 
 
-def _read_written(spark: SparkSession, path: str, columns: Sequence[str], separator: str, header: bool) -> DataFrame:
-    # A fixed line separator keeps the parser from rewriting line breaks inside quotes.
-    reader = spark.read.schema(ddl(dict.fromkeys(columns, "string")))
-    return reader.csv(path, header=header, sep=separator, lineSep="\n", escape='"', multiLine=True, mode="FAILFAST")
+def read_export_fields(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """The text fields of files with plain column names in their first line, whichever program exported them."""
+    first = spark.read.text(path, lineSep="\n").first()
+    header = first.value if first else ""
+    columns = [name.strip('"') for name in header.rstrip("\r").split(separator)]
+    return _read_written(spark, path, columns, separator, True, "\r\n" if header.endswith("\r") else "\n")
+
+
+def _read_written(
+    spark: SparkSession, path: str, columns: Sequence[str], separator: str, header: bool, line_end: str = "\n"
+) -> DataFrame:
+    # A fixed line separator keeps the parser from rewriting line breaks inside quotes, and unless it is
+    # given another character for escaping escapes, it swallows a NUL before a quote.
+    reader = spark.read.schema(ddl(dict.fromkeys(columns, "string"))).option("charToEscapeQuoteEscaping", '"')
+    return reader.csv(path, header=header, sep=separator, lineSep=line_end, escape='"', multiLine=True, mode="FAILFAST")
 
 
 def scan_csv(

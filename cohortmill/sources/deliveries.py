@@ -4,7 +4,7 @@
 that number and then by name.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -24,9 +24,13 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file of a folder, or for a single file. Executors read the contents."""
-    files = _identified(_binary_files(spark, folder))
-    empty = empty_file_names(spark, folder)
-    return files.unionByName(empty_deliveries(spark, empty)) if empty else files
+    scan = _binary_files(spark, folder)
+    return _identified(scan).unionByName(empty_files(filesystem.listed_files(scan), _identified(scan)))
+
+
+def read_filled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_folder`` without the files of zero bytes, which saves a join if they need no verdict."""
+    return _identified(_binary_files(spark, folder))
 
 
 def fingerprint(spark: SparkSession, folder: str) -> int | None:
@@ -46,15 +50,11 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _identified(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
-def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The deliveries of zero bytes, which Spark's file readers pass over in silence."""
-    return [name for name in filesystem.empty_files(spark, folder) if not name.startswith(("_", "."))]
-
-
-def empty_deliveries(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """The rows for files without content."""
-    files = pa.table({"path": pa.array(names, pa.string())})
-    return _identified(spark.createDataFrame(files).withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+def empty_files(listed: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows for the files of zero bytes: Spark lists their ``uri``, but reads nothing of that ``file_name``."""
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    files = _identified(listed.select(path.alias("path"), F.lit(0).alias("length"), F.lit(b"").alias("content")))
+    return files.join(seen.select("file_name").distinct(), "file_name", "anti").select(*files.columns)
 
 
 def _identified(files: DataFrame) -> DataFrame:

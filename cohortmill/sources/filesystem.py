@@ -1,6 +1,5 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +49,18 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files of zero bytes in a folder.
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, even if it is empty. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    texts = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, texts).toDF(), spark).toDF("uri")
 
-    The listing leaves the JVM as one text, since asking about each file would cost a call apiece.
-    """
-    files, location = _open(spark, folder)
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(files.listStatus(location))
-    return re.findall(r"/([^/]+); isDirectory=false; length=0;", listing)
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder, if it is there. Only for paths that the caller made up and created itself."""
+    files, location = _open(spark, path)
+    files.delete(location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

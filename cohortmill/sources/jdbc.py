@@ -1,8 +1,9 @@
 """Replacing and reading tables of a relational database with transactional DDL, such as PostgreSQL."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
@@ -18,6 +19,9 @@ BATCH_ROWS = 1000
 
 _ATTEMPTS = 3
 
+# An integer or date column, or several in order of precedence.
+Key = str | Sequence[str]
+
 
 class Database:
     """One schema of a database. At most ``connections`` tasks write to a table at a time."""
@@ -37,7 +41,7 @@ class Database:
         """A table's qualified, quoted name."""
         return f"{quoted(self.schema)}.{quoted(name)}"
 
-    def replace_tables(self, tables: Mapping[str, DataFrame], keys: Mapping[str, str] | None = None) -> dict[str, int]:
+    def replace_tables(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Key] | None = None) -> dict[str, int]:
         """Replace tables all at once, indexing each on its entry in ``keys``. Returns the inserted row counts.
 
         Executors fill draft tables, which one transaction swaps in. A failure leaves the old tables as they were.
@@ -59,15 +63,15 @@ class Database:
                 for leftover in self._table_names(sql) & set(drafts.values()):
                     sql.execute(f"DROP TABLE {self.table(leftover)}")
 
-    def read(self, name: str, key: str, query: str | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
-        """A table, or a ``query`` over it, read in parallel by ranges of its indexed integer ``key``."""
+    def read(self, name: str, key: Key, query: str | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
+        """A table, or a ``query`` over it, read in parallel by ranges of its indexed ``key``.
+
+        Where one value of a key column has too many rows for a task, the next column divides them.
+        """
         with self._transaction() as sql:
-            bounds = self._range_starts(sql, name, key, rows_per_task)
-        below = [f"{quoted(key)} < {bound}" for bound in bounds]
-        from_ = [f"{quoted(key)} >= {bound}" for bound in bounds]
-        ranges = [f"{lower} AND {upper}" for lower, upper in zip(["1 = 1", *from_], [*below, "1 = 1"])]
-        if bounds and self._has_null(name, key):
-            ranges.append(f"{quoted(key)} IS NULL")
+            (rows,) = _first_row(sql, f"SELECT COUNT(*) FROM {self.table(name)}")
+            enough = min(rows_per_task, max(int(rows) * 2 // self.connections, 10 * BATCH_ROWS))
+            ranges = list(self._ranges(sql, name, _columns(key), "1 = 1", enough))
         source = f"({query}) q" if query else self.table(name)
         properties = {"fetchsize": str(BATCH_ROWS), **self.properties}
         return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
@@ -79,43 +83,41 @@ class Database:
         for _ in range(_ATTEMPTS):
             writer.jdbc(self.url, self.table(draft), "append", self.properties)
             with self._transaction() as sql:
-                if _numbers(sql, f"SELECT COUNT(*) FROM {self.table(draft)}") == [expected]:
+                if _first_row(sql, f"SELECT COUNT(*) FROM {self.table(draft)}") == [str(expected)]:
                     return expected
                 sql.execute(f"DELETE FROM {self.table(draft)}")
         raise RuntimeError(f"{_ATTEMPTS} loads of {draft} did not give the expected {expected} rows.")
 
-    def _swap_in(self, drafts: Mapping[str, str], keys: Mapping[str, str]) -> None:
+    def _swap_in(self, drafts: Mapping[str, str], keys: Mapping[str, Key]) -> None:
         rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as sql:
             existing = self._table_names(sql)
             for name, key in keys.items():
-                sql.execute(
-                    f"CREATE INDEX {quoted(drafts[name] + '_key')} ON {self.table(drafts[name])} ({quoted(key)})"
-                )
+                index, columns = quoted(f"{drafts[name]}_key"), ", ".join(_columns(key))
+                sql.execute(f"CREATE INDEX {index} ON {self.table(drafts[name])} ({columns})")
             for name, draft in drafts.items():
                 if name in existing:
                     sql.execute(f"DROP TABLE {self.table(name)}")
                 sql.execute(rename.format(self.table(draft), quoted(name)))
 
-    def _range_starts(self, sql, name: str, key: str, rows_per_task: int) -> list[int]:
-        """Halve key ranges until each is one task's worth. Even strides would leave most empty if ids are sparse."""
-        column = quoted(key)
-        extent = f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {self.table(name)}"
-        pending, starts = [_numbers(sql, extent)], []
-        enough = min(rows_per_task, max(pending[0][2] * 2 // self.connections, 10 * BATCH_ROWS))
-        while pending:
-            low, high, count = pending.pop()
-            if count <= enough or low == high:
-                starts.append(low)
-                continue
-            middle = (low + high) // 2
-            for first, last in ((low, middle), (middle + 1, high)):
-                pending.append(_numbers(sql, f"{extent} WHERE {column} BETWEEN {first} AND {last}"))
-        return sorted(starts)[1:]
-
-    def _has_null(self, name: str, key: str) -> bool:
-        with self._transaction() as sql:
-            return _numbers(sql, f"SELECT COUNT(*) FROM {self.table(name)} WHERE {quoted(key)} IS NULL") != [0]
+    def _ranges(self, sql, name: str, columns: list[str], condition: str, enough: int) -> Iterator[str]:
+        """Halve a condition's rows until each part is one task's worth. Even strides would fail on sparse keys."""
+        column, *finer = columns
+        extent = f"SELECT MIN({column}), MAX({column}), COUNT({column}), COUNT(*) FROM {self.table(name)}"
+        low, high, filled, rows = _first_row(sql, f"{extent} WHERE {condition}")
+        halves = []
+        if filled not in ("0", rows):
+            halves = ["IS NULL", "IS NOT NULL"]
+        elif low != high:
+            halves = [f"{side} {_middle(low, high)}" for side in ("<=", ">")]
+
+        if int(rows) <= enough or not (halves or finer):
+            yield condition
+        elif halves:
+            for half in halves:
+                yield from self._ranges(sql, name, columns, f"{condition} AND {column} {half}", enough)
+        else:
+            yield from self._ranges(sql, name, finer, condition, enough)
 
     def _table_names(self, sql) -> set[str]:
         return _column_values(sql.getConnection().getMetaData().getTables(None, self.schema, None, None), "TABLE_NAME")
@@ -164,10 +166,22 @@ def quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-def _numbers(sql, query: str) -> list[int]:
+def _columns(key: Key) -> list[str]:
+    return [quoted(column) for column in ([key] if isinstance(key, str) else key)]
+
+
+def _middle(low: str, high: str) -> str:
+    """The SQL literal halfway between two integers or two ISO dates, rounded down."""
+    if low.lstrip("-").isdigit():
+        return str((int(low) + int(high)) // 2)
+    first, last = date.fromisoformat(low), date.fromisoformat(high)
+    return f"CAST('{first + (last - first) / 2}' AS DATE)"
+
+
+def _first_row(sql, query: str) -> list[str | None]:
     result = sql.executeQuery(query)
     result.next()
-    return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
+    return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
 
 
 def _column_values(result, column: str) -> set[str]:

@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from cohortmill.sources.store import Store
 
 _RUN = f"cohortmill-{uuid4().hex}"
 
+# The folders that the innermost ``temporary_steps`` block will free.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path under ``spark.checkpoint.dir``.
@@ -34,10 +40,24 @@ def materialize(df: DataFrame) -> DataFrame:
     optimizer sees the true size.
     """
     folder = scratch_folder(df.sparkSession, "step")
+    _temporary.get([]).append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def scratch_store(spark: SparkSession, purpose: str) -> Store:
-    """An empty store in scratch space."""
-    return Store(spark, scratch_folder(spark, purpose))
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free what the block materializes when it ends. Its results must be written elsewhere."""
+    folders = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            filesystem.discard(spark, folder)
+
+
+def scratch_store(spark: SparkSession, purpose: str, output: str | None = None) -> Store:
+    """An empty store in scratch space, or the lasting one at ``output`` if that is given."""
+    return Store(spark, output or scratch_folder(spark, purpose))

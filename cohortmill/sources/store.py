@@ -4,10 +4,14 @@ Overwriting Parquet in place destroys the old rows before the new ones exist. A
 into a folder of its own, and one small JSON file, renamed into place last, says which folders are
 current::
 
-    warehouse/load-000002-5f3a9c1e/fait_annee/part-*.parquet
+    warehouse/_loads/load-000002-5f3a9c1e/fait_annee/part-*.parquet
     warehouse/_commits/000000002.json
 
-Nothing is ever deleted here. ``Store.superseded`` lists what a retention rule may remove.
+Exports, reports and models are read by tools that know only a path. After the commit they move to
+``<root>/<name>``, and the edition that lay there moves back into the folder of its own load.
+
+A load that fails removes its own folder. Nothing of an earlier load is ever deleted here;
+``Store.superseded`` lists what a retention rule may remove.
 """
 
 import json
@@ -20,6 +24,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.operators.rows import InvalidInput
 from cohortmill.schema import ddl
 from cohortmill.session import concurrently
 from cohortmill.sources import filesystem
@@ -34,13 +39,14 @@ class MissingOutput(LookupError):
 class Snapshot:
     """The outputs of a store as of one load, and the notes that jobs left with them."""
 
-    def __init__(self, spark: SparkSession, commit: Mapping[str, Any]):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, commit: Mapping[str, Any]):
+        self.spark, self.root = spark, root
         self.version: int = commit.get("version", 0)
         self.load_id: str | None = commit.get("load_id")
         self.folders: dict[str, list[str]] = dict(commit.get("folders", {}))
         self.schemas: dict[str, str] = dict(commit.get("schemas", {}))
         self.notes: dict[str, Any] = dict(commit.get("notes", {}))
+        self.displaced: dict[str, str] = dict(commit.get("displaced", {}))
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -52,10 +58,15 @@ class Snapshot:
         return self.spark.read.schema(self.schemas[name]).parquet(*self.folders[name])
 
     def path(self, name: str) -> str:
-        """Where an export, a report or a model lies."""
+        """Where an output lies now. For the current export, report or model that is always ``<root>/<name>``."""
         if name not in self.folders:
             raise MissingOutput(f"No completed load has written {name}.")
-        return self.folders[name][0]
+        home = self.folders[name][0]
+        return home if name in self.schemas or filesystem.exists(self.spark, home) else f"{self.root}/{name}"
+
+    def publications(self) -> dict[str, str]:
+        """The outputs that are not tables, each with its place in the folder of the load that wrote it."""
+        return {name: folders[0] for name, folders in self.folders.items() if name not in self.schemas}
 
     def read_json(self, name: str) -> Any:
         """A report written by ``Load.write_json``."""
@@ -67,22 +78,32 @@ class Snapshot:
 
     def describe(self) -> dict[str, Any]:
         """The content of the commit file."""
-        return {key: getattr(self, key) for key in ("version", "load_id", "folders", "notes", "schemas")}
+        return {key: getattr(self, key) for key in ("version", "load_id", "folders", "notes", "schemas", "displaced")}
 
 
 class Load(Snapshot):
     """The next snapshot while it is being written. Only the load itself can read its changes."""
 
-    def __init__(self, root: str, base: Snapshot):
-        super().__init__(base.spark, base.describe())
+    def __init__(self, base: Snapshot):
+        super().__init__(base.spark, base.root, base.describe())
         self.version += 1
         self.load_id = f"load-{self.version:06d}-{uuid4().hex[:8]}"
-        self._root = f"{root}/{self.load_id}"
+        self.folder = f"{self.root}/_loads/{self.load_id}"
+        self._published = base.publications()
 
     def claim(self, name: str) -> str:
         """The path at which to write the new edition of an export, a report or a model."""
-        self.folders[name] = [f"{self._root}/{name}"]
-        return self.path(name)
+        if name not in self._published and filesystem.exists(self.spark, f"{self.root}/{name}"):
+            raise InvalidInput(f"{self.root}/{name} is in the way, and this store did not write it.")
+        self.schemas.pop(name, None)
+        self.folders[name] = [f"{self.folder}/{name}"]
+        return self.folders[name][0]
+
+    def describe(self) -> dict[str, Any]:
+        """The content of the commit file, which also names the editions that have to make way."""
+        current = self.publications()
+        displaced = {name: home for name, home in self._published.items() if current.get(name) != home}
+        return {**super().describe(), "displaced": displaced}
 
     def write_json(self, name: str, report: Any) -> None:
         """Replace a small UTF-8 JSON report."""
@@ -91,7 +112,8 @@ class Load(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        rows.write.parquet(self.claim(name))
+        rows.write.parquet(f"{self.folder}/{name}")
+        self.folders[name] = [f"{self.folder}/{name}"]
         self.schemas[name] = ddl(dict(rows.dtypes))
         return self.read(name)
 
@@ -112,7 +134,7 @@ class Load(Snapshot):
         self._require_same_columns(name, rows)
         if not self.is_partitioned(name, column):
             raise ValueError(f"{name} is not partitioned by {column}.")
-        label, target = f"{column}_part", f"{self._root}/{name}"
+        label, target = f"{column}_part", f"{self.folder}/{name}"
         rows.withColumn(label, rows[column]).write.partitionBy(label).parquet(target)
         folders = self.folders.get(name, []) + filesystem.matching(self.spark, f"{target}/{label}=*")
         self.folders[name] = list({folder.rsplit("/", 1)[1]: folder for folder in folders}.values())
@@ -145,7 +167,7 @@ class Store:
     def snapshot(self) -> Snapshot:
         """The state after the last completed load."""
         commit = filesystem.last_matching(self.spark, f"{self.root}/_commits/*.json")
-        return Snapshot(self.spark, json.loads(filesystem.read_text(self.spark, commit)) if commit else {})
+        return Snapshot(self.spark, self.root, json.loads(filesystem.read_text(self.spark, commit)) if commit else {})
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
@@ -154,19 +176,39 @@ class Store:
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Collect changes that become visible together, and only if the block ends normally."""
-        load = Load(self.root, self.snapshot())
-        yield load
-        draft = f"{self.root}/_commits/{load.load_id}.draft"
-        filesystem.write_text(self.spark, draft, json.dumps(load.describe(), indent=1))
-        filesystem.rename(self.spark, draft, f"{self.root}/_commits/{load.version:09d}.json")
-        log.info("Committed %s/%s", self.root, load.load_id)
+        self.publish()
+        load = Load(self.snapshot())
+        try:
+            yield load
+            draft = f"{load.folder}/_commit.json"
+            filesystem.write_text(self.spark, draft, json.dumps(load.describe(), indent=1))
+            filesystem.make_folder(self.spark, f"{self.root}/_commits")
+            filesystem.rename(self.spark, draft, f"{self.root}/_commits/{load.version:09d}.json")
+        except BaseException:
+            if self.snapshot().load_id != load.load_id:
+                filesystem.discard(self.spark, load.folder)
+            raise
+        log.info("Committed %s", load.folder)
+        self.publish()
         if self.catalog_schema:
             self._publish_views(load)
 
+    def publish(self) -> None:
+        """Bring the fixed paths in line with the last commit. This also finishes what a stopped run left undone."""
+        current, exists = self.snapshot(), partial(filesystem.exists, self.spark)
+        publications = current.publications()
+        waiting = {name: home for name, home in publications.items() if exists(home)}
+        for name, home in current.displaced.items():
+            if (name in waiting or name not in publications) and exists(f"{self.root}/{name}") and not exists(home):
+                filesystem.make_folder(self.spark, home.removesuffix(f"/{name}"))
+                filesystem.rename(self.spark, f"{self.root}/{name}", home)
+        for name, home in waiting.items():
+            filesystem.rename(self.spark, home, f"{self.root}/{name}")
+
     def superseded(self) -> list[str]:
-        """The folders of replaced and unfinished loads, which the current snapshot does not use."""
+        """The folders of replaced loads and of killed processes, which the current snapshot does not use."""
         current = [folder for folders in self.snapshot().folders.values() for folder in folders]
-        loads = filesystem.matching(self.spark, f"{self.root}/load-*")
+        loads = filesystem.matching(self.spark, f"{self.root}/_loads/load-*")
         return [load for load in loads if not any(folder.startswith(f"{load}/") for folder in current)]
 
     def _publish_views(self, snapshot: Snapshot) -> None:

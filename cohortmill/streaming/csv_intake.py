@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortmill.plans.staging import FILE_VERDICTS, STAGING, accepted_records, validate_files
+from cohortmill.plans.staging import FILE_VERDICTS, STAGING, accepted_records, checked_records, verdicts_on
 from cohortmill.schema import RECORD_TYPES, ddl
 from cohortmill.sources import deliveries
+from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import Load, Store
 from cohortmill.streaming import runner
 
@@ -22,8 +23,11 @@ def follow_deliveries(
     spark = store.spark
 
     def append(files: DataFrame, load: Load) -> None:
-        verdicts = load.append(FILE_VERDICTS, validate_files(_with_new_empty_files(files, folder, load)))
-        load.append(STAGING, accepted_records(files, verdicts))
+        checked = materialize(checked_records(files))
+        # A file of zero bytes starts a batch but gives it no row, and it needs a verdict like any other.
+        empty = checked_records(deliveries.empty_files(runner.batch_files(STAGING, load), checked))
+        verdicts = load.append(FILE_VERDICTS, verdicts_on(checked.unionByName(empty)))
+        load.append(STAGING, accepted_records(checked, verdicts))
 
     if STAGING not in store.snapshot():
         with store.load() as load:
@@ -31,14 +35,3 @@ def follow_deliveries(
     return runner.start(
         STAGING, deliveries.watch_folder(spark, folder, files_per_batch), store, append, "append", every
     )
-
-
-def _with_new_empty_files(files: DataFrame, folder: str, load: Load) -> DataFrame:
-    """A file of zero bytes starts a batch but gives it no row, and it needs a verdict like any other."""
-    names = deliveries.empty_file_names(load.spark, folder)
-    if not names:
-        return files
-    empty = deliveries.empty_deliveries(load.spark, names)
-    if FILE_VERDICTS in load:
-        empty = empty.join(load.read(FILE_VERDICTS).where("data_rows = 0"), "file_name", "anti")
-    return files.unionByName(empty)

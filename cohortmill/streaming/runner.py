@@ -1,11 +1,15 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortmill.sources import filesystem
+from cohortmill.sources.scratch import temporary_steps
 from cohortmill.sources.store import Load, Store
 
 # Rows may be late without bound, so no state ever expires. It must live on disk, not on the heap.
@@ -38,9 +42,9 @@ def start(
             # Spark saves a batch's state only when its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.load() as load:
-            apply(batch, load)
+        with temporary_steps(store.spark), store.load() as load:
             load.notes[note] = number
+            apply(batch, load)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -48,6 +52,19 @@ def start(
         return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 
+def batch_files(name: str, load: Load) -> DataFrame:
+    """The ``uri`` of each file in the batch that a file stream is handing to ``load``, from its checkpoint."""
+    spark, checkpoint, number = load.spark, f"{load.root}/_streams/{name}", load.notes[f"{name}_batch"]
+
+    def last_entry(batch: int) -> int:
+        return json.loads(filesystem.read_text(spark, f"{checkpoint}/offsets/{batch}").splitlines()[-1])["logOffset"]
+
+    entries = range(last_entry(number - 1) + 1 if number else 0, last_entry(number) + 1)
+    logs = (f"{checkpoint}/sources/0/{entry}{ending}" for entry in entries for ending in ("", ".compact"))
+    files = spark.read.json([log for log in logs if filesystem.exists(spark, log)], "path string, batchId bigint")
+    return files.where(F.col("batchId") >= entries.start).select(F.col("path").alias("uri"))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings as it starts, so those that the user left unset are only lent."""

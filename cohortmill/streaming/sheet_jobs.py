@@ -12,7 +12,7 @@ from cohortmill import schema
 from cohortmill.functions.dates import utc_date
 from cohortmill.operators import merge
 from cohortmill.operators.joins import lookup
-from cohortmill.operators.numbering import absent_members
+from cohortmill.operators.numbering import absent_members, greatest_key
 from cohortmill.operators.rows import filter_any_present, select_aliased
 from cohortmill.plans.cleaning import MATCH_KEY, MERGE_RULES, keyed_rows, standardize
 from cohortmill.plans.dimensions import SOURCES
@@ -77,7 +77,12 @@ def follow_employments(rows: DataFrame, store: Store, every: str | None = None)
 
     def extend(batch: DataFrame, load: Load) -> None:
         seen = EMPLOYMENT_MENTIONS.upsert(load, filter_any_present(batch, values.columns)).drop("source_rows")
-        load.append(schema.EMPLOYMENTS, absent_members(load.read(schema.EMPLOYMENTS), seen, "id_employe"))
+        members = load.read(schema.EMPLOYMENTS)
+        # The note names the table's newest folder, so it lapses if any other job changes the table.
+        last = load.notes.get("last_employment", {}).get(load.folders[schema.EMPLOYMENTS][-1])
+        last = greatest_key(members, "id_employe") if last is None else last
+        added = load.append(schema.EMPLOYMENTS, absent_members(members, seen, "id_employe", last)).count()
+        load.notes["last_employment"] = {load.folders[schema.EMPLOYMENTS][-1]: last + added}
 
     return runner.start(schema.EMPLOYMENTS, mentions, store, extend, every=every)
 

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortmill.operators.rows import InvalidInput
-from cohortmill.sources import csv_records, csv_tables, deliveries, workbooks
+from cohortmill.session import concurrently
+from cohortmill.sources import csv_records, csv_tables, deliveries, filesystem, workbooks
 from cohortmill.sources.jdbc import open_database
 from cohortmill.sources.keyed_table import KeyedTable
-from cohortmill.sources.scratch import materialize, scratch_folder
+from cohortmill.sources.scratch import materialize, scratch_folder, temporary_steps
 from cohortmill.sources.store import MissingOutput, Store
 from cohortmill.sources.workbook_sink import write_workbooks
-from tests.support.files import RawCell, deliver, workbook
+from tests.support import scenario
+from tests.support.files import RawCell, deliver, local, workbook
 from tests.support.frames import assert_same_rows, frame
 
 ODD_TEXTS = [
@@ -28,6 +30,7 @@ ODD_TEXTS = [
     "a\n",
     '"',
     'a"b',
+    'a"\x00"b',
     "\\",
     'a\\"',
     "\t",
@@ -52,7 +55,7 @@ def failing(df):
 class TestCsvRecords:
     def test_random_text_reads_as_with_the_standard_library(self, spark):
         rng = random.Random(2)
-        pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\"]
+        pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\r", "\\"]
         contents = [
             rng.choice(["x,y,z\n", '\n"z",x,q,x\r\n', ""]) + "".join(rng.choices(pieces, k=25)) for _ in range(1500)
         ]
@@ -176,11 +179,11 @@ class TestDeliveries:
         )
 
     def test_any_name_serves_and_hidden_files_are_ignored(self, spark, tmp_path):
-        folder = deliver(tmp_path, {"012_été.csv": "a", "no number.csv": "", "_SUCCESS": "", ".draft": "b"})
+        folder = deliver(tmp_path, {"012_été.csv": "a", "no+number é%41.csv": "", "_SUCCESS": "", ".draft": "b"})
         assert_same_rows(
             deliveries.read_folder(spark, folder).drop("length"), [
                 (12, "012_été.csv", b"a"),
-                (None, "no number.csv", b""),
+                (None, "no+number é%41.csv", b""),
             ]
         )
 
@@ -193,7 +196,28 @@ class TestStore:
             load.replace("a", spark.range(5))
             load.replace("b", failing(spark.range(5)))
         assert (store.read("a").count(), store.read("b").count()) == (1, 2)
-        assert store.superseded() == [f"{store.root}/{load.load_id}"]
+        assert [path.name for path in local(store.root).glob("_loads/*")] == [store.snapshot().load_id]
+
+    @pytest.mark.parametrize("renames_done", [1, 2, 3])
+    def test_a_report_reaches_its_fixed_path_even_after_a_stop(self, store, monkeypatch, renames_done):
+        with store.load() as first:
+            first.write_json("report.json", "old")
+            first.write_json("dropped.json", "old")
+        renames = iter([filesystem.rename] * renames_done)
+        with monkeypatch.context() as patch, pytest.raises(scenario.Stop), store.load() as load:
+            patch.setattr(filesystem, "rename", lambda *paths: next(renames, scenario.stop)(*paths))
+            load.write_json("report.json", "new")
+            load.drop("dropped.json")
+        assert store.snapshot().read_json("report.json") == "new"
+        store.publish()
+        assert {path.name: path.read_text() for path in local(store.root).glob("*.json")} == {"report.json": '"new"'}
+        assert first.read_json("report.json") == "old" and store.superseded() == [first.folder]
+
+    def test_a_file_that_the_store_did_not_write_is_left_alone(self, store):
+        deliver(local(store.root), {"report.json": "foreign"})
+        with pytest.raises(InvalidInput, match="in the way"), store.load() as load:
+            load.write_json("report.json", "new")
+        assert (local(store.root) / "report.json").read_text() == "foreign"
 
     def test_a_reader_keeps_its_rows_while_the_table_is_replaced(self, spark, store):
         with store.load() as load:
@@ -242,6 +266,13 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_steps_are_freed_and_others_are_not(spark):
+    lasting = materialize(spark.range(3)).inputFiles()
+    with temporary_steps(spark):
+        passing = concurrently(spark, {"step": lambda: materialize(spark.range(3))})["step"].inputFiles()
+    assert [local(paths[0]).exists() for paths in (lasting, passing)] == [True, False]
+
+
 def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -288,3 +319,11 @@ class TestDatabase:
         table = database.read("t", "id", rows_per_task=100)
         assert_same_rows(table, ids)
         assert max(size for _, size in table.groupBy(F.spark_partition_id()).count().collect()) <= 100
+
+    def test_one_large_year_is_read_by_several_tasks(self, spark, database):
+        types = {"year": "int", "born": "date", "hired": "date"}
+        rows = [(2020, date(1900, 1, 1) if n % 2 else None, date.fromordinal(730_000 + n)) for n in range(600)]
+        database.replace_tables({"t": frame(spark, types, [*rows, (None,) * 3])}, {"t": list(types)})
+        table = database.read("t", list(types), rows_per_task=100)
+        assert_same_rows(table, [*rows, (None,) * 3])
+        assert max(size for _, size in table.groupBy(F.spark_partition_id()).count().collect()) <= 100
