@@ -15,7 +15,7 @@ from cohortmill import queries
 from cohortmill.operators.constraints import ConstraintViolation
 from cohortmill.operators.profiling import row_counts
 from cohortmill.operators.rows import InvalidInput
-from cohortmill.plans import cleaning, export, staging, workflow
+from cohortmill.plans import cleaning, export, restoring, staging, workflow
 from cohortmill.schema import PRIMARY_KEYS
 from cohortmill.session import build_session
 from cohortmill.sources.jdbc import Database
@@ -70,6 +70,12 @@ def export_csv(spark: SparkSession, source: str, output: str, separator: str = "
     return _exports(store)
 
 
+def restore(spark: SparkSession, exports: str, target: str, separator: str = ",", schema: str = "") -> Outcome:
+    """Replace the seven warehouse tables by those in a folder of CSV exports, with their ids intact."""
+    with Store(spark, target, schema).load() as load:
+        return dict(row_counts(restoring.restore_star(exports, load, separator).tables()).collect())
+
+
 def run(spark: SparkSession, source: str, output: str, separator: str = ",", parquet: bool = False) -> Outcome:
     """Run all four stages from a folder of workbooks, resuming a stopped run, or from --parquet sheet rows."""
     workspace = workflow.Workspace.at(spark, output)
@@ -84,19 +90,21 @@ def to_database(spark: SparkSession, source: str, url: str, schema: str) -> Outc
     """Replace the tables in a database's schema by those that `stage` or `model` wrote."""
     written = Store(spark, source).snapshot()
     keys = {table: key for table, key in PRIMARY_KEYS.items() if table in written}
-    return Database(spark, url, schema).replace_tables(
-        {name: written.read(name) for name in keys or [staging.STAGING]}, keys
-    )
+    keys = keys or {staging.STAGING: staging.RANGE_KEY}
+    return Database(spark, url, schema).replace_tables({name: written.read(name) for name in keys}, keys)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> Outcome:
-    """Run an audit, a report or any other query over a folder of Parquet tables, and store its result."""
+    """Run any query over a folder of Parquet tables. Stores its result, and the tables or models that it writes."""
     known = queries.by_name()
     if name not in known:
         raise InvalidInput(f"There is no query {name}. Choose from: {', '.join(sorted(known))}")
+    lasting = {"output": output} if "output" in inspect.signature(known[name]).parameters else {}
+    result = known[name](spark, data_dir, **lasting)
     with Store(spark, output).load() as load:
-        result = load.replace(name, known[name](spark, data_dir))
-    return {"rows": result.count(), "path": load.path(name)}
+        rows = load.replace(name, result).count()
+    others = {other: load.path(other) for other, folders in load.folders.items() if other != name and len(folders) == 1}
+    return {"rows": rows, "path": load.path(name), "outputs": others}
 
 
 def _exports(store: Store) -> Outcome:
@@ -111,6 +119,7 @@ COMMANDS = {
     "stage-bulk": stage_bulk,
     "model": model,
     "export": export_csv,
+    "restore": restore,
     "run": run,
     "to-database": to_database,
     "query": query,

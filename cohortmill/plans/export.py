@@ -1,6 +1,6 @@
 """The export stage: the seven tables and their flat view as CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,9 +55,9 @@ def _widened_facts(star: Star, from_student: Mapping[str, str]) -> DataFrame:
     return lookup_all(star.facts, *map(match, _JOIN_ORDER))
 
 
-def flat_view(star: Star) -> DataFrame:
-    """One wide row for each fact, without the employment. Null and dangling keys give nulls."""
-    return _widened_facts(star, {}).select(*FLAT_TYPES)
+def flat_view(star: Star, keep: Sequence[str] = ()) -> DataFrame:
+    """One wide row for each fact, after its columns to ``keep``. Null and dangling keys give nulls."""
+    return _widened_facts(star, {}).select(*keep, *FLAT_TYPES)
 
 
 def sorted_flat_view(star: Star) -> DataFrame:
@@ -66,12 +66,17 @@ def sorted_flat_view(star: Star) -> DataFrame:
     return sort_rows(widened, _FLAT_ORDER).select(*FLAT_TYPES)
 
 
-def flat_view_with_employment(star: Star) -> DataFrame:
-    """The flat view and the ``date_embauche``, ``entreprise`` and ``pays`` of each fact's student."""
+def detailed_view(star: Star) -> DataFrame:
+    """Each fact with all its keys, the columns of the flat view, and its student's employment."""
     employed = lookup(star.students, star.employments, ["id_employe"])
     extended = Star(lambda table: employed if table == schema.STUDENTS else star.read(table))
-    employment = {name: name for name in ("date_embauche", "entreprise", "pays")}
-    return _widened_facts(extended, employment).select(*FLAT_TYPES, *employment)
+    employment = {name: name for name in STAR_TYPES[schema.EMPLOYMENTS]}
+    return _widened_facts(extended, employment).select(*{**STAR_TYPES[schema.FACTS], **FLAT_TYPES, **employment})
+
+
+def flat_view_with_employment(star: Star) -> DataFrame:
+    """The flat view and the ``date_embauche``, ``entreprise`` and ``pays`` of each fact's student."""
+    return detailed_view(star).select(*FLAT_TYPES, "date_embauche", "entreprise", "pays")
 
 
 def write_exports(tables: Mapping[str, DataFrame], load: Load, separator: str = ",") -> None:

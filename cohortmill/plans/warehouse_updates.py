@@ -1,21 +1,57 @@
 """Changing a stored warehouse without rebuilding it. Stored ids never change."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.operators.joins import lookup, lookup_distinct, with_group_totals
+from cohortmill.operators.joins import Match, lookup, lookup_all, lookup_distinct, with_group_totals
 from cohortmill.operators.numbering import absent_members
-from cohortmill.operators.rows import filter_not_null, union_all
-from cohortmill.plans import dimensions, warehouse
-from cohortmill.schema import NAMES, PERSON, PRIMARY_KEYS
+from cohortmill.operators.rows import distinct_rows, filter_not_null, union_all
+from cohortmill.plans import dimensions, export, warehouse
+from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
 from cohortmill.session import concurrently
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import Load
 from cohortmill.sources.tables import Star
 
+# What a fact says. Equal subject lists have different ids, so their text stands in.
+_FACT_CONTENT = ("annee", "id_etudiant", "id_ecole", "id_projet", "id_stage", "nom_matiere")
+
+
+class _Extension:
+    """The rows that a load adds to its star. A member equal to a stored one takes that one's id instead."""
+
+    def __init__(self, load: Load):
+        self.load, self.stored = load, Star(load.read).tables()
+        self.highest = _highest_values(self.stored)
+        self.new: dict[str, DataFrame] = {}
+
+    def identify(self, table: str, members: DataFrame) -> DataFrame:
+        """The members with their reused or new ids."""
+        key = PRIMARY_KEYS[table]
+        number = partial(dimensions.number_after, self.highest.get(key) or 0, table)
+        if table in (schema.SUBJECT_LISTS, schema.FACTS):
+            self.new[table] = number(members)
+            return self.new[table]
+        reusable = warehouse.lowest_ids(table, self.stored[table])
+        known = materialize(lookup_distinct(members, reusable, null_safe=members.columns))
+        self.new[table] = number(known.where(F.isnull(key)).drop(key))
+        return self.new[table].unionByName(known.where(F.isnotnull(key)))
+
+    def write(self, on_written: warehouse.Progress, write_facts: Callable[[DataFrame], object]) -> dict[str, DataFrame]:
+        """Append the new members, have the new facts written, and check their keys. Returns each table's new rows."""
+        added = {table: dimensions.stored_form(table, rows) for table, rows in self.new.items()}
+        appends = {table: partial(self.load.append, table, added[table]) for table in schema.DIMENSIONS}
+        added |= concurrently(self.load.spark, appends)
+        on_written("dimensions")
+        write_facts(added[schema.FACTS])
+        on_written("facts")
+        warehouse.enforce_references(added, Star(self.load.read).tables())
+        return added
+
 
 def add_new_schools(staging: DataFrame, load: Load) -> DataFrame:
     """Append the schools that the dimension does not know yet, and return them."""
@@ -30,34 +66,44 @@ def append_new_years(
 
     The load commits as a whole, so a stopped run adds nothing and a repeated one finds no new year.
     """
-    stored = Star(load.read).tables()
-    highest = _highest_values(stored)
-    last_year = highest.get("annee")
+    extension = _Extension(load)
+    last_year = extension.highest.get("annee")
     rows = staging.where(F.isnotnull("annee") if last_year is None else F.col("annee") > last_year)
-    new = {}
+    extension.identify(schema.FACTS, dimensions.facts(rows, dimensions.derive_dimensions(rows, extension.identify)))
+    return extension.write(on_written, partial(load.append, schema.FACTS))
 
-    def identify(table: str, members: DataFrame) -> DataFrame:
-        key = PRIMARY_KEYS[table]
-        number = partial(dimensions.number_after, highest.get(key) or 0, table)
-        if table in (schema.SUBJECT_LISTS, schema.FACTS):
-            new[table] = number(members)
-            return new[table]
-        known = materialize(
-            lookup_distinct(members, warehouse.lowest_ids(table, stored[table]), null_safe=members.columns)
-        )
-        new[table] = number(known.where(F.isnull(key)).drop(key))
-        return new[table].unionByName(known.where(F.isnotnull(key)))
-
-    def append(table: str) -> DataFrame:
-        return load.append(table, dimensions.stored_form(table, new[table]))
-
-    identify(schema.FACTS, dimensions.facts(rows, dimensions.derive_dimensions(rows, identify)))
-    added = concurrently(load.spark, {table: partial(append, table) for table in schema.DIMENSIONS})
-    on_written("dimensions")
-    added[schema.FACTS] = append(schema.FACTS)
-    on_written("facts")
-    warehouse.enforce_references(added, Star(load.read).tables())
-    return added
+
+def restate(staging: DataFrame, load: Load, on_written: warehouse.Progress = lambda step: None) -> DataFrame:
+    """Make the facts of every person-year in ``staging`` those that its rows give now, reusing equal members.
+
+    Other person-years, and facts that are still right, stay as they are, so a repeat changes nothing.
+    Returns the flat view of the old and new facts, each with its ``action`` (``kept``, ``deleted`` or
+    ``inserted``) and, unless it is new, its ``stored_id``.
+    """
+    extension = _Extension(load)
+    members, before = dimensions.derive_dimensions(staging, extension.identify), Star(extension.stored.get)
+    lists = members[schema.SUBJECT_LISTS]
+    texts = lists.select("id_matiere", "nom_matiere")
+    derived = materialize(lookup(materialize(dimensions.facts(staging, members)), texts, ["id_matiere"]))
+    people = Match(before.students.select("id_etudiant", *PERSON), ["id_etudiant"])
+    stored = materialize(lookup_all(before.facts, people, Match(before.subject_lists, ["id_matiere"])))
+
+    restated = lookup(stored, distinct_rows(lists, PERSON_YEAR), [*NAMES, "annee"], ["date_naissance"], how="semi")
+    restated = materialize(restated.select("id_template", *_FACT_CONTENT))
+    outdated = lookup(restated, derived, null_safe=_FACT_CONTENT, how="anti")
+    deletions = materialize(outdated.select("id_template", F.lit("deleted").alias("action")))
+    judged = lookup_distinct(before.facts, deletions, ["id_template"]).fillna({"action": "kept"})
+    unknown = lookup_distinct(derived, distinct_rows(restated, _FACT_CONTENT), null_safe=_FACT_CONTENT, how="anti")
+    inserted = extension.identify(schema.FACTS, unknown.drop("nom_matiere"))
+    extension.new[schema.SUBJECT_LISTS] = texts.join(distinct_rows(inserted, ["id_matiere"]), "id_matiere", "semi")
+
+    kept = dimensions.stored_form(schema.FACTS, judged.where("action = 'kept'"))
+    extension.write(on_written, lambda new_facts: load.replace(schema.FACTS, kept.union(new_facts)))
+    facts = judged.withColumn("stored_id", F.col("id_template")).unionByName(
+        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
+    )
+    both = Star(lambda table: facts if table == schema.FACTS else load.read(table))
+    return export.flat_view(both, keep=["action", "stored_id"]).drop("id_template")
 
 
 def _highest_values(tables: dict[str, DataFrame]) -> dict[str, int | None]:

@@ -1,7 +1,8 @@
 """Every job as a function of ``(spark, data_dir)`` over a folder of Parquet input tables.
 
-Jobs that write do so in a fresh scratch folder. Each ``*_sql`` module states in DuckDB SQL what
-the module beside it returns, and the tests compare the two.
+Jobs that write tables, reports or models keep them in the store at ``output``, or else in a fresh
+scratch folder. Each ``*_sql`` module states in DuckDB SQL what the module beside it returns, and the
+tests compare the two.
 """
 
 import inspect

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.rows import clean_columns
-from cohortmill.plans import cleaning, incremental, sheet_audits
+from cohortmill.plans import cleaning, date_recovery, incremental, sheet_audits
 from cohortmill.schema import DATES, RECORD, TEXTS
 from cohortmill.sources import deliveries, workbooks
 from cohortmill.sources.scratch import scratch_store
@@ -17,7 +17,7 @@ def workbook_folder(spark: SparkSession, data_dir: str) -> str:
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tab of every valid workbook as text cells under the record's column names."""
-    files = deliveries.read_folder(spark, workbook_folder(spark, data_dir))
+    files = deliveries.read_filled_files(spark, workbook_folder(spark, data_dir))
     return cleaning.workbook_rows(cleaning.decode_workbooks(files)).select("file_id", "sheet_row", *RECORD)
 
 
@@ -57,36 +57,43 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.person_years(sheet_rows(spark, data_dir))
 
 
-def clean_person_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_person_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job: write the person-year CSV and its quality report, and return the typed rows."""
-    with scratch_store(spark, "clean").load() as load:
+    with scratch_store(spark, "clean", output).load() as load:
         return cleaning.publish(clean_records(spark, data_dir), load)
 
 
-def clean_workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_with_recovered_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cleaning job with guessed and corrected dates, its CSV in order. Counts each person-year's mended cells."""
+    with scratch_store(spark, "clean", output).load() as load:
+        return cleaning.publish(date_recovery.person_years(sheet_rows(spark, data_dir)), load, ordered=True)
+
+
+def clean_workbooks_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job from files to files. Returns the records of the CSV as it was written."""
-    with scratch_store(spark, "clean").load() as load:
-        cleaning.clean_workbooks(workbook_folder(spark, data_dir), load)
+    with scratch_store(spark, "clean", output).load() as load:
+        cleaning.clean_workbooks(workbook_folder(spark, data_dir), load, allow_empty=True)
     return cleaning.published_records(load).fillna("")
 
 
-def person_years_to_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_years_to_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job with its spreadsheet copy. Returns the cells of those workbooks; empty ones are null."""
-    with scratch_store(spark, "clean").load() as load:
+    with scratch_store(spark, "clean", output).load() as load:
         cleaning.publish(clean_records(spark, data_dir), load)
-        files = deliveries.read_folder(spark, cleaning.publish_workbook_copy(load))
+        cleaning.publish_workbook_copy(load)
+    files = deliveries.read_filled_files(spark, load.path(cleaning.WORKBOOK_COPY))
     return workbooks.data_rows(workbooks.decode(files, RECORD), RECORD, null_values=[""]).select(*RECORD)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the JSON report on the cleaned person-years, and return its counters."""
-    with scratch_store(spark, "clean").load() as load:
+    with scratch_store(spark, "clean", output).load() as load:
         load.write_json(cleaning.QUALITY_REPORT, cleaning.quality_report(clean_records(spark, data_dir)))
     return cleaning.published_metrics(load)
 
 
-def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The person-year table after upserting one batch for each year of entry."""
-    store = scratch_store(spark, "clean")
+    store = scratch_store(spark, "clean", output)
     incremental.load_batches(sheet_rows(spark, data_dir), store)
     return incremental.current_person_years(store)

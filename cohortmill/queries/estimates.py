@@ -22,19 +22,19 @@ def approx_frequent_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_employers(sheet_rows(spark, data_dir))
 
 
-def predict_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_publication(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each project is published, to fill in missing flags."""
-    with scratch_store(spark, "models").load() as load:
+    with scratch_store(spark, "models", output).load() as load:
         return predictions.predict_publication(stored_star(spark, data_dir), load)
 
 
-def predict_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_hiring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each student's chance of employment, to aim career support."""
-    with scratch_store(spark, "models").load() as load:
+    with scratch_store(spark, "models", output).load() as load:
         return predictions.predict_hiring(stored_star(spark, data_dir), load)
 
 
-def cluster_subject_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_subject_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each student's study profile among eight."""
-    with scratch_store(spark, "models").load() as load:
+    with scratch_store(spark, "models", output).load() as load:
         return predictions.cluster_subject_profiles(stored_star(spark, data_dir), load)

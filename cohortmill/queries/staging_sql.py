@@ -2,6 +2,7 @@
 
 from cohortmill import schema
 from cohortmill.queries import sql_fragments as sql
+from cohortmill.queries.audits_sql import SPELLING_SPLITS
 from cohortmill.queries.cleaning_sql import CLEAN_PERSON_YEARS
 from cohortmill.queries.sql_fragments import MATCH_KEY, PERSON_YEAR, RECORD, each, same
 
@@ -115,3 +116,39 @@ WITH latest AS (
 SELECT annee, coalesce(held, 0) AS rows_before, coalesce(delivered, held) AS rows_after,
     delivered IS NOT NULL AS replaced
 FROM (SELECT annee, count(*) AS held FROM ods_etudiants GROUP BY annee) FULL JOIN latest USING (annee)"""
+
+_VOCABULARIES = {
+    "ecole": "school",
+    **dict.fromkeys(["nationalite", "pays_entreprise", "stage_pays"], "country"),
+    **dict.fromkeys(["entreprise", "stage_entreprise"], "company"),
+}
+_POOLED_CELLS = " UNION ALL ".join(
+    f"SELECT n, '{name}', '{pool}', {sql.strip(name)} FROM numbered" for name, pool in _VOCABULARIES.items()
+)
+_SPELLINGS = each(_VOCABULARIES, lambda name: f"any_value(preferred) FILTER (column_name = '{name}')")
+
+HARMONISE_STAGING = f"""
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM ods_etudiants),
+cells AS MATERIALIZED (
+    FROM ({_POOLED_CELLS} UNION ALL SELECT n, 'matiere', 'subject', unnest({sql.items("matiere")}) FROM numbered)
+        AS t(n, column_name, pool, spelling)
+    WHERE upper(spelling) NOT IN ('', 'NULL')),
+variants AS (
+    SELECT pool, spelling, count(*) AS uses, {sql.fold("spelling")} AS folded,
+        if(pool = 'company', regexp_replace(replace(folded, '.', ''), ' (sa|sas|sarl|scop)$', ''), folded) AS variant
+    FROM cells GROUP BY pool, spelling),
+respelled AS (
+    SELECT n, {_SPELLINGS},
+        string_agg(DISTINCT preferred, '; ' ORDER BY preferred) FILTER (column_name = 'matiere') AS matiere
+    FROM cells NATURAL JOIN (
+        SELECT *, first(spelling) OVER (PARTITION BY pool, variant ORDER BY uses DESC, spelling) AS preferred
+        FROM variants)
+    GROUP BY n),
+harmonised AS (
+    SELECT o.* REPLACE (
+        {each(schema.NAMES, lambda name: f"coalesce(preferred_{name}, o.{name})")},
+        {each([*_VOCABULARIES, "matiere"], lambda name: f"r.{name}")})
+    FROM numbered o LEFT JOIN respelled r USING (n) LEFT JOIN ({SPELLING_SPLITS}) s ON {same("o", "s", sql.PERSON)})
+SELECT h.* EXCLUDE (n),
+    {" + ".join(f"(h.{name} IS DISTINCT FROM o.{name})::INT" for name in schema.RECORD)} AS changed_cells
+FROM harmonised h JOIN numbered o USING (n)"""

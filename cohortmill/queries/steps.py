@@ -103,8 +103,8 @@ def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the valid CSV files, cast to the staging table's types."""
-    files = delivered_files(spark, data_dir, "csv_files")
-    return staging.accepted_records(files, staging.validate_files(files)).drop("file_name")
+    with scratch_store(spark, "ods").load() as load:
+        return staging.take_delivery(delivered_files(spark, data_dir, "csv_files"), load).drop("file_name")
 
 
 def repair_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,9 @@ def fact_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The modelling job: rebuild and check the seven tables, and count them as written."""
-    with scratch_store(spark, "dwh").load() as load:
+    with scratch_store(spark, "dwh", output).load() as load:
         return row_counts(warehouse.build(staging_rows(spark, data_dir), load).tables())
 
 
@@ -91,9 +91,9 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_references(tables, tables, warehouse.FOREIGN_KEYS)
 
 
-def add_new_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_new_schools(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the school dimension extended by the unknown schools, with each school's id before and after."""
-    store, stored = scratch_store(spark, "dwh"), stored_star(spark, data_dir).schools
+    store, stored = scratch_store(spark, "dwh", output), stored_star(spark, data_dir).schools
     with store.load() as load:
         load.replace(schema.SCHOOLS, stored)
     with store.load() as load:
@@ -102,9 +102,9 @@ def add_new_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_distinct(load.read(schema.SCHOOLS), before, ["id_ecole"]).select("nom_ecole", "stored_id", "id_ecole")
 
 
-def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each table's rows before, added and after loading the new study years into a copy of the warehouse."""
-    store = scratch_store(spark, "dwh")
+    store = scratch_store(spark, "dwh", output)
     with store.load() as load:
         stored = load.replace_all(stored_star(spark, data_dir).tables())
     with store.load() as load:
@@ -116,15 +116,24 @@ def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each fact is kept, deleted or inserted when staging corrects a copy of the warehouse."""
+    store = scratch_store(spark, "dwh", output)
+    with store.load() as load:
+        load.replace_all(stored_star(spark, data_dir).tables())
+    with store.load() as load:
+        return warehouse_updates.restate(staging_rows(spark, data_dir), load)
+
+
+def merge_duplicate_students(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The facts that remain when each person keeps one member."""
-    with scratch_store(spark, "dwh").load() as load:
+    with scratch_store(spark, "dwh", output).load() as load:
         return warehouse_updates.merge_duplicate_students(stored_star(spark, data_dir), load)
 
 
-def prune_unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_unused_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The members that were left out of a pruned copy of the dimensions, because no fact reaches them."""
-    with scratch_store(spark, "dwh").load() as load:
+    with scratch_store(spark, "dwh", output).load() as load:
         return warehouse_updates.prune_unused_members(stored_star(spark, data_dir), load)
 
 

@@ -172,3 +172,37 @@ SELECT {PERSON_YEAR}, count(*) FILTER (staged) AS staging_rows, count(*) FILTER
               IS NOT DISTINCT FROM list_sort(list(DISTINCT content) FILTER (NOT staged)) THEN 'same'
          ELSE 'changed' END AS status
 FROM sides WHERE nom || prenom || annee IS NOT NULL GROUP BY {PERSON_YEAR}"""
+
+
+def _reused_id(table: str, columns: str, absent_if_null: str = "") -> str:
+    """For a derived fact f, as text: the lowest id of an equal member m, or 'new'."""
+    key = PRIMARY_KEYS[table]
+    members = f"{table} AS m({key}, {columns})"
+    lowest = f"(SELECT coalesce(min(m.{key})::TEXT, 'new') FROM {members} WHERE {same('m', 'f', columns)})"
+    return f"if(f.{absent_if_null} IS NULL, NULL, {lowest})" if absent_if_null else lowest
+
+
+_STAGE = "stage_pays, stage_entreprise, stage_debut, stage_fin"
+_RESTATED = f"annee, {PERSON}, nationalite, nom_ecole, {_STAGE}, {_PROJECT}, matieres"
+
+RESTATE_WAREHOUSE = f"""{_STAR},
+employed AS MATERIALIZED (SELECT *, {_reused_id(schema.EMPLOYMENTS, _EMPLOYMENT, "entreprise")} AS job FROM facts f),
+derived AS MATERIALIZED (
+    SELECT *, [annee::TEXT, matieres,
+        (SELECT coalesce(min(id_etudiant)::TEXT, 'new') FROM dimension_etudiant m
+         WHERE {same("m", "f", f"{PERSON}, nationalite")} AND m.id_employe::TEXT IS NOT DISTINCT FROM job),
+        {_reused_id(schema.SCHOOLS, "nom_ecole", "nom_ecole")}, {_reused_id(schema.PROJECTS, _PROJECT)},
+        {_reused_id(schema.INTERNSHIPS, _STAGE, "stage_entreprise")}] AS content
+    FROM employed f),
+earlier AS MATERIALIZED (
+    SELECT *, [annee::TEXT, matieres, id_etudiant::TEXT, id_ecole::TEXT, id_projet::TEXT, id_stage::TEXT] AS content
+    FROM fait_annee LEFT JOIN dimension_etudiant USING (id_etudiant) LEFT JOIN dimension_ecole USING (id_ecole)
+    LEFT JOIN dimension_info_stage AS i(id_stage, {_STAGE}) USING (id_stage)
+    LEFT JOIN dimension_projet USING (id_projet)
+    LEFT JOIN dimension_matiere AS l(id_matiere, matieres) USING (id_matiere))
+SELECT if(
+        EXISTS (FROM derived d WHERE {same("d", "e", PERSON_YEAR)})
+        AND NOT EXISTS (FROM derived d WHERE {same("d", "e", "content")}), 'deleted', 'kept') AS action,
+    id_template AS stored_id, {_RESTATED}
+FROM earlier e
+UNION ALL SELECT 'inserted', NULL, {_RESTATED} FROM derived d ANTI JOIN earlier e ON {same("d", "e", "content")}"""

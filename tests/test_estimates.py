@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against held-out labels."""
 
+import json
 import shutil
 from collections import Counter, defaultdict
 from datetime import date
@@ -115,23 +116,29 @@ def test_each_profiles_size_and_means_are_written(spark, store):
         ),
     ],
 )
-def test_predictions_rank_held_out_members(spark, large_dir, query, labels, least_area):
-    truth, result = dict(fetch(large_dir, f"SELECT {labels}")), query(spark, large_dir).collect()
+def test_predictions_rank_held_out_members(spark, large_dir, tmp_path, query, labels, least_area):
+    truth, result = dict(fetch(large_dir, f"SELECT {labels}")), query(spark, large_dir, str(tmp_path)).collect()
     roles = [(key, "unlabelled" if label is None else "train" if key % 5 else "test") for key, label in truth.items()]
     assert_same_rows([(row[0], row.role) for row in result], roles)
     assert all(0 <= row.probability <= 1 for row in result)
     held_out = [row for row in result if row.role == "test"]
     yes, no = ([row.probability for row in held_out if truth[row[0]] is label] for label in (True, False))
-    assert np.greater.outer(yes, no).mean() >= least_area
+    assert (area := np.greater.outer(yes, no).mean()) >= least_area
+    (report,) = (json.loads(path.read_text()) for path in tmp_path.glob("*_quality.json"))
+    assert (report["test_rows"], report["area_under_roc"]) == pytest.approx((len(held_out), area), abs=0.002)
 
 
-def test_the_matcher_gets_held_out_pairs_right(spark, sample_dir):
+def test_the_matcher_gets_held_out_pairs_right(spark, sample_dir, tmp_path):
     truth = dict(fetch(sample_dir, "SELECT pair_id, same_person FROM match_labels"))
-    result = matching.learn_person_matcher(spark, sample_dir).collect()
+    result = matching.learn_person_matcher(spark, sample_dir, str(tmp_path)).collect()
     assert len(result) == len(truth) and all(row.predicted == (row.probability >= 0.5) for row in result)
     verdicts = [row.predicted == truth[row.pair_id] for row in result if row.role == "test"]
     assert len(verdicts) >= 100 and np.mean(verdicts) >= 0.95
 
+    said, true = np.array([(row.predicted, truth[row.pair_id]) for row in result if row.role == "test"]).T
+    report = json.loads((tmp_path / person_matcher.QUALITY).read_text())
+    assert (report["precision"], report["recall"]) == pytest.approx((true[said].mean(), said[true].mean()))
+
 
 FLIPPED_AND_EXCHANGED = """if(pair_id % 5 = 0, NOT same_person, same_person) AS same_person,
     row_id_b AS row_id_a, row_id_a AS row_id_b"""
@@ -198,3 +205,25 @@ def test_slips_are_joined_and_twins_and_namesakes_are_not(spark, model):
             (8, "Vornet", "Analise", date(1995, 7, 20), 1),
         ],
     )
+
+
+def test_the_model_decides_on_vague_dates_and_compound_slips(spark, model):
+    # These people and their typing errors are made up.
+    usual = {"annee": "2020", "ecole": "Nord", "nationalite": "Tumizie", "entreprise": "Acme", "projet": "Pont"}
+    usual |= {"date_naissance": "5/6/2002", "date_embauche": "1/9/2023"}
+    elsewhere = {"nationalite": "Varonie", "entreprise": "Beta", "projet": "Tour", "date_embauche": "1/2/2019"}
+    pairs = [
+        ({"nom": "Vornet", "prenom": "Ana", "date_naissance": "3/4/01"}, {"date_naissance": "20/7/95", **elsewhere}),
+        ({"prenom": "Luc", "date_naissance": None}, {}),
+        ({"nom": "Bruzac", "prenom": "Helene"}, {"nom": "Helene", "prenom": "Bruzec"}),
+        ({"nom": "Orval", "prenom": "Jean"}, {"date_naissance": "5/6/02"}),
+        ({"nom": "Marlot", "prenom": "Ines"}, {"date_naissance": "5/6/2003"}),
+        ({"nom": "Tessier", "prenom": "Paul", "date_naissance": None}, {}),
+    ]
+    rows = sheet(spark, [usual | row for first, change in pairs for row in (first, first | change)])
+
+    def persons(matcher):
+        return [row.person_id for row in person_resolution.assign_persons(rows, matcher).orderBy("row_id").collect()]
+
+    assert persons(model) == [1, 2, 3, 4, 5, 5, 7, 7, 9, 9, 11, 11]
+    assert persons(None) == [1, 2, 3, 4, 5, 6, 7, 7, 9, 10, 11, 12]

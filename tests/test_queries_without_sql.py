@@ -75,6 +75,15 @@ def test_the_restart_drill_accounts_for_every_output(spark, twin_dir):
     assert all(counts["model", table] == counts["export", table] > 0 for table in schema.STAR_TABLES)
 
 
+def test_only_a_usable_delivery_changes_what_the_fixed_paths_hold(spark, tiny_dir):
+    stored = dict(exports.export_warehouse(spark, tiny_dir).select("export_name", "row_count").collect())
+    drill = exports.workbooks_to_exports_with_restart(spark, tiny_dir).where("stage IN ('clean', 'export')")
+    fresh = dict(drill.drop("stage").collect())
+    states = {1: {**stored, "person_years": 0}, 2: fresh, 3: fresh}
+    expected = [(attempt, name, attempt == 2, rows) for attempt in states for name, rows in states[attempt].items()]
+    assert_same_rows(exports.refresh_published_exports(spark, tiny_dir), expected)
+
+
 def test_guessed_birth_dates_agree_with_the_persons_readable_ones(spark, sample_dir):
     guesses = audits.guess_free_form_dates(spark, sample_dir)
     quarantined = audits.quarantine_unreadable_cells(spark, sample_dir).where("column_name NOT IN ('publie', 'annee')")

@@ -11,9 +11,11 @@ from cohortmill import cli, schema
 from cohortmill.operators.constraints import ConstraintViolation
 from cohortmill.operators.profiling import row_counts
 from cohortmill.operators.rows import InvalidInput
-from cohortmill.plans import cleaning, dimensions, export, staging, warehouse, workflow
+from cohortmill.plans import cleaning, dimensions, export, person_matcher, staging, warehouse, workflow
 from cohortmill.plans.staging import FILE_VERDICTS, STAGING, Refresh
+from cohortmill.sources import deliveries
 from cohortmill.sources.jdbc import open_database
+from cohortmill.sources.store import Store
 from cohortmill.sources.tables import Star, staging_rows, stored_star
 from tests.support import scenario
 from tests.support.files import csv_text, deliver, local, record_workbook, written_lines
@@ -90,6 +92,13 @@ class TestStage:
         verdicts = dict(store.read(FILE_VERDICTS).select("file_name", "status").collect())
         assert verdicts == {"good.csv": "ok", "bad.csv": "bad_values", "empty.csv": "no_rows"}
 
+    def test_each_file_is_parsed_once(self, spark, store, tmp_path):
+        files = deliveries.read_folder(spark, deliver(tmp_path / "in", self.FILES))
+        with store.load() as load:
+            records = staging.take_delivery(files, load)
+        deliver(tmp_path / "in", dict.fromkeys(self.FILES, "overwritten"))
+        assert_same_rows(records.select("file_name", "nom"), [("good.csv", "A")] * 2)
+
     def test_a_refused_delivery_keeps_the_old_rows(self, spark, store, tmp_path):
         with store.load() as load:
             old = load.replace(STAGING, staged(spark, [{"nom": "old"}]))
@@ -161,6 +170,14 @@ def test_the_flat_export_is_ordered_across_its_files(spark, store, sample_dir):
     assert len(parts) > 1 and order == sorted(order) and order[-1][0] == float("inf")
 
 
+def test_a_rerun_replaces_the_exports_at_their_fixed_paths(spark, store, tiny_dir, awkward_dir):
+    for data_dir in (tiny_dir, awkward_dir):
+        with store.load() as load:
+            export.export_star(stored_star(spark, data_dir), load)
+    assert sorted(path.name for path in local(store.root).glob("[!_]*")) == sorted(export.EXPORT_TYPES)
+    assert len(written_lines(f"{store.root}/{schema.FACTS}")) == stored_star(spark, awkward_dir).facts.count()
+
+
 class TestWorkflow:
     def test_from_sheet_rows(self, spark, workspace):
         workflow.run_from_sheet(sheet(spark, scenario.ROWS), workspace)
@@ -169,13 +186,19 @@ class TestWorkflow:
         assert flat_lines(workspace.exports.snapshot().path(export.FLAT)) == sorted(scenario.FLAT_LINES)
 
     def test_a_restart_redoes_only_what_is_unfinished_or_outdated(self, workspace, workbook_folder):
+        def tables_on_disk():
+            return sorted(marker.parent.name for marker in local(workspace.warehouse.root).rglob("_SUCCESS"))
+
+        def stop_after_the_dimensions(step):
+            assert tables_on_disk() == sorted(schema.DIMENSIONS)
+            scenario.stop(step)
+
         with pytest.raises(scenario.Stop):
-            workflow.run_from_workbooks(workbook_folder, workspace, on_written=scenario.stop)
-        (unfinished,) = workspace.warehouse.superseded()
-        assert {path.name for path in local(unfinished).iterdir()} == set(schema.DIMENSIONS)
+            workflow.run_from_workbooks(workbook_folder, workspace, on_written=stop_after_the_dimensions)
         assert not workspace.warehouse.snapshot().folders
 
         assert workflow.run_from_workbooks(workbook_folder, workspace) == ["model", "export"]
+        assert tables_on_disk() == sorted(schema.STAR_TABLES)
         assert flat_lines(workspace.exports.snapshot().path(export.FLAT)) == sorted(scenario.FLAT_LINES)
         assert workflow.run_from_workbooks(workbook_folder, workspace) == []
         assert workflow.run_from_workbooks(workbook_folder, workspace, separator=";") == ["export"]
@@ -216,6 +239,27 @@ class TestCommandLine:
         with open_database(spark, "dwh") as database:
             assert command("to-database", dwh, database.url, "dwh") == scenario.TABLE_SIZES
             assert flat_lines(command("export", database.url, out)[export.FLAT]["path"]) == sorted(scenario.FLAT_LINES)
+        reported = Store(spark, str(out)).snapshot().notes["row_counts"]
+        assert reported == {**scenario.TABLE_SIZES, export.FLAT: len(scenario.FLAT_LINES)}
+        assert command("restore", out, tmp_path / "restored") == scenario.TABLE_SIZES
+
+    def test_a_folder_without_a_usable_workbook_changes_nothing(self, command, workbook_folder, tmp_path):
+        def files():
+            return {path: path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file()}
+
+        unusable = deliver(tmp_path / "unusable", {"1.xlsx": b"cut off", "2.xlsx": record_workbook([])})
+        assert "1 no_rows, 1 unreadable" in command("run", unusable, tmp_path / "out", status=1) and not files()
+        command("clean", workbook_folder, tmp_path / "out" / "clean")
+        before = files()
+        assert "no files" in command("run", deliver(tmp_path / "none", {}), tmp_path / "out", status=1)
+        assert "no usable workbook" in command("clean", unusable, tmp_path / "out" / "clean", status=1)
+        assert files() == before and len(written_lines(f"{tmp_path}/out/clean/person_years")) == 7
+
+    def test_a_model_stored_by_one_run_serves_the_next(self, command, tiny_dir, tmp_path, monkeypatch):
+        outputs = command("query", "learn_person_matcher", tiny_dir, tmp_path)["outputs"]
+        assert local(outputs[person_matcher.MODEL]) == tmp_path / person_matcher.MODEL
+        monkeypatch.setattr(person_matcher, "learn", scenario.stop)
+        assert command("query", "resolve_persons_with_model", tiny_dir, tmp_path)["rows"] > 0
 
     def test_any_query_runs_by_name(self, spark, command, awkward_dir, tmp_path):
         outcome = command("query", "check_keys", awkward_dir, tmp_path)

@@ -4,15 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.plans import cleaning, export, incremental, staging_updates, warehouse, warehouse_updates
+from cohortmill.plans import cleaning, export, harmonising, incremental, staging_updates, warehouse, warehouse_updates
 from cohortmill.plans.staging import STAGING
 from cohortmill.schema import RECORD
 from cohortmill.sources import deliveries
-from cohortmill.sources.scratch import scratch_store
+from cohortmill.sources.scratch import materialize, scratch_store
 from cohortmill.sources.tables import Star, read_table, sheet_rows, staging_rows, stored_star
 from tests.support import scenario
 from tests.support.files import csv_text, deliver
-from tests.support.frames import assert_same_rows, bag, staged
+from tests.support.frames import assert_same_rows, bag, sheet, staged
 
 
 @pytest.fixture
@@ -30,6 +30,13 @@ def test_upserting_the_same_files_again_changes_no_record(spark, store, awkward_
         twice = staging_updates.upsert_deliveries(load.read(STAGING), files, load)
     assert_same_rows(twice.select(*RECORD), once.select(*RECORD))
     assert twice.where("action = 'inserted'").isEmpty()
+    assert spark.read.parquet(load.path(STAGING)).columns == list(RECORD)
+
+
+def test_harmonising_twice_changes_nothing_more(spark, sample_dir):
+    once = materialize(harmonising.harmonise(staging_rows(spark, sample_dir)))
+    assert not once.where("changed_cells > 0").isEmpty()
+    assert_same_rows(harmonising.harmonise(once), once.withColumn("changed_cells", F.lit(0)))
 
 
 def test_replacing_a_year_leaves_the_other_years_files_alone(spark, store, tmp_path):
@@ -61,6 +68,15 @@ def test_incremental_cleaning_resumes_and_skips_finished_batches(spark, store, a
     assert table.agg(F.sum("source_rows")).first()[0] == rows.count()
 
 
+def test_rows_that_arrive_after_their_year_was_loaded_are_merged_once(spark, store):
+    rows = sheet(spark, [{"nom": "A", "ecole": "Nord"}, {"nom": "A", "ecole": "Sud"}, {"nom": "B"}])
+    assert incremental.load_batches(rows.where("row_id = 2"), store) == [2024]
+    assert incremental.load_batches(rows, store) == [2024]
+    assert incremental.load_batches(rows, store) == []
+    merged = incremental.current_person_years(store).select("nom", "ecole", "source_rows")
+    assert_same_rows(merged, [("A", "Nord", 2), ("B", None, 1)])
+
+
 def test_new_schools_get_the_next_ids_once(spark, warehouse_copy):
     highest = max(row.id_ecole for row in warehouse_copy.read(schema.SCHOOLS).collect())
     rows = staged(spark, [{"ecole": name} for name in ("Nord", "nord", "Centre", "Centre", "", None)])
@@ -93,6 +109,25 @@ def test_appended_years_equal_a_fresh_build_and_are_added_once(spark, warehouse_
     assert_same_rows(whole, old_view.union(new_view))
 
 
+def test_a_restatement_writes_what_it_reports_and_a_repeat_changes_nothing(spark, store, sample_dir):
+    rows, before = staging_rows(spark, sample_dir), stored_star(spark, sample_dir)
+    with store.load() as load:
+        load.replace_all(before.tables())
+    with pytest.raises(scenario.Stop), store.load() as load:
+        warehouse_updates.restate(rows, load, on_written=scenario.stop)
+    with store.load() as load:
+        changes = materialize(warehouse_updates.restate(rows, load))
+    with store.load() as load:
+        assert warehouse_updates.restate(rows, load).where("action != 'kept'").isEmpty()
+
+    after = Star(store.read)
+    assert set(bag(changes.select("action"))) == {("kept",), ("deleted",), ("inserted",)}
+    remaining = changes.where("action != 'deleted'").drop("action", "stored_id")
+    assert_same_rows(export.flat_view(after).drop("id_template"), remaining)
+    assert all(bag(before.read(table)) <= bag(after.read(table)) for table in schema.DIMENSIONS)
+    warehouse.enforce_keys(after.tables())
+
+
 def test_merged_students_leave_one_member_for_each_person(spark, warehouse_copy, awkward_dir):
     before = stored_star(spark, awkward_dir)
     with warehouse_copy.load() as load:
