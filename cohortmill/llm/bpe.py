@@ -71,17 +71,19 @@ def _transduce(
     restore: bool,
 ) -> DataFrame:
     """Replace ``source`` by the ``added`` columns. They are larger than the input, so they leave in small batches."""
-    shared, name = df.sparkSession.sparkContext.broadcast(vocabulary), spare_name(df)
-    fields = StructType.fromDDL(added)
+    shared, fields, name = df.sparkSession.sparkContext.broadcast(vocabulary), StructType.fromDDL(added), spare_name(df)
     prepared = df.withColumn(name, values).drop(source, *fields.names)
-    others = prepared.drop(name).schema
+    # Not every column name can pass through Arrow functions, so the other columns travel under numbers.
+    numbered = prepared.toDF(*(f"other_{place}" for place in range(len(prepared.columns) - 1)), "values")
+    others = numbered.drop("values").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder, decoder = Encoder(shared.value), Decoder(shared.value, restore)
-        for part in (batch[rows] for batch in batches for rows in slices(batch[name])):
-            yield {**{other: part[other] for other in others.names}, **convert(part[name], encoder, decoder)}
+        for part in (batch[rows] for batch in batches for rows in slices(batch["values"])):
+            yield {**{other: part[other] for other in others.names}, **convert(part["values"], encoder, decoder)}
 
-    return map_batches(prepared, StructType([*others, *fields]).toNullable().toDDL(), run)
+    converted = map_batches(numbered, StructType([*others, *fields]).toNullable().toDDL(), run)
+    return converted.toDF(*prepared.columns[:-1], *fields.names)
 
 
 def _encoded(texts: pa.Array, encoder: Encoder) -> list[bytes]:

@@ -30,12 +30,20 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read(spark: SparkSession, path: str, columns: Sequence[str] = SCHEMA.names) -> DataFrame:
-    """The records of the archives at ``path``. Without ``payload`` and ``http_head``, no block is decoded."""
+def read(
+    spark: SparkSession, path: str, where: Column | str = "true", columns: Sequence[str] = SCHEMA.names
+) -> DataFrame:
+    """The records of the archives at ``path`` for which ``where`` holds.
+
+    Its predicates on header columns are pushed down, so the blocks of other records are skipped. Without
+    ``payload`` and ``http_head`` among the ``columns``, no block is decoded.
+    """
     register(spark)
     reader = spark.read.format("warc").schema(StructType([SCHEMA[name] for name in columns]))
     partition_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return reader.load(filesystem.qualify(spark, path), partitionBytes=partition_bytes)
+    scan = reader.load(filesystem.qualify(spark, path), partitionBytes=partition_bytes, pushDown=True)
+    # No later predicate can move past this always-true one, so every use of the result pushes down the same.
+    return scan.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_pages(pages: DataFrame, folder: str, fetched: datetime | None = None, min_revisit_bytes: int = 0) -> None:
@@ -83,12 +91,12 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
     page id is in ``refers_to``. All three are null if that response is not in the folder.
     """
     page_id = F.col("headers")[_PAGE_ID.lower()].try_cast("bigint").alias("page_id")
-    stored = read(spark, folder, ["record_type", "record_id", "headers", "payload"]).where("record_type = 'response'")
+    stored = read(spark, folder, "record_type = 'response'", ["record_type", "record_id", "headers", "payload"])
     size, digest = F.length("payload").cast("bigint"), base32(F.sha1("payload"))
     responses = materialize(
         stored.select(page_id, size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "record_id")
     )
-    pointers = read(spark, folder, ["record_type", "refers_to", "headers"]).where("record_type = 'revisit'")
+    pointers = read(spark, folder, "record_type = 'revisit'", ["record_type", "refers_to", "headers"])
     pointers = materialize(pointers.select(page_id, "record_type", F.col("refers_to").alias("record_id")))
     targets = responses.withColumnRenamed("page_id", "refers_to").drop("record_type").distinct()
     revisits = lookup(pointers, targets, ["record_id"])
@@ -98,7 +106,8 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
 def base32(sha1: Column) -> Column:
     """A SHA-1 in hexadecimal digits as RFC 4648 base32: every 40 bits make eight letters."""
     groups = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
 def _record_id(page_id: str) -> Column:

@@ -76,7 +76,9 @@ class WarcDataSource(api.DataSource):
     split into ``http_head`` and ``payload``, which stays as it was stored; any other block is all
     payload. A damaged file fails its task with the file's name and the offset.
 
-    Options: ``partitionBytes`` for reading; ``fileBytes`` and ``compressionLevel`` for writing.
+    Options: ``partitionBytes`` and ``pushDown`` for reading; ``fileBytes`` and ``compressionLevel`` for
+    writing. Spark 4.1 applies the predicates last pushed into a loaded Python source to all uses of that
+    load. So ``pushDown`` is off unless the caller filters a load in one way only, as ``warc.read`` ensures.
     """
 
     @classmethod
@@ -87,7 +89,8 @@ class WarcDataSource(api.DataSource):
         return SCHEMA
 
     def reader(self, schema: types.StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", 128 << 20)))
+        partition_bytes = int(self.options.get("partitionBytes", 128 << 20))
+        return WarcReader(self.options["path"], schema, partition_bytes, self.options.get("pushDown") == "true")
 
     def writer(self, schema: types.StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -106,14 +109,16 @@ class ByteRanges(api.InputPartition):
 class WarcReader(api.DataSourceReader):
     """Reads one archive, or all ``.warc`` and ``.warc.gz`` files below a folder."""
 
-    def __init__(self, path: str, schema: types.StructType, partition_bytes: int):
+    def __init__(self, path: str, schema: types.StructType, partition_bytes: int, push_down: bool = False):
         if unknown := set(schema.names) - set(SCHEMA.names):
             raise ValueError(f"WARC records have no column {', '.join(sorted(unknown))}.")
-        self._path, self._schema, self._partition_bytes = path, schema, partition_bytes
+        self._path, self._schema, self._partition_bytes, self._push_down = path, schema, partition_bytes, push_down
         self._tests: list[Callable[[Mapping[str, Any]], bool | None]] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
         """Take over the predicates on header columns, and return the others to Spark."""
+        if not self._push_down:
+            return filters
         self._tests += [partial(_holds, condition) for condition in filters if _is_supported(condition)]
         return [condition for condition in filters if not _is_supported(condition)]
 

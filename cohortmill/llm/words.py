@@ -10,6 +10,9 @@ from xxhash import xxh3_64_intdigest
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# Arrow's own Unicode splitter sometimes keeps the white space that ends the last text of an array.
+_OTHER_WHITE_SPACE = r"[^\PZ ]|[\x1c-\x1f\x85]"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -30,12 +33,9 @@ def strings(values: pa.Array) -> list[str]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def split_words(texts: pa.Array, separators: str | None = None) -> Words:
-    """Split non-null texts at ASCII white space and at the RE2 pattern ``separators``, or else at any white space."""
-    if separators:
-        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, separators, " "))
-    else:
-        lists = pc.utf8_split_whitespace(texts)
+def split_words(texts: pa.Array, separators: str = _OTHER_WHITE_SPACE) -> Words:
+    """Split non-null texts at ASCII white space and at the RE2 pattern ``separators``."""
+    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, separators, " "))
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy()
     filled = pc.binary_length(encoded.dictionary).to_numpy()[codes] > 0
