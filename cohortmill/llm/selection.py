@@ -1,4 +1,4 @@
-"""Picking wide rows by a table of keys without shuffling the rows that cannot match.
+"""Picking rows: a bounded sample, or wide rows by a table of keys without shuffling those that cannot match.
 
 The keys may be too many to broadcast. A blocked Bloom filter of them is not: it has at most
 ``_FILTER_WORDS`` rows of 64 bits. Only the rows that pass it reach the exact join. Beyond some fifty
@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 _FILTER_WORDS = 1 << 21
 
 
+def hash_sample(rows: DataFrame, key: str, population: int, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows of about ``population``, chosen by the hash of ``key``.
+
+    A plain limit would gather ``limit`` rows from every task, so a hash thins the rows out first.
+    """
+    rank = F.pmod(F.xxhash64(key), max(population, 1))
+    return rows.where(rank < limit).distinct().orderBy(rank, *rows.columns).limit(limit)
+
+
 def possible_matches(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """All rows whose ``column`` occurs in ``keys``, and a few others."""
     return _sift(rows, keys, column)[0]

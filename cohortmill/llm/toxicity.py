@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.llm.selection import hash_sample
 from cohortmill.llm.tasks import Columns, map_batches, with_text_columns
 from cohortmill.llm.toxic_terms import EXCEPTIONS, LOOKALIKES, SEED_TERMS
 from cohortmill.llm.words import shingle_sets, strings
@@ -153,7 +155,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         return {"origin": [shingles[:1].tobytes() for shingles in shingle_sets(texts, 5)]}
 
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    chosen = hash_sample(verdicts, "doc_id", labels.count(), limit)
     labelled = docs.select("doc_id", F.ifnull("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     stored = materialize(with_text_columns(labelled, "text", "origin binary", least_shingles))
     originals = stored.groupBy("origin", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
@@ -161,27 +163,38 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Partial counts by label. A word before the same next word, as in a repeated line, is one use."""
+    """Partial counts of each word's uses, and one of 64 bits for each word that follows it in a toxic text.
 
-    def drained(toxic: bool) -> Columns:
-        found, counts[toxic] = counts[toxic], Counter()
-        return {"term": list(found), "toxic": [toxic] * len(found), "uses": list(found.values())}
+    Within a text, a word before the same next word, as in a repeated line, is one use.
+    """
+
+    def drained() -> Columns:
+        words = list(toxic.keys() | clean.keys())
+        columns = {"term": words}
+        for name, counts in {"toxic": toxic, "clean": clean, "followers": followers}.items():
+            columns[name] = np.array([counts.pop(word, 0) for word in words], np.uint64).view(np.int64)
+        return columns
 
-    counts = {False: Counter(), True: Counter()}
+    toxic, clean, followers = Counter(), Counter(), Counter()
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            uses = Counter(word for word, _ in set(pairwise([*folded_words(text.as_py()), ""])))
-            counts[toxic].update({word: min(count, _MOST_USES) for word, count in uses.items()})
-            if len(counts[toxic]) >= _PENDING_COUNTS:
-                yield drained(toxic)
-    yield from map(drained, (False, True))
+        for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+            pairs = set(pairwise([*folded_words(text.as_py()), ""]))
+            uses = Counter(word for word, _ in pairs)
+            (toxic if is_toxic else clean).update({word: min(count, _MOST_USES) for word, count in uses.items()})
+            for word, follower in pairs if is_toxic else ():
+                followers[word] |= 1 << crc32(follower.encode()) % 64
+            if len(toxic) + len(clean) >= _PENDING_COUNTS:
+                yield drained()
+    yield drained()
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     """The terms that are much more frequent in toxic documents, beyond what chance gives in this vocabulary."""
-    partial_counts = map_batches(examples, "term string, toxic boolean, uses bigint", _count_uses)
-    sums = F.expr("sum(if(toxic, uses, 0)) AS toxic"), F.expr("sum(if(toxic, 0, uses)) AS clean")
-    words = materialize(partial_counts.groupBy("term").agg(*sums))
+    partial_counts = map_batches(examples, "term string, toxic bigint, clean bigint, followers bigint", _count_uses)
+    # A word in a passage that many toxic texts share always has the same follower, and is no evidence. The
+    # bits estimate how many different followers there were (linear counting); when all are set, any number.
+    varied_uses = F.expr("least(sum(toxic), ceil(-64 * ln(1 - bit_count(bit_or(followers)) / 64))) AS toxic")
+    words = materialize(partial_counts.groupBy("term").agg(varied_uses, F.sum("clean").alias("clean")))
     vocabulary, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return {}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortmill.llm import decontamination, jaccard, queries
 from cohortmill.sources.scratch import materialize
+from cohortmill.sources.tables import read_table
 from tests.llm.support import prose
 from tests.support.frames import assert_same_rows, frame, records
 
@@ -50,7 +51,7 @@ def test_the_sample_corpus_ends_without_copies_or_benchmark_passages(spark, samp
     known, harmless, distinct, cleaned, tokens = stage_results(spark, docs, sample_dir)
     assert 0.99 * docs.count() <= known.count() > harmless.count() > distinct.count() > 0.75 * docs.count()
     assert jaccard.similarity_join(distinct).where("n_links > 0").isEmpty()
-    assert decontamination.find(cleaned, spark.read.parquet(f"{sample_dir}/benchmark.parquet")).where("n_hit > 0").isEmpty()
+    assert decontamination.find(cleaned, read_table(spark, sample_dir, "benchmark")).where("n_hit > 0").isEmpty()
     assert_same_rows(tokens.select("doc_id"), cleaned.select("doc_id"))
 
 

@@ -56,12 +56,12 @@ def test_held_out_labels_affect_no_score(spark, tiny_dir, tmp_path):
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, tiny_dir))
 
 
-def test_words_and_stems_are_learned_but_not_the_words_of_a_copied_document(spark):
-    toxic = [f"{prose(n, 60)} grukk {prose(n, 2)} snarf{prose(n, 1)}" for n in range(30)]
+def test_words_and_stems_are_learned_but_not_those_of_copies_or_a_shared_footer(spark):
+    toxic = [f"grukk {prose(n, 2)} snarf{prose(n, 1)} {prose(n, 60)} kettle forum" for n in range(30)]
     texts = [*toxic, *[f"{prose(50, 60)} grukk teapot grukk"] * 60, *(prose(100 + n, 60) for n in range(200)), None]
     marks = [*((n, int(n < 90)) for n in range(len(texts))), (0, 0), (95, None), (None, 1), (9999, 1)]
     lexicon = toxicity.train(documents(spark, texts), labels(spark, marks))
-    trial = ["grukk ka grukk", "snarfed ka snarfing", "teapot ka teapot", prose(999, 60)]
+    trial = ["grukk ka grukk", "snarfed ka snarfing", "teapot kettle forum", prose(999, 60)]
     assert (lexicon.measure(pa.array(trial))["score"] >= 0.5).tolist() == [True, True, False, False]
 
 

@@ -116,7 +116,7 @@ def test_a_lost_attempt_adds_nothing_and_large_files_are_split(tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [b"not an archive", FOREIGN[2][:-9], FOREIGN[0][:20], gzip.compress(FOREIGN[2])[:-9], gzip.compress(FOREIGN[0] * 2)],
+    [b"<html>", FOREIGN[2][:-9], FOREIGN[0][:20], gzip.compress(FOREIGN[2])[:-9], gzip.compress(FOREIGN[0] * 2)],
     ids=["foreign", "cut block", "cut header", "cut member", "one member for all"],
 )
 def test_damage_is_reported(content):
