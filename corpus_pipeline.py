@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm import decontamination, jaccard, language, queries, toxicity
 from cohortmill.session import build_session
-from cohortmill.sources.scratch import materialize
+from cohortmill.sources.scratch import scratch_folder, temporary_steps
 from cohortmill.sources.tables import read_table
 
 
@@ -64,8 +64,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
     docs = queries.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder := scratch_folder(spark, name))
+        docs = spark.read.parquet(folder)
     return docs
 
 
