@@ -68,7 +68,9 @@ def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidat
         if not deeper:
             break
         depths |= deeper
-        members = materialize(splitter.split(lookup(members, mixed.select("bucket", "plan"), ["bucket"], how="inner")))
+        children = splitter.split(lookup(members, mixed.select("bucket", "plan"), ["bucket"], how="inner"))
+        # Side by side, the copies of a payload in its many buckets compress to little more than one.
+        members = materialize(children.sortWithinPartitions("id"))
     return Candidates(union_all([_brute_force(items, union_all(small), splitter), *stars]), depths)
 
 

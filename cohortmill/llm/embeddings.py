@@ -15,19 +15,24 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cohortmill.llm import candidates, links
+from cohortmill.llm.selection import hash_sample
 from cohortmill.llm.tasks import Columns, map_batches, runs
 from cohortmill.sources.scratch import materialize
 
 # The levels of a tree that one pass over the vectors descends.
 _LEVELS = 5
 
-# Leaves compare in single precision, with this much room for its rounding. Links are decided in double.
-_LEAF_SLACK = 1e-4
+# The trees carry directions in half precision, with this much room for its rounding. Links are decided in double.
+_LEAF_SLACK = 2e-3
+
+_BRUTE_FORCE_ROWS = 1024
+_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
 
 def near_duplicates(
@@ -53,42 +58,112 @@ def near_duplicates(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 <= spill <= 0.5):
         raise ValueError("The threshold and the recall lie between 0 and 1, and the spill between 0 and 0.5.")
-    single = vectors.schema["embedding"].dataType.elementType.typeName() == "float"
-    forest = _Forest(threshold, spill, "f4" if single else "f8", leaf_size, sample_size, block_size)
-    named = vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("id"))
-    rows = named.agg(F.min("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
-    copies = links.Copies.of(map_batches(rows, "id bigint, fingerprint binary, payload binary", forest.pack))
+    forest = _Forest(threshold, spill, leaf_size, sample_size)
+    measure = _ExactCosine(threshold, _precision(vectors), block_size)
+    copies = links.Copies.of(measure.packed(vectors))
+    directions = materialize(measure.directions(copies.originals))
+    trees = F.explode(F.sequence(F.lit(1), F.lit(forest.trees_wanted(directions.count(), recall))))
+    roots = directions.withColumn("run", trees).withColumn("bucket", F.xxhash64("run", F.length("payload")))
+    stars = materialize(candidates.search(directions, roots, forest).stars.distinct())
 
     items = copies.originals.select("id", "copies", "payload", F.length("payload").cast("bigint").alias("bytes"))
-    trees = F.explode(F.sequence(F.lit(1), F.lit(forest.trees_wanted(items.count(), recall))))
-    roots = items.withColumn("run", trees).select("run", F.xxhash64("run", "bytes").alias("bucket"), "id", "payload")
-    stars = materialize(candidates.search(items, roots, forest).stars.distinct())
-    classes = copies.classes(links.verify(stars, items, forest))
+    classes = copies.classes(links.verify(stars, items, measure))
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
 
 
+def measured_recall(vectors: DataFrame, found: DataFrame, threshold: float = 0.9, max_probes: int = 2000) -> float:
+    """The share of true links that ``near_duplicates`` has ``found``, 1 if there are none.
+
+    At most ``max_probes`` vectors, chosen by hash, are compared with all others by brute force.
+    """
+    measure = _ExactCosine(threshold, _precision(vectors), _BRUTE_FORCE_ROWS)
+    usable = materialize(measure.packed(vectors).where("payload IS NOT NULL").select("id", "payload"))
+    chosen = materialize(hash_sample(usable, "id", usable.count(), max_probes))
+    probes = vectors.sparkSession.sparkContext.broadcast(chosen.toArrow())
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (length,), rows in runs(batches, ["length"]):
+            alike = probes.value.filter(pc.binary_length(pc.field("payload")) == length)
+            for start in range(0, len(rows) if len(alike) else 0, measure.block_size):
+                block = rows.slice(start, measure.block_size)
+                is_other = alike["id"].to_numpy()[:, None] != block["id"].to_numpy()
+                yield {"links": [(measure.links(alike["payload"], block["payload"]) & is_other).sum()]}
+
+    counted = map_batches(usable.withColumn("length", F.length("payload")), "links bigint", count_links)
+    true = counted.agg(F.sum("links")).first()[0]
+    probed = found.join(F.broadcast(chosen.selectExpr("id AS vec_id")), "vec_id")
+    return probed.agg(F.sum("n_links")).first()[0] / true if true else 1.0
+
+
+def _precision(vectors: DataFrame) -> str:
+    return "float" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "double"
+
+
 @dataclass(frozen=True)
-class _Forest:
-    """The splits and the comparisons. A payload is a vector's components as bytes of the NumPy type ``precision``."""
+class _ExactCosine:
+    """The cosine of the given components. A payload holds them as bytes, of the SQL type ``precision``."""
 
     threshold: float
-    spill: float
     precision: str
-    bucket_size: int
-    sample_size: int
     block_size: int
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each vector's ``payload`` and ``fingerprint``, both null if it has no direction."""
+    def packed(self, vectors: DataFrame) -> DataFrame:
+        """Each ``id`` with its vector's ``payload`` and ``fingerprint``, both null if it has no direction."""
 
-        def packed(vector: np.ndarray | None) -> bytes | None:
+        def payload_of(vector: np.ndarray | None) -> bytes | None:
             usable = vector is not None and np.isfinite(vector).all() and vector.any()
-            return vector.astype(self.precision).tobytes() if usable else None
+            return vector.astype(_NUMPY_TYPES[self.precision]).tobytes() if usable else None
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                payloads = list(map(payload_of, batch["embedding"].to_numpy(zero_copy_only=False)))
+                fingerprints = [payload and xxh3_128_digest(payload) for payload in payloads]
+                yield {"id": batch["id"], "fingerprint": fingerprints, "payload": payloads}
+
+        named = vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("id"))
+        rows = named.agg(F.min("embedding").cast(f"array<{self.precision}>").alias("embedding"))
+        return map_batches(rows, "id bigint, fingerprint binary, payload binary", pack)
+
+    def directions(self, items: DataFrame) -> DataFrame:
+        """Each ``id`` with the ``payload`` that the forest works on."""
+
+        def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for _, rows in runs(batches, ["length"]):
+                yield {"id": rows["id"], "payload": list(map(bytes, self._units(rows["payload"]).astype(np.float16)))}
+
+        sized = items.select("id", "payload", F.length("payload").alias("length"))
+        return map_batches(sized, "id bigint, payload binary", shrink)
+
+    def links(self, payloads: pa.Array, others: pa.Array | None = None) -> np.ndarray:
+        left = self._scaled(payloads)
+        right = left if others is None else self._scaled(others)
+        lengths, rows = np.linalg.norm(right, axis=1), zip(np.linalg.norm(left, axis=1), left @ right.T)
+        return np.array([products / (length * lengths) >= self.threshold for length, products in rows])
+
+    def in_core(self, sample: pa.Array, payloads: pa.Array) -> np.ndarray:
+        """Two vectors within half the threshold's angle of a centre are within that angle of each other."""
+        centre = self._units(sample).sum(axis=0)
+        least_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
+        return self._units(payloads) @ centre > least_cosine * np.linalg.norm(centre)
 
-        for batch in batches:
-            payloads = list(map(packed, batch["embedding"].to_numpy(zero_copy_only=False)))
-            fingerprints = [payload and xxh3_128_digest(payload) for payload in payloads]
-            yield {"id": batch["id"], "fingerprint": fingerprints, "payload": payloads}
+    def _units(self, payloads: pa.Array) -> np.ndarray:
+        matrix = self._scaled(payloads)
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    def _scaled(self, payloads: pa.Array) -> np.ndarray:
+        """Doubles, each row scaled by a power of two, which changes no cosine and keeps squares in range."""
+        matrix = _matrix(payloads, _NUMPY_TYPES[self.precision]).astype(np.float64)
+        return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+@dataclass(frozen=True)
+class _Forest:
+    """The splits of the trees. A payload is a unit vector in half precision."""
+
+    threshold: float
+    spill: float
+    bucket_size: int
+    sample_size: int
 
     def trees_wanted(self, vectors: int, recall: float) -> int:
         """A split parts two vectors if their projections straddle the whole band that spills."""
@@ -128,21 +203,9 @@ class _Forest:
         return descended.withColumn("bucket", F.xxhash64("bucket", "leaf")).drop("leaf")
 
     def resemblances(self, payloads: pa.Array) -> np.ndarray:
-        units = self._units(payloads).astype(np.float32)
+        units = _matrix(payloads, np.float16).astype(np.float32)
         return units @ units.T >= self.threshold - _LEAF_SLACK
 
-    def links(self, payloads: pa.Array) -> np.ndarray:
-        matrix = self._matrix(payloads)
-        lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-        rows = zip(lengths, matrix @ matrix.T)
-        return np.array([products / (length * lengths) >= self.threshold for length, products in rows])
-
-    def in_core(self, sample: pa.Array, payloads: pa.Array) -> np.ndarray:
-        """Two vectors within half the threshold's angle of a centre are within that angle of each other."""
-        centre = self._units(sample).sum(axis=0)
-        least_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
-        return self._units(payloads) @ centre > least_cosine * np.linalg.norm(centre)
-
     def _depth(self, vectors: int) -> int:
         """The levels that bring so many vectors down to leaves, with room for uneven splits."""
         if vectors <= self.bucket_size:
@@ -150,18 +213,12 @@ class _Forest:
         return math.ceil(math.log(1.3 * vectors / self.bucket_size, 2 / (1 + self.spill)))
 
     def _projections(self, bucket: int, payloads: pa.Array, nodes: int) -> np.ndarray:
-        units = self._units(payloads)
+        units = _matrix(payloads, np.float16)
         return np.random.default_rng(bucket % 2**64).standard_normal((nodes, units.shape[1])) @ units.T
 
-    def _units(self, payloads: pa.Array) -> np.ndarray:
-        matrix = self._matrix(payloads)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    def _matrix(self, payloads: pa.Array) -> np.ndarray:
-        """Doubles, each row scaled by a power of two, which changes no cosine and keeps squares in range."""
-        matrix = np.frombuffer(b"".join(payloads.to_numpy(zero_copy_only=False)), self.precision)
-        matrix = matrix.reshape(len(payloads), -1).astype(np.float64)
-        return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _matrix(payloads: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(payloads.to_numpy(zero_copy_only=False)), kind).reshape(len(payloads), -1)
 
 
 def _children(rows: np.ndarray, values: np.ndarray, band: np.ndarray) -> list[np.ndarray]:

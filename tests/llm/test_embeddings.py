@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.llm import embeddings, queries
@@ -39,11 +40,22 @@ def test_deep_trees_find_pairs_just_above_the_threshold_and_none_just_below(spar
     chance = np.random.default_rng(1)
     base = units(chance.standard_normal((2000, 48)))
     matrix = np.vstack([base, turned(base[:1000], 0.901, chance), turned(base[1000:], 0.89999, chance)]).astype("f4")
-    found = [row["n_links"] for row in in_order(embeddings.near_duplicates(vectors(spark, matrix), leaf_size=40), "vec_id")]
+    result = embeddings.near_duplicates(vectors(spark, matrix), leaf_size=40)
+    found = [row["n_links"] for row in in_order(result, "vec_id")]
     true = np.array([links for _, links, *_ in brute_force(matrix)])
     assert true.sum() == 2000 and (found <= true).all() and sum(found) >= 0.98 * true.sum()
 
 
+def test_the_recall_of_a_thin_forest_is_measured_against_brute_force(spark):
+    chance = np.random.default_rng(3)
+    base = units(chance.standard_normal((500, 48)))
+    rows = vectors(spark, [*np.vstack([base, turned(base, 0.901, chance)]).tolist(), None, [1.0]])
+    found = embeddings.near_duplicates(rows, recall=0.5, leaf_size=40)
+    recall = found.where("NOT kept").count() / len(base)
+    assert 0.5 < recall < 0.95 and embeddings.measured_recall(rows, found) == recall
+    assert embeddings.measured_recall(rows, found, max_probes=300) == pytest.approx(recall, abs=0.1)
+
+
 def test_a_hot_cluster_with_a_fringe_and_a_chain_in_small_blocks(spark, no_broadcast):
     chance = np.random.default_rng(2)
     centre, *chain = units(chance.standard_normal((2, 32)))
