@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.llm.licence_templates import NEAR_MISSES, TEMPLATES
+from cohortmill.llm.selection import hash_sample
 from cohortmill.llm.tasks import Columns, with_text_columns
 from cohortmill.llm.words import Words, distinct, split_words, strings
 
@@ -30,6 +31,7 @@ UNKNOWN = "unknown"
 _NOTICE = "struct<paragraph: int, family: string, probability: double, similarity: double, confirmed: boolean>"
 _COPIES_PER_FAMILY = 200
 _DAMAGE = 0.05
+_LONGEST_EXAMPLE = 4000
 _CALIBRATION_SHARE = 4
 
 
@@ -147,9 +149,10 @@ def _words(texts: pa.Array) -> Words:
 def _background(docs: DataFrame, text: str, paragraph_break: str, limit: int) -> pa.Array:
     """One paragraph of moderate length from each of up to ``limit`` documents."""
     split = docs.select(F.split(text, paragraph_break).alias("paragraphs"), F.xxhash64(text).alias("draw"))
-    drawn = split.selectExpr("get(paragraphs, int(pmod(draw, size(paragraphs)))) AS paragraph", "draw")
-    sample = drawn.where(F.octet_length("paragraph").between(1, 4000)).orderBy("draw").limit(limit)
-    return pa.array(list(dict.fromkeys(row.paragraph for row in sample.collect())), pa.string())
+    paragraph = F.expr("get(paragraphs, int(pmod(draw, size(paragraphs))))")
+    drawn = split.select("draw", F.when(F.octet_length(paragraph) <= _LONGEST_EXAMPLE, paragraph).alias("paragraph"))
+    sample = hash_sample(drawn, "draw", docs.count(), limit).collect()
+    return pa.array(list(dict.fromkeys(row.paragraph for row in sample if row.paragraph)), pa.string())
 
 
 def _free_of(phrases: Sequence[str], paragraphs: pa.Array, grams: _Grams) -> list[str]:
@@ -182,7 +185,7 @@ def _examples(templates: Mapping[str, Sequence[str]], background: list[str]) ->
 
 def _fit(spark: SparkSession, grams: _Grams, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features, bounds = grams.of(texts)
-    vectors = (Vectors.sparse(grams.count, features[start:end], np.ones(end - start)) for start, end in pairwise(bounds))
+    vectors = (Vectors.sparse(grams.count, own, np.ones(len(own))) for own in np.split(features, bounds[1:-1]))
     # The examples are few, and one task adds their gradients in the same order every time.
     examples = spark.createDataFrame(list(zip(labels.tolist(), vectors)), ["label", "features"]).coalesce(1)
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40).fit(examples)
