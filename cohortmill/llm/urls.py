@@ -105,15 +105,16 @@ def score(pages: DataFrame, model: UrlModel, url: str = "url", broadcast_grams:
     """Add ``score`` and ``acceptance``, the probability that the URL is of the accepted kind, to every row.
 
     Columns of these names are replaced, and a null URL is scored as an empty one. Each distinct URL is
-    scored once, whole. The ratios of the ``broadcast_grams`` most used grams are broadcast, which covers
-    every key that could be hot; the rare rest is joined by a shuffle.
+    scored once, whole. The grams with at least one in ``broadcast_grams`` of all uses cannot be more than
+    so many. Their ratios are broadcast, which covers every hot key; the rare rest is joined by a shuffle.
     """
     key = spare_name(pages)
     keyed = pages.withColumn(key, F.unhex(F.md5(F.ifnull(url, F.lit("")))))
     urls = materialize(_distinct(keyed.select(key, F.ifnull(url, F.lit("")).alias("url"))))
     characters = urls.select(key, _grams(model.order))
     ratios = materialize(_log_ratios(materialize(characters.groupBy("gram").agg(F.count("*").alias("uses"))), model))
-    common = ratios.orderBy(F.desc("uses"), "gram").limit(broadcast_grams).select("gram", "ratio")
+    least_uses = (ratios.agg(F.sum("uses")).first()[0] or 0) / broadcast_grams
+    common = ratios.where(F.col("uses") >= least_uses).select("gram", "ratio")
 
     rare_gram = F.when(F.isnull("ratio"), F.col("gram")).alias("gram")
     parts = characters.join(F.broadcast(common), "gram", "left").groupBy(key, rare_gram)

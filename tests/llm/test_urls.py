@@ -68,7 +68,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_same_rows(ruled, [(url, *expected) for url, expected in cases.items()])
 
 
-@pytest.mark.parametrize("broadcast_grams", [500_000, 5])
+@pytest.mark.parametrize("broadcast_grams", [500_000, 50])
 def test_scores_equal_the_plain_scorers(spark, examples, model, no_broadcast, broadcast_grams):
     counted = records(examples.where("pmod(xxhash64(url), 5) != 0").distinct())
     accepted, rejected = ([row["url"] for row in counted if row["verdict"] == side] for side in KINDS)
