@@ -136,9 +136,7 @@ def train(
     if examples.select("toxic").distinct().count() < 2:
         return seed
     lexicon = replace(seed, terms={**seed.terms, **_telling_terms(examples, max_terms)})
-    rated = score(examples, lexicon).select("rate", "toxic").toArrow()
-    threshold = _best_threshold(rated["rate"].to_numpy(), rated["toxic"].to_numpy())
-    return replace(lexicon, threshold=threshold or seed.threshold)
+    return replace(lexicon, threshold=_best_threshold(score(examples, lexicon)) or seed.threshold)
 
 
 def _spaced(words: list[str]) -> str:
@@ -219,10 +217,11 @@ def _stems(words: DataFrame) -> DataFrame:
     return begun.groupBy("term").agg(F.expr("sum(toxic) - max(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
 
 
-def _best_threshold(rates: np.ndarray, toxic: np.ndarray) -> float | None:
+def _best_threshold(rated: DataFrame) -> float | None:
     """The cut between two observed rates that misjudges the fewest examples; None if all rates are equal."""
-    values, places = np.unique(rates, return_inverse=True)
-    if len(values) < 2:
+    balances = rated.groupBy(F.round("rate", 6).alias("rate")).agg(F.expr("sum(if(toxic, 1, -1))"))
+    rates, toxic_surplus = (column.to_numpy() for column in balances.toArrow().sort_by("rate").columns)
+    if len(rates) < 2:
         return None
-    best = np.cumsum(np.bincount(places, np.where(toxic, 1, -1)))[:-1].argmin()
-    return float(values[best : best + 2].mean())
+    best = np.cumsum(toxic_surplus)[:-1].argmin()
+    return float(rates[best : best + 2].mean())
