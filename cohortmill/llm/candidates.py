@@ -1,13 +1,15 @@
 """Finding the items that may be similar by splitting them into ever smaller buckets.
 
-Items have an ``id`` and a ``payload``. A ``Splitter`` says how a bucket is split. A bucket stops being
-split when it is small, and is then searched by brute force, or when most of its members resemble each
-other, since no split would part them.
+Items have an ``id`` and a ``payload``. A ``Splitter`` says how a bucket is split, and a small bucket is
+searched by brute force. No split would part the members of a bucket if most resemble each other. Those
+that resemble its *pivot* therefore leave it together, and only the others go on.
 
 The result is *stars*, not pairs: rows of ``id`` and ``leader``, where any two items with the same
 leader are candidates. A thousand near copies thus give a thousand rows, not half a million.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.selection import possible_matches
-from cohortmill.llm.tasks import Columns, map_groups
+from cohortmill.llm.tasks import Columns, map_batches, map_groups, runs
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.rows import union_all
 from cohortmill.sources.scratch import materialize
@@ -29,8 +31,8 @@ class Splitter(Protocol):
     bucket_size: int
     sample_size: int
 
-    def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes | None:
-        """What ``split`` must know about a bucket, from a sample of its payloads. None if they are too alike."""
+    def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes:
+        """What ``split`` must know about a bucket, from a sample of its payloads."""
 
     def split(self, members: DataFrame) -> DataFrame:
         """Replace each member's ``plan`` and ``bucket`` by a row for each child ``bucket`` that it enters."""
@@ -38,13 +40,16 @@ class Splitter(Protocol):
     def resemblances(self, payloads: pa.Array) -> np.ndarray:
         """The square boolean matrix of the pairs that may be similar."""
 
+    def distances(self, pivot: bytes, payloads: pa.Array) -> np.ndarray:
+        """How far each payload is from ``pivot``, in a metric in which items that resemble are at most 1 apart."""
+
 
 @dataclass(frozen=True)
 class Candidates:
-    """``stars``, and for each run that split any bucket, the most splits that one of its members underwent."""
+    """``stars``, and for each run the most splits that one of its members can have undergone."""
 
     stars: DataFrame
-    depths: dict[int, int]
+    depths: Counter[int]
 
 
 def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidates:
@@ -53,7 +58,7 @@ def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidat
     ``members`` (``run``, ``bucket``, ``id``, ``payload``) puts them into their first buckets. No task
     ever holds a large bucket: it is counted by partial sums, judged on a sample and split row by row.
     """
-    small, stars, depths = [], [], {}
+    small, stars, depths = [], [], Counter()
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
         large = materialize(sizes.where(F.col("size") > splitter.bucket_size))
@@ -61,14 +66,16 @@ def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidat
         if large.isEmpty():
             break
         plans = materialize(_plans(lookup(members, large, ["bucket"], how="inner"), splitter))
-        alike = plans.where("plan IS NULL").select("bucket", "leader")
-        stars.append(lookup(members.select("bucket", "id"), alike, ["bucket"], how="inner").drop("bucket"))
-        mixed = plans.where("plan IS NOT NULL")
-        deeper = {run: len(small) for (run,) in mixed.select("run").distinct().collect()}
-        if not deeper:
-            break
-        depths |= deeper
-        children = splitter.split(lookup(members, mixed.select("bucket", "plan"), ["bucket"], how="inner"))
+        split_runs, pivots = plans.agg(F.expr("collect_set(if(pivot IS NULL, run, NULL))"), F.count("pivot")).first()
+        depths.update(split_runs)
+        mixed = plans.where("pivot IS NULL").select("bucket", "plan")
+        children = splitter.split(lookup(members, mixed, ["bucket"], how="inner"))
+        if pivots:
+            alike = plans.where("pivot IS NOT NULL").select("bucket", "leader", "pivot")
+            measured = materialize(_measured(lookup(members, alike, ["bucket"], how="inner"), splitter))
+            # By the triangle inequality, whatever resembles a member that leaves is within 2 of the pivot.
+            stars.append(measured.where("distance <= 2").select("id", "leader"))
+            children = children.unionByName(measured.where("distance > 1").drop("leader", "distance"))
         # Side by side, the copies of a payload in its many buckets compress to little more than one.
         members = materialize(children.sortWithinPartitions("id"))
     return Candidates(union_all([_brute_force(items, union_all(small), splitter), *stars]), depths)
@@ -89,12 +96,28 @@ def first_reachable(linked: np.ndarray) -> np.ndarray:
 def _plans(crowded: DataFrame, splitter: Splitter) -> DataFrame:
     def judge(sample: pa.RecordBatch) -> Columns:
         run, bucket, leader, size = (sample[name][0].as_py() for name in ("run", "bucket", "leader", "size"))
-        plan = splitter.plan(bucket, size, sample["payload"])
-        return {"run": [run], "bucket": [bucket], "leader": [leader], "plan": [plan]}
+        payloads, plan, pivot = sample["payload"], None, None
+        if (resembles := splitter.resemblances(payloads)).mean() > 0.5:
+            pivot = payloads[int(resembles.sum(axis=1).argmax())].as_py()
+        else:
+            plan = splitter.plan(bucket, size, payloads)
+        return {"run": [run], "bucket": [bucket], "leader": [leader], "plan": [plan], "pivot": [pivot]}
 
     drawn = F.pmod(F.xxhash64("bucket", "id"), F.col("size")) < splitter.sample_size
     sample = crowded.where(drawn | (F.col("id") == F.col("leader")))
-    return map_groups(sample, ["bucket"], "run int, bucket bigint, leader bigint, plan binary", judge)
+    return map_groups(sample, ["bucket"], "run int, bucket bigint, leader bigint, plan binary, pivot binary", judge)
+
+
+def _measured(members: DataFrame, splitter: Splitter) -> DataFrame:
+    """Replace each member's ``pivot`` by its ``distance`` from it."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, rows in runs(batches, ["bucket"]):
+            kept = {name: rows[name] for name in ("run", "bucket", "id", "payload", "leader")}
+            yield {**kept, "distance": splitter.distances(rows["pivot"][0].as_py(), rows["payload"])}
+
+    schema = "run int, bucket bigint, id bigint, payload binary, leader bigint, distance double"
+    return map_batches(members.sortWithinPartitions("bucket"), schema, measure).sortWithinPartitions("id")
 
 
 def _brute_force(items: DataFrame, members: DataFrame, splitter: Splitter) -> DataFrame:

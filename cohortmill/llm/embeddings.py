@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from cohortmill.llm import candidates, links
 from cohortmill.llm.selection import hash_sample
-from cohortmill.llm.tasks import Columns, map_batches, runs
+from cohortmill.llm.tasks import Columns, map_batches, runs, stacked
 from cohortmill.sources.scratch import materialize
 
 # The levels of a tree that one pass over the vectors descends.
@@ -152,7 +152,7 @@ class _ExactCosine:
 
     def _scaled(self, payloads: pa.Array) -> np.ndarray:
         """Doubles, each row scaled by a power of two, which changes no cosine and keeps squares in range."""
-        matrix = _matrix(payloads, _NUMPY_TYPES[self.precision]).astype(np.float64)
+        matrix = stacked(payloads, _NUMPY_TYPES[self.precision]).astype(np.float64)
         return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -174,10 +174,8 @@ class _Forest:
         missed = 1 - (1 - parted) ** self._depth(vectors)
         return math.ceil(math.log(1 - recall) / math.log(missed)) if missed > 0 else 1
 
-    def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes | None:
+    def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes:
         """For each node of the bucket's subtree, in level order, the two ends of the band that spills."""
-        if self.resemblances(sample).mean() > 0.5:
-            return None
         bands = np.zeros((2 ** min(self._depth(size), _LEVELS) - 1, 2), np.float32)
         projections = self._projections(bucket, sample, len(bands))
         reached = [np.arange(len(sample))]
@@ -203,9 +201,13 @@ class _Forest:
         return descended.withColumn("bucket", F.xxhash64("bucket", "leaf")).drop("leaf")
 
     def resemblances(self, payloads: pa.Array) -> np.ndarray:
-        units = _matrix(payloads, np.float16).astype(np.float32)
+        units = stacked(payloads, np.float16).astype(np.float32)
         return units @ units.T >= self.threshold - _LEAF_SLACK
 
+    def distances(self, pivot: bytes, payloads: pa.Array) -> np.ndarray:
+        offsets = stacked(payloads, np.float16).astype(np.float64) - np.frombuffer(pivot, np.float16)
+        return np.linalg.norm(offsets, axis=1) / math.sqrt(2 - 2 * (self.threshold - 2 * _LEAF_SLACK))
+
     def _depth(self, vectors: int) -> int:
         """The levels that bring so many vectors down to leaves, with room for uneven splits."""
         if vectors <= self.bucket_size:
@@ -213,13 +215,9 @@ class _Forest:
         return math.ceil(math.log(1.3 * vectors / self.bucket_size, 2 / (1 + self.spill)))
 
     def _projections(self, bucket: int, payloads: pa.Array, nodes: int) -> np.ndarray:
-        units = _matrix(payloads, np.float16)
+        units = stacked(payloads, np.float16)
         return np.random.default_rng(bucket % 2**64).standard_normal((nodes, units.shape[1])) @ units.T
 
 
-def _matrix(payloads: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(payloads.to_numpy(zero_copy_only=False)), kind).reshape(len(payloads), -1)
-
-
 def _children(rows: np.ndarray, values: np.ndarray, band: np.ndarray) -> list[np.ndarray]:
     return [rows[values[rows] <= band[1]], rows[values[rows] > band[0]]]

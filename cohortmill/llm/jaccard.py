@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from cohortmill.llm import candidates, links
 from cohortmill.llm.selection import possible_matches, without_keys
-from cohortmill.llm.tasks import Columns, with_text_columns
+from cohortmill.llm.tasks import Columns, stacked, with_text_columns
 from cohortmill.llm.words import shingle_sets
 from cohortmill.operators.rows import union_all
 from cohortmill.sources.scratch import materialize
@@ -101,7 +101,7 @@ class _ChosenPaths:
             roots = sets.select(F.explode(F.lit(list(runs))).alias("run"), "id", "payload")
             found = candidates.search(sets, self.split(roots.withColumn("bucket", F.xxhash64("run"))), self)
             stars.append(found.stars)
-            depths += [1 + found.depths.get(run, 0) for run in runs]
+            depths += [1 + found.depths[run] for run in runs]
         return union_all(stars)
 
     def runs_wanted(self, depths: list[int]) -> int:
@@ -122,8 +122,9 @@ class _ChosenPaths:
             missed *= (1 - together) ** runs
         return float((self._chances_of_sharing() * (1 - missed))[self.least_shared :].sum())
 
-    def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes | None:
-        return None if self.resemblances(sample).mean() > 0.5 else b""
+    def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes:
+        """The positions that a bucket draws follow from its name alone."""
+        return b""
 
     def split(self, members: DataFrame) -> DataFrame:
         chance = F.pmod(F.xxhash64("bucket"), 1 << 20) / (1 << 20)
@@ -134,10 +135,13 @@ class _ChosenPaths:
         return drawn.select("run", child.alias("bucket"), "id", "payload")
 
     def resemblances(self, payloads: pa.Array) -> np.ndarray:
-        tokens = np.frombuffer(b"".join(payloads.to_numpy(zero_copy_only=False)), np.uint32).reshape(-1, _TOKENS)
-        columns = np.ascontiguousarray(tokens.T)
+        columns = np.ascontiguousarray(stacked(payloads, np.uint32).T)
         return (columns[:, :, None] == columns[:, None, :]).sum(axis=0, dtype=np.uint8) >= self.least_shared
 
+    def distances(self, pivot: bytes, payloads: pa.Array) -> np.ndarray:
+        different = (stacked(payloads, np.uint32) != np.frombuffer(pivot, np.uint32)).sum(axis=1)
+        return different / max(_TOKENS - self.least_shared, 1)
+
     def _chances_of_sharing(self) -> np.ndarray:
         """The chances that a pair at the threshold has 0, 1, 2 ... equal tokens."""
         hit, miss = self.threshold, 1 - self.threshold

@@ -100,6 +100,11 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tup
             yield values[start].tolist(), batch.slice(start, end - start)
 
 
+def stacked(values: pa.Array, kind: type) -> np.ndarray:
+    """Equally long binary values as the rows of a matrix of that NumPy type."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), kind).reshape(len(values), -1)
+
+
 def _declare(df: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     ship_library(df.sparkSession)
     fields = StructType.fromDDL(schema)

@@ -44,12 +44,13 @@ def test_crowds_chains_and_shared_passages_in_small_buckets_and_blocks(spark, no
     assert_same_rows(joined, brute_force(dict(enumerate(texts))))
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+def test_a_tight_crowd_is_counted_without_comparing_it_with_itself_or_bystanders(spark, monkeypatch):
     compared, compare = [], links._compare
     monkeypatch.setattr(links, "_compare", lambda rows, how: compared.append(rows.count()) or compare(rows, how))
     texts = [edited(prose(1, 400), seed, 1) for seed in range(1500)]
+    texts += [" ".join([*prose(1, 400).split()[start : start + 20], prose(start, 9)]) for start in range(2, 380, 8)]
     joined = jaccard.similarity_join(documents(spark, texts), block_size=100)
-    assert_same_rows(joined, [(n, 1499, 0, n == 0) for n in range(1500)])
+    assert_same_rows(joined, [(n, 1499, 0, n == 0) if n < 1500 else (n, 0, n, True) for n in range(len(texts))])
     assert sum(compared) == 0
 
 
