@@ -22,6 +22,9 @@ Columns = Mapping[str, Any]
 _SLICE_BYTES = 1 << 20
 _OUTPUT_ROWS = 4096
 
+# Spark's default of 64 MB is held several times over, on both sides of the socket. A user's own setting stands.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Ranges of texts or lists that hold about a megabyte each. A longer value is never cut."""
@@ -54,6 +57,8 @@ def map_batches(df: DataFrame, schema: str, compute: Callable[[Iterator[pa.Recor
     fields, layout = _declare(df, schema)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and Arrow would keep what earlier tasks needed.
+        pa.default_memory_pool().release_unused()
         pending, rows, size = [], 0, 0
         for columns in compute(batches):
             pending.append(batch := pa.record_batch(columns, layout))
@@ -107,5 +112,7 @@ def stacked(values: pa.Array, kind: type) -> np.ndarray:
 
 def _declare(df: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     ship_library(df.sparkSession)
+    if df.sparkSession.conf.get(_BATCH_BYTES[0], None) is None:
+        df.sparkSession.conf.set(*_BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
