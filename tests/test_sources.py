@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import tempfile
+import zipfile
 from datetime import date
 
 import pytest
@@ -16,6 +17,7 @@ from cohortmill.sources import csv_records, csv_tables, deliveries, filesystem,
 from cohortmill.sources.jdbc import open_database
 from cohortmill.sources.keyed_table import KeyedTable
 from cohortmill.sources.scratch import materialize, scratch_folder, temporary_steps
+from cohortmill.sources.shipping import ship_library
 from cohortmill.sources.store import MissingOutput, Store
 from cohortmill.sources.workbook_sink import write_workbooks
 from tests.support import scenario
@@ -273,6 +275,13 @@ def test_temporary_steps_are_freed_and_others_are_not(spark):
     assert [local(paths[0]).exists() for paths in (lasting, passing)] == [True, False]
 
 
+def test_the_library_is_shipped_to_the_executors_once(spark):
+    ship_library(spark)
+    ship_library(spark)
+    (archive,) = (path for path in spark.sparkContext.listFiles if "/library-" in path)
+    assert "cohortmill/sources/shipping.py" in zipfile.ZipFile(local(archive)).namelist()
+
+
 def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
