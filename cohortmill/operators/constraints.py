@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import Match, lookup_all
+from cohortmill.operators.joins import Match, lookup, lookup_all
 from cohortmill.operators.profiling import small_table
 from cohortmill.operators.rows import union_all
+from cohortmill.operators.sizing import is_broadcast_size
 from cohortmill.sources.scratch import materialize
 
 
@@ -109,8 +110,28 @@ def check_references(
 ) -> DataFrame:
     """Every dangling key: ``child_table``, ``child_id`` (its first column), ``fk_column`` and ``missing_id``.
 
-    The children are joined with the dangling ids alone, which are usually few enough to broadcast.
+    A parent within the broadcast threshold is compared with its children as they are scanned. Of a larger
+    one they meet only the dangling ids, which are usually few enough to broadcast.
     """
+    large = [key for key in foreign_keys if not is_broadcast_size(parents[key.parent])]
+    small = [key for key in foreign_keys if key not in large]
+    scanned = [_without_parent(children[key.child], parents[key.parent], key) for key in small]
+    return union_all([*scanned, _with_dangling_ids(children, parents, large)] if large else scanned)
+
+
+def _without_parent(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
+    pointers = child.where(F.isnotnull(key.column)).select(
+        F.lit(key.child).alias("child_table"),
+        F.col(child.columns[0]).alias("child_id"),
+        F.lit(key.column).alias("fk_column"),
+        F.col(key.column).alias("missing_id"),
+    )
+    return lookup(pointers, parent.select(F.col(key.column).alias("missing_id")), ["missing_id"], how="anti")
+
+
+def _with_dangling_ids(
+    children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]
+) -> DataFrame:
     dangling = materialize(dangling_ids(children, parents, foreign_keys))
 
     def offenders(child: str, places: list[int]) -> DataFrame:

@@ -11,6 +11,7 @@ A salt is a hash of the whole row, so pass only the columns that are needed afte
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,25 @@ class Match:
         return [*self.strict, *self.null_safe]
 
 
+@dataclass(frozen=True, eq=False)
+class KeyProfile:
+    """The frequent keys of ``source``, for a job whose lookups all start from rows derived from that table.
+
+    One pass serves all ``key_sets``, and it is made only if some lookup cannot broadcast.
+    """
+
+    source: DataFrame
+    key_sets: Sequence[list[str]]
+
+    def hot_keys(self, keys: list[str]) -> HotKeys:
+        """The frequent values of one of the key sets."""
+        return self._found[self.key_sets.index(keys)]
+
+    @cached_property
+    def _found(self) -> list[HotKeys]:
+        return find_hot_keys(self.source, self.key_sets)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, strict: Sequence[str] = (), null_safe: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
@@ -70,14 +90,14 @@ def lookup_distinct(
     return _join(rows, Match(table, strict, null_safe, how), {})
 
 
-def lookup_all(rows: DataFrame, *matches: Match) -> DataFrame:
-    """Several lookups by columns of ``rows``, with a single pass to find the frequent keys of all."""
+def lookup_all(rows: DataFrame, *matches: Match, profile: KeyProfile | None = None) -> DataFrame:
+    """Several lookups by columns of ``rows``. Without a ``profile``, one pass over them finds all frequent keys."""
     for match in matches:
         _require_same_types(rows, match.table, match.keys)
     shuffled = [match for match in matches if not is_broadcast_size(match.table)]
-    hot = dict(zip(shuffled, find_hot_keys(rows, [match.keys for match in shuffled])))
+    profile = profile or KeyProfile(rows, [match.keys for match in shuffled])
     for match in matches:
-        rows = _join(rows, match, hot.get(match, {}))
+        rows = _join(rows, match, profile.hot_keys(match.keys) if match in shuffled else {})
     return rows
 
 

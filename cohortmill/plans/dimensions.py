@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortmill import schema
 from cohortmill.functions.text import empty_to_null, trim_sentinels
-from cohortmill.operators.joins import Match, fan_out, lookup, lookup_all
+from cohortmill.operators.joins import KeyProfile, Match, fan_out, lookup_all
 from cohortmill.operators.merge import collated_list
 from cohortmill.operators.numbering import surrogate_keys
 from cohortmill.operators.rows import (
@@ -82,9 +82,14 @@ def lookup_values(staging: DataFrame, tables: Iterable[str]) -> DataFrame:
 
 def member_match(table: str, members: DataFrame) -> Match:
     """How rows from ``lookup_values`` find their id in a plain dimension."""
-    keys = SOURCES[table].values()
     renamed = members.select(PRIMARY_KEYS[table], *(F.col(own).alias(key) for own, key in SOURCES[table].items()))
-    return Match(renamed, [key for key in keys if key in _STRICT], [key for key in keys if key not in _STRICT])
+    return Match(renamed, *_lookup_keys(table))
+
+
+def key_profile(staging: DataFrame) -> KeyProfile:
+    """The frequent people, employments, schools, projects and internships, for all lookups of one build."""
+    key_sets = [strict + null_safe for strict, null_safe in map(_lookup_keys, SOURCES)]
+    return KeyProfile(lookup_values(staging.withColumns(_linked_employment()), SOURCES), [list(PERSON), *key_sets])
 
 
 def employments(staging: DataFrame) -> DataFrame:
@@ -122,15 +127,14 @@ def finds_internship() -> Column:
 
 def student_values(staging: DataFrame) -> DataFrame:
     """Each distinct person, nationality and employment. One without a company or a country is no link."""
-    linked = (F.col("entreprise") != "") & (F.col("pays_entreprise") != "")
-    employment = (F.when(linked, F.col(name)).alias(name) for name in SOURCES[schema.EMPLOYMENTS].values())
-    return staging.select(*PERSON, "nationalite", *employment).distinct()
+    employment = _linked_employment()
+    return staging.withColumns(employment).select(*PERSON, "nationalite", *employment).distinct()
 
 
-def students(staging: DataFrame, employment_members: DataFrame) -> DataFrame:
+def students(staging: DataFrame, employment_members: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
     """``student_values`` with the id of each linked employment."""
-    values = materialize_if_large(student_values(staging))
-    return lookup_all(values, member_match(schema.EMPLOYMENTS, employment_members))
+    values = student_values(staging) if profile else materialize_if_large(student_values(staging))
+    return lookup_all(values, member_match(schema.EMPLOYMENTS, employment_members), profile=profile)
 
 
 def named_years(staging: DataFrame) -> DataFrame:
@@ -144,31 +148,35 @@ def person_year_subjects(staging: DataFrame) -> DataFrame:
     return collated_list(subjects, PERSON_YEAR, "subject", "nom_matiere")
 
 
-def subject_lists(staging: DataFrame, student_members: DataFrame) -> DataFrame:
+def subject_lists(staging: DataFrame, student_members: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
     """One list for each student member and year. It is built once for a person, then fanned out."""
-    return lookup(student_members, person_year_subjects(staging), NAMES, ["date_naissance"], how="inner")
+    lists = Match(person_year_subjects(staging), NAMES, ["date_naissance"], how="inner")
+    return lookup_all(student_members, lists, profile=profile)
 
 
-def facts(staging: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+def facts(staging: DataFrame, members: Mapping[str, DataFrame], profile: KeyProfile | None = None) -> DataFrame:
     """The distinct combinations of year and five foreign keys.
 
     Rows shrink to distinct ids before they meet their students, so only real facts are multiplied.
     """
     matches = (member_match(table, members[table]) for table in FACT_LOOKUPS)
-    resolved = lookup_all(lookup_values(named_years(staging), FACT_LOOKUPS), *matches)
+    resolved = lookup_all(lookup_values(named_years(staging), FACT_LOOKUPS), *matches, profile=profile)
     combinations = distinct_rows(resolved, [*PERSON_YEAR, *(PRIMARY_KEYS[table] for table in FACT_LOOKUPS)])
     bridge = members[schema.SUBJECT_LISTS].select(*PERSON_YEAR, "id_etudiant", "id_matiere")
     paired = fan_out(materialize(combinations), bridge, [*NAMES, "annee"], ["date_naissance"])
     return paired.select(*list(schema.STAR_TYPES[schema.FACTS])[1:])
 
 
-def derive_dimensions(staging: DataFrame, identify: Identify = number_from_one) -> dict[str, DataFrame]:
+def derive_dimensions(
+    staging: DataFrame, identify: Identify = number_from_one, profile: KeyProfile | None = None
+) -> dict[str, DataFrame]:
     """All six dimensions with ids. The subject lists also keep their student and year, for ``facts``."""
 
     def student_chain() -> dict[str, DataFrame]:
         jobs = identify(schema.EMPLOYMENTS, employments(staging))
-        people = identify(schema.STUDENTS, students(staging, jobs).select(*PERSON, "nationalite", "id_employe"))
-        lists = identify(schema.SUBJECT_LISTS, subject_lists(staging, people.select("id_etudiant", *PERSON)))
+        employed = students(staging, jobs, profile)
+        people = identify(schema.STUDENTS, employed.select(*PERSON, "nationalite", "id_employe"))
+        lists = identify(schema.SUBJECT_LISTS, subject_lists(staging, people.select("id_etudiant", *PERSON), profile))
         return {schema.EMPLOYMENTS: jobs, schema.STUDENTS: people, schema.SUBJECT_LISTS: lists}
 
     branches = {
@@ -188,3 +196,14 @@ def stored_form(table: str, rows: DataFrame) -> DataFrame:
     """
     columns = rows.select(*schema.STAR_TYPES[table])
     return columns.sortWithinPartitions("annee", "id_etudiant") if table == schema.FACTS else columns
+
+
+def _lookup_keys(table: str) -> tuple[list[str], list[str]]:
+    """The strict and the null-safe staging columns that name a member of a plain dimension."""
+    keys = SOURCES[table].values()
+    return [key for key in keys if key in _STRICT], [key for key in keys if key not in _STRICT]
+
+
+def _linked_employment() -> dict[str, Column]:
+    linked = (F.col("entreprise") != "") & (F.col("pays_entreprise") != "")
+    return {name: F.when(linked, F.col(name)) for name in SOURCES[schema.EMPLOYMENTS].values()}

@@ -40,12 +40,13 @@ def build(
 ) -> Star:
     """Replace all seven tables with a star derived from ``staging``, which should be a stored table."""
     identify = dimensions.number_by_value if reproducible_ids else dimensions.number_from_one
+    profile = dimensions.key_profile(staging)
     with temporary_steps(load.spark):
-        members = dimensions.derive_dimensions(staging, identify)
+        members = dimensions.derive_dimensions(staging, identify, profile)
         stored_forms = {name: dimensions.stored_form(name, members[name]) for name in members}
         steps = {
             "dimensions": lambda: load.replace_all(stored_forms),
-            "facts": lambda: identify(schema.FACTS, dimensions.facts(staging, members)),
+            "facts": lambda: identify(schema.FACTS, dimensions.facts(staging, members, profile)),
         }
         facts = concurrently(load.spark, steps)["facts"]
         on_written("dimensions")

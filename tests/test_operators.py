@@ -197,14 +197,16 @@ def test_key_checks_count_every_offending_row(spark):
     assert_same_rows(check_keys({"t": table, "empty": table.limit(0)}, rules), expected)
 
 
-def test_dangling_keys_of_any_sign_and_size_are_found(spark):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_dangling_keys_of_any_sign_and_size_are_found(spark, threshold):
     ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     tables = {
         "child": frame(spark, {"row": "bigint", "id": "bigint"}, enumerate([*ids, *ids, None])),
-        "parent": frame(spark, {"id": "bigint"}, [(key,) for key in ids[1::2]]),
+        "parent": materialize(frame(spark, {"id": "bigint"}, [(key,) for key in [*ids[1::2] * 2, None]])),
     }
     expected = [("child", row, "id", key) for row, key in enumerate(ids * 2) if key in ids[::2]]
-    assert_same_rows(check_references(tables, tables, [ForeignKey("child", "id", "parent")]), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(check_references(tables, tables, [ForeignKey("child", "id", "parent")]), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortmill import schema
+from cohortmill.operators import constraints, joins
 from cohortmill.operators.constraints import dangling_ids
-from cohortmill.plans.warehouse import FOREIGN_KEYS
+from cohortmill.plans import dimensions
+from cohortmill.plans.warehouse import FOREIGN_KEYS, build
 from cohortmill.queries import audits, cleaning, exports, matching, reports, staging, steps, warehouse
-from cohortmill.sources.tables import stored_star
+from cohortmill.sources.tables import staging_rows, stored_star
+from tests.support.frames import assert_same_rows, records, settings
 
 
 @pytest.fixture
@@ -65,6 +70,34 @@ def test_the_rows_with_dangling_keys_are_fetched_without_shuffling_the_facts(spa
     assert "Exchange" not in operators(capsys.readouterr().out)
 
 
+def test_only_the_ids_of_large_parents_are_shuffled(spark, large_dir, monkeypatch):
+    folded = []
+    monkeypatch.setattr(constraints, "dangling_ids", lambda *given: folded.extend(given[2]) or dangling_ids(*given))
+    expected = records(warehouse.check_references(spark, large_dir))
+    assert expected and not folded
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        assert_same_rows(warehouse.check_references(spark, large_dir), expected)
+    assert [key.column for key in FOREIGN_KEYS if key not in folded] == ["id_ecole"]
+
+
+@pytest.mark.parametrize(("threshold", "passes"), [("-1", 1), ("10m", 0)])
+def test_a_build_looks_for_frequent_keys_at_most_once(spark, store, tiny_dir, monkeypatch, threshold, passes):
+    searches, search = [], joins.find_hot_keys
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *given: searches.append(1) or search(*given))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), store.load() as load:
+        build(staging_rows(spark, tiny_dir), load)
+    assert len(searches) == passes
+
+
+def test_the_shared_profile_salts_the_lookups_of_a_dominant_person(spark, large_dir, no_broadcast, capsys):
+    rows, star = staging_rows(spark, large_dir), stored_star(spark, large_dir)
+    erased = rows.withColumns({"nom": F.lit("X"), "prenom": F.lit("X"), "date_naissance": F.lit(None).cast("date")})
+    profile = dimensions.key_profile(rows.union(erased))
+    for derive, table in [(dimensions.students, schema.EMPLOYMENTS), (dimensions.subject_lists, schema.STUDENTS)]:
+        derive(rows, star.read(table), profile).explain("formatted")
+        assert "_salt" in capsys.readouterr().out
+
+
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(annee\)", plan_of(audits.student_history))
 
