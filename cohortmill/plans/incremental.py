@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import utc_date
 from cohortmill.operators import merge
 from cohortmill.operators.joins import lookup_distinct
+from cohortmill.operators.rows import union_all
 from cohortmill.plans.cleaning import MATCH_KEY, MERGE_RULES, keyed_rows
 from cohortmill.schema import RECORD
 from cohortmill.session import concurrently
@@ -33,7 +34,8 @@ def load_batches(rows: DataFrame, store: Store, on_batch: Callable[[int], None]
 
     A batch and its ledger entries are committed together. So a stopped run resumes, a replay changes
     nothing, and rows that arrive after their year was loaded make another batch of that year. Of the
-    rows merged earlier, only the ids are compared. ``on_batch`` hears of each commit.
+    rows merged earlier, only the ids are compared, and the stored states are searched once for all
+    batches. ``on_batch`` hears of each commit.
     """
     spark, stored = store.spark, store.snapshot()
     if LEDGER in stored:
@@ -49,9 +51,12 @@ def load_batches(rows: DataFrame, store: Store, on_batch: Callable[[int], None]
     if not pending["ids"] and STATES.name not in stored:
         with store.load() as load:
             STATES.upsert(load, states.drop("batch").limit(0))
+    editions = []
+    if pending["ids"] and STATES.name in stored:
+        editions.append(materialize(STATES.editions(stored, union_all(pending["states"].values()))))
     for year in sorted(pending["ids"]):
         with store.load() as load:
-            _upsert(pending["states"][year], pending["ids"][year], load)
+            editions.append(_upsert(pending["states"][year], pending["ids"][year], editions, load))
             load.notes["batches"] = [*load.notes.get("batches", []), year]
         on_batch(year)
     return sorted(pending["ids"])
@@ -64,9 +69,12 @@ def _by_batch(rows: DataFrame) -> dict[int, DataFrame]:
     return {int(folder.rsplit("=", 1)[1]): spark.read.schema(columns).parquet(folder) for folder in folders}
 
 
-def _upsert(states: DataFrame, ids: DataFrame, load: Load) -> None:
-    merged = _merged_with(STATES.editions(load, states), states) if STATES.name in load else states
-    concurrently(load.spark, {"states": lambda: STATES.upsert(load, merged), "ids": lambda: load.append(LEDGER, ids)})
+def _upsert(states: DataFrame, ids: DataFrame, editions: list[DataFrame], load: Load) -> DataFrame:
+    """Merge a batch with the earlier ``editions`` of its keys. Returns the new editions."""
+    if editions:
+        states = _merged_with(lookup_distinct(union_all(editions), states, null_safe=MATCH_KEY, how="semi"), states)
+    writes = {"states": lambda: STATES.upsert(load, states), "ids": lambda: load.append_batch(LEDGER, ids)}
+    return concurrently(load.spark, writes)["states"]
 
 
 def _merged_with(editions: DataFrame, states: DataFrame) -> DataFrame:

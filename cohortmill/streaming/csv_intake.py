@@ -26,8 +26,8 @@ def follow_deliveries(
         checked = materialize(checked_records(files))
         # A file of zero bytes starts a batch but gives it no row, and it needs a verdict like any other.
         empty = checked_records(deliveries.empty_files(runner.batch_files(STAGING, load), checked))
-        verdicts = load.append(FILE_VERDICTS, verdicts_on(checked.unionByName(empty)))
-        load.append(STAGING, accepted_records(checked, verdicts))
+        verdicts = load.append_batch(FILE_VERDICTS, verdicts_on(checked.unionByName(empty)))
+        load.append_batch(STAGING, accepted_records(checked, verdicts))
 
     if STAGING not in store.snapshot():
         with store.load() as load:

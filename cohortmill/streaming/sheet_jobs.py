@@ -67,7 +67,9 @@ def follow_distinct_rows(rows: DataFrame, store: Store, every: str | None = None
         (F.min("seen") == F.max("seen")).alias("is_new")
     )
     new = sightings.where("is_new").drop("is_new")
-    return runner.start(DISTINCT_ROWS, new, store, lambda batch, load: load.append(DISTINCT_ROWS, batch), every=every)
+    return runner.start(
+        DISTINCT_ROWS, new, store, lambda batch, load: load.append_batch(DISTINCT_ROWS, batch), every=every
+    )
 
 
 def follow_employments(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -81,7 +83,7 @@ def follow_employments(rows: DataFrame, store: Store, every: str | None = None)
         # The note names the table's newest folder, so it lapses if any other job changes the table.
         last = load.notes.get("last_employment", {}).get(load.folders[schema.EMPLOYMENTS][-1])
         last = greatest_key(members, "id_employe") if last is None else last
-        added = load.append(schema.EMPLOYMENTS, absent_members(members, seen, "id_employe", last)).count()
+        added = load.append_batch(schema.EMPLOYMENTS, absent_members(members, seen, "id_employe", last)).count()
         load.notes["last_employment"] = {load.folders[schema.EMPLOYMENTS][-1]: last + added}
 
     return runner.start(schema.EMPLOYMENTS, mentions, store, extend, every=every)

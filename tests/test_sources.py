@@ -264,6 +264,17 @@ class TestStore:
             assert len(load.folders["t"]) <= 2
 
 
+def test_appended_batches_merge_into_few_folders_and_earlier_readers_keep_their_rows(spark, store):
+    editions = []
+    for batch in range(1, 6):
+        with store.load() as load:
+            assert_same_rows(load.append_batch("log", spark.range(batch, batch + 1, 1, 1), fan_in=2), [(batch,)])
+        assert len(store.snapshot().folders["log"]) == batch.bit_count()
+        editions.append(store.read("log"))
+    for batches, edition in enumerate(editions, 1):
+        assert_same_rows(edition, [(n + 1,) for n in range(batches)])
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

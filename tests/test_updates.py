@@ -1,5 +1,7 @@
 """Updates are repeatable, leave stored data alone and survive a stop. All records are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from cohortmill.plans import cleaning, export, harmonising, incremental, staging
 from cohortmill.plans.staging import STAGING
 from cohortmill.schema import RECORD
 from cohortmill.sources import deliveries
+from cohortmill.sources.keyed_table import KeyedTable
 from cohortmill.sources.scratch import materialize, scratch_store
 from cohortmill.sources.tables import Star, read_table, sheet_rows, staging_rows, stored_star
 from tests.support import scenario
@@ -77,6 +80,16 @@ def test_rows_that_arrive_after_their_year_was_loaded_are_merged_once(spark, sto
     assert_same_rows(merged, [("A", "Nord", 2), ("B", None, 1)])
 
 
+def test_a_run_searches_the_stored_states_once_for_all_its_batches(spark, store, monkeypatch):
+    entries = [{"nom": "A", "matiere": str(year), "entered_at": datetime(year, 6, 1)} for year in (2020, 2021, 2022)]
+    rows, searches, editions = sheet(spark, entries), [], KeyedTable.editions
+    incremental.load_batches(rows.where("row_id = 1"), store)
+    monkeypatch.setattr(KeyedTable, "editions", lambda *given: searches.append(1) or editions(*given))
+    assert incremental.load_batches(rows, store) == [2021, 2022] and len(searches) == 1
+    merged = incremental.current_person_years(store).select("matiere", "source_rows", "first_batch", "last_batch")
+    assert_same_rows(merged, [("2020; 2021; 2022", 3, 2020, 2022)])
+
+
 def test_new_schools_get_the_next_ids_once(spark, warehouse_copy):
     highest = max(row.id_ecole for row in warehouse_copy.read(schema.SCHOOLS).collect())
     rows = staged(spark, [{"ecole": name} for name in ("Nord", "nord", "Centre", "Centre", "", None)])
