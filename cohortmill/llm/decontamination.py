@@ -166,15 +166,16 @@ def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:
 
 
 def _joined(spans: Column) -> Column:
-    """Ranges in order, with those that touch or overlap as one."""
+    """Ranges in order, with those that touch or overlap as one.
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        widened = last.withField("end", F.greatest(last["end"], span["end"]))
-        with_last_widened = F.array_append(F.slice(done, 1, F.size(done) - 1), widened)
-        return F.when(last["end"] >= span["start"], with_last_widened).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    With starts and ends sorted apart, there is a gap wherever a start lies beyond the previous end. So no
+    list is built up range by range, which would take quadratic time in a long text with many hits.
+    """
+    starts = F.sort_array(spans["start"])
+    previous_ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(None).cast("bigint"))
+    opening = F.zip_with(starts, previous_ends, lambda start, end: F.when(start <= end, None).otherwise(start))
+    closing = F.zip_with(starts, previous_ends, lambda start, end: F.when(start <= end, None).otherwise(end))
+    return F.arrays_zip(F.array_compact(opening), F.array_compact(closing)).cast(_SPANS)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

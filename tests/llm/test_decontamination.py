@@ -92,6 +92,14 @@ def test_spans_are_cut_and_mostly_copied_documents_go(spark):
     assert (found["spans"], found["longest_match"]) == ([{"start": 31, "end": 42}], 11)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 4])
+def test_a_long_text_with_very_many_separate_hits(spark, shard_bytes):
+    hits, items = 100_000, benchmark(spark, [(1, "a b c"), (2, "b"), (3, "d")])
+    (found,) = in_order(decontamination.find(documents(spark, ["a b c d x " * hits]), items, 10, shard_bytes))
+    assert found["spans"] == [{"start": 5 * n, "end": 5 * n + 4} for n in range(hits)]
+    assert (found["n_hit"], found["item_ids"]) == (4 * hits, ["1", "2", "3"])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a b"])
     assert_same_rows(decontamination.remove(docs, benchmark(spark, [])), docs)
