@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.selection import possible_matches
-from cohortmill.llm.tasks import Columns, map_batches, map_groups, runs
+from cohortmill.llm.tasks import Columns, map_batches, map_groups, materialize_summary, runs
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.rows import union_all
 from cohortmill.sources.scratch import materialize
@@ -61,11 +61,11 @@ def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidat
     small, stars, depths = [], [], Counter()
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
-        large = materialize(sizes.where(F.col("size") > splitter.bucket_size))
+        large = materialize_summary(sizes.where(F.col("size") > splitter.bucket_size))
         small.append(lookup(members.select("bucket", "id"), large, ["bucket"], how="anti"))
         if large.isEmpty():
             break
-        plans = materialize(_plans(lookup(members, large, ["bucket"], how="inner"), splitter))
+        plans = materialize_summary(_plans(lookup(members, large, ["bucket"], how="inner"), splitter))
         split_runs, pivots = plans.agg(F.expr("collect_set(if(pivot IS NULL, run, NULL))"), F.count("pivot")).first()
         depths.update(split_runs)
         mixed = plans.where("pivot IS NULL").select("bucket", "plan")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.candidates import first_reachable
-from cohortmill.llm.tasks import Columns, map_groups
+from cohortmill.llm.tasks import Columns, map_groups, materialize_summary
 from cohortmill.operators.components import connected_components, with_component_totals
 from cohortmill.operators.joins import fan_out, lookup
 from cohortmill.sources.scratch import materialize
@@ -71,7 +71,7 @@ def verify(stars: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
     groups = connected_components(stars.where("id != leader")).toDF("id", "group")
     members = materialize(items.join(groups.hint("merge"), "id"))
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(measure))
-    large = materialize(sizes.where("blocks > 1"))
+    large = materialize_summary(sizes.where("blocks > 1"))
     whole = lookup(members, large, ["group"], how="anti").withColumns({"block": F.lit(0), "other": F.lit(0)})
     found = _compare(whole, measure)
     if large.isEmpty():
@@ -86,7 +86,7 @@ def _blocks(measure: Measure) -> Column:
 def _verify_in_blocks(stars: DataFrame, members: DataFrame, measure: Measure) -> DataFrame:
     marked = materialize(_mark_cores(members, measure))
     totals = _blocks(measure), F.sum("copies").alias("total"), F.min("id").alias("first")
-    parts = lookup(marked, materialize(marked.groupBy("group", "core").agg(*totals)), ["group", "core"])
+    parts = lookup(marked, materialize_summary(marked.groupBy("group", "core").agg(*totals)), ["group", "core"])
     placed = parts.select("id", "core", F.expr("pmod(xxhash64(id), blocks) * 2 + int(core) AS block"))
 
     # A member visits each block that holds one of its candidates, but the core never visits the core.

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from cohortmill.llm.selection import spare_name
 from cohortmill.session import shuffle_partitions
+from cohortmill.sources.scratch import materialize
 from cohortmill.sources.shipping import ship_library
 
 # Equally long lists or arrays, by column name.
@@ -21,6 +22,7 @@ Columns = Mapping[str, Any]
 
 _SLICE_BYTES = 1 << 20
 _OUTPUT_ROWS = 4096
+_PARTITIONS_PER_SUMMARY_FILE = 8
 
 # Spark's default of 64 MB is held several times over, on both sides of the socket. A user's own setting stands.
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
@@ -96,6 +98,17 @@ def map_groups(
     return map_batches(dealt, schema, whole_groups)
 
 
+def materialize_summary(df: DataFrame) -> DataFrame:
+    """Store a grouping that leaves a few rows for each partition, with several partitions to a task and a file.
+
+    Otherwise opening the files costs more than the work, and their footers push the table over the
+    broadcast threshold. Every core still gets a task.
+    """
+    spark = df.sparkSession
+    files = shuffle_partitions(spark) // _PARTITIONS_PER_SUMMARY_FILE
+    return materialize(df.coalesce(max(files, spark.sparkContext.defaultParallelism)))
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     """Each batch's stretches of neighbouring rows with equal integer keys."""
     for batch in filter(len, batches):
