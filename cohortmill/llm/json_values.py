@@ -24,14 +24,24 @@ _TYPES = {
 _LIMITS = {
     "minimum": ("number", operator.pos, operator.ge),
     "maximum": ("number", operator.pos, operator.le),
+    "exclusiveMinimum": ("number", operator.pos, operator.gt),
+    "exclusiveMaximum": ("number", operator.pos, operator.lt),
     "minLength": ("string", len, operator.ge),
     "maxLength": ("string", len, operator.le),
     "minItems": ("array", len, operator.ge),
     "maxItems": ("array", len, operator.le),
+    "uniqueItems": ("array", lambda items: len(set(map(canonical, items))) == len(items), operator.ge),
+    "minProperties": ("object", len, operator.ge),
+    "maxProperties": ("object", len, operator.le),
     "pattern": ("string", str, lambda text, pattern: re.search(pattern, text)),
 }
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_KEYWORDS = {"type", "enum", "anyOf", "properties", "required", "additionalProperties", "items", *_LIMITS}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "deprecated", "examples", "format"}
+
+# The keywords that hold further schemas: by name, as a list, or just one.
+_NAMED = ("properties", "$defs", "definitions")
+_LISTED = ("allOf", "anyOf", "oneOf")
+_SINGLE = ("additionalProperties", "items")
+_KEYWORDS = {"type", "enum", "const", "required", "$ref", *_NAMED, *_LISTED, *_SINGLE, *_LIMITS}
 
 
 def parse(text: str) -> Any:
@@ -65,39 +75,74 @@ def references(value: Any) -> set[str]:
     return {own} if (own := reference(value)) is not None else set().union(*map(references, _members(value)))
 
 
-def require_supported(schema: Schema) -> None:
-    """Refuse a schema with keywords or types that ``violations`` would ignore."""
+def require_supported(schema: Schema, root: Schema | None = None) -> None:
+    """Refuse a schema with keywords or types that ``violations`` would ignore, or a ``$ref`` that leads outside it."""
+    root = root or schema
     if unknown := (set(schema) - _KEYWORDS - _ANNOTATIONS) | (set(_type_names(schema)) - set(_TYPES)):
         raise ValueError(f"Unsupported in a schema: {', '.join(sorted(unknown))}.")
-    inner = *schema.get("properties", {}).values(), *schema.get("anyOf", ())
-    for part in (*inner, schema.get("items"), schema.get("additionalProperties")):
+    if "$ref" in schema:
+        _definition(root, schema["$ref"])
+    inner = [part for keyword in _NAMED for part in schema.get(keyword, {}).values()]
+    inner += [part for keyword in _LISTED for part in schema.get(keyword, ())]
+    for part in (*inner, *map(schema.get, _SINGLE)):
         if isinstance(part, Mapping):
-            require_supported(part)
+            require_supported(part, root)
 
 
-def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[str]:
+def violations(value: Any, schema: Schema | bool) -> Iterator[str]:
     """Each place where a parsed value breaks the schema, as ``path: keyword``. A reference fits any schema."""
+    return _violations(value, schema, schema, "$")
+
+
+def _violations(value: Any, schema: Schema | bool, root: Schema, path: str, followed: tuple = ()) -> Iterator[str]:
+    """``followed`` lists each ``$ref`` that led here from the same value, so that a circle of them ends."""
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or reference(value) is not None:
         return
-    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
-        yield f"{path}: type"
-    if "enum" in schema and canonical(value) not in (canonical(parse(canonical(one))) for one in schema["enum"]):
-        yield f"{path}: enum"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
+
+    def fitting(keyword: str) -> int:
+        return sum(not any(_violations(value, option, root, path, followed)) for option in schema[keyword])
+
+    yield from (f"{path}: {keyword}" for keyword in _broken_keywords(value, schema))
+    if "anyOf" in schema and not fitting("anyOf"):
         yield f"{path}: anyOf"
-    for keyword, (name, measure, holds) in _LIMITS.items():
-        if keyword in schema and type(value) in _TYPES[name] and not holds(measure(value), schema[keyword]):
-            yield f"{path}: {keyword}"
+    # A result that is not known yet may be what tells two options apart.
+    if "oneOf" in schema and (fits := fitting("oneOf")) != 1 and not (fits and references(value)):
+        yield f"{path}: oneOf"
+    for part in schema.get("allOf", ()):
+        yield from _violations(value, part, root, path, followed)
+    if "$ref" in schema and (pointer := schema["$ref"]) not in followed:
+        yield from _violations(value, _definition(root, pointer), root, path, (*followed, pointer))
     if isinstance(value, dict):
         yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
         for key in sorted(value):
             inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(value[key], inner, f"{path}.{key}")
+            yield from _violations(value[key], inner, root, f"{path}.{key}")
     elif isinstance(value, list):
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from _violations(item, schema.get("items", True), root, f"{path}[{index}]")
+
+
+def _broken_keywords(value: Any, schema: Schema) -> Iterator[str]:
+    """The keywords that the value breaks, of those that hold no further schema."""
+    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
+        yield "type"
+    for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
+        if keyword in schema and canonical(value) not in (canonical(parse(canonical(one))) for one in options):
+            yield keyword
+    for keyword, (name, measure, holds) in _LIMITS.items():
+        if keyword in schema and type(value) in _TYPES[name] and not holds(measure(value), schema[keyword]):
+            yield keyword
+
+
+def _definition(root: Schema, pointer: str) -> Schema | bool:
+    match pointer.split("/"):
+        case ["#"]:
+            return root
+        case ["#", "$defs" | "definitions" as section, name] if name in root.get(section, {}):
+            return root[section][name]
+    raise ValueError(f"The schema does not define {pointer}.")
 
 
 def _type_names(schema: Schema) -> list[str]:

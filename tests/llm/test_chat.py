@@ -21,6 +21,11 @@ ADD = {
     "additionalProperties": False,
 }
 TOOLS = {"add": ADD}
+SHAPES = {"oneOf": [{"properties": {"kind": {"const": kind}}} for kind in ("disc", "box")]}
+TREE = {
+    "$ref": "#/$defs/node",
+    "$defs": {"node": {"properties": {"size": {"exclusiveMinimum": 0}, "parts": {"items": {"$ref": "#/$defs/node"}}}}},
+}
 
 
 def call(call_id, *needs):
@@ -129,6 +134,14 @@ def test_odd_rows_without_tool_columns(spark):
         ("1", {"enum": [1.0, "true"]}, []),
         ('"ab"', {"type": ["string", "null"], "pattern": "^b", "minLength": 3}, ["$: minLength", "$: pattern"]),
         ("2", {"anyOf": [{"type": "string"}, {"maximum": 1}]}, ["$: anyOf"]),
+        ('{"kind": "box"}', SHAPES, []),
+        ('{"kind": "cone"}', SHAPES, ["$: oneOf"]),
+        ("{}", SHAPES, ["$: oneOf"]),
+        ('{"kind": {"$result": "a"}}', SHAPES, []),
+        ('{"size": 1, "parts": [{"parts": [{"size": 0}]}]}', TREE, ["$.parts[0].parts[0].size: exclusiveMinimum"]),
+        ("[1, 1.0]", {"allOf": [{"uniqueItems": True}, {"uniqueItems": False}]}, ["$: uniqueItems"]),
+        ("[1, true]", {"uniqueItems": True, "$ref": "#"}, []),
+        ("{}", {"minProperties": 1, "const": None}, ["$: const", "$: minProperties"]),
     ],
 )
 def test_schema_violations(text, schema, faults):
@@ -139,5 +152,9 @@ def test_json_without_a_canonical_form_and_unknown_keywords_are_refused():
     for text in ('{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 70 + "]" * 70, "[" * 100_000):
         with pytest.raises(ValueError):
             json_values.parse(text)
-    with pytest.raises(ValueError, match="oneOf"):
-        json_values.require_supported({"properties": {"a": {"oneOf": []}}})
+    for schema in (SHAPES, TREE):
+        json_values.require_supported(schema)
+    with pytest.raises(ValueError, match="contains"):
+        json_values.require_supported({"properties": {"a": {"oneOf": [{"contains": {}}]}}})
+    with pytest.raises(ValueError, match="does not define"):
+        json_values.require_supported({"items": {"$ref": "#/$defs/absent"}})
