@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmill.llm.selection import without_keys
-from cohortmill.llm.warc_source import SCHEMA, WarcDataSource
+from cohortmill.llm.warc_source import READABLE, SCHEMA, WarcDataSource
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.sizing import bytes_setting
 from cohortmill.sources import filesystem
@@ -36,10 +36,11 @@ def read(
     """The records of the archives at ``path`` for which ``where`` holds.
 
     Its predicates on header columns are pushed down, so the blocks of other records are skipped. Without
-    ``payload`` and ``http_head`` among the ``columns``, no block is decoded.
+    ``payload``, ``http_head`` or ``body`` among the ``columns``, no block is decoded. Ask for ``body`` to get
+    a page as the browser saw it, without HTTP chunking and compression.
     """
     register(spark)
-    reader = spark.read.format("warc").schema(StructType([SCHEMA[name] for name in columns]))
+    reader = spark.read.format("warc").schema(StructType([READABLE[name] for name in columns]))
     partition_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     scan = reader.load(filesystem.qualify(spark, path), partitionBytes=partition_bytes, pushDown=True)
     # No later predicate can move past this always-true one, so every use of the result pushes down the same.

@@ -26,6 +26,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql import types
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cohortmill.llm.http_bodies import decoded_body
 from cohortmill.llm.warc_records import MalformedArchive, Record, compressed_record, records
 
 # The WARC header behind each text column.
@@ -51,7 +52,10 @@ _COLUMN_TYPES = {
 }
 SCHEMA = types.StructType([types.StructField(name, kind) for name, kind in _COLUMN_TYPES.items()])
 
-_BLOCK_COLUMNS = {"http_head", "payload"}
+# A reader may also ask for ``body``. It is not in the default schema, as it would double most rows.
+READABLE = types.StructType([*SCHEMA, types.StructField("body", types.BinaryType())])
+
+_BLOCK_COLUMNS = {"http_head", "payload", "body"}
 _FILTERED_COLUMNS = {*HEADER_COLUMNS, "content_length", "file", "offset"}
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -74,7 +78,8 @@ class WarcDataSource(api.DataSource):
 
     ``headers`` has all WARC headers by lower-case name. The block of an ``application/http`` record is
     split into ``http_head`` and ``payload``, which stays as it was stored; any other block is all
-    payload. A damaged file fails its task with the file's name and the offset.
+    payload. ``body`` is the payload without HTTP chunking and compression, null if those cannot be undone.
+    A damaged file fails its task with the file's name and the offset.
 
     Options: ``partitionBytes`` and ``pushDown`` for reading; ``fileBytes`` and ``compressionLevel`` for
     writing. Spark 4.1 applies the predicates last pushed into a loaded Python source to all uses of that
@@ -110,7 +115,7 @@ class WarcReader(api.DataSourceReader):
     """Reads one archive, or all ``.warc`` and ``.warc.gz`` files below a folder."""
 
     def __init__(self, path: str, schema: types.StructType, partition_bytes: int, push_down: bool = False):
-        if unknown := set(schema.names) - set(SCHEMA.names):
+        if unknown := set(schema.names) - set(READABLE.names):
             raise ValueError(f"WARC records have no column {', '.join(sorted(unknown))}.")
         self._path, self._schema, self._partition_bytes, self._push_down = path, schema, partition_bytes, push_down
         self._tests: list[Callable[[Mapping[str, Any]], bool | None]] = []
@@ -144,7 +149,7 @@ class WarcReader(api.DataSourceReader):
         layout, rows, size = to_arrow_schema(self._schema), [], 0
         for row in chain.from_iterable(self._rows(*stretch) for stretch in partition.ranges):
             rows.append(row)
-            size += len(row.get("payload", b""))
+            size += sum(len(row.get(name) or "") for name in _BLOCK_COLUMNS)
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, layout)
                 rows, size = [], 0
@@ -154,6 +159,7 @@ class WarcReader(api.DataSourceReader):
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict[str, Any]]:
         files, _ = _file_system(self._path)
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
+        wants_body = "body" in self._schema.names
         with files.open_input_file(path) as file:
             cuts = [0, *_read_cuts(files, path), file.size()]
             stream = io.BufferedReader(file, 1 << 20)
@@ -161,7 +167,7 @@ class WarcReader(api.DataSourceReader):
                 for record in records(stream, cuts[bisect_left(cuts, start)], cuts[bisect_left(cuts, end)]):
                     row = _header_columns(record, path)
                     if all(test(row) for test in self._tests):
-                        yield {**row, **_block_columns(record)} if wants_block else row
+                        yield {**row, **_block_columns(record, wants_body)} if wants_block else row
             except MalformedArchive as error:
                 raise MalformedArchive(f"{path}: {error}") from error
 
@@ -255,11 +261,12 @@ def _header_columns(record: Record, path: str) -> dict[str, Any]:
     return {**named, "content_length": length, "headers": record.headers, "file": path, "offset": record.offset}
 
 
-def _block_columns(record: Record) -> dict[str, Any]:
-    if not record.headers.get("content-type", "").startswith("application/http"):
-        return {"payload": record.block()}
+def _block_columns(record: Record, wants_body: bool) -> dict[str, Any]:
+    if not record.headers.get("content-type", "").lower().startswith("application/http"):
+        return dict.fromkeys(["payload", "body"], record.block())
     head, _, payload = record.block().partition(b"\r\n\r\n")
-    return {"http_head": head.decode(errors="replace"), "payload": payload}
+    body = decoded_body(head, payload) if wants_body else None
+    return {"http_head": head.decode(errors="replace"), "payload": payload, "body": body}
 
 
 def _is_supported(condition: api.Filter) -> bool:

@@ -5,12 +5,13 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.llm import queries, warc, warc_records, warc_source
+from cohortmill.llm import http_bodies, queries, warc, warc_records, warc_source
 from tests.llm.support import plan_of, prose, table
 from tests.support.frames import assert_same_rows, frame, records
 
@@ -99,6 +100,37 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
         warc.read(spark, str(tmp_path)).collect()
 
 
+def chunked(content, size=7):
+    chunks = [*(content[at : at + size] for at in range(0, len(content), size)), b""]
+    return b"".join(b"%X;note\r\n%s\r\n" % (len(chunk), chunk) for chunk in chunks)
+
+
+def test_bodies_are_unchunked_and_inflated_on_request(spark, tmp_path):
+    page = b"<p>\r\n0\r\n\r\n" + prose(1, 50).encode()
+    cases = [
+        ("Content-Encoding: identity", page, page),
+        ("Transfer-Encoding: chunked", chunked(page, 26), page),
+        ("Transfer-Encoding: Chunked\r\ncontent-encoding: gzip", chunked(gzip.compress(page)), page),
+        ("Content-Encoding: deflate, gzip", gzip.compress(zlib.compress(page)), page),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15), page),
+        ("Content-Encoding: gzip", b"", b""),
+        ("Content-Encoding: gzip", gzip.compress(page)[:-9], None),
+        ("Content-Encoding: br", page, None),
+        ("Transfer-Encoding: chunked", chunked(page)[:40], None),
+        ("Transfer-Encoding: chunked", b"F" * 40 + b"\r\nshort", None),
+    ]
+    blocks = (f"HTTP/1.1 200\r\n{fields}\r\n\r\n".encode() + stored for fields, stored, _ in cases)
+    archive = b"".join(plain_record("response", block, "Content-Type: Application/HTTP") for block in blocks)
+    (tmp_path / "crawl.warc").write_bytes(archive + FOREIGN[0])
+    expected = [*(case[1:] for case in cases), (b"software: none",) * 2]
+    assert_same_rows(warc.read(spark, str(tmp_path), columns=["payload", "body"]), expected)
+
+
+def test_a_body_is_not_inflated_beyond_the_limit():
+    head, packed = b"HTTP/1.1 200\r\nContent-Encoding: gzip", gzip.compress(bytes(1000))
+    assert [http_bodies.decoded_body(head, packed, most) for most in (1000, 999)] == [bytes(1000), None]
+
+
 def test_a_lost_attempt_adds_nothing_and_large_files_are_split(tmp_path):
     batch = pa.record_batch({"record_id": list(map(str, range(300))), "payload": [b"page"] * 300})
     writer = warc_source.WarcWriter(str(tmp_path), file_bytes=20_000, level=1, cut_bytes=500)
