@@ -9,18 +9,18 @@ Words are compared with A to Z in lower case. All ASCII characters but letters a
 import math
 import re
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.selection import possible_matches, spare_name, without_keys
 from cohortmill.llm.suffix_automaton import ROOT, SuffixAutomaton
 from cohortmill.llm.tasks import Columns, with_text_columns
+from cohortmill.llm.window_filter import WindowFilter
 from cohortmill.llm.words import Words, split_words, strings
 from cohortmill.operators.rows import union_all
 from cohortmill.sources.scratch import materialize
@@ -34,11 +34,10 @@ _FINDINGS = f"n_words bigint, longest_match bigint, spans {_SPANS}, item_ids arr
 class _ItemIndex:
     """Test items in a form that is small to send. Each worker builds the automaton when it first needs it."""
 
-    def __init__(self, items: pa.Table, window: int):
-        words = _words(items["text"].combine_chunks())
+    def __init__(self, item_ids: list[str | None], words: Words, window: int):
         self.window = window
         self.numbers = {word: number for number, word in enumerate(strings(words.vocabulary))}
-        self.items = list(zip(items["item_id"].to_pylist(), np.split(words.codes, np.cumsum(words.per_text))))
+        self.items = list(zip(item_ids, np.split(words.codes, np.cumsum(words.per_text))))
         self.shortest = int(words.per_text[words.per_text > 0].min(initial=window))
 
     @cached_property
@@ -108,19 +107,20 @@ def find(docs: DataFrame, items: DataFrame, window: int = 10, shard_bytes: int =
     one row. A null text has no words, an item without words matches nothing, and an item without an id
     hits but is not listed.
 
-    About ``shard_bytes`` of items are broadcast at a time. A larger benchmark costs a pass over the
-    documents for each shard. Only the findings are shuffled.
+    An automaton holds a shard of about ``shard_bytes`` of items. The first reads all documents. If there
+    are more, one further pass sends each document to just those shards that it may hit, so the corpus
+    is read at most twice however large the benchmark is. Only the findings are shuffled.
     """
     tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
-    shards = max(math.ceil((tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes), 1)
+    item_bytes = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(math.ceil(item_bytes / shard_bytes), 1)
+    tests = tests.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    passes = []
-    for shard in range(shards):
-        index = _ItemIndex(tests.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow(), window)
-        search = partial(_search, docs.sparkSession.sparkContext.broadcast(index))
-        passes.append(with_text_columns(texts, "text", _FINDINGS, search).drop("text"))
 
-    findings = union_all([passes[0], *(later.where("longest_match > 0") for later in passes[1:])])
+    findings = _findings(texts, _ItemIndex(*_shard(tests, 0), window))
+    if shards > 1:
+        later = _routed_findings(texts, materialize(tests), range(1, shards), WindowFilter(window, item_bytes))
+        findings = findings.union(later.where("longest_match > 0"))
     merged = findings.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
         _joined(F.flatten(F.collect_set("spans"))).alias("spans"),
@@ -154,8 +154,32 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), _SEPARATORS_BESIDES_SPACE)
 
 
-def _search(index: Broadcast, texts: pa.Array) -> Columns:
-    return index.value.search(texts)
+def _shard(tests: DataFrame, shard: int) -> tuple[list[str | None], Words]:
+    """The ids and the words of one shard's items."""
+    items = tests.where(F.col("shard") == shard).toArrow()
+    return items["item_id"].to_pylist(), _words(items["text"].combine_chunks())
+
+
+def _findings(texts: DataFrame, index: _ItemIndex) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(index)
+    return with_text_columns(texts, "text", _FINDINGS, lambda batch: shared.value.search(batch)).drop("text")
+
+
+def _routed_findings(texts: DataFrame, tests: DataFrame, shards: range, router: WindowFilter) -> DataFrame:
+    """What each of the ``shards`` finds in the texts that ``router`` sends to it."""
+    for shard in shards:
+        router.add(shard, _shard(tests, shard)[1])
+    shared = texts.sparkSession.sparkContext.broadcast(router)
+
+    def route(batch: pa.Array) -> Columns:
+        return {"shard": shared.value.shards_of(_words(batch))}
+
+    routed = with_text_columns(texts, "text", "shard array<int>", route).withColumn("shard", F.explode("shard"))
+    # In this order, Parquet's statistics let each shard skip the visitors of the others.
+    visits = materialize(routed.sortWithinPartitions("shard"))
+    indexes = (_ItemIndex(*_shard(tests, shard), router.window) for shard in shards)
+    visitors = (visits.where(F.col("shard") == shard).drop("shard") for shard in shards)
+    return union_all(map(_findings, visitors, indexes))
 
 
 def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:

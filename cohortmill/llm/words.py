@@ -1,5 +1,7 @@
 """The words and word shingles of a batch of texts, as arrays."""
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,10 @@ class Words:
         """Each word's number in another vocabulary, -1 if it has none."""
         return np.array([numbers.get(word, -1) for word in strings(self.vocabulary)], np.int64)[self.codes]
 
+    def left(self) -> np.ndarray:
+        """How many words each word's text has from that word on."""
+        return np.cumsum(self.per_text)[self.rows] - np.arange(len(self.rows))
+
 
 def strings(values: pa.Array) -> list[str]:
     """Arrow texts as Python texts, several times faster than ``to_pylist``."""
@@ -43,21 +49,25 @@ def split_words(texts: pa.Array, separators: str = _OTHER_WHITE_SPACE) -> Words:
     return Words(encoded.dictionary, codes[filled], rows, np.bincount(rows, minlength=len(texts)))
 
 
+def run_hashes(words: Words, width: int) -> Iterator[np.ndarray]:
+    """For each size from 1 to ``width``, a 64-bit hash of so many words from each word on, within its text."""
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
+    runs, left = np.zeros_like(hashes), words.left()
+    for step in range(width):
+        runs = (runs + np.roll(hashes, -step) * (left > step)) * _MIXER
+        runs ^= runs >> np.uint64(32)
+        yield runs
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` lower-cased words, as sorted 64-bit hashes.
 
     White space separates words. A text of fewer words is one shingle, and a text of none has none.
     """
     words = split_words(pc.utf8_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
-    ends = np.cumsum(words.per_text)
-    words_left = ends[words.rows] - np.arange(len(hashes))
-    shingles = np.zeros_like(hashes)
-    for step in range(width):
-        shingles = (shingles + np.roll(hashes, -step) * (words_left > step)) * _MIXER
-        shingles ^= shingles >> np.uint64(32)
-    starts = ends - words.per_text
+    (shingles,) = deque(run_hashes(words, width), maxlen=1)
+    starts = np.cumsum(words.per_text) - words.per_text
     counts = np.maximum(words.per_text - width + 1, words.per_text > 0)
     return [distinct(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
 

@@ -100,6 +100,24 @@ def test_a_long_text_with_very_many_separate_hits(spark, shard_bytes):
     assert (found["n_hit"], found["item_ids"]) == (4 * hits, ["1", "2", "3"])
 
 
+def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
+    items = [(n, prose(n, 20)) for n in range(12)]
+    texts = [f"{prose(100 + n, 50)} {text}" for n, text in items] + [prose(200 + n, 50) for n in range(20)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    shard_bytes = sum(len(text) for _, text in items) // 6
+    found = decontamination.find(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), 10, shard_bytes)
+    rows = sorted(found.select("doc_id", "n_words", "n_hit", "item_ids").collect())
+    assert [row[1:] for row in rows] == list(brute_force(texts, items))
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a b"])
     assert_same_rows(decontamination.remove(docs, benchmark(spark, [])), docs)
