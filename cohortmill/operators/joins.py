@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.rows import filter_not_null
+from cohortmill.operators.rows import filter_not_null, quoted, spare_name
 from cohortmill.operators.sizing import is_broadcast_size
 from cohortmill.session import shuffle_partitions
 
@@ -184,13 +184,15 @@ def _join(rows: DataFrame, match: Match, hot: HotKeys) -> DataFrame:
     table, strict = match.table, list(match.strict)
     if match.how in ("semi", "anti"):
         table = table.select(*match.keys)
+    salt = spare_name(rows, "_salt", table)
     if hot:
-        rows, table = _salt(rows, table, match.keys, hot, "_salt")
-        strict.append("_salt")
-    partner = {key: f"_partner_{key}" for key in (*strict, *match.null_safe)}
+        rows, table = _salt(rows, table, match.keys, hot, salt)
+        strict.append(salt)
+    keys = [*strict, *match.null_safe]
+    partner = {key: spare_name(rows, f"_partner_{place}", table) for place, key in enumerate(keys)}
     condition = [F.col(key) == F.col(partner[key]) for key in strict]
     condition += [F.col(key).eqNullSafe(F.col(partner[key])) for key in match.null_safe]
-    return rows.join(table.withColumnsRenamed(partner), condition, match.how).drop(*partner.values(), "_salt")
+    return rows.join(table.withColumnsRenamed(partner), condition, match.how).drop(*partner.values(), salt)
 
 
 def _salt(
@@ -201,13 +203,13 @@ def _salt(
     The salt depends only on a row's values and its task, so a retried task deals the same way, while
     identical rows from different tasks still part.
     """
-    key, by_parts = f"xxhash64({', '.join(f'`{column}`' for column in keys)})", {}
+    key, by_parts = f"xxhash64({', '.join(map(quoted, keys))})", {}
     for hashed, n in hot.items():
         by_parts.setdefault(n, []).append(f"{hashed}L")
     is_hot = F.expr(f"{key} IN ({', '.join(f'{hashed}L' for hashed in hot)})")
     cases = (f"WHEN {key} IN ({', '.join(by_parts[n])}) THEN {n}" for n in sorted(by_parts, reverse=True))
     parts = F.expr(f"CASE {' '.join(cases)} END")
-    values = [column for column, kind in split.dtypes if "map<" not in kind]
+    values = [quoted(column) for column, kind in split.dtypes if "map<" not in kind and "variant" not in kind]
     dealt = F.pmod(F.hash(F.spark_partition_id(), *values), parts)
     every_part = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
     return split.withColumn(name, F.when(is_hot, dealt).otherwise(0)), copied.withColumn(name, F.explode(every_part))

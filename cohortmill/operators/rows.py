@@ -124,3 +124,16 @@ def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name."""
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
+
+
+def spare_name(df: DataFrame, stem: str = "_spare", *others: DataFrame) -> str:
+    """A lower-case column name that neither ``df`` nor the ``others`` use."""
+    taken = {name.lower() for table in (df, *others) for name in table.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form in which Spark takes its dots and backticks literally."""
+    return f"`{name.replace('`', '``')}`"

@@ -180,6 +180,16 @@ class TestNumbering:
         assert_same_rows(numbering.insert_if_absent(target.limit(0), candidates.limit(1), "id"), [(1, "a")])
 
 
+@pytest.mark.parametrize("copies", [2, 3000], ids=["plain", "salted"])
+def test_a_lookup_passes_on_columns_of_any_name_and_type(spark, no_broadcast, copies):
+    names = ["_salt", "_SALT_", "_partner_0", "a.b", "back`tick"]
+    unhashable = F.create_map(F.lit("k"), F.lit(1)).alias("map"), F.parse_json(F.lit("{}")).alias("json")
+    given = spark.range(copies).select("id", F.lit(7).alias("key"), *(F.lit(n).alias(n) for n in names), *unhashable)
+    found = joins.lookup(given, frame(spark, {"key": "int", "_salt__": "string"}, [(7, "seven")]), ["key"])
+    assert found.columns == [*given.columns, "_salt__"]
+    assert_same_rows(found.drop("map", "json"), [(n, 7, *names, "seven") for n in range(copies)])
+
+
 def test_key_checks_count_every_offending_row(spark):
     table = frame(spark, {"id": "int", "name": "string"}, [(1, "a"), (1, "a"), (2, "a"), (None, None), (3, None)])
     rules = [
