@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import lookup, lookup_distinct, with_group_totals
+from cohortmill.sources.filesystem import input_files
 from cohortmill.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits, below the task's index.
@@ -23,7 +24,7 @@ def surrogate_keys(df: DataFrame, name: str, order: Sequence[Column | str] = (),
     ordered = df.orderBy(*order) if order else df
     stored = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
     number = F.col("_position").bitwiseAND((1 << _ROW_BITS) - 1) + (after + 1)
-    if len(stored.inputFiles()) > 1:
+    if len(input_files(stored)) > 1:
         task = F.shiftright("_position", _ROW_BITS).cast("int")
         rows_per_task = dict(stored.groupBy(task).count().collect())
         offsets = accumulate((rows_per_task.get(i, 0) for i in range(max(rows_per_task, default=0))), initial=0)

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.sources.filesystem import input_bytes
+from cohortmill.sources.filesystem import input_bytes, input_files
 from cohortmill.sources.scratch import materialize
 
 # Below this size, one task finishes the work sooner than a shuffle could share it out.
@@ -33,7 +33,7 @@ def spread(scan: DataFrame, by: Column | str) -> DataFrame:
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     one_wave = cores * bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
-    size = input_bytes(scan, one_wave) if len(scan.inputFiles()) < cores else one_wave
+    size = input_bytes(scan, one_wave) if len(input_files(scan)) < cores else one_wave
     if not _WORTH_SPREADING < size < one_wave:
         return scan
     busy = math.ceil(size / max(bytes_setting(spark, "spark.sql.files.openCostInBytes"), 1))

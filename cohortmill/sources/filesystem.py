@@ -1,5 +1,6 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,9 +96,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def input_files(df: DataFrame) -> Sequence[str]:
+    """The files behind a DataFrame. Unlike with ``inputFiles()``, a name leaves the JVM only when it is asked for."""
+    return df._jdf.inputFiles()
+
+
 def input_bytes(df: DataFrame, up_to: int) -> float:
     """The size of the files behind a DataFrame: infinite if unknown, or as soon as it passes ``up_to``."""
-    paths, total = df.inputFiles(), 0
+    paths, total = input_files(df), 0
     for path in paths:
         files, location = _open(df.sparkSession, unquote(path))
         total += files.getFileStatus(location).getLen()

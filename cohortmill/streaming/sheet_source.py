@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.schema import SHEET_ROW_TYPES, ddl
+from cohortmill.sources.filesystem import input_files
 from cohortmill.sources.scratch import scratch_folder
 
 _SMALLEST_FILE_ROWS = 5000
@@ -23,5 +24,5 @@ def replay_sheet_rows(rows: DataFrame, batches: int = 3) -> DataFrame:
     one_file_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
     rows_per_file = min(max(one_file_per_core, _SMALLEST_FILE_ROWS), rows_per_batch)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = len(input_files(spark.read.schema(rows.schema).parquet(folder)))
     return watch_sheet_rows(spark, folder, math.ceil(files / batches))
