@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmill.llm.bpe_transducer import Decoder, Encoder, Vocabulary
-from cohortmill.llm.selection import spare_name
 from cohortmill.llm.tasks import Columns, map_batches, slices
 from cohortmill.llm.words import strings
+from cohortmill.operators.rows import spare_name
 from cohortmill.sources import filesystem
 
 # How many characters or ids the transducers get at a time.

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.selection import possible_matches, spare_name, without_keys
+from cohortmill.llm.selection import possible_matches, without_keys
 from cohortmill.llm.suffix_automaton import ROOT, SuffixAutomaton
 from cohortmill.llm.tasks import Columns, with_text_columns
 from cohortmill.llm.window_filter import WindowFilter
 from cohortmill.llm.words import Words, split_words, strings
-from cohortmill.operators.rows import union_all
+from cohortmill.operators.rows import spare_name, union_all
 from cohortmill.sources.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.llm import bpe, decontamination, embeddings, jaccard, language, licences, toxicity, urls, warc
+from cohortmill.operators.rows import spare_name
 from cohortmill.operators.sizing import spread
 from cohortmill.sources.scratch import scratch_folder
 from cohortmill.sources.tables import read_table
@@ -109,7 +110,9 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         "ids_sha256": F.sha2("tokens", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.round_trip(docs, bpe.load_vocabulary(docs.sparkSession, path)).withColumns(digests).drop("decoded")
+    aside = spare_name(docs)
+    converted = bpe.round_trip(docs.withColumnRenamed("decoded", aside), bpe.load_vocabulary(docs.sparkSession, path))
+    return converted.withColumns(digests).drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 def _fold(folds: int) -> Column:

@@ -8,6 +8,8 @@ million keys it lets most rows pass, and the join shuffles them as any join woul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.operators.rows import spare_name
+
 _FILTER_WORDS = 1 << 21
 
 
@@ -37,14 +39,6 @@ def without_keys(rows: DataFrame, keys: DataFrame, column: str, **also: Column)
     return cleared.union(suspects.join(unwanted, own_key == F.col(key), "anti"))
 
 
-def spare_name(df: DataFrame, stem: str = "_spare") -> str:
-    """A column name that ``df`` does not use."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def _sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The rows that pass the filter, and those that do not."""
     word, bits = spare_name(rows, "_word"), spare_name(rows, "_bits")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortmill.llm.selection import spare_name
+from cohortmill.operators.rows import spare_name
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.shipping import ship_library

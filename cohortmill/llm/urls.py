@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.selection import spare_name
 from cohortmill.operators.joins import Match, lookup, lookup_all
+from cohortmill.operators.rows import spare_name
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
 

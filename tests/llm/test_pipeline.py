@@ -35,7 +35,7 @@ def test_each_stage_takes_out_its_own_case_and_leaves_the_rest_alone(spark, data
     clean = [prose(1, 200), prose(2, 100_000)]
     cases = [None, "", "12 34", f"{prose(3, 20)} 1d10t, moron", f"{clean[0]} ka", ITEM, f"{prose(4, 50)} {ITEM}"]
     rows = [{"doc_id": n, "text": text, "lang": "xx" if n else None} for n, text in enumerate([*clean, *cases])]
-    extra = ["score", "lang_pred", "rate", "row", "kept", "spans"]
+    extra = ["score", "lang_pred", "rate", "row", "kept", "spans", "decoded"]
     docs = frame(spark, TYPES, [*rows, rows[0]]).withColumns(dict.fromkeys(extra, F.lit("own")))
     *filtered, tokens = stage_results(spark, docs, data_dir)
     kept = [[0, 0, 1, 5, 6, 7, 8], [0, 0, 1, 6, 7, 8], [0, 0, 1, 7, 8], [0, 0, 1, 8]]
@@ -43,7 +43,7 @@ def test_each_stage_takes_out_its_own_case_and_leaves_the_rest_alone(spark, data
     assert all(result.dtypes == docs.dtypes for result in filtered)
     texts = [*clean, clean[0], f"{prose(4, 50)} "]
     assert_same_rows(filtered[-1].select("text", "n_chars"), [(text, len(text)) for text in texts])
-    assert_same_rows(tokens.where("n_tokens * 4 = length(tokens) AND n_tokens > 50").select(extra), [["own"] * 6] * 4)
+    assert_same_rows(tokens.where("n_tokens * 4 = length(tokens) AND n_tokens > 50").select(extra), [["own"] * 7] * 4)
 
 
 def test_the_sample_corpus_ends_without_copies_or_benchmark_passages(spark, sample_dir):

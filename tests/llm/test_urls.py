@@ -103,3 +103,10 @@ def test_without_examples_everything_is_allowed(spark):
     judged = urls.judge(pages(spark, ["http://a.test/", None]), [])
     assert_same_rows(judged.select("verdict", "score", "acceptance"), [("allow", 0.0, 0.5)] * 2)
     assert urls.judge(pages(spark, []), queries.URL_RULES).isEmpty()
+
+
+def test_oddly_named_columns_pass_when_one_url_dominates(spark, no_broadcast):
+    names = ["_salt", "_spare", "a.b", "back`tick"]
+    pages = spark.range(3000).select(F.lit("http://x.net/").alias("url"), *(F.lit(n).alias(n) for n in names))
+    judged = urls.judge(pages, queries.URL_RULES).drop("url", "host", "path", "score", "acceptance")
+    assert_same_rows(judged, [(*names, "net/", urls.BLOCK)] * 3000)
