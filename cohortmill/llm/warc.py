@@ -37,10 +37,12 @@ def read(
 
     Its predicates on header columns are pushed down, so the blocks of other records are skipped. Without
     ``payload``, ``http_head`` or ``body`` among the ``columns``, no block is decoded. Ask for ``body`` to get
-    a page as the browser saw it, without HTTP chunking and compression.
+    a page as the browser saw it, without HTTP chunking and compression. A damaged archive is an error, unless
+    the session sets ``spark.sql.files.ignoreCorruptFiles``.
     """
     register(spark)
     reader = spark.read.format("warc").schema(StructType([READABLE[name] for name in columns]))
+    reader = reader.option("ignoreCorruptFiles", spark.conf.get("spark.sql.files.ignoreCorruptFiles"))
     partition_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     scan = reader.load(filesystem.qualify(spark, path), partitionBytes=partition_bytes, pushDown=True)
     # No later predicate can move past this always-true one, so every use of the result pushes down the same.

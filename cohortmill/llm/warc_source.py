@@ -9,6 +9,7 @@ Tasks open files through ``pyarrow.fs``, so paths are local, ``s3://``, ``gs://`
 """
 
 import io
+import logging
 import operator
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -29,6 +30,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cohortmill.llm.http_bodies import decoded_body
 from cohortmill.llm.warc_records import MalformedArchive, Record, compressed_record, records
 
+log = logging.getLogger(__name__)
+
 # The WARC header behind each text column.
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -79,11 +82,13 @@ class WarcDataSource(api.DataSource):
     ``headers`` has all WARC headers by lower-case name. The block of an ``application/http`` record is
     split into ``http_head`` and ``payload``, which stays as it was stored; any other block is all
     payload. ``body`` is the payload without HTTP chunking and compression, null if those cannot be undone.
-    A damaged file fails its task with the file's name and the offset.
+    A damaged file fails its task with the file's name and the offset. With ``ignoreCorruptFiles`` that is
+    logged instead: the records before the damage are kept, and the task goes on with its next file.
 
-    Options: ``partitionBytes`` and ``pushDown`` for reading; ``fileBytes`` and ``compressionLevel`` for
-    writing. Spark 4.1 applies the predicates last pushed into a loaded Python source to all uses of that
-    load. So ``pushDown`` is off unless the caller filters a load in one way only, as ``warc.read`` ensures.
+    Options: ``partitionBytes``, ``pushDown`` and ``ignoreCorruptFiles`` for reading; ``fileBytes`` and
+    ``compressionLevel`` for writing. Spark 4.1 applies the predicates last pushed into a loaded Python source
+    to all uses of that load. So ``pushDown`` is off unless the caller filters a load in one way only, as
+    ``warc.read`` ensures.
     """
 
     @classmethod
@@ -95,7 +100,8 @@ class WarcDataSource(api.DataSource):
 
     def reader(self, schema: types.StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partitionBytes", 128 << 20))
-        return WarcReader(self.options["path"], schema, partition_bytes, self.options.get("pushDown") == "true")
+        switches = (self.options.get(name, "").lower() == "true" for name in ("pushDown", "ignoreCorruptFiles"))
+        return WarcReader(self.options["path"], schema, partition_bytes, *switches)
 
     def writer(self, schema: types.StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -114,10 +120,13 @@ class ByteRanges(api.InputPartition):
 class WarcReader(api.DataSourceReader):
     """Reads one archive, or all ``.warc`` and ``.warc.gz`` files below a folder."""
 
-    def __init__(self, path: str, schema: types.StructType, partition_bytes: int, push_down: bool = False):
+    def __init__(
+        self, path: str, schema: types.StructType, partition_bytes: int, push_down: bool = False, lenient: bool = False
+    ):
         if unknown := set(schema.names) - set(READABLE.names):
             raise ValueError(f"WARC records have no column {', '.join(sorted(unknown))}.")
         self._path, self._schema, self._partition_bytes, self._push_down = path, schema, partition_bytes, push_down
+        self._lenient = lenient
         self._tests: list[Callable[[Mapping[str, Any]], bool | None]] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
@@ -169,7 +178,9 @@ class WarcReader(api.DataSourceReader):
                     if all(test(row) for test in self._tests):
                         yield {**row, **_block_columns(record, wants_body)} if wants_block else row
             except MalformedArchive as error:
-                raise MalformedArchive(f"{path}: {error}") from error
+                if not self._lenient:
+                    raise MalformedArchive(f"{path}: {error}") from error
+                log.warning("Skipping the rest of this task's part of %s: %s", path, error)
 
 
 @dataclass

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm import http_bodies, queries, warc, warc_records, warc_source
 from tests.llm.support import plan_of, prose, table
-from tests.support.frames import assert_same_rows, frame, records
+from tests.support.frames import assert_same_rows, frame, records, settings
 
 PAGE_TYPES = {"page_id": "bigint", "url": "string", "html": "string"}
 
@@ -100,6 +100,17 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
         warc.read(spark, str(tmp_path)).collect()
 
 
+def test_a_cut_off_archive_gives_its_whole_records_only_on_request(spark, tmp_path):
+    whole = b"".join(map(gzip.compress, FOREIGN))
+    (tmp_path / "a.warc.gz").write_bytes(whole[:-20])
+    (tmp_path / "b.warc.gz").write_bytes(whole)
+    with pytest.raises(Exception, match="a.warc.gz: .* breaks off"):
+        warc.read(spark, str(tmp_path)).collect()
+    kinds = [("warcinfo",), ("request",), ("resource",), ("response",)]
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        assert_same_rows(warc.read(spark, str(tmp_path)).select("record_type"), kinds[:-1] + kinds)
+
+
 def chunked(content, size=7):
     chunks = [*(content[at : at + size] for at in range(0, len(content), size)), b""]
     return b"".join(b"%X;note\r\n%s\r\n" % (len(chunk), chunk) for chunk in chunks)
