@@ -22,6 +22,7 @@ from cohortmill.llm.selection import possible_matches
 from cohortmill.llm.tasks import Columns, map_batches, map_groups, materialize_summary, runs
 from cohortmill.operators.joins import lookup
 from cohortmill.operators.rows import union_all
+from cohortmill.schema import ddl
 from cohortmill.sources.scratch import materialize
 
 
@@ -46,10 +47,14 @@ class Splitter(Protocol):
 
 @dataclass(frozen=True)
 class Candidates:
-    """``stars``, and for each run the most splits that one of its members can have undergone."""
+    """``stars``, and for each run the most splits that one of its members can have undergone.
+
+    ``settled`` has the members, without their payloads, in the buckets where their search ended.
+    """
 
     stars: DataFrame
     depths: Counter[int]
+    settled: DataFrame
 
 
 def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidates:
@@ -57,12 +62,13 @@ def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidat
 
     ``members`` (``run``, ``bucket``, ``id``, ``payload``) puts them into their first buckets. No task
     ever holds a large bucket: it is counted by partial sums, judged on a sample and split row by row.
+    Further columns of ``members`` are the splitter's own, and travel with them.
     """
-    small, stars, depths = [], [], Counter()
+    small, gathered, stars, depths = [], [], [], Counter()
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
         large = materialize_summary(sizes.where(F.col("size") > splitter.bucket_size))
-        small.append(lookup(members.select("bucket", "id"), large, ["bucket"], how="anti"))
+        small.append(lookup(members.drop("payload"), large, ["bucket"], how="anti"))
         if large.isEmpty():
             break
         plans = materialize_summary(_plans(lookup(members, large, ["bucket"], how="inner"), splitter))
@@ -75,10 +81,12 @@ def search(items: DataFrame, members: DataFrame, splitter: Splitter) -> Candidat
             measured = materialize(_measured(lookup(members, alike, ["bucket"], how="inner"), splitter))
             # By the triangle inequality, whatever resembles a member that leaves is within 2 of the pivot.
             stars.append(measured.where("distance <= 2").select("id", "leader"))
+            gathered.append(measured.where("distance <= 1").select(small[0].columns))
             children = children.unionByName(measured.where("distance > 1").drop("leader", "distance"))
         # Side by side, the copies of a payload in its many buckets compress to little more than one.
         members = materialize(children.sortWithinPartitions("id"))
-    return Candidates(union_all([_brute_force(items, union_all(small), splitter), *stars]), depths)
+    found = union_all([_brute_force(items, union_all(small), splitter), *stars])
+    return Candidates(found, depths, union_all([*small, *gathered]))
 
 
 def first_reachable(linked: np.ndarray) -> np.ndarray:
@@ -110,13 +118,14 @@ def _plans(crowded: DataFrame, splitter: Splitter) -> DataFrame:
 
 def _measured(members: DataFrame, splitter: Splitter) -> DataFrame:
     """Replace each member's ``pivot`` by its ``distance`` from it."""
+    types = dict(members.drop("pivot").dtypes)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, rows in runs(batches, ["bucket"]):
-            kept = {name: rows[name] for name in ("run", "bucket", "id", "payload", "leader")}
+            kept = {name: rows[name] for name in types}
             yield {**kept, "distance": splitter.distances(rows["pivot"][0].as_py(), rows["payload"])}
 
-    schema = "run int, bucket bigint, id bigint, payload binary, leader bigint, distance double"
+    schema = ddl(types | {"distance": "double"})
     return map_batches(members.sortWithinPartitions("bucket"), schema, measure).sortWithinPartitions("id")
 
 

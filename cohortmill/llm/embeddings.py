@@ -6,6 +6,9 @@ compared within the leaves of many trees, and the verified links are united into
 
 The trees are never stored. A node's directions follow from its name, and its medians from a sample of
 its own vectors, so a tree is as balanced at depth thirty as at its root.
+
+The closer a node's vectors lie, the likelier its split is to part a linked pair. Each vector therefore
+keeps account of the nodes that it has passed, and those in clusters go on through further trees.
 """
 
 import math
@@ -23,6 +26,7 @@ from xxhash import xxh3_128_digest
 from cohortmill.llm import candidates, links
 from cohortmill.llm.selection import hash_sample
 from cohortmill.llm.tasks import Columns, map_batches, runs, stacked
+from cohortmill.operators.rows import union_all
 from cohortmill.sources.scratch import materialize
 
 # The levels of a tree that one pass over the vectors descends.
@@ -31,6 +35,14 @@ _LEVELS = 5
 # The trees carry directions in half precision, with this much room for its rounding. Links are decided in double.
 _LEAF_SLACK = 2e-3
 
+# A node counts as being as tight as the closest tenth of the pairs among some of its vectors, so that a
+# cluster is not averaged away by the vectors around it.
+_CLOSE_SHARE = 0.1
+_SPREAD_SAMPLE = 96
+
+# About the cosine of those pairs where there is no cluster. It only sizes the first trees.
+_UNCLUSTERED_COSINE = 0.25
+
 _BRUTE_FORCE_ROWS = 1024
 _NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
@@ -48,9 +60,9 @@ def near_duplicates(
 
     Each vector gets a row: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     lowest id that links lead to, itself included) and ``kept`` (it is that one). No link is below the
-    threshold. The forest gets enough trees to find a pair right at the threshold with probability about
-    ``recall``. ``spill`` is the share of a node that enters both children. Medians are taken on about
-    ``sample_size`` vectors of a node, but every vector descends every tree.
+    threshold. Each vector descends trees until a partner right at the threshold would have met it with
+    probability about ``recall``, judging by the spread of the nodes on its way. ``spill`` is the share of a
+    node that enters both children. Medians are taken on about ``sample_size`` vectors of a node.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, nor
     do two of different lengths. Other columns are ignored, rows without an id are left out, and rows
@@ -62,9 +74,7 @@ def near_duplicates(
     measure = _ExactCosine(threshold, _precision(vectors), block_size)
     copies = links.Copies.of(measure.packed(vectors))
     directions = materialize(measure.directions(copies.originals))
-    trees = F.explode(F.sequence(F.lit(1), F.lit(forest.trees_wanted(directions.count(), recall))))
-    roots = directions.withColumn("run", trees).withColumn("bucket", F.xxhash64("run", F.length("payload")))
-    stars = materialize(candidates.search(directions, roots, forest).stars.distinct())
+    stars = materialize(forest.stars(directions, recall).distinct())
 
     items = copies.originals.select("id", "copies", "payload", F.length("payload").cast("bigint").alias("bytes"))
     classes = copies.classes(links.verify(stars, items, measure))
@@ -158,45 +168,68 @@ class _ExactCosine:
 
 @dataclass(frozen=True)
 class _Forest:
-    """The splits of the trees. A payload is a unit vector in half precision."""
+    """The splits of the trees. A payload is a unit vector in half precision.
+
+    A member's ``together`` is the chance that a partner at the threshold has followed it into its bucket.
+    """
 
     threshold: float
     spill: float
     bucket_size: int
     sample_size: int
 
-    def trees_wanted(self, vectors: int, recall: float) -> int:
-        """A split parts two vectors if their projections straddle the whole band that spills."""
-        normal = NormalDist()
-        distance = max(math.sqrt(2 - 2 * self.threshold), 0.01)
-        band = 2 * normal.inv_cdf(0.5 + self.spill / 2) / distance
-        parted = 2 * normal.pdf(0) * distance * (normal.pdf(band) - band * normal.cdf(-band))
-        missed = 1 - (1 - parted) ** self._depth(vectors)
-        return math.ceil(math.log(1 - recall) / math.log(missed)) if missed > 0 else 1
+    def stars(self, directions: DataFrame, recall: float) -> DataFrame:
+        """The candidates among the stored ``directions``, from as many trees as each needs for the ``recall``.
+
+        A pair has had its chance once either end has, so further trees hold only the vectors that fall short.
+        """
+        pending, vectors = directions.withColumn("missed", F.lit(1.0)), directions.count()
+        stars, grown, trees = [], 0, self._first_trees(vectors, recall)
+        first_rows = vectors * trees
+        while True:
+            run = F.explode(F.sequence(F.lit(grown + 1), F.lit(grown + trees))).alias("run")
+            roots = pending.select("id", "payload", run, F.lit(1).cast("float").alias("together"))
+            found = candidates.search(pending, roots.withColumn("bucket", F.xxhash64("run", F.length("payload"))), self)
+            stars.append(found.stars)
+            grown += trees
+
+            risks = found.settled.groupBy("id").agg((1 - F.avg("together")).alias("risk"))
+            judged = pending.join(risks.hint("merge"), "id").withColumn("missed", F.pow("risk", trees) * F.col("missed"))
+            pending = materialize(judged.where(F.col("missed") > 1 - recall))
+            wanted = F.ceil(F.log((1 - recall) / F.col("missed")) / F.log("risk"))
+            vectors, usual, most = pending.agg(F.count("*"), F.ceil(F.avg(wanted)), F.max(wanted)).first()
+            if not vectors:
+                return union_all(stars)
+            # Few vectors get trees to spare, which saves searches. Many are not all dragged through the neediest's.
+            trees = max(usual, min(2 * most, first_rows // vectors), 1) if self._depth(vectors) else 1
+            pending = pending.drop("risk")
 
     def plan(self, bucket: int, size: int, sample: pa.Array) -> bytes:
-        """For each node of the bucket's subtree, in level order, the two ends of the band that spills."""
-        bands = np.zeros((2 ** min(self._depth(size), _LEVELS) - 1, 2), np.float32)
-        projections = self._projections(bucket, sample, len(bands))
-        reached = [np.arange(len(sample))]
-        for node, values in enumerate(projections):
-            if len(reached[node]):
-                bands[node] = np.quantile(values[reached[node]], [0.5 - self.spill / 2, 0.5 + self.spill / 2])
-            reached += _children(reached[node], values, bands[node])
-        return bands.tobytes()
+        """For each node of the bucket's subtree, in level order: the ends of the band that spills, and ``_parted``."""
+        nodes = np.zeros((2 ** min(self._depth(size), _LEVELS) - 1, 3), np.float32)
+        units = stacked(sample, np.float16).astype(np.float32)
+        reached = [np.random.default_rng(0).permutation(len(sample))]
+        for node, values in enumerate(self._projections(bucket, sample, len(nodes))):
+            if len(rows := reached[node]):
+                nodes[node, :2] = np.quantile(values[rows], [0.5 - self.spill / 2, 0.5 + self.spill / 2])
+            nodes[node, 2] = self._parted(_close_cosine(units[rows[:_SPREAD_SAMPLE]]))
+            reached += _children(rows, values, nodes[node])
+        return nodes.tobytes()
 
     def split(self, members: DataFrame) -> DataFrame:
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for (bucket,), rows in runs(batches, ["bucket"]):
-                bands = np.frombuffer(rows["plan"][0].as_py(), np.float32).reshape(-1, 2)
-                reached = [np.arange(len(rows))]
-                for node, values in enumerate(self._projections(bucket, rows["payload"], len(bands))):
-                    reached += _children(reached[node], values, bands[node])
-                for leaf, chosen in enumerate(reached[len(bands) :]):
+                nodes = np.frombuffer(rows["plan"][0].as_py(), np.float32).reshape(-1, 3)
+                reached, chances = [np.arange(len(rows))], [np.float32(1)]
+                for node, values in enumerate(self._projections(bucket, rows["payload"], len(nodes))):
+                    reached += _children(reached[node], values, nodes[node])
+                    chances += [chances[node] - chances[node] * nodes[node, 2]] * 2
+                for leaf, (chosen, chance) in enumerate(zip(reached[len(nodes) :], chances[len(nodes) :])):
                     columns = {name: rows[name].take(chosen) for name in ("run", "bucket", "id", "payload")}
-                    yield {**columns, "leaf": np.full(len(chosen), leaf, np.int32)}
+                    together = rows["together"].to_numpy()[chosen] * chance
+                    yield {**columns, "together": together, "leaf": np.full(len(chosen), leaf, np.int32)}
 
-        schema = "run int, bucket bigint, id bigint, payload binary, leaf int"
+        schema = "run int, bucket bigint, id bigint, payload binary, together float, leaf int"
         descended = map_batches(members.sortWithinPartitions("bucket"), schema, descend)
         return descended.withColumn("bucket", F.xxhash64("bucket", "leaf")).drop("leaf")
 
@@ -208,6 +241,23 @@ class _Forest:
         offsets = stacked(payloads, np.float16).astype(np.float64) - np.frombuffer(pivot, np.float16)
         return np.linalg.norm(offsets, axis=1) / math.sqrt(2 - 2 * (self.threshold - 2 * _LEAF_SLACK))
 
+    def _first_trees(self, vectors: int, recall: float) -> int:
+        """The trees that reach the recall if there is no cluster."""
+        missed = 1 - (1 - self._parted(_UNCLUSTERED_COSINE)) ** self._depth(vectors)
+        return math.ceil(math.log(1 - recall) / math.log(missed)) if missed > 0 else 1
+
+    def _parted(self, cosine: float) -> float:
+        """The chance that a pair at the threshold straddles the band of a node whose vectors lie at this cosine.
+
+        Seen from the node's centre the pair spans an angle, whose cosine is the correlation of its two normal
+        projections. In a node that is tighter than the threshold they count as unrelated.
+        """
+        gap = max(1 - self.threshold, 5e-5)
+        angle = math.acos(1 - gap / max(1 - cosine, gap))
+        edge = NormalDist().inv_cdf(0.5 + self.spill / 2)
+        steps = angle * (np.arange(64) + 0.5) / 64
+        return angle / math.pi * float(np.exp(-(edge**2) / (1 - np.cos(steps))).mean())
+
     def _depth(self, vectors: int) -> int:
         """The levels that bring so many vectors down to leaves, with room for uneven splits."""
         if vectors <= self.bucket_size:
@@ -219,5 +269,11 @@ class _Forest:
         return np.random.default_rng(bucket % 2**64).standard_normal((nodes, units.shape[1])) @ units.T
 
 
+def _close_cosine(units: np.ndarray) -> float:
+    """The cosine that ``_CLOSE_SHARE`` of the pairs reach. Without a pair to go by, the worst is assumed."""
+    cosines = (units @ units.T)[np.tri(len(units), k=-1, dtype=bool)]
+    return float(np.quantile(cosines, 1 - _CLOSE_SHARE)) if len(cosines) else 1.0
+
+
 def _children(rows: np.ndarray, values: np.ndarray, band: np.ndarray) -> list[np.ndarray]:
     return [rows[values[rows] <= band[1]], rows[values[rows] > band[0]]]

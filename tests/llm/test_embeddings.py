@@ -46,6 +46,19 @@ def test_deep_trees_find_pairs_just_above_the_threshold_and_none_just_below(spar
     assert true.sum() == 2000 and (found <= true).all() and sum(found) >= 0.98 * true.sum()
 
 
+def test_the_defaults_find_pairs_just_above_the_threshold_inside_a_loose_cluster(spark):
+    chance = np.random.default_rng(4)
+    pairs, mutual = 3000, 0.75
+    base = units(chance.standard_normal((pairs, 63)))
+    offsets = np.vstack([base, turned(base, (0.901 - mutual) / (1 - mutual), chance)])
+    cluster = np.column_stack([np.full(2 * pairs, np.sqrt(mutual)), np.sqrt(1 - mutual) * offsets])
+    matrix = np.vstack([cluster, chance.standard_normal((4 * pairs, 64))]).astype("f4")
+    found = np.array([row["n_links"] for row in in_order(embeddings.near_duplicates(vectors(spark, matrix)), "vec_id")])
+    true = np.array([links for _, links, *_ in brute_force(matrix[: len(cluster)])])
+    assert (found[: len(cluster)] <= true).all() and not found[len(cluster) :].any()
+    assert found.sum() >= 0.995 * true.sum()
+
+
 def test_the_recall_of_a_thin_forest_is_measured_against_brute_force(spark):
     chance = np.random.default_rng(3)
     base = units(chance.standard_normal((500, 48)))

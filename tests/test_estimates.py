@@ -227,3 +227,14 @@ def test_the_model_decides_on_vague_dates_and_compound_slips(spark, model):
 
     assert persons(model) == [1, 2, 3, 4, 5, 5, 7, 7, 9, 9, 11, 11]
     assert persons(None) == [1, 2, 3, 4, 5, 6, 7, 7, 9, 10, 11, 12]
+
+
+def test_dateless_rows_find_each_other_when_the_first_is_a_namesake(spark, model):
+    # These two people are made up. The last row fits both, and must not make them one.
+    bare = {"nom": "Vornet", "prenom": "Ana", "annee": "2020", "ecole": "Nord"}
+    first = bare | {"nationalite": "Tumizie", "entreprise": "Acme", "projet": "Pont", "date_embauche": "1/9/2023"}
+    second = bare | {"nationalite": "Varonie", "entreprise": "Beta", "projet": "Tour", "date_embauche": "1/2/2019"}
+    later = second | {"annee": "2021", "projet": None}
+    rows = sheet(spark, [first, *[second] * 17, later, later, first, bare])
+    *found, last = (row.person_id for row in person_resolution.assign_persons(rows, model).orderBy("row_id").collect())
+    assert found == [1, *[2] * 19, 1] and last in (1, 2)
