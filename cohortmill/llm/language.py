@@ -9,18 +9,19 @@ Words are runs of letters and marks, in lower case.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.llm.tasks import Columns, map_batches, slices, with_text_columns
 from cohortmill.llm.words import Words, split_words, strings
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup, lookup_distinct
+from cohortmill.operators.rows import spare_name, union_all
 from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
 
@@ -32,34 +33,48 @@ _WORD = 0
 # A task sums its word counts, and hands them on, whenever it holds so many.
 _PENDING_COUNTS = 500_000
 
+_VERDICT = "lang_pred string, score double"
+
+# Unlike a sum of doubles, this does not depend on the order in which a shuffle delivers its rows.
+_SUMMED_GAIN = "double(sum(CAST(gain AS decimal(18, 14)))) AS gain"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Sparse log frequencies: ``table`` has ``size``, ``feature``, ``lang`` and ``gain``, sorted in that order.
 
     A gain is the log of how much likelier the feature is in that language than in one that lacks it.
+    ``languages`` are in code-point order, which also breaks ties.
+
+    A model too large to broadcast has all its entries in ``stored``, and only frequent words in ``table``.
     """
 
     table: pa.Table
-
-    @cached_property
-    def languages(self) -> list[str]:
-        """The learned languages in code-point order, which also breaks ties."""
-        return sorted(self.table["lang"].unique().to_pylist())
+    languages: list[str]
+    longest_gram: int
+    stored: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> Columns:
-        """``lang_pred`` and ``score`` of non-null texts."""
+        """``lang_pred`` and ``score`` of non-null texts, by a model that is all in ``table``."""
+        if self.stored is not None:
+            raise ValueError("This model is too large for one process. Apply it with identify().")
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = _words(texts)
-        gains = self._word_gains(strings(words.vocabulary))
-        sums = np.column_stack([np.bincount(words.rows, gain[words.codes], len(texts)) for gain in gains.T])
-        # The words of a text are far from independent, so certainty grows only with the root of their number.
-        evidence = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words.per_text, 1))[:, None]
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        sums = _text_sums(words, self._word_gains(strings(words.vocabulary)))
+        return _verdicts(self.languages, sums, words.per_text, _has_letter(texts))
+
+    def tally(self, texts: pa.Array) -> Columns:
+        """Each text's ``sums`` over the words in ``table``, and its other, ``rare`` words."""
+        words, frequent = _words(texts), self._index[0].get(_WORD, {})
+        numbers = np.array([frequent.get(word, -1) for word in strings(words.vocabulary)], np.int64)
+        known, is_rare = np.flatnonzero(numbers >= 0), (numbers < 0)[words.codes]
+        starts = np.searchsorted(words.rows[is_rare], np.arange(len(texts) + 1))
         return {
-            "lang_pred": np.where(has_letter, np.array(self.languages, object)[sums.argmax(axis=1)], UNDETERMINED),
-            "score": has_letter / np.exp(evidence).sum(axis=1),
+            "sums": _text_sums(words, self._summed_gains(numbers[known], known, len(numbers))).tolist(),
+            "rare": pa.ListArray.from_arrays(starts, words.vocabulary.take(words.codes[is_rare])),
+            "n_words": words.per_text,
+            "has_letter": _has_letter(texts),
         }
 
     def _word_gains(self, words: list[str]) -> np.ndarray:
@@ -100,9 +115,8 @@ def train(
 ) -> LanguageModel:
     """Count the words and n-grams of all rows that have a text and a label. Repeated rows count each time.
 
-    The model holds at most ``max_features`` entries, so it can be broadcast whatever the corpus. Each
-    language and feature size gets an equal share for its most frequent features; rarer words back off
-    like unseen ones.
+    The model keeps every feature. It is broadcast whole if it has at most ``max_features`` entries. A larger
+    one stays in scratch space, and only its frequent words are broadcast, which changes no result.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang")).dropna()
     partial_counts = map_batches(labelled, "lang string, feature string, count bigint", _count_words)
@@ -110,30 +124,109 @@ def train(
     words = dealt.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
 
     sized = words.withColumn("size", F.explode(F.sequence(F.lit(_WORD), F.lit(longest_gram))))
-    features = F.when(F.col("size") == _WORD, F.array("feature"))
-    for size in range(1, longest_gram + 1):
-        grams = F.regexp_extract_all(F.concat(F.lit(" "), "feature", F.lit(" ")), F.lit(f"(?=(.{{{size}}}))."))
-        features = features.when(F.col("size") == size, grams)
+    features = F.coalesce(*(F.when(F.col("size") == n, _features_of("feature", n)) for n in range(longest_gram + 1)))
     occurrences = sized.withColumn("feature", F.explode(features)).where("feature != ' '")
     counts = materialize(occurrences.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count")))
 
-    shares = counts.select("lang").distinct().count() * (longest_gram + 1)
-    kept = _most_frequent(counts, max_features // max(shares, 1)).toArrow()
-    unseen = math.log(0.5 / (pc.max(kept["total"]).as_py() or 1))
-    gain = np.log(kept["count"].to_numpy() / kept["total"].to_numpy()) - unseen
-    order = ["size", "feature", "lang"]
-    table = kept.select(order).append_column("gain", pa.array(gain))
-    return LanguageModel(table.sort_by([(name, "ascending") for name in order]))
+    by_share = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"), F.count("*").alias("entries"))
+    totals = materialize(by_share)
+    languages, largest, entries = totals.agg(F.collect_set("lang"), F.max("total"), F.sum("entries")).first()
+    gain = F.log(F.col("count") / F.col("total")) - math.log(0.5 / (largest or 1))
+    gains = counts.join(F.broadcast(totals), ["lang", "size"]).withColumn("gain", gain)
+
+    fits, order = (entries or 0) <= max_features, ["size", "feature", "lang"]
+    sent = gains if fits else _frequent_words(gains, max_features // (longest_gram + 1))
+    table = sent.select(*order, "gain").toArrow().sort_by([(name, "ascending") for name in order])
+    return LanguageModel(table, sorted(languages), longest_gram, None if fits else gains.select(*order, "gain"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its confidence ``score`` from 0 to 1 to every row, replacing columns of these names.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    learned no language. Of languages that tie, the first in code-point order wins. There is no shuffle.
+    learned no language. Of languages that tie, the first in code-point order wins.
+
+    A model that is broadcast whole needs no shuffle. With a larger one the rare words are scored by joins,
+    and ``docs`` is read more than once, so it should be stored or cheap to compute.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(model.table))
-    return with_text_columns(docs, text, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
+    if model.stored is None:
+        return with_text_columns(docs, text, _VERDICT, lambda texts: shared.value.predict(texts))
+
+    digest = F.unhex(F.sha2(F.ifnull(text, F.lit("")), 256))
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"))
+    schema = "sums array<double>, rare array<string>, n_words bigint, has_letter boolean"
+    tallied = with_text_columns(texts, "text", schema, lambda batch: shared.value.tally(batch))
+    tallies = materialize(tallied.drop("text").withColumn("id", F.monotonically_increasing_id()))
+
+    key, verdict = spare_name(docs, "_digest"), spare_name(docs, "_verdict")
+    verdicts = _completed(tallies, model).groupBy("digest").agg(F.first(F.struct("lang_pred", "score")))
+    judged = lookup(docs.withColumn(key, digest), materialize(verdicts.toDF(key, verdict)), [key])
+    return judged.withColumns({name: F.col(verdict)[name] for name in ("lang_pred", "score")}).drop(key, verdict)
+
+
+def _completed(tallies: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``digest`` and the verdict of each tally, once its rare words have been added."""
+    languages, rare = model.languages, tallies.select("id", F.explode("rare").alias("word"))
+    scored = lookup(rare, _stored_gains(rare.select("word").distinct(), model), ["word"], how="inner")
+    sums = scored.select("id", F.inline("gains")).groupBy("id", "lang").agg(F.expr(_SUMMED_GAIN))
+    added = sums.groupBy("id").agg(F.expr("map_from_entries(collect_list((lang, gain))) AS added"))
+    names = F.lit(languages)
+    whole = F.zip_with("sums", names, lambda own, name: own + F.zeroifnull(F.try_element_at("added", name)))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            matrix = batch["sums"].flatten().to_numpy().reshape(-1, len(languages))
+            verdicts = _verdicts(languages, matrix, batch["n_words"].to_numpy(), batch["has_letter"])
+            yield {"digest": batch["digest"], **verdicts}
+
+    completed = lookup_distinct(tallies.drop("rare"), added, ["id"]).withColumn("sums", whole)
+    return map_batches(completed.drop("id", "added"), f"digest binary, {_VERDICT}", judge)
+
+
+def _stored_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each distinct ``word``: its own, or else the mean of its longest known n-grams."""
+    scored = []
+    for size in (_WORD, *range(model.longest_gram, 0, -1)):
+        words = materialize(words)
+        if scored and words.isEmpty():
+            break
+        entries = model.stored.where(F.col("size") == size)
+        features = entries.groupBy("feature").agg(F.expr("collect_list((lang, gain)) AS gains"))
+        parts = words.withColumn("feature", F.explode(_features_of("word", size)))
+        if size == _WORD:
+            found = lookup_distinct(parts, features, ["feature"], how="inner").drop("feature")
+        else:
+            found = _mean_gains(lookup(parts, features, ["feature"], how="inner"))
+        scored.append(materialize(found))
+        words = lookup_distinct(words, scored[-1], ["word"], how="anti")
+    return union_all(scored)
+
+
+def _mean_gains(grams: DataFrame) -> DataFrame:
+    """Each ``word`` with the mean ``gains`` of its rows."""
+    entries = grams.select("word", F.posexplode("gains")).select("word", "pos", "col.*")
+    sums = entries.groupBy("word", "lang").agg(F.expr(_SUMMED_GAIN), F.expr("count_if(pos = 0) AS grams"))
+    words = sums.groupBy("word").agg(F.expr("collect_list((lang, gain)) AS sums"), F.sum("grams").alias("grams"))
+    return words.selectExpr("word", "transform(sums, own -> (own.lang AS lang, own.gain / grams AS gain)) AS gains")
+
+
+def _text_sums(words: Words, gains: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(words.rows, gain[words.codes], len(words.per_text)) for gain in gains.T])
+
+
+def _verdicts(languages: list[str], sums: np.ndarray, n_words: np.ndarray, has_letter: pa.Array) -> Columns:
+    # The words of a text are far from independent, so certainty grows only with the root of their number.
+    evidence = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None]
+    is_text = has_letter.to_numpy(zero_copy_only=False)
+    return {
+        "lang_pred": np.where(is_text, np.array(languages, object)[sums.argmax(axis=1)], UNDETERMINED),
+        "score": is_text / np.exp(evidence).sum(axis=1),
+    }
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -147,6 +240,12 @@ def _features(word: str, size: int) -> list[str]:
     return [padded[start : start + size] for start in range(len(padded) - size + 1)]
 
 
+def _features_of(word: str, size: int) -> Column:
+    if size == _WORD:
+        return F.array(word)
+    return F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit(f"(?=(.{{{size}}}))."))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     pending = []
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -168,15 +267,14 @@ def _summed(counts: list[pa.Table]) -> Columns:
     return {name.removesuffix("_sum"): sums[name].combine_chunks() for name in sums.column_names}
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` features of each language and size, with the ``total`` count of all.
+def _frequent_words(gains: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` entries: those of the most frequent words, each in all the languages that know it.
 
-    The cut is found on a histogram of the counts, so no task sorts a language's whole vocabulary.
+    The boundary is found on a histogram of the counts, so no task sorts the whole vocabulary.
     """
-    share = Window.partitionBy("lang", "size")
-    histogram = counts.groupBy("lang", "size", "count").agg(F.count("*").alias("features"))
-    ranked = histogram.withColumn("rank", F.sum("features").over(share.orderBy(F.desc("count"))))
-    cuts = ranked.groupBy("lang", "size").agg(
-        F.min(F.when(F.col("rank") <= limit, F.col("count"))).alias("least"), F.expr("sum(count * features) AS total")
-    )
-    return lookup(counts, materialize(cuts), ["lang", "size"]).where("count >= least").drop("least")
+    entries = gains.where(F.col("size") == _WORD)
+    words = materialize(entries.groupBy("feature").agg(F.sum("count").alias("uses"), F.count("*").alias("entries")))
+    histogram = words.groupBy("uses").agg(F.sum("entries").alias("entries"))
+    ranked = histogram.withColumn("rank", F.sum("entries").over(Window.orderBy(F.desc("uses"))))
+    least = ranked.where(F.col("rank") <= limit).agg(F.min("uses")).first()[0]
+    return lookup_distinct(entries, words.where(F.col("uses") >= F.lit(least)), ["feature"], how="semi")

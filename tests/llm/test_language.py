@@ -80,6 +80,18 @@ def test_the_model_is_bounded_and_still_tells_the_languages_apart(spark):
     assert [row["lang_pred"] for row in in_order(language.identify(docs, small))] == list(SYLLABLES)
 
 
+@pytest.mark.parametrize("max_features", [0, 100])
+def test_a_model_too_large_to_broadcast_still_scores_by_every_feature(spark, no_broadcast, max_features):
+    large = language.train(labelled(spark, LABELLED), max_features=max_features)
+    texts = sorted({word for text, _ in LABELLED for word in text.split()})
+    texts += [LABELLED[0][0], "lo zé zé", "lomilomilomi ka lomilomilomi", "шошошошошошо", "qéq", "𐐨", "rq", "rq", "qqq"]
+    docs = documents(spark, [*texts, None, "", "12 ?!"]).withColumns(dict.fromkeys(["score", "_digest"], F.lit("own")))
+    rows = in_order(language.identify(docs, large))
+    for row, expected in zip(rows, [*map(brute_force, texts), *[("und", 0)] * 3], strict=True):
+        assert (row["lang_pred"], row["score"], row["_digest"]) == pytest.approx((*expected, "own"))
+    assert len(large.table) <= max_features
+
+
 def test_empty_tables(spark, model):
     untrained = language.train(labelled(spark, []))
     assert_same_rows(language.identify(documents(spark, ["ka"]), untrained), [(0, "ka", "und", 0.0)])
