@@ -8,21 +8,26 @@ Words are compared with A to Z in lower case. All ASCII characters but letters a
 
 import math
 import re
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.selection import possible_matches, without_keys
 from cohortmill.llm.suffix_automaton import ROOT, SuffixAutomaton
-from cohortmill.llm.tasks import Columns, with_text_columns
-from cohortmill.llm.window_filter import WindowFilter
+from cohortmill.llm.tasks import Columns, map_batches, runs, slices, with_text_columns
+from cohortmill.llm.window_filter import filter_of
 from cohortmill.llm.words import Words, split_words, strings
+from cohortmill.operators.joins import fan_out
 from cohortmill.operators.rows import spare_name, union_all
+from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,6 +35,9 @@ _SEPARATORS_BESIDES_SPACE = r"[\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, longest_match bigint, spans {_SPANS}, item_ids array<string>"
 
+# A task reads about so many times a shard's size in texts, which repays building its automaton.
+_VISITS_PER_SHARD_SIZE = 16
+
 
 class _ItemIndex:
     """Test items in a form that is small to send. Each worker builds the automaton when it first needs it."""
@@ -107,27 +115,11 @@ def find(docs: DataFrame, items: DataFrame, window: int = 10, shard_bytes: int =
     one row. A null text has no words, an item without words matches nothing, and an item without an id
     hits but is not listed.
 
-    An automaton holds a shard of about ``shard_bytes`` of items. The first reads all documents. If there
-    are more, one further pass sends each document to just those shards that it may hit, so the corpus
-    is read at most twice however large the benchmark is. Only the findings are shuffled.
+    An automaton holds a shard of about ``shard_bytes`` of items. A single shard is broadcast, and only the
+    findings are shuffled. If there are more, each document is sent to just those shards that it may hit, and
+    tasks build their automata. The corpus is read at most twice however large the benchmark is.
     """
-    tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
-    item_bytes = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(item_bytes / shard_bytes), 1)
-    tests = tests.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-
-    findings = _findings(texts, _ItemIndex(*_shard(tests, 0), window))
-    if shards > 1:
-        later = _routed_findings(texts, materialize(tests), range(1, shards), WindowFilter(window, item_bytes))
-        findings = findings.union(later.where("longest_match > 0"))
-    merged = findings.groupBy("doc_id", "text_hash").agg(
-        F.max("n_words").alias("n_words"),
-        _joined(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.max("longest_match").alias("longest_match"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start)"))
+    return _merged_findings(docs, _searcher(items, window, shard_bytes))
 
 
 def remove(
@@ -139,8 +131,8 @@ def remove(
     of the others is searched again, since a cut can bring two halves of an item together. Documents
     without a hit, null and empty ones included, stay unchanged, and repeated rows stay repeated.
     """
-    finished, hit = [], spare_name(docs, "_hit")
-    while not (hits := materialize(find(docs, items, window, shard_bytes).where("n_hit > 0"))).isEmpty():
+    finished, hit, search = [], spare_name(docs, "_hit"), _searcher(items, window, shard_bytes)
+    while not (hits := materialize(_merged_findings(docs, search).where("n_hit > 0"))).isEmpty():
         finished.append(without_keys(docs, hits, "doc_id", text_hash=F.xxhash64("text")))
         light = hits.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
         cuts = light.select(F.struct("doc_id", "text_hash", "spans").alias(hit)).hint("shuffle_hash")
@@ -154,32 +146,75 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), _SEPARATORS_BESIDES_SPACE)
 
 
-def _shard(tests: DataFrame, shard: int) -> tuple[list[str | None], Words]:
-    """The ids and the words of one shard's items."""
-    items = tests.where(F.col("shard") == shard).toArrow()
-    return items["item_id"].to_pylist(), _words(items["text"].combine_chunks())
+def _index(items: pa.Table, window: int) -> _ItemIndex:
+    return _ItemIndex(items["item_id"].to_pylist(), _words(items["text"].combine_chunks()), window)
+
+
+def _searcher(items: DataFrame, window: int, shard_bytes: int) -> Callable[[DataFrame], DataFrame]:
+    """Prepare the items once for any number of searches. A search gives each text one or more rows of findings."""
+    spark = items.sparkSession
+    broadcast = spark.sparkContext.broadcast
+    tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
+    item_bytes = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if item_bytes <= shard_bytes:
+        return partial(_findings, index=broadcast(_index(tests.toArrow(), window)))
+
+    shard = F.pmod(F.xxhash64("item_id", "text"), math.ceil(item_bytes / shard_bytes)).cast("int")
+    dealt = tests.withColumn("shard", shard).repartition(shuffle_partitions(spark), "shard")
+    sharded = materialize(dealt.sortWithinPartitions("shard"))
+    router = broadcast(filter_of(sharded, _words, window, item_bytes))
+    # An index without items counts the words, also of the texts that visit no shard.
+    blank = broadcast(_index(tests.limit(0).toArrow(), window))
+    return lambda texts: _findings(texts, blank).union(_routed_findings(texts, sharded, router, shard_bytes))
+
+
+def _merged_findings(docs: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    findings = search(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
+    merged = findings.groupBy("doc_id", "text_hash").agg(
+        F.max("n_words").alias("n_words"),
+        _joined(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.max("longest_match").alias("longest_match"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
+    return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start)"))
+
 
+def _findings(texts: DataFrame, index: Broadcast) -> DataFrame:
+    return with_text_columns(texts, "text", _FINDINGS, lambda batch: index.value.search(batch)).drop("text")
 
-def _findings(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
-    return with_text_columns(texts, "text", _FINDINGS, lambda batch: shared.value.search(batch)).drop("text")
 
+def _routed_findings(texts: DataFrame, tests: DataFrame, router: Broadcast, shard_bytes: int) -> DataFrame:
+    """What each shard finds in the texts that ``router`` sends to it.
 
-def _routed_findings(texts: DataFrame, tests: DataFrame, shards: range, router: WindowFilter) -> DataFrame:
-    """What each of the ``shards`` finds in the texts that ``router`` sends to it."""
-    for shard in shards:
-        router.add(shard, _shard(tests, shard)[1])
-    shared = texts.sparkSession.sparkContext.broadcast(router)
+    The visitors of a popular shard are salted into parts, and each part gets a copy of the items. These sort
+    first, so a task holds one automaton at a time and streams the visitors through it.
+    """
+    window, keys = router.value.window, ["shard", "salt", "is_visit"]
 
     def route(batch: pa.Array) -> Columns:
-        return {"shard": shared.value.shards_of(_words(batch))}
+        return {"shard": router.value.shards_of(_words(batch))}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (*_, is_visit), parts in groupby(runs(batches, keys), itemgetter(0)):
+            if not is_visit:
+                index = _index(pa.Table.from_batches([rows for _, rows in parts]), window)
+                continue
+            for visit in (rows[part] for _, rows in parts for part in slices(rows["text"])):
+                yield {"doc_id": visit["doc_id"], "text_hash": visit["text_hash"], **index.search(visit["text"])}
 
     routed = with_text_columns(texts, "text", "shard array<int>", route).withColumn("shard", F.explode("shard"))
-    # In this order, Parquet's statistics let each shard skip the visitors of the others.
-    visits = materialize(routed.sortWithinPartitions("shard"))
-    indexes = (_ItemIndex(*_shard(tests, shard), router.window) for shard in shards)
-    visitors = (visits.where(F.col("shard") == shard).drop("shard") for shard in shards)
-    return union_all(map(_findings, visitors, indexes))
+    visits = materialize(routed.withColumn("bytes", F.octet_length("text")))
+    loads = visits.groupBy("shard").agg(F.ceil(F.sum("bytes") / (_VISITS_PER_SHARD_SIZE * shard_bytes)).alias("parts"))
+    salt = F.pmod(F.xxhash64("doc_id", "text_hash"), F.col("parts"))
+    salted = visits.join(F.broadcast(loads), "shard").withColumn("salt", salt).drop("bytes", "parts")
+    tasks = shuffle_partitions(texts.sparkSession)
+    copies = fan_out(tests, materialize(salted.select("shard", "salt").distinct()), ["shard"])
+    both = salted.withColumn("is_visit", F.lit(1)).unionByName(
+        copies.withColumn("is_visit", F.lit(0)), allowMissingColumns=True
+    )
+    dealt = both.repartition(tasks, "shard", "salt").sortWithinPartitions(*keys)
+    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {_FINDINGS}"
+    return map_batches(dealt, schema, search).where("longest_match > 0")
 
 
 def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:

@@ -5,11 +5,18 @@ of words fail the first test, so only a few are tried with every shard. An overf
 needlessly, but it never leaves one out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortmill.llm.tasks import Columns, map_batches, runs, slices, stacked
 from cohortmill.llm.words import Words, distinct, run_hashes
+from cohortmill.sources.scratch import materialize
 
 _PROBES = np.random.PCG64(1).random_raw(6) | np.uint64(1)
 _BITS_PER_ITEM_BYTE = 16
@@ -17,6 +24,10 @@ _BITS_PER_ITEM_BYTE = 16
 # The filter has at most 2^30 bits, which are 128 MB.
 _MOST_ADDRESS_BITS = 30
 
+# Tasks exchange their filters in blocks, so that none has to take in several whole ones.
+_BLOCK_BYTES = 1 << 18
+_BLOCKS = "start int, bits binary, sizes array<int>"
+
 
 class WindowFilter:
     """Windows of ``window`` words, and whole items that are shorter, out of about ``item_bytes`` of text."""
@@ -26,12 +37,12 @@ class WindowFilter:
         self.address_bits = min((max(item_bytes, 1) * _BITS_PER_ITEM_BYTE).bit_length(), _MOST_ADDRESS_BITS)
         self.bits = np.zeros(1 << (self.address_bits - 3), np.uint8)
         self.sizes: set[int] = set()
-        self.shards: list[int] = []
+        self.shards: set[int] = set()
 
     def add(self, shard: int, items: Words) -> None:
-        """Enter all windows of one shard."""
+        """Enter all windows of some items of one shard."""
         sizes, left = np.minimum(items.per_text, self.window)[items.rows], items.left()
-        self.shards.append(shard)
+        self.shards.add(shard)
         self.sizes.update(distinct(sizes).tolist())
         for size, hashes in self._runs(items):
             windows = hashes[(sizes == size) & (left >= size)]
@@ -48,7 +59,7 @@ class WindowFilter:
             suspects.append(hashes[places])
         rows, suspects = np.concatenate(rows), np.concatenate(suspects)
         found = [[] for _ in texts.per_text]
-        for shard in self.shards:
+        for shard in sorted(self.shards):
             for row in distinct(rows[self._held(_in_shard(suspects, shard))]).tolist():
                 found[row].append(shard)
         return found
@@ -69,5 +80,35 @@ class WindowFilter:
         return place >> 3, (1 << (place & 7)).astype(np.uint8)
 
 
+def filter_of(items: DataFrame, split: Callable[[pa.Array], Words], window: int, item_bytes: int) -> WindowFilter:
+    """The filter of the stored ``items`` (``shard``, ``text``). Tasks fill it, and only its bits are collected."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        own = WindowFilter(window, item_bytes)
+        for (shard,), rows in runs(batches, ["shard"]):
+            for part in slices(rows["text"]):
+                own.add(shard, split(rows["text"][part]))
+        for start in range(0, len(own.bits), _BLOCK_BYTES):
+            if (bits := own.bits[start : start + _BLOCK_BYTES]).any():
+                yield {"start": [start], "bits": [bits.tobytes()], "sizes": [list(own.sizes)]}
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (start,), parts in groupby(runs(batches, ["start"]), itemgetter(0)):
+            bits, sizes = np.uint8(0), set()
+            for _, rows in parts:
+                bits = bits | np.bitwise_or.reduce(stacked(rows["bits"], np.uint8))
+                sizes.update(rows["sizes"].flatten().to_pylist())
+            yield {"start": [start], "bits": [bits.tobytes()], "sizes": [list(sizes)]}
+
+    filled = map_batches(items.select("shard", "text"), _BLOCKS, fill)
+    blocks = materialize(map_batches(filled.repartition("start").sortWithinPartitions("start"), _BLOCKS, unite))
+    whole = WindowFilter(window, item_bytes)
+    whole.shards.update(items.agg(F.collect_set("shard")).first()[0])
+    for start, bits, sizes in blocks.toLocalIterator():
+        whole.bits[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
+        whole.sizes.update(sizes)
+    return whole
+
+
 def _in_shard(hashes: np.ndarray, shard: int) -> np.ndarray:
     return hashes + np.uint64(shard + 1)

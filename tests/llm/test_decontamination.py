@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm import decontamination, queries
 from cohortmill.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.support import DOCUMENT_TYPES, documents, in_order, prose, table
+from tests.llm.support import DOCUMENT_TYPES, documents, in_order, plan_of, prose, table
 from tests.support.frames import assert_same_rows, frame
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -118,6 +118,43 @@ def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
     assert rows_read.value == 2 * len(texts)
 
 
+def test_several_shards_are_never_collected_and_do_not_grow_the_plan(spark, no_broadcast, monkeypatch):
+    items = [(n, prose(n, 20)) for n in range(24)]
+    texts = [f"{prose(100 + n, 50)} {text}" for n, (_, text) in enumerate([*items, *[items[0]] * 200])]
+    docs, collected, steps = documents(spark, texts), [], set()
+    to_arrow = type(docs).toArrow
+
+    def recorded(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    for shards in (3, 12):
+        with monkeypatch.context() as patch:
+            patch.setattr(type(docs), "toArrow", recorded)
+            shard_bytes = sum(len(text) for _, text in items) // shards
+            found = decontamination.find(docs, benchmark(spark, items), 10, shard_bytes)
+        assert not any(map(len, collected))
+        steps.add(len(re.findall("ArrowEvalPython|MapInArrow", plan_of(found))))
+        rows = [(row["n_words"], row["n_hit"], row["item_ids"]) for row in in_order(found)]
+        assert rows == list(brute_force(texts, items))
+    assert len(steps) == 1
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 8])
+def test_repeated_cuts_do_not_read_the_items_again(spark, shard_bytes):
+    items, rows_read = benchmark(spark, [(1, "red fox"), (2, "blue jay")]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, ["a b c red blue jay fox d e f"])
+    cleaned = decontamination.remove(docs, items.mapInArrow(counted, items.schema), shard_bytes=shard_bytes)
+    assert_same_rows(cleaned, [(0, "a b c  d e f")])
+    assert rows_read.value == 2 * items.count()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a b"])
     assert_same_rows(decontamination.remove(docs, benchmark(spark, [])), docs)
