@@ -19,7 +19,6 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from posixpath import basename
 from typing import Any
 from uuid import uuid4
 
@@ -133,16 +132,14 @@ class Load(Snapshot):
     def append_batch(self, name: str, rows: DataFrame, fan_in: int = 16) -> DataFrame:
         """``append`` for a table that grows by many small loads.
 
-        Whenever the newest ``fan_in`` folders have been merged equally often, they merge into one. So both the
-        table's folders and the rewrites of a row grow only with the logarithm of the number of batches.
+        Once the table has ``fan_in`` folders, one job reads them all and rewrites them as one.
         """
         if fan_in < 2:
             raise ValueError("A merge takes at least two folders.")
         added = self.append(name, rows)
-        while len(newest := self.folders[name][-fan_in:]) == fan_in and len(set(map(basename, newest))) == 1:
-            merged = f"{self.folder}/{basename(newest[0])}-merged"
-            self.spark.read.schema(self.schemas[name]).parquet(*newest).write.parquet(merged)
-            self.folders[name] = [*self.folders[name][:-fan_in], merged]
+        if len(self.folders[name]) >= fan_in:
+            self.read(name).write.parquet(rewritten := f"{self.folder}/rewritten/{name}")
+            self.folders[name] = [rewritten]
         return added
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:

@@ -269,12 +269,22 @@ def test_appended_batches_merge_into_few_folders_and_earlier_readers_keep_their_
     for batch in range(1, 6):
         with store.load() as load:
             assert_same_rows(load.append_batch("log", spark.range(batch, batch + 1, 1, 1), fan_in=2), [(batch,)])
-        assert len(store.snapshot().folders["log"]) == batch.bit_count()
+        assert len(store.snapshot().folders["log"]) == 1
         editions.append(store.read("log"))
     for batches, edition in enumerate(editions, 1):
         assert_same_rows(edition, [(n + 1,) for n in range(batches)])
 
 
+def test_piled_up_folders_are_all_rewritten_as_one(spark, store):
+    folders = []
+    for batch in range(6):
+        with store.load() as load:
+            load.append_batch("log", spark.range(batch, batch + 1, 1, 1), fan_in=3)
+        folders.append(len(store.snapshot().folders["log"]))
+    assert folders == [1, 2, 1, 2, 1, 2]
+    assert_same_rows(store.read("log"), [(batch,) for batch in range(6)])
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
