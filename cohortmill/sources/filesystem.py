@@ -73,10 +73,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str, start: int = 0, most: int | None = None) -> bytes:
+    """The content of a small file, or at ``most`` so many bytes from ``start`` of any file."""
     files, location = _open(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        stream.seek(start)
+        return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
     finally:
         stream.close()
 
