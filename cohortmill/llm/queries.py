@@ -6,13 +6,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.llm import bpe, decontamination, embeddings, jaccard, language, licences, toxicity, urls, warc
+from cohortmill.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    licences,
+    pii,
+    toxicity,
+    urls,
+    warc,
+)
 from cohortmill.operators.rows import spare_name
 from cohortmill.operators.sizing import spread
 from cohortmill.sources.scratch import scratch_folder
 from cohortmill.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 URL_RULES = (
     urls.Rule(urls.BLOCK, "net", "/"),
@@ -94,6 +107,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a checksum of those of the base kinds."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.find(docs, pii.train(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how usual those links are in the corpus.
+
+    ``tokenizer_dir`` holds the ``ALIGNED_FILES``; by default it is ``$TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or _tokenizer_dir()
+    tokenizers = alignment.load_tokenizers(spark, *(f"{folder}/{name}" for name in ALIGNED_FILES))
+    checksum = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    scores = alignment.index(documents(spark, data_dir), tokenizers, keep={"groups_sha256": checksum}).scores()
+    return scores.select("doc_id", *alignment.SIZES, "n_best", "count_sum", "groups_sha256")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, shared among all cores."""
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
@@ -104,7 +147,7 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     ``tokenizer`` is the path of a tokenizer's JSON file, by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``.
     """
-    path = tokenizer or f"file:{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
+    path = tokenizer or f"{_tokenizer_dir()}/{TOKENIZER_FILE}"
     digests = {
         "n_tokens": F.expr("octet_length(tokens) DIV 4"),
         "ids_sha256": F.sha2("tokens", 256),
@@ -115,5 +158,9 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return converted.withColumns(digests).drop("decoded").withColumnRenamed(aside, "decoded")
 
 
+def _tokenizer_dir() -> str:
+    return f"file:{Path(os.environ['TOKENIZER_DIR']).absolute()}"
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

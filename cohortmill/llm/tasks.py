@@ -28,10 +28,10 @@ _PARTITIONS_PER_SUMMARY_FILE = 8
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Ranges of texts or lists that hold about a megabyte each. A longer value is never cut."""
+def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of texts or lists that hold about ``size`` bytes or items each. A longer value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+    filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
