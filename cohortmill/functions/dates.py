@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortmill.functions.cells import cell_text, cell_value, holds
+
 # Accepted layouts in order of preference: day-first wins over month-first.
 DATE_LAYOUTS = ("Y-M-D", "D/M/Y", "D-M-Y", "M/D/Y", "Y/M/D", "Y-M-D h:m:s", "D.M.Y", "YYYYMMDD", "D Month Y")
 
@@ -29,13 +31,15 @@ _SYMBOLS = {
 def lenient_date(value: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The date by the first layout that fits the whole stripped text, else null.
 
+    A cell that holds a date or an instant gives its day, and a whole number is read like its digits.
+
     One pattern covers all layouts and rewrites the text as year-month-day. Trying them in turn with
     ``try_to_date`` would raise and catch a JVM exception for every layout that does not fit.
     """
-    text = value.cast("string")
+    text = cell_text(value)
     in_digits = [layout for layout in layouts if "Month" not in layout]
     in_words = [layout for layout in layouts if "Month" in layout]
-    readings = []
+    readings = [F.when(holds(value, "date"), cell_value(value, "date"))]
     if in_digits:
         readings.append(_year_month_day(text, in_digits).try_cast("date"))
     if in_words:

@@ -1,8 +1,9 @@
-"""Reading flags and whole numbers from text, and writing flags back."""
+"""Reading flags and whole numbers from text or typed cells, and writing flags back."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortmill.functions.cells import cell_value, holds
 from cohortmill.functions.text import strip
 
 # Spellings of yes and no in English, French and tick marks. The last one is a multiplication sign.
@@ -11,11 +12,15 @@ NO_WORDS = ("false", "f", "no", "n", "unpublished", "faux", "non", "non publié"
 
 
 def lenient_boolean(value: Column) -> Column:
-    """A flag from a word, a tick mark, ``1`` or ``0``. Any other text is null."""
+    """A flag from a word, a tick mark, ``1`` or ``0``. Any other text is null.
+
+    A cell that holds a number follows ``number_to_boolean``, so the number 2 is true where the text ``2`` is null.
+    """
     word = F.lower(strip(value.cast("string")))
     says_yes = word.rlike(rf"\A(?:1(?:\.0+)?|{'|'.join(YES_WORDS)})\z")
     says_no = word.rlike(rf"\A(?:0(?:\.0+)?|{'|'.join(NO_WORDS)})\z")
-    return F.when(says_yes, True).when(says_no, False)
+    by_number = number_to_boolean(cell_value(value, "double"))
+    return F.when(holds(value, "number"), by_number).when(says_yes, True).when(says_no, False)
 
 
 def number_to_boolean(value: Column) -> Column:
@@ -36,7 +41,7 @@ def boolean_label(flag: Column, missing: str | None = "NULL") -> Column:
 
 
 def lenient_integer(value: Column) -> Column:
-    """The value of a decimal number that is whole and fits 32 bits (``2020.0``), else null.
+    """The value of a decimal number that is whole and fits 32 bits (``2020.0``), in a text or number cell.
 
     The rare hard case runs inside ``transform``, which strips the text once for its many uses. It
     also makes Spark compile the surrounding projection as small methods: fused into a single one, a

@@ -4,10 +4,11 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortmill.functions.dates import strict_date
 from cohortmill.sources import xlsx
 from cohortmill.sources.deliveries import FILE_KEY
 
@@ -27,7 +28,7 @@ _DECODED = pa.schema(
         "missing_headers": pa.string(),
         "sheet_row": pa.int32(),
         "cells": pa.list_(pa.string()),
-        "number_cells": pa.list_(pa.string()),
+        "cell_types": pa.string(),
     }
 )
 _ROWS_PER_BATCH = 10_000
@@ -36,7 +37,7 @@ _ROWS_PER_BATCH = 10_000
 def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The rows of each first tab, with ``cells`` in the order of ``headers``.
 
-    ``number_cells`` names the headers over plain numbers. Row 1 always appears, and an unreadable
+    ``cell_types`` has a letter for the type of each cell. Row 1 always appears, and an unreadable
     file gives one row with a null ``sheet_row``. Of two columns with one header the leftmost counts.
     """
 
@@ -46,9 +47,8 @@ def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = (
             if number == 1:
                 places = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
             else:
-                picked = {header: cells.get(places.get(header), (None, False)) for header in headers}
-                numbers = [header for header, (_, is_number) in picked.items() if is_number]
-                rows.append((number, [text for text, _ in picked.values()], numbers))
+                texts, types = zip(*(cells.get(places.get(header), (None, xlsx.TEXT)) for header in headers))
+                rows.append((number, texts, "".join(types)))
         missing = ",".join(sorted(set(headers) - set(optional) - set(places)))
         return [(missing, *row) for row in [(1, None, None), *rows]]
 
@@ -87,11 +87,22 @@ def validate(decoded: DataFrame) -> DataFrame:
     return counted.select(*FILE_KEY, status.alias("status"), missing, "data_rows")
 
 
-def data_rows(decoded: DataFrame, headers: Sequence[str], null_values: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """The rows of the valid files, with a text column for each header."""
+def data_rows(
+    decoded: DataFrame, headers: Sequence[str], null_values: Sequence[str] = MISSING_MARKERS, typed: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of the valid files, with a text column for each header, or a ``VARIANT`` one if it is ``typed``."""
     markers = F.lit(list(null_values))
-    cells = {header: F.get("cells", place) for place, header in enumerate(headers)}
-    columns = (F.when(~F.array_contains(markers, cell), cell).alias(header) for header, cell in cells.items())
-    return decoded.where("missing_headers = '' AND sheet_row > 1").select(
-        *FILE_KEY, "sheet_row", "number_cells", *columns
-    )
+
+    def column(place: int, header: str) -> Column:
+        text = F.get("cells", place)
+        cell = _as_stored(text, F.substring("cell_types", place + 1, 1)) if header in typed else text
+        return F.when(~F.array_contains(markers, text), cell).alias(header)
+
+    columns = (column(place, header) for place, header in enumerate(headers))
+    return decoded.where("missing_headers = '' AND sheet_row > 1").select(*FILE_KEY, "sheet_row", *columns)
+
+
+def _as_stored(text: Column, letter: Column) -> Column:
+    values = {xlsx.NUMBER: text.try_cast("double"), xlsx.FLAG: text == "True", xlsx.DAY: strict_date(text)}
+    typed = (F.when(letter == own, value.cast("variant")) for own, value in values.items())
+    return F.coalesce(*typed, text.cast("variant"))

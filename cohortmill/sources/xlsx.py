@@ -29,8 +29,11 @@ _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57,
 
 _ESCAPE = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
-# A cell's text (None for an error value), and whether it is stored as a plain number.
-Cell = tuple[str | None, bool]
+# One letter for each type of cell.
+TEXT, NUMBER, FLAG, DAY = "tnfd"
+
+# A cell's text (None for an error value), and its type.
+Cell = tuple[str | None, str]
 
 
 class FirstTab:
@@ -67,20 +70,20 @@ class FirstTab:
     def _decode(self, cell: Element, namespace: str) -> Cell | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if (inline := cell.find(f"{namespace}is")) is not None:
-            return _text(inline), False
+            return _text(inline), TEXT
         if stored is None or not (stored or kind == "str"):
             return None
         if kind == "s":
-            return self._strings[int(stored)], False
+            return self._strings[int(stored)], TEXT
         if kind == "b":
-            return str(stored in ("1", "true")), False
+            return str(stored in ("1", "true")), FLAG
         if kind == "d":
-            return stored.partition("T")[0], False
+            return stored.partition("T")[0], DAY
         if kind != "n":
-            return (None if kind == "e" else stored), False
+            return (None if kind == "e" else stored), TEXT
         if int(cell.get("s", 0)) in self._date_styles:
-            return self._day(float(stored)), False
-        return format(Decimal(repr(float(stored) + 0)).normalize(), "f"), True
+            return self._day(float(stored)), DAY
+        return format(Decimal(repr(float(stored) + 0)).normalize(), "f"), NUMBER
 
     def _day(self, serial: float) -> str | None:
         # The 1900 system counts a 29 February 1900 that never was, as day 60.
