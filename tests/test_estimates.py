@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out labels."""
 
 import json
+import random
 import shutil
 from collections import Counter, defaultdict
 from datetime import date
@@ -8,13 +9,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cohortmill.operators.joins import fan_out
 from cohortmill.plans import person_matcher, person_resolution, predictions
+from cohortmill.plans.cleaning import keyed_rows
 from cohortmill.queries import estimates, matching
 from cohortmill.queries.cleaning_sql import KEYED_ROWS
 from cohortmill.queries.sql_fragments import items, squeeze
 from cohortmill.schema import FACTS, STAR_TYPES, SUBJECT_LISTS
-from cohortmill.sources.scratch import scratch_store
+from cohortmill.sources.scratch import materialize, scratch_store
 from cohortmill.sources.tables import Star, read_table, sheet_rows
 from tests.support.frames import assert_same_rows, duckdb_over, frame, sheet
 
@@ -238,3 +242,41 @@ def test_dateless_rows_find_each_other_when_the_first_is_a_namesake(spark, model
     rows = sheet(spark, [first, *[second] * 17, later, later, first, bare])
     *found, last = (row.person_id for row in person_resolution.assign_persons(rows, model).orderBy("row_id").collect())
     assert found == [1, *[2] * 19, 1] and last in (1, 2)
+
+
+def namesakes(spark, count):
+    """Made-up rows of one name and school, most without a birth date, whose other cells agree now and then."""
+    chance = random.Random(count)
+
+    def row(n):
+        firm = chance.choice([None, f"Firm {chance.randrange(count // 4)}"])
+        return {
+            **{"nom": "Vornet", "prenom": "Ana", "ecole": "Nord", "annee": chance.choice(["2015", "2021"])},
+            **{"nationalite": chance.choice(["France", "Maroc", "Chine"]), "entreprise": firm, "projet": f"P{n // 2}"},
+            "date_naissance": None if n % 10 else f"{1000 + n}-{1 + n % 12}-{1 + n % 27}",
+        }
+
+    return sheet(spark, list(map(row, range(count))))
+
+
+def test_a_block_of_namesakes_gives_the_persons_of_scoring_all_pairs(spark, model, monkeypatch):
+    def persons():
+        return person_resolution.assign_persons(namesakes(spark, 150), model).select("row_id", "person_id").collect()
+
+    def all_pairs(rows, offers):
+        sides = (side.drop("profile") for side in (rows, offers))
+        return fan_out(*sides, null_safe=person_resolution._BLOCK).select("id_a", "id_b")
+
+    found = persons()
+    monkeypatch.setattr(person_resolution, "_likeliest_partners", all_pairs)
+    assert sorted(found) == sorted(persons()) and 1 < len({person for _, person in found}) < 150
+
+
+def test_the_candidates_of_namesakes_grow_linearly(spark):
+    def candidates(count):
+        typed = keyed_rows(namesakes(spark, count)).where("date_naissance IS NULL").withColumn("school", F.lit("nord"))
+        rows = materialize(person_matcher.profiles_of(typed, *person_resolution._BLOCK, "row_id"))
+        return person_resolution._likeliest_partners(*(rows.withColumnRenamed("row_id", f"id_{n}") for n in "ab"))
+
+    few, many = (candidates(count).count() for count in (500, 2000))
+    assert many < 4.5 * few and many < 30 * 2000
