@@ -15,20 +15,23 @@ from cohortmill import queries
 from cohortmill.operators.constraints import ConstraintViolation
 from cohortmill.operators.profiling import row_counts
 from cohortmill.operators.rows import InvalidInput
-from cohortmill.plans import cleaning, export, restoring, staging, workflow
-from cohortmill.schema import PRIMARY_KEYS
+from cohortmill.plans import cleaning, export, fact_index, restoring, retention, staging, workflow
+from cohortmill.schema import PRIMARY_KEYS, STAR_TABLES
 from cohortmill.session import build_session
+from cohortmill.sources import counts
 from cohortmill.sources.jdbc import Database
 from cohortmill.sources.store import MissingOutput, Store
-from cohortmill.sources.tables import Star
+from cohortmill.sources.tables import Star, open_star
 
 Outcome = dict[str, Any]
 
 
-def clean(spark: SparkSession, workbooks: str, output: str, workbook_copy: bool = False) -> Outcome:
+def clean(
+    spark: SparkSession, workbooks: str, output: str, workbook_copy: bool = False, single_file: bool = False
+) -> Outcome:
     """Clean a workbook, or a folder of them, into the person-year CSV and its quality report."""
     store = Store(spark, output)
-    workflow.run_clean(workbooks, store, workbook_copy)
+    workflow.run_clean(workbooks, store, workbook_copy, single_file=single_file)
     written = store.snapshot()
     return {
         "quality_report": written.read_json(cleaning.QUALITY_REPORT),
@@ -48,7 +51,7 @@ def stage(spark: SparkSession, csv: str, target: str, all_or_nothing: bool = Fal
 
 
 def stage_bulk(spark: SparkSession, csv: str, target: str, schema: str = "") -> Outcome:
-    """Replace the staging table from very large CSV files that share one header and hold no quoted line breaks."""
+    """Replace the staging table from one CSV file of any size. One bad value refuses the whole file."""
     return {"rows": staging.refresh_from_bulk_file(csv, Store(spark, target, schema))}
 
 
@@ -56,20 +59,54 @@ def model(spark: SparkSession, source: str, target: str, reproducible_ids: bool
     """Rebuild and check the six dimensions and the fact table from the output of `stage`."""
     store = Store(spark, target, schema)
     workflow.run_model(Store(spark, source), store, reproducible_ids=reproducible_ids)
-    return dict(row_counts(Star(store.snapshot().read).tables()).collect())
+    return counts.of_tables(store.snapshot(), STAR_TABLES)
 
 
-def export_csv(spark: SparkSession, source: str, output: str, separator: str = ",", schema: str = "dwh") -> Outcome:
+def export_csv(
+    spark: SparkSession, source: str, output: str, separator: str = ",", schema: str = "dwh", single_files: bool = False
+) -> Outcome:
     """Export the seven tables and their flat view from the output of `model`, or from a schema at a JDBC address."""
     store = Store(spark, output)
     if source.startswith("jdbc:"):
         with store.load() as load:
-            export.export_database(Database(spark, source, schema), load, separator)
+            export.export_database(Database(spark, source, schema), load, separator, single_files)
     else:
-        workflow.run_export(Store(spark, source), store, separator)
+        workflow.run_export(Store(spark, source), store, separator, single_files)
     return _exports(store)
 
 
+def fetch(spark: SparkSession, source: str, output: str, year: str = "", persons: str = "") -> Outcome:
+    """Store the facts of one --year, or of a Parquet table of --persons, from the output of `model`."""
+    if bool(year) == bool(persons) or not (persons or year.isdecimal()):
+        raise InvalidInput("Name either a year in digits or a table of persons.")
+    star = open_star(Store(spark, source).snapshot())
+    if year:
+        facts = fact_index.facts_of_year(star, int(year))
+    else:
+        facts = fact_index.facts_of_persons(star, spark.read.parquet(persons))
+    with Store(spark, output).load() as load:
+        rows = counts.replace_table(load, "facts", facts)
+    return {"rows": rows, "path": load.path("facts")}
+
+
+def purge(spark: SparkSession, staged: str, star: str, target: str, keep_from: str) -> Outcome:
+    """Copy the outputs of `stage` and `model` without the people whose last study year is before keep_from."""
+    if not keep_from.isdecimal():
+        raise InvalidInput(f"{keep_from} is not a year.")
+    rows, tables = Store(spark, staged).read(staging.STAGING), Star(Store(spark, star).snapshot().read)
+    with Store(spark, target).load() as load:
+        deleted = retention.purge(rows, tables, load, int(keep_from)).groupBy("table_name").count()
+    return {"deleted": dict(deleted.collect()), "kept": counts.of_tables(load, [staging.STAGING, *STAR_TABLES])}
+
+
+def count(spark: SparkSession, source: str, schema: str = "dwh") -> Outcome:
+    """Count the rows of each table in an output folder, or have the database at a JDBC address count them."""
+    if not source.startswith("jdbc:"):
+        return counts.of_tables(written := Store(spark, source).snapshot(), written.schemas)
+    tables = Database(spark, source, schema).catalog_tables()
+    return dict(row_counts(tables).collect()) if tables else {}
+
+
 def restore(spark: SparkSession, exports: str, target: str, separator: str = ",", schema: str = "") -> Outcome:
     """Replace the seven warehouse tables by those in a folder of CSV exports, with their ids intact."""
     with Store(spark, target, schema).load() as load:
@@ -102,15 +139,14 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> Outcome
     lasting = {"output": output} if "output" in inspect.signature(known[name]).parameters else {}
     result = known[name](spark, data_dir, **lasting)
     with Store(spark, output).load() as load:
-        rows = load.replace(name, result).count()
+        rows = counts.replace_table(load, name, result)
     others = {other: load.path(other) for other, folders in load.folders.items() if other != name and len(folders) == 1}
     return {"rows": rows, "path": load.path(name), "outputs": others}
 
 
 def _exports(store: Store) -> Outcome:
     written = store.snapshot()
-    counts = export.measure_exports(written).select("export_name", "row_count").collect()
-    return {name: {"rows": rows, "path": written.path(name)} for name, rows in sorted(counts)}
+    return {name: {"rows": rows, "path": written.path(name)} for name, rows in written.notes["row_counts"].items()}
 
 
 COMMANDS = {
@@ -119,6 +155,9 @@ COMMANDS = {
     "stage-bulk": stage_bulk,
     "model": model,
     "export": export_csv,
+    "fetch": fetch,
+    "purge": purge,
+    "count": count,
     "restore": restore,
     "run": run,
     "to-database": to_database,

@@ -10,8 +10,9 @@ A salt is a hash of the whole row, so pass only the columns that are needed afte
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +67,12 @@ class KeyProfile:
 
     source: DataFrame
     key_sets: Sequence[list[str]]
+    _first_use: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def hot_keys(self, keys: list[str]) -> HotKeys:
         """The frequent values of one of the key sets."""
-        return self._found[self.key_sets.index(keys)]
+        with self._first_use:
+            return self._found[self.key_sets.index(keys)]
 
     @cached_property
     def _found(self) -> list[HotKeys]:
@@ -90,6 +93,21 @@ def lookup_distinct(
     return _join(rows, Match(table, strict, null_safe, how), {})
 
 
+def lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str, same_rows: DataFrame) -> DataFrame:
+    """A left lookup between tables that share buckets on a ``key`` which is unique in ``table``. Nothing is shuffled.
+
+    A bucket is one task's work, so it skips the rows of frequent keys. Those come from ``same_rows``, a scan without
+    buckets that tasks can share, and their partners are broadcast: a row for each key that the sketches report.
+    """
+    hot = {} if is_broadcast_size(same_rows) else find_hot_keys(same_rows, [[key]])[0]
+    if not hot:
+        return lookup_distinct(rows, table, [key])
+    frequent = same_rows.where(F.xxhash64(key).isin(list(hot)) & F.isnotnull(key)).select(key).distinct().collect()
+    is_apart = F.isnull(key) | F.col(key).isin([value for (value,) in frequent])
+    apart = lookup_distinct(same_rows.where(is_apart), F.broadcast(table.where(is_apart)), [key])
+    return lookup_distinct(rows.where(~is_apart), table, [key]).union(apart)
+
+
 def lookup_all(rows: DataFrame, *matches: Match, profile: KeyProfile | None = None) -> DataFrame:
     """Several lookups by columns of ``rows``. Without a ``profile``, one pass over them finds all frequent keys."""
     for match in matches:

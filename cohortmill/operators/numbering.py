@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import lookup, lookup_distinct, with_group_totals
 from cohortmill.sources.filesystem import input_files
-from cohortmill.sources.scratch import materialize
+from cohortmill.sources.scratch import keep_shuffle, materialize
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits, below the task's index.
 _ROW_BITS = 33
@@ -23,13 +23,35 @@ def surrogate_keys(df: DataFrame, name: str, order: Sequence[Column | str] = (),
     """
     ordered = df.orderBy(*order) if order else df
     stored = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
-    number = F.col("_position").bitwiseAND((1 << _ROW_BITS) - 1) + (after + 1)
-    if len(input_files(stored)) > 1:
+    return _numbered(stored, name, after, stored if len(input_files(stored)) > 1 else None)
+
+
+def keys_for_writing(df: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:
+    """``surrogate_keys`` without a stored copy, for distinct rows that are about to be written anyway.
+
+    One shuffle deals the rows by their values. It is read once to count each task's rows, and again by the job
+    that numbers them. A task first sorts its rows by all columns, so a repeated task gives the same ids.
+    """
+    dealt = keep_shuffle(df.repartitionByRange(*order) if order else df.repartition(*df.columns))
+    position = {"_position": F.monotonically_increasing_id()}
+    placed = dealt.sortWithinPartitions(*order, *df.columns).withColumns(position)
+    return _numbered(placed, name, 0, dealt.withColumns(position) if dealt.rdd.getNumPartitions() > 1 else None)
+
+
+def _numbered(placed: DataFrame, name: str, after: int, same_tasks: DataFrame | None) -> DataFrame:
+    """Turn ``_position`` into a gapless number. If there are several tasks, ``same_tasks`` tells their sizes."""
+    number = row_in_task(F.col("_position")) + (after + 1)
+    if same_tasks is not None:
         task = F.shiftright("_position", _ROW_BITS).cast("int")
-        rows_per_task = dict(stored.groupBy(task).count().collect())
+        rows_per_task = dict(same_tasks.groupBy(task).count().collect())
         offsets = accumulate((rows_per_task.get(i, 0) for i in range(max(rows_per_task, default=0))), initial=0)
         number += F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>"), task)
-    return stored.select(number.alias(name), *df.columns)
+    return placed.select(number.alias(name), *placed.columns[:-1])
+
+
+def row_in_task(position: Column) -> Column:
+    """A row's number from 0 within its task, from its ``monotonically_increasing_id``."""
+    return position.bitwiseAND((1 << _ROW_BITS) - 1)
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -24,11 +24,14 @@ def _zero_counts(spark: SparkSession, name: str, labels: Iterable[str]) -> DataF
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, all counted in one pass."""
-    spark = next(iter(tables.values())).sparkSession
-    ones = [rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("n")) for name, rows in tables.items()]
-    zeros = _zero_counts(spark, "table_name", tables)
-    return union_all([*ones, zeros]).groupBy("table_name").agg(F.sum("n").alias("row_count"))
+    """``table_name`` and ``row_count`` of each table. Each is a plain count, which a database does by itself."""
+    sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    return union_all(size.select(F.lit(name).alias("table_name"), "row_count") for name, size in sizes.items())
+
+
+def count_table(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """Sizes that are already known, in the form of ``row_counts``."""
+    return small_table(spark, list(sizes.items()), {"table_name": "string", "row_count": "bigint"})
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

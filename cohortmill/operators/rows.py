@@ -1,9 +1,11 @@
 """Projections, repairs, filters and input checks."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ class InvalidInput(ValueError):
     """An input that a job refuses before it writes anything."""
 
 
+@contextmanager
+def refusing_bad_rows() -> Iterator[None]:
+    """Turn the error that a job raises on a bad row into ``InvalidInput``."""
+    try:
+        yield
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InvalidInput(error.getMessageParameters()["errorMessage"]) from error
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Refuse an input that lacks columns, naming all of them. Runs no job."""
     missing = sorted(set(columns) - set(df.columns))

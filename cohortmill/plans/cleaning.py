@@ -2,12 +2,13 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.cells import cell_type
 from cohortmill.functions.dates import lenient_date
 from cohortmill.functions.text import fold_accents, name_case, squeeze_whitespace
-from cohortmill.functions.values import boolean_label, lenient_boolean, lenient_integer, number_to_boolean
+from cohortmill.functions.values import lenient_boolean, lenient_integer
 from cohortmill.operators import merge
 from cohortmill.operators.profiling import flag_and_gap_counts, small_table
 from cohortmill.operators.rows import (
@@ -17,17 +18,17 @@ from cohortmill.operators.rows import (
     rename_headers,
     repair_date_range,
     require_columns,
-    sort_rows,
 )
 from cohortmill.schema import DATES, NAMES, RECORD, SHEET_HEADERS, TEXTS
 from cohortmill.session import concurrently
 from cohortmill.sources import deliveries, workbooks
-from cohortmill.sources.csv_tables import read_written, write_csv
+from cohortmill.sources.csv_tables import read_written, write_csv, write_csv_file
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import Load, Snapshot
 from cohortmill.sources.workbook_sink import write_workbooks
 
 PERSON_YEARS = "person_years"
+SINGLE_FILE = "person_years.csv"
 QUALITY_REPORT = "quality_report.json"
 WORKBOOK_COPY = "person_year_workbooks"
 REJECTED_WORKBOOKS = "rejected_workbooks"
@@ -67,6 +68,16 @@ def with_name_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"{name}_key": fold_accents(F.col(name)) for name in NAMES})
 
 
+def match_key_text() -> Column:
+    """The match key of a keyed row as one text: its parts joined by ``|``, missing ones empty."""
+    return F.array_join(F.array(*(F.col(name).cast("string") for name in MATCH_KEY)), "|", "")
+
+
+def in_key_order(merged: DataFrame) -> DataFrame:
+    """The 17 columns of person-years, ascending by the code points of their ``match_key_text``."""
+    return with_name_keys(merged).orderBy(match_key_text()).select(*RECORD)
+
+
 def keyed_rows(rows: DataFrame) -> DataFrame:
     """Standardised rows with all columns of the match key."""
     return with_name_keys(standardize(rows))
@@ -90,8 +101,8 @@ def quality_report(merged: DataFrame) -> dict[str, Any]:
 def publish(merged: DataFrame, load: Load, ordered: bool = False) -> DataFrame:
     """Write the person-year CSV, by match key if ``ordered``, and its quality report. Returns ``merged`` as stored."""
     stored = materialize(merged)
-    records = (sort_rows(with_name_keys(stored), MATCH_KEY) if ordered else stored).select(*RECORD)
-    load.drop(WORKBOOK_COPY)
+    records = in_key_order(stored) if ordered else stored.select(*RECORD)
+    load.drop(WORKBOOK_COPY, SINGLE_FILE)
     outputs = {
         PERSON_YEARS: lambda: write_csv(records, load.claim(PERSON_YEARS), missing_flag="NULL"),
         QUALITY_REPORT: lambda: load.write_json(QUALITY_REPORT, quality_report(stored)),
@@ -100,6 +111,11 @@ def publish(merged: DataFrame, load: Load, ordered: bool = False) -> DataFrame:
     return stored
 
 
+def publish_single_file(stored: DataFrame, load: Load) -> int:
+    """Write stored person-years as one CSV file in order of their match key. Returns the number of records."""
+    return write_csv_file(in_key_order(stored), load.claim(SINGLE_FILE), missing_flag="NULL")
+
+
 def published_records(snapshot: Snapshot) -> DataFrame:
     """The records of the person-year CSV as text; empty fields are null."""
     return read_written(snapshot.spark, snapshot.path(PERSON_YEARS), dict.fromkeys(RECORD, "string"))
@@ -124,9 +140,25 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return workbooks.decode(files, list(SHEET_HEADERS), optional=["Stage_Entreprise"])
 
 
-def workbook_rows(decoded: DataFrame) -> DataFrame:
-    """The raw rows of the valid workbooks under the record's column names."""
-    return rename_headers(workbooks.data_rows(decoded, list(SHEET_HEADERS)), SHEET_HEADERS)
+def workbook_rows(decoded: DataFrame, typed: bool = False) -> DataFrame:
+    """The raw rows of the valid workbooks under the record's column names.
+
+    If ``typed``, the year, the flag and the dates are ``VARIANT`` columns in which each cell keeps its own type.
+    """
+    values = [header for header, name in SHEET_HEADERS.items() if typed and name in VALUE_READERS]
+    return rename_headers(workbooks.data_rows(decoded, list(SHEET_HEADERS), typed=values), SHEET_HEADERS)
+
+
+def cell_type_counts(rows: DataFrame) -> DataFrame:
+    """For the year, the flag and each date: its ``cells`` of each ``cell_type``, and how many are ``unreadable``."""
+
+    def judged(name: str) -> Column:
+        cell, unreadable = F.col(name), VALUE_READERS[name](F.col(name)).isNull()
+        return F.struct(F.lit(name).alias("column_name"), cell_type(cell).alias("cell_type"), unreadable.alias("lost"))
+
+    cells = rows.select(F.inline(F.array(*map(judged, VALUE_READERS)))).where("cell_type IS NOT NULL")
+    by_type = cells.groupBy("column_name", "cell_type")
+    return by_type.agg(F.count("*").alias("cells"), F.count_if("lost").alias("unreadable"))
 
 
 def clean_workbooks(folder: str, load: Load, allow_empty: bool = False) -> DataFrame:
@@ -135,9 +167,7 @@ def clean_workbooks(folder: str, load: Load, allow_empty: bool = False) -> DataF
     A folder without any usable workbook is refused, unless ``allow_empty`` asks for empty outputs.
     """
     decoded = materialize(decode_workbooks(deliveries.read_folder(load.spark, folder)))
-    flag, is_number = F.col("publie"), F.array_contains("number_cells", "Publié")
-    flag_as_text = F.when(is_number, boolean_label(number_to_boolean(flag))).otherwise(flag)
-    rows = workbook_rows(decoded).withColumns({"publie": flag_as_text, "place": deliveries.delivery_order("sheet_row")})
+    rows = workbook_rows(decoded, typed=True).withColumn("place", deliveries.delivery_order("sheet_row"))
     rejected = workbooks.validate(decoded).where("status != 'ok'")
     if not allow_empty and rows.isEmpty():
         reasons = ", ".join(f"{n} {status}" for status, n in sorted(rejected.groupBy("status").count().collect()))

@@ -58,15 +58,13 @@ def number_from_one(table: str, rows: DataFrame) -> DataFrame:
 
 def number_after(last_id: int, table: str, rows: DataFrame) -> DataFrame:
     """Like ``number_from_one``, continuing after ``last_id``."""
-    order = ("id_etudiant", "annee") if table == schema.SUBJECT_LISTS else ()
-    return surrogate_keys(rows, PRIMARY_KEYS[table], order, last_id)
+    return surrogate_keys(rows, PRIMARY_KEYS[table], id_order(table, rows), last_id)
 
 
-def number_by_value(table: str, rows: DataFrame) -> DataFrame:
-    """Ids that are the same on every run over the same rows, at the price of sorting each table."""
-    if table == schema.SUBJECT_LISTS:
-        return number_from_one(table, rows)
-    return surrogate_keys(rows, PRIMARY_KEYS[table], [F.asc_nulls_last(name) for name in rows.columns])
+def id_order(table: str, rows: DataFrame, by_value: bool = False) -> list[Column]:
+    """The order of a table's ids. ``by_value`` makes them the same on every run, at the price of a sort."""
+    columns = ("id_etudiant", "annee") if table == schema.SUBJECT_LISTS else rows.columns if by_value else ()
+    return list(map(F.asc_nulls_last, columns))
 
 
 def without_empty_text(staging: DataFrame) -> DataFrame:
@@ -154,23 +152,30 @@ def subject_lists(staging: DataFrame, student_members: DataFrame, profile: KeyPr
     return lookup_all(student_members, lists, profile=profile)
 
 
-def facts(staging: DataFrame, members: Mapping[str, DataFrame], profile: KeyProfile | None = None) -> DataFrame:
-    """The distinct combinations of year and five foreign keys.
-
-    Rows shrink to distinct ids before they meet their students, so only real facts are multiplied.
-    """
+def year_keys(staging: DataFrame, members: Mapping[str, DataFrame], profile: KeyProfile | None = None) -> DataFrame:
+    """Each person-year's distinct combinations of school, project and internship ids, stored."""
     matches = (member_match(table, members[table]) for table in FACT_LOOKUPS)
     resolved = lookup_all(lookup_values(named_years(staging), FACT_LOOKUPS), *matches, profile=profile)
-    combinations = distinct_rows(resolved, [*PERSON_YEAR, *(PRIMARY_KEYS[table] for table in FACT_LOOKUPS)])
-    bridge = members[schema.SUBJECT_LISTS].select(*PERSON_YEAR, "id_etudiant", "id_matiere")
-    paired = fan_out(materialize(combinations), bridge, [*NAMES, "annee"], ["date_naissance"])
+    return materialize(distinct_rows(resolved, [*PERSON_YEAR, *(PRIMARY_KEYS[table] for table in FACT_LOOKUPS)]))
+
+
+def facts(keys: DataFrame, subject_list_members: DataFrame) -> DataFrame:
+    """The distinct combinations of year and five foreign keys, from ``year_keys``.
+
+    Rows have shrunk to distinct ids before they meet their students, so only real facts are multiplied.
+    """
+    bridge = subject_list_members.select(*PERSON_YEAR, "id_etudiant", "id_matiere")
+    paired = fan_out(keys, bridge, [*NAMES, "annee"], ["date_naissance"])
     return paired.select(*list(schema.STAR_TYPES[schema.FACTS])[1:])
 
 
-def derive_dimensions(
+def derive_star(
     staging: DataFrame, identify: Identify = number_from_one, profile: KeyProfile | None = None
-) -> dict[str, DataFrame]:
-    """All six dimensions with ids. The subject lists also keep their student and year, for ``facts``."""
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All six dimensions with ids, and the facts without ids of their own.
+
+    The students depend on the employments and the subject lists on the students. All else runs beside that chain.
+    """
 
     def student_chain() -> dict[str, DataFrame]:
         jobs = identify(schema.EMPLOYMENTS, employments(staging))
@@ -179,20 +184,24 @@ def derive_dimensions(
         lists = identify(schema.SUBJECT_LISTS, subject_lists(staging, people.select("id_etudiant", *PERSON), profile))
         return {schema.EMPLOYMENTS: jobs, schema.STUDENTS: people, schema.SUBJECT_LISTS: lists}
 
-    branches = {
-        schema.STUDENTS: student_chain,
-        schema.SCHOOLS: lambda: identify(schema.SCHOOLS, schools(staging)),
-        schema.PROJECTS: lambda: identify(schema.PROJECTS, projects(staging)),
-        schema.INTERNSHIPS: lambda: identify(schema.INTERNSHIPS, internships(staging)),
-    }
-    built = concurrently(staging.sparkSession, branches)
-    return {**built, **built[schema.STUDENTS]}
+    def lookup_chain() -> tuple[dict[str, DataFrame], DataFrame]:
+        branches = {
+            schema.SCHOOLS: lambda: identify(schema.SCHOOLS, schools(staging)),
+            schema.PROJECTS: lambda: identify(schema.PROJECTS, projects(staging)),
+            schema.INTERNSHIPS: lambda: identify(schema.INTERNSHIPS, internships(staging)),
+        }
+        plain = concurrently(staging.sparkSession, branches)
+        return plain, year_keys(staging, plain, profile)
+
+    chains = concurrently(staging.sparkSession, {"students": student_chain, "lookups": lookup_chain})
+    personal, (plain, keys) = chains.values()
+    return personal | plain, facts(keys, personal[schema.SUBJECT_LISTS])
 
 
 def stored_form(table: str, rows: DataFrame) -> DataFrame:
     """Exactly the columns that the warehouse stores for a table.
 
-    Facts are sorted within their files, so that Parquet's statistics serve as an index on year and student.
+    Facts that are added to a star are sorted, so that Parquet's statistics index them until the next build.
     """
     columns = rows.select(*schema.STAR_TYPES[table])
     return columns.sortWithinPartitions("annee", "id_etudiant") if table == schema.FACTS else columns

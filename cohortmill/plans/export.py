@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.operators.joins import Match, lookup, lookup_all
+from cohortmill.operators.joins import KeyProfile, Match, lookup, lookup_all, lookup_in_buckets
 from cohortmill.operators.rows import select_aliased, sort_rows, union_all
+from cohortmill.operators.sizing import is_broadcast_size
 from cohortmill.schema import PERSON, PRIMARY_KEYS, STAR_TYPES
 from cohortmill.session import concurrently
-from cohortmill.sources.csv_tables import read_written, read_written_lines, write_csv
+from cohortmill.sources.csv_tables import read_written, read_written_lines, write_csv, write_csv_file
 from cohortmill.sources.jdbc import Database, quoted
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import Load, Snapshot
@@ -47,12 +48,18 @@ _FLAT_ORDER = ("matched_student", "annee", "id_template")
 
 
 def _widened_facts(star: Star, from_student: Mapping[str, str]) -> DataFrame:
-    def match(table: str) -> Match:
+    def match(table: str, source: Star = star) -> Match:
         key = PRIMARY_KEYS[table]
         sources = {key: key, **FLAT_SOURCES[table], **(from_student if table == schema.STUDENTS else {})}
-        return Match(select_aliased(star.read(table), sources), [key])
+        return Match(select_aliased(source.read(table), sources), [key])
 
-    return lookup_all(star.facts, *map(match, _JOIN_ORDER))
+    if not star.in_buckets or is_broadcast_size(star.students):
+        return lookup_all(star.facts, *map(match, _JOIN_ORDER))
+    # The students must come first, while the facts still lie in their buckets.
+    students = match(schema.STUDENTS, star.in_buckets).table
+    named = lookup_in_buckets(star.in_buckets.facts, students, "id_etudiant", star.facts)
+    others = [match(table) for table in _JOIN_ORDER if table != schema.STUDENTS]
+    return lookup_all(named, *others, profile=KeyProfile(star.facts, [other.keys for other in others]))
 
 
 def flat_view(star: Star, keep: Sequence[str] = ()) -> DataFrame:
@@ -79,16 +86,29 @@ def flat_view_with_employment(star: Star) -> DataFrame:
     return detailed_view(star).select(*FLAT_TYPES, "date_embauche", "entreprise", "pays")
 
 
-def write_exports(tables: Mapping[str, DataFrame], load: Load, separator: str = ",") -> None:
-    """Write one CSV folder for each table, side by side."""
-    load.notes["separator"] = separator
-    writes = {name: partial(write_csv, rows, load.claim(name), separator) for name, rows in tables.items()}
-    concurrently(load.spark, writes)
+def write_exports(
+    tables: Mapping[str, DataFrame], load: Load, separator: str = ",", single_files: bool = False
+) -> None:
+    """Write a CSV folder for each table, or a file ``<table>.csv``, side by side.
+
+    The load's note ``row_counts`` gets the number of records under each of these names.
+    """
+    write, ending = (write_csv_file, ".csv") if single_files else (write_csv, "")
+    load.drop(*tables, *(f"{name}.csv" for name in tables))
+    outputs = {name + ending: rows for name, rows in tables.items()}
+    writes = {name: partial(write, rows, load.claim(name), separator) for name, rows in outputs.items()}
+    load.notes |= {"separator": separator, "row_counts": concurrently(load.spark, writes)}
+
+
+def export_star(star: Star, load: Load, separator: str = ",", single_files: bool = False) -> None:
+    """Replace all eight exports. As ``single_files``, the seven tables ascend by their ids."""
+    _export(star.tables(), sorted_flat_view(star), load, separator, single_files)
 
 
-def export_star(star: Star, load: Load, separator: str = ",") -> None:
-    """Replace all eight exports."""
-    write_exports({**star.tables(), FLAT: sorted_flat_view(star)}, load, separator)
+def _export(tables: Mapping[str, DataFrame], flat: DataFrame, load: Load, separator: str, single_files: bool) -> None:
+    if single_files:
+        tables = {name: rows.orderBy(PRIMARY_KEYS[name]) for name, rows in tables.items()}
+    write_exports({**tables, FLAT: flat}, load, separator, single_files)
 
 
 def read_export(snapshot: Snapshot, name: str) -> DataFrame:
@@ -133,14 +153,12 @@ def flat_view_query(database: Database) -> str:
     return f"SELECT {', '.join(columns)} FROM {database.table(schema.FACTS)} f {' '.join(joins)}"
 
 
-def export_database(database: Database, load: Load, separator: str = ",") -> DataFrame:
+def export_database(database: Database, load: Load, separator: str = ",", single_files: bool = False) -> DataFrame:
     """Replace all eight exports from a star in a database. Returns the flat view as the database gave it.
 
     The view is stored before it is sorted, as a sort reads its input twice.
     """
     tables = {table: database.read(table, key) for table, key in PRIMARY_KEYS.items()}
     flat = materialize(database.read(schema.FACTS, "id_template", flat_view_query(database)))
-    in_order = sort_rows(flat, _FLAT_ORDER)
-    write_exports({**tables, FLAT: in_order.select(*FLAT_TYPES)}, load, separator)
-    load.notes["row_counts"] = dict(measure_exports(load).select("export_name", "row_count").collect())
+    _export(tables, sort_rows(flat, _FLAT_ORDER).select(*FLAT_TYPES), load, separator, single_files)
     return flat.select(*FLAT_TYPES)

@@ -1,13 +1,11 @@
 """Taking over a warehouse from its seven CSV exports, with types and ids intact."""
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.operators.rows import InvalidInput, require_columns
+from cohortmill.operators.rows import InvalidInput, refusing_bad_rows
 from cohortmill.schema import STAR_TYPES
-from cohortmill.sources import filesystem
-from cohortmill.sources.csv_tables import read_export_fields
+from cohortmill.sources import csv_records, deliveries, filesystem
 from cohortmill.sources.store import Load
 from cohortmill.sources.tables import Star
 
@@ -27,18 +25,15 @@ def restore_star(folder: str, load: Load, separator: str = ",") -> Star:
     export or column, or a value that is not of its type, raises ``InvalidInput`` and so fails the load.
     """
     tables = {table: _typed(table, _fields(load.spark, folder, table, separator)) for table in STAR_TYPES}
-    try:
+    with refusing_bad_rows():
         return Star(load.replace_all(tables).get)
-    except PySparkException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise InvalidInput(error.getMessageParameters()["errorMessage"]) from error
 
 
 def _fields(spark: SparkSession, folder: str, table: str, separator: str) -> DataFrame:
     for path in (f"{folder}/{table}", f"{folder}/{table}.csv"):
         if filesystem.exists(spark, path):
-            return require_columns(read_export_fields(spark, path, separator), STAR_TYPES[table])
+            pieces = deliveries.read_csv(spark, path, separator)
+            return csv_records.require_records(pieces, list(STAR_TYPES[table]), separator, exact_width=True)
     raise InvalidInput(f"There is no export {table} in {folder}.")
 
 

@@ -3,20 +3,19 @@
 import logging
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import strict_date
 from cohortmill.functions.text import null_sentinels, null_word_to_null
 from cohortmill.functions.values import strict_boolean, strict_integer
 from cohortmill.operators.joins import lookup
-from cohortmill.operators.rows import clean_columns, conform_schema, require_rows
+from cohortmill.operators.rows import InvalidInput, clean_columns, conform_schema, refusing_bad_rows
 from cohortmill.operators.sizing import materialize_if_large
 from cohortmill.schema import DATES, RECORD, RECORD_TYPES, TEXTS
-from cohortmill.sources import csv_records, deliveries
-from cohortmill.sources.csv_tables import scan_csv
+from cohortmill.sources import counts, csv_records, deliveries
 from cohortmill.sources.deliveries import FILE_KEY
 from cohortmill.sources.scratch import materialize, temporary_steps
 from cohortmill.sources.store import Load, Store
@@ -32,6 +31,10 @@ RANGE_KEY = ("annee", *DATES)
 _STRICT_READERS = {"annee": strict_integer, **dict.fromkeys(DATES, strict_date)}
 
 
+class NoRows(InvalidInput):
+    """A delivery without records, which never replaces a table."""
+
+
 @dataclass(frozen=True)
 class Refresh:
     """What became of a delivery. ``rows`` counts the staging table afterwards, replaced or not."""
@@ -90,34 +93,58 @@ def accepted_records(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def take_delivery(files: DataFrame, load: Load) -> DataFrame:
-    """Parse each file once, store every file's verdict, and return the ``accepted_records``."""
+    """Parse each file once, store every file's verdict, and return the ``accepted_records``.
+
+    The load's note ``delivery`` gets the number of verdict ``rows``, and of ``rejected`` files among them.
+    """
     checked = materialize(checked_records(files))
-    return accepted_records(checked, load.replace(FILE_VERDICTS, verdicts_on(checked)))
+    store_verdicts, is_rejected = partial(load.replace, FILE_VERDICTS), F.col("status") != "ok"
+    load.notes["delivery"] = counts.while_writing(verdicts_on(checked), store_verdicts, rejected=is_rejected)
+    return accepted_records(checked, load.read(FILE_VERDICTS))
 
 
 def refresh(folder: str, store: Store, all_or_nothing: bool = False) -> Refresh:
-    """Replace the staging table by the valid files of a folder, and store each file's verdict.
+    """Replace the staging table by the valid files of a folder, whatever their size, and store each file's verdict.
 
     The table stays as it was if no file is valid or, with ``all_or_nothing``, if any is not.
     """
-    files = deliveries.read_folder(store.spark, folder)
-    with temporary_steps(store.spark), store.load() as load:
-        records = take_delivery(files, load)
-        delivered, rejected = load.read(FILE_VERDICTS).agg(F.count("*"), F.count_if(F.col("status") != "ok")).first()
-        committed = delivered > rejected and not (all_or_nothing and rejected)
-        if committed or STAGING not in load:
-            load.replace(STAGING, records.select(*RECORD).where(F.lit(committed)))
-    outcome = Refresh(delivered, rejected, committed, load.read(STAGING).count())
+    with temporary_steps(store.spark):
+        files = deliveries.read_csv(store.spark, folder)
+        with store.load() as load:
+            records = take_delivery(files, load)
+            delivered, rejected = load.notes["delivery"]["rows"], load.notes["delivery"]["rejected"]
+            committed = delivered > rejected and not (all_or_nothing and rejected)
+            if committed or STAGING not in load:
+                counts.replace_table(load, STAGING, records.select(*RECORD).where(F.lit(committed)))
+    outcome = Refresh(delivered, rejected, committed, counts.of_tables(load, [STAGING])[STAGING])
     log.info("Delivery %s: %s", folder, outcome)
     return outcome
 
 
 def refresh_from_bulk_file(path: str, store: Store) -> int:
-    """Replace the staging table by CSV of any size that has one layout and no line breaks in fields.
+    """Replace the staging table by one CSV file of any size, written once. Returns the number of rows loaded.
 
-    Tasks share each file. A missing column, a lack of rows or one bad value refuses the whole load.
-    Returns the number of rows loaded.
+    A missing column, a lack of rows or one bad value refuses the whole file.
     """
-    records = require_rows(scan_csv(store.spark, path, RECORD, multi_line=False))
-    with store.load() as load:
-        return load.replace(STAGING, type_records(records)).count()
+    with temporary_steps(store.spark):
+        return replace_by(bulk_records(store.spark, path), store)
+
+
+def bulk_records(spark: SparkSession, path: str) -> DataFrame:
+    """A file's typed records after their ``record_no``, read in byte ranges. A bad year or date fails the job."""
+
+    def typed(name: str) -> Column:
+        complaint = F.format_string(f"{name} is not a valid {RECORD_TYPES[name]} in record %s", "record_no")
+        return F.coalesce(_STRICT_READERS[name](F.col(name)), F.when(F.isnotnull(name), F.raise_error(complaint)))
+
+    fields = _without_sentinels(csv_records.require_records(deliveries.read_csv(spark, path, whole_bytes=0), RECORD))
+    return fields.withColumns({name: typed(name) for name in _STRICT_READERS}).select("record_no", *RECORD)
+
+
+def replace_by(records: DataFrame, store: Store) -> int:
+    """Replace the staging table by ``bulk_records``, or raise ``InvalidInput`` and leave it as it was."""
+    with refusing_bad_rows(), store.load() as load:
+        if not (rows := counts.replace_table(load, STAGING, records.select(*RECORD))):
+            raise NoRows("The input has no rows.")
+    log.info("Loaded %d rows into %s", rows, STAGING)
+    return rows

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from cohortmill import schema
 from cohortmill.operators.constraints import ConstraintViolation, ForeignKey, KeyRule, check_keys, dangling_ids
 from cohortmill.operators.joins import Match, lookup_all
-from cohortmill.plans import dimensions
+from cohortmill.operators.numbering import keys_for_writing
+from cohortmill.plans import dimensions, fact_index
 from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
 from cohortmill.session import concurrently
+from cohortmill.sources import counts
+from cohortmill.sources.layouts import PLAIN
 from cohortmill.sources.scratch import temporary_steps
 from cohortmill.sources.store import Load
 from cohortmill.sources.tables import Star
@@ -35,22 +38,43 @@ FOREIGN_KEYS = tuple(
 Progress = Callable[[str], None]
 
 
+class PlannedStop(Exception):
+    """Ends a run midway on purpose, to rehearse a restart."""
+
+
+def stop_after_dimensions(step: str) -> None:
+    """The ``Progress`` of a rehearsal, which never gets to the facts."""
+    raise PlannedStop(step)
+
+
 def build(
-    staging: DataFrame, load: Load, on_written: Progress = lambda step: None, reproducible_ids: bool = False
+    staging: DataFrame,
+    load: Load,
+    on_written: Progress = lambda step: None,
+    reproducible_ids: bool = False,
+    buckets: int | None = None,
 ) -> Star:
-    """Replace all seven tables with a star derived from ``staging``, which should be a stored table."""
-    identify = dimensions.number_by_value if reproducible_ids else dimensions.number_from_one
-    profile = dimensions.key_profile(staging)
+    """Replace all seven tables with a star derived from ``staging``, which should be a stored table.
+
+    Each table is numbered and counted in the one job that writes it; ``counts.of_tables`` then knows its size.
+    Facts and students are laid out as ``fact_index`` describes, in so many ``buckets``.
+    """
+    layouts, profile = fact_index.layouts(staging, buckets), dimensions.key_profile(staging)
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        layout, order = layouts.get(table, PLAIN), dimensions.id_order(table, rows, reproducible_ids)
+        # Ids that may have any order follow that of the files, so that one shuffle serves both.
+        follows_files = table == schema.FACTS and not order
+        numbered = keys_for_writing(rows, PRIMARY_KEYS[table], layout.order(rows.columns) if follows_files else order)
+        stored = numbered.select(*schema.STAR_TYPES[table])
+        in_place = follows_files or layout == PLAIN
+        counts.replace_table(load, table, stored if in_place else layout.arrange(stored), layout)
+        return numbered if table == schema.SUBJECT_LISTS else load.read(table)
+
     with temporary_steps(load.spark):
-        members = dimensions.derive_dimensions(staging, identify, profile)
-        stored_forms = {name: dimensions.stored_form(name, members[name]) for name in members}
-        steps = {
-            "dimensions": lambda: load.replace_all(stored_forms),
-            "facts": lambda: identify(schema.FACTS, dimensions.facts(staging, members, profile)),
-        }
-        facts = concurrently(load.spark, steps)["facts"]
+        _, facts = dimensions.derive_star(staging, write, profile)
         on_written("dimensions")
-        load.replace(schema.FACTS, dimensions.stored_form(schema.FACTS, facts))
+        write(schema.FACTS, facts)
     on_written("facts")
 
     star = Star(load.read)

@@ -69,7 +69,7 @@ def append_new_years(
     extension = _Extension(load)
     last_year = extension.highest.get("annee")
     rows = staging.where(F.isnotnull("annee") if last_year is None else F.col("annee") > last_year)
-    extension.identify(schema.FACTS, dimensions.facts(rows, dimensions.derive_dimensions(rows, extension.identify)))
+    extension.identify(schema.FACTS, dimensions.derive_star(rows, extension.identify)[1])
     return extension.write(on_written, partial(load.append, schema.FACTS))
 
 
@@ -81,10 +81,10 @@ def restate(staging: DataFrame, load: Load, on_written: warehouse.Progress = lam
     ``inserted``) and, unless it is new, its ``stored_id``.
     """
     extension = _Extension(load)
-    members, before = dimensions.derive_dimensions(staging, extension.identify), Star(extension.stored.get)
+    (members, wanted), before = dimensions.derive_star(staging, extension.identify), Star(extension.stored.get)
     lists = members[schema.SUBJECT_LISTS]
     texts = lists.select("id_matiere", "nom_matiere")
-    derived = materialize(lookup(materialize(dimensions.facts(staging, members)), texts, ["id_matiere"]))
+    derived = materialize(lookup(materialize(wanted), texts, ["id_matiere"]))
     people = Match(before.students.select("id_etudiant", *PERSON), ["id_etudiant"])
     stored = materialize(lookup_all(before.facts, people, Match(before.subject_lists, ["id_matiere"])))
 

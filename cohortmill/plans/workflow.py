@@ -20,7 +20,7 @@ from cohortmill.session import concurrently
 from cohortmill.sources import deliveries, filesystem
 from cohortmill.sources.csv_tables import read_written, scan_csv
 from cohortmill.sources.store import Load, Store
-from cohortmill.sources.tables import Star
+from cohortmill.sources.tables import Star, open_star
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +40,24 @@ class Workspace:
         return cls(*(Store(spark, f"{root}/{name}") for name in ("clean", "ods", "dwh", "exports")))
 
 
-def run_clean(workbook_folder: str, target: Store, workbook_copy: bool = False, allow_empty: bool = False) -> bool:
+def run_clean(
+    workbook_folder: str,
+    target: Store,
+    workbook_copy: bool = False,
+    allow_empty: bool = False,
+    single_file: bool = False,
+) -> bool:
     """Workbooks to the person-year CSV and its report. Like each stage, returns whether it had work to do."""
 
     def clean(load: Load) -> None:
-        cleaning.clean_workbooks(workbook_folder, load, allow_empty)
+        merged = cleaning.clean_workbooks(workbook_folder, load, allow_empty)
         if workbook_copy:
             cleaning.publish_workbook_copy(load)
+        if single_file:
+            cleaning.publish_single_file(merged, load)
 
-    return _unless_current(target, f"{deliveries.fingerprint(target.spark, workbook_folder)} {workbook_copy}", clean)
+    edition = f"{deliveries.fingerprint(target.spark, workbook_folder)} {workbook_copy} {single_file}"
+    return _unless_current(target, edition, clean)
 
 
 def run_stage(source: Store, target: Store) -> bool:
@@ -76,11 +85,14 @@ def run_model(
     return _unless_current(target, edition, lambda load: warehouse.build(rows, load, on_written, reproducible_ids))
 
 
-def run_export(source: Store, target: Store, separator: str = ",") -> bool:
-    """The star to eight CSV folders."""
+def run_export(source: Store, target: Store, separator: str = ",", single_files: bool = False) -> bool:
+    """The star to eight CSV folders, or to eight files."""
     built = source.snapshot()
-    edition = f"{built.load_id} {separator}"
-    return _unless_current(target, edition, lambda load: export.export_star(Star(built.read), load, separator))
+
+    def write(load: Load) -> None:
+        export.export_star(open_star(built), load, separator, single_files)
+
+    return _unless_current(target, f"{built.load_id} {separator} {single_files}", write)
 
 
 def _unless_current(target: Store, edition: str, work: Callable[[Load], object]) -> bool:
@@ -123,7 +135,7 @@ def run_from_sheet(rows: DataFrame, workspace: Workspace, separator: str = ",")
 
     def report() -> None:
         with workspace.clean.load() as load:
-            load.drop(cleaning.PERSON_YEARS, cleaning.WORKBOOK_COPY, cleaning.REJECTED_WORKBOOKS)
+            load.drop(cleaning.PERSON_YEARS, cleaning.SINGLE_FILE, cleaning.WORKBOOK_COPY, cleaning.REJECTED_WORKBOOKS)
             load.write_json(cleaning.QUALITY_REPORT, cleaning.quality_report(staged))
 
     model = partial(run_model, workspace.staging, workspace.warehouse)

@@ -27,6 +27,22 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.validate(decoded).drop("file_name")
 
 
+def parse_workbook_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workbook row's dates, flag and year, every cell read by the rule for its own type."""
+    cells = _typed_workbook_rows(spark, data_dir).select("file_id", "sheet_row", *cleaning.VALUE_READERS)
+    return clean_columns(cells, cleaning.VALUE_READERS)
+
+
+def workbook_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the workbooks store their dates, flags and years, and how many cells of each type cannot be read."""
+    return cleaning.cell_type_counts(_typed_workbook_rows(spark, data_dir))
+
+
+def _typed_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = cleaning.decode_workbooks(delivered_files(spark, data_dir, "workbooks"))
+    return cleaning.workbook_rows(decoded, typed=True)
+
+
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's texts with tidy white space, and its names in French name case."""
     return clean_columns(sheet_rows(spark, data_dir), cleaning.TEXT_CLEANERS).select("row_id", *TEXTS)

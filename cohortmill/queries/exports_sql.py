@@ -11,7 +11,7 @@ _FLAT_COLUMNS = (
 ).split()
 _FLAT_TEXTS = "nom prenom nationalite nom_ecole stage_pays stage_entreprise nom_projet description matieres".split()
 
-FLATTEN_STAR = EXPORT_FROM_DATABASE = f"""
+FLATTEN_STAR = FLATTEN_INDEXED_STAR = EXPORT_FROM_DATABASE = f"""
 SELECT {", ".join(_FLAT_COLUMNS)} FROM fait_annee
 LEFT JOIN dimension_etudiant USING (id_etudiant)
 LEFT JOIN dimension_ecole USING (id_ecole)
@@ -35,3 +35,30 @@ EXPORT_WAREHOUSE = f"WITH dwh_flat AS ({FLATTEN_STAR}) " + " UNION ALL ".join(
 SHEET_TO_FLAT = f"""
 {derived_star(f"(SELECT * REPLACE ({sql.each(schema.TEXTS, sql.no_null_word)}) FROM ({CLEAN_PERSON_YEARS}))")}
 SELECT {", ".join(_FLAT_COLUMNS[1:])} FROM facts"""
+
+
+def _records(name: str, source: str, columns: list[str], order: str) -> str:
+    def field(column: str) -> str:
+        flags = {"publie": sql.flag_label(column), "publier": f"nullif({sql.flag_label(column)}, 'NULL')"}
+        text = f"coalesce({flags.get(column, column)}::TEXT, '')"
+        return rf"""if(regexp_matches({text}, '[,"\r\n]'), '"' || replace({text}, '"', '""') || '"', {text})"""
+
+    return f"""SELECT '{name}.csv' AS file_name, row_number() OVER (ORDER BY {order}) AS record_no,
+        concat_ws(',', {", ".join(map(field, columns))}) AS record_text FROM {source}"""
+
+
+_KEY_TEXT = f"concat({sql.fold('nom')}, '|', {sql.fold('prenom')}, '|', date_naissance, '|', annee)"
+_MATCHED = "(SELECT id_template, id_etudiant FROM fait_annee SEMI JOIN dimension_etudiant USING (id_etudiant))"
+
+DELIVER_SINGLE_CSV_FILES = " UNION ALL ".join(
+    [
+        *(_records(name, name, list(schema.STAR_TYPES[name]), key) for name, key in schema.PRIMARY_KEYS.items()),
+        _records(
+            "dwh_flat",
+            f"({FLATTEN_STAR}) LEFT JOIN {_MATCHED} USING (id_template)",
+            _FLAT_COLUMNS,
+            "id_etudiant NULLS LAST, annee, id_template",
+        ),
+        _records("person_years", f"({CLEAN_PERSON_YEARS})", list(schema.RECORD), _KEY_TEXT),
+    ]
+)

@@ -32,10 +32,10 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four columns picked by header name from the CSV that the cleaning job writes."""
+    """Four columns picked by header name from the one CSV file that the cleaning job can write."""
     with scratch_store(spark, "clean").load() as load:
-        cleaning.publish(cleaning.person_years(sheet_rows(spark, data_dir)), load)
-    return csv_tables.scan_csv(spark, load.path(cleaning.PERSON_YEARS), ["publie", "annee", *NAMES], multi_line=False)
+        cleaning.publish_single_file(materialize(cleaning.person_years(sheet_rows(spark, data_dir))), load)
+    return csv_tables.scan_csv(spark, load.path(cleaning.SINGLE_FILE), ["publie", "annee", *NAMES])
 
 
 def sink_json_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def sink_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> Dat
     """The rows inserted for each table when the star is copied into a database."""
     with open_database(spark, "dwh", url) as database:
         inserted = database.replace_tables(stored_star(spark, data_dir).tables(), PRIMARY_KEYS)
-    return profiling.small_table(spark, list(inserted.items()), {"table_name": "string", "row_count": "bigint"})
+    return profiling.count_table(spark, inserted)
 
 
 def scan_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -59,6 +59,13 @@ def scan_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> Dat
         return materialize(database.read(schema.FACTS, "id_template"))
 
 
+def count_in_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The size of each table in a database's copy of the star, counted there without fetching a row."""
+    with open_database(spark, "dwh_copy", url) as database:
+        database.replace_tables(stored_star(spark, data_dir).tables())
+        return materialize(profiling.row_counts(database.catalog_tables(schema.STAR_TABLES)))
+
+
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after two full refreshes, read by name from a new schema of the catalog."""
     store = Store(spark, scratch_folder(spark, "ods"), catalog_schema=f"ods_{uuid4().hex}")
@@ -66,7 +73,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
         with store.load() as load:
             load.replace(staging.STAGING, staging_rows(spark, data_dir))
     table = spark.table(f"{store.catalog_schema}.{staging.STAGING}")
-    spark.sql(f"DROP VIEW {store.catalog_schema}.{staging.STAGING}")
+    spark.sql(f"DROP TABLE {store.catalog_schema}.{staging.STAGING}")
     spark.sql(f"DROP SCHEMA {store.catalog_schema}")
     return table
 
@@ -82,7 +89,7 @@ def rename_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook cells under column names instead of headers, with markers such as N/A still in them."""
     decoded = cleaning.decode_workbooks(delivered_files(spark, data_dir, "workbooks"))
     cells = workbooks.data_rows(decoded, list(schema.SHEET_HEADERS), null_values=[""])
-    return rows.rename_headers(cells, schema.SHEET_HEADERS).drop("file_name", "number_cells")
+    return rows.rename_headers(cells, schema.SHEET_HEADERS).drop("file_name")
 
 
 def clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,9 +314,8 @@ def fold_accents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row's match key as one text, for tools that want a single column to join on."""
-    parts = (F.col(name).cast("string") for name in cleaning.MATCH_KEY)
     keyed = cleaning.keyed_rows(sheet_rows(spark, data_dir))
-    return keyed.select("row_id", F.array_join(F.array(*parts), "|", "").alias("match_key"))
+    return keyed.select("row_id", cleaning.match_key_text().alias("match_key"))
 
 
 def lenient_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +372,6 @@ def iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view straight from the sheet rows, without publishing any table or export on the way."""
     staged = materialize(staging.stage_typed(cleaning.person_years(sheet_rows(spark, data_dir))))
-    tables = dimensions.derive_dimensions(staged)
-    tables[schema.FACTS] = dimensions.number_from_one(schema.FACTS, dimensions.facts(staged, tables))
+    tables, facts = dimensions.derive_star(staged)
+    tables[schema.FACTS] = dimensions.number_from_one(schema.FACTS, facts)
     return export.flat_view(Star(tables.get))

@@ -24,7 +24,7 @@ SCAN_CSV = f"""
 SELECT {sql.flag_label("publie")} AS publie, annee::TEXT AS annee, {each(NAMES, sql.no_empty)}
 FROM ({CLEAN_PERSON_YEARS})"""
 SINK_JSON_REPORT = sql.quality_metrics("ods_etudiants")
-ROW_COUNTS = SINK_JDBC = " UNION ALL ".join(
+ROW_COUNTS = SINK_JDBC = COUNT_IN_DATABASE = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in schema.STAR_TABLES
 )
 SCAN_JDBC = "SELECT * FROM fait_annee"

@@ -1,17 +1,32 @@
 """Building, checking and maintaining the star."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill import schema
 from cohortmill.operators import constraints
 from cohortmill.operators.joins import lookup_distinct
-from cohortmill.operators.profiling import row_counts
-from cohortmill.plans import dimensions, export, reconciliation, warehouse, warehouse_updates
+from cohortmill.operators.numbering import keys_for_writing
+from cohortmill.operators.profiling import count_table, row_counts, small_table
+from cohortmill.operators.rows import union_all
+from cohortmill.plans import (
+    dimensions,
+    export,
+    fact_index,
+    rebuilding,
+    reconciliation,
+    retention,
+    warehouse,
+    warehouse_updates,
+)
 from cohortmill.plans.dimensions import number_from_one
+from cohortmill.plans.staging import STAGING
 from cohortmill.schema import PERSON
+from cohortmill.sources import counts
 from cohortmill.sources.scratch import scratch_store
-from cohortmill.sources.tables import Star, staging_rows, stored_star
+from cohortmill.sources.tables import Star, open_star, staging_rows, stored_star
 
 _EMPLOYMENT = ("date_embauche", "entreprise", "pays")
 _STUDENT = (*PERSON, "nationalite", *_EMPLOYMENT)
@@ -55,12 +70,9 @@ def dim_subject_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written fact table, shown through the members that its keys point to."""
-    staging = staging_rows(spark, data_dir)
-    members = dimensions.derive_dimensions(staging)
+    members, facts = dimensions.derive_star(staging_rows(spark, data_dir))
     with scratch_store(spark, "dwh").load() as load:
-        members[schema.FACTS] = load.replace(
-            schema.FACTS, number_from_one(schema.FACTS, dimensions.facts(staging, members))
-        )
+        members[schema.FACTS] = load.replace(schema.FACTS, keys_for_writing(facts, "id_template"))
     resolved = (name for table in dimensions.FACT_LOOKUPS for name in export.FLAT_SOURCES[table])
     return export.flat_view_with_employment(Star(members.get)).select(
         "id_template", "annee", *_STUDENT, "matieres", *resolved
@@ -70,7 +82,45 @@ def fact_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The modelling job: rebuild and check the seven tables, and count them as written."""
     with scratch_store(spark, "dwh", output).load() as load:
-        return row_counts(warehouse.build(staging_rows(spark, data_dir), load).tables())
+        warehouse.build(staging_rows(spark, data_dir), load)
+    return count_table(spark, counts.of_tables(load, schema.STAR_TABLES))
+
+
+def rebuild_and_free_old_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A storage drill: what readers find and what the disk holds after a load, a stopped load and another load."""
+    rebuilder, rows, outcomes = rebuilding.Rebuilder(scratch_store(spark, "dwh")), staging_rows(spark, data_dir), []
+    loads = [(rows.where(F.col("annee") < _latest_year(rows)),), (rows, warehouse.stop_after_dimensions), (rows,)]
+    for load_no, arguments in enumerate(loads, 1):
+        with suppress(warehouse.PlannedStop):
+            sizes = rebuilder.rebuild(*arguments)
+            for name, stored in rebuilding.rows_on_disk(rebuilder.store).items():
+                outcomes.append((load_no, "staging" if name == STAGING else name, sizes[name], stored))
+    types = {"load_no": "int", "table_name": "string", "row_count": "bigint", "rows_on_disk": "bigint"}
+    return small_table(spark, outcomes, types)
+
+
+def fetch_facts_by_year_and_student(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Two requests to an indexed copy of the facts: the latest year's roll, and all records of current students."""
+    with scratch_store(spark, "dwh", output).load() as load:
+        fact_index.store_copy(stored_star(spark, data_dir), load)
+    star, staging = open_star(load), staging_rows(spark, data_dir)
+    answers = {
+        "year": fact_index.facts_of_year(star, _latest_year(stored_star(spark, data_dir).facts)),
+        "student": fact_index.facts_of_persons(star, staging.where(F.col("annee") == _latest_year(staging))),
+    }
+    return union_all(facts.select(F.lit(request).alias("request"), "*") for request, facts in answers.items())
+
+
+def _latest_year(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("annee")).first()[0]
+
+
+def purge_former_students(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_from: int = 2019
+) -> DataFrame:
+    """The rows that purged copies of staging and the star lose with the people who left before ``keep_from``."""
+    with scratch_store(spark, "dwh", output).load() as load:
+        return retention.purge(staging_rows(spark, data_dir), stored_star(spark, data_dir), load, keep_from)
 
 
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,17 @@ DIM_INTERNSHIP = f"{_STAR} SELECT * FROM internships"
 DIM_SUBJECT_LIST = f"{_STAR} SELECT * FROM subject_lists"
 FACT_YEAR = f"{_STAR} SELECT * FROM facts"
 
-BUILD_WAREHOUSE = _STAR + " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {rows}" for table, rows in _DERIVED.items()
+_SIZES = " UNION ALL ".join(
+    f" SELECT '{table}' AS table_name, count(*) AS row_count FROM {derived}" for table, derived in _DERIVED.items()
+)
+BUILD_WAREHOUSE = _STAR + _SIZES
+
+_EARLIER_YEARS = "(FROM ods_etudiants WHERE annee < (SELECT max(annee) FROM ods_etudiants))"
+
+REBUILD_AND_FREE_OLD_TABLES = " UNION ALL ".join(
+    f"""SELECT {load_no} AS load_no, *, row_count AS rows_on_disk
+    FROM ({derived_star(rows)} {_SIZES} UNION ALL SELECT 'staging', count(*) FROM staged)"""
+    for load_no, rows in ((1, _EARLIER_YEARS), (3, "ods_etudiants"))
 )
 
 _ADDED = {
@@ -206,3 +215,33 @@ SELECT if(
     id_template AS stored_id, {_RESTATED}
 FROM earlier e
 UNION ALL SELECT 'inserted', NULL, {_RESTATED} FROM derived d ANTI JOIN earlier e ON {same("d", "e", "content")}"""
+
+FETCH_FACTS_BY_YEAR_AND_STUDENT = f"""
+WITH m AS (SELECT f.*, {PERSON}, nationalite FROM fait_annee f LEFT JOIN dimension_etudiant USING (id_etudiant)),
+o AS (FROM ods_etudiants WHERE annee = (SELECT max(annee) FROM ods_etudiants))
+SELECT 'year' AS request, * FROM m WHERE annee = (SELECT max(annee) FROM fait_annee)
+UNION ALL SELECT 'student', * FROM m SEMI JOIN o ON {MEMBER_CONDITIONS[schema.STUDENTS]}"""
+
+_IDENTITY = "nom_key, prenom_key, date_naissance"
+_WITH_KEYS = f"SELECT *, {sql.fold('nom')} AS nom_key, {sql.fold('prenom')} AS prenom_key"
+_ABANDONED = " UNION ALL ".join(
+    f"""SELECT '{parent}', {PRIMARY_KEYS[parent]}, NULL FROM {parent} WHERE {PRIMARY_KEYS[parent]} IN (
+        SELECT c.{PRIMARY_KEYS[parent]} FROM {child} c SEMI JOIN gone USING (id_etudiant)
+        EXCEPT SELECT c.{PRIMARY_KEYS[parent]} FROM {child} c ANTI JOIN gone USING (id_etudiant))"""
+    for child, parents in schema.PARENTS.items()
+    for parent in parents
+    if parent not in (schema.SCHOOLS, schema.STUDENTS)
+)
+
+PURGE_FORMER_STUDENTS = f"""
+WITH o AS ({_WITH_KEYS} FROM ods_etudiants), m AS ({_WITH_KEYS} FROM dimension_etudiant),
+years AS (
+    SELECT {_IDENTITY}, annee FROM o UNION ALL SELECT {_IDENTITY}, annee FROM m JOIN fait_annee USING (id_etudiant)),
+former AS (
+    SELECT {_IDENTITY} FROM years WHERE nom_key != '' AND prenom_key != '' GROUP BY ALL HAVING max(annee) < 2019),
+gone AS (SELECT id_etudiant FROM m SEMI JOIN former ON {same("m", "former", _IDENTITY)})
+SELECT 'ods_etudiants' AS table_name, NULL::BIGINT AS deleted_id, annee
+FROM o SEMI JOIN former ON {same("o", "former", _IDENTITY)}
+UNION ALL SELECT 'dimension_etudiant', id_etudiant, NULL FROM gone
+UNION ALL SELECT 'fait_annee', id_template, annee FROM fait_annee SEMI JOIN gone USING (id_etudiant)
+UNION ALL {_ABANDONED}"""

@@ -1,79 +1,104 @@
 """Reading many CSV files that each have their own header.
 
 Spark's CSV reader binds one schema to all files by position, so it cannot read a folder whose files
-order their columns differently. Here each file is cut into records and fields by patterns that run
-in the JVM without backtracking, and its columns are found by name.
+order their columns differently. Here each file is cut into records and fields in the JVM, and its
+columns are found by name.
+
+``files`` is an archive table with each file's whole ``content``, or the pieces from ``deliveries.read_csv``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.operators.rows import InvalidInput
+from cohortmill.sources.csv_dialect import Dialect
 from cohortmill.sources.deliveries import FILE_KEY
 
-# A quote is special only at the start of a field. Outside quotes, LF, CRLF and a lone CR each end a line.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
-
 _SMALL_FILE_BYTES = 1 << 20
 
 
-def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_files(files: DataFrame, columns: Sequence[str], separator: str = ",") -> DataFrame:
     """Each file's records: its key, ``missing_columns``, ``record_no`` from 1, and ``columns`` as text.
 
-    Absent and empty fields are null, and of two columns with one name the last counts. A file without
-    records gives one row whose ``record_no`` is null.
+    Absent and empty fields are null, and of two columns with one name the last counts. A file or piece
+    without records gives one row whose ``record_no`` is null.
     """
-    records = _balanced_records(files, columns).withColumn("fields", _fields(F.col("record")))
-    return records.selectExpr(
-        *FILE_KEY,
-        "missing_columns",
-        "index + 1 AS record_no",
-        *(f"nullif(get(fields, places[{i}]), '') AS `{name}`" for i, name in enumerate(columns)),
-    )
+    records = _split(files, columns, Dialect(separator))
+    return records.selectExpr(*FILE_KEY, "missing_columns", "record_no", *_by_name(columns))
 
 
-def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def read_records(files: DataFrame, columns: Sequence[str], separator: str = ",") -> DataFrame:
     """One row for each record of each file, valid or not."""
-    return parse_files(files, columns).where(F.isnotnull("record_no")).drop("missing_columns")
+    return parse_files(files, columns, separator).where(F.isnotnull("record_no")).drop("missing_columns")
+
+
+def require_records(
+    files: DataFrame, columns: Sequence[str], separator: str = ",", exact_width: bool = False
+) -> DataFrame:
+    """``read_records`` for files that must all have the columns, and with ``exact_width`` no short or long record.
+
+    The first file's header is checked at once. Any other fault fails the job that comes upon it.
+    """
+    records = _split(files, columns, Dialect(separator))
+    first = records.select("missing_columns").first()
+    if missing := first.missing_columns if first else ",".join(sorted(columns)):
+        raise InvalidInput(f"Missing columns: {missing.replace(',', ', ')}")
+    fault = F.when(F.col("missing_columns") != "", F.format_string("%s lacks %s", "file_name", "missing_columns"))
+    if exact_width:
+        complaint = F.format_string("Record %s of %s does not have %s fields", "record_no", "file_name", "width")
+        fault = fault.when(F.size("fields") != F.col("width"), complaint)
+    is_record = F.when(F.isnull("record_no"), False).when(fault.isNull(), True).otherwise(F.raise_error(fault))
+    return records.where(is_record).selectExpr(*FILE_KEY, "record_no", *_by_name(columns))
+
 
+def record_texts(pieces: DataFrame, separator: str = ",") -> DataFrame:
+    """Each record's ``record_no`` and its ``record_text`` as it was written, without its line end."""
+    records = Dialect(separator).records(F.col("content").cast("string"))
+    numbered = pieces.select(*FILE_KEY, "records_before", F.posexplode(records).alias("place", "record_text"))
+    return numbered.where("place > 0").selectExpr(*FILE_KEY, "records_before + place AS record_no", "record_text")
 
-def _balanced_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Records stay in their file's task, unless that file outweighs a core's share of all the files."""
+
+def _by_name(columns: Sequence[str]) -> list[str]:
+    return [f"nullif(get(fields, places[{i}]), '') AS `{name}`" for i, name in enumerate(columns)]
+
+
+def _split(files: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Each record's ``fields``, with the ``places`` of the wanted columns in its file."""
+    if "records_before" in files.columns:
+        records = _records(files, columns, dialect)
+    else:
+        records = _balanced_records(files.withColumn("records_before", F.lit(0)), columns, dialect)
+    number = F.col("records_before") + F.col("index") + 1
+    return records.withColumns({"fields": dialect.fields(F.col("record")), "record_no": number})
+
+
+def _balanced_records(files: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+    """The records of an archived file stay in its task, unless it outweighs a core's share of all the files."""
     size = F.col("length") if "length" in files.columns else F.octet_length("content")
     total, largest = files.where(size > 0).agg(F.sum(size), F.max(size)).fillna(0).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     share = max(total // cores, _SMALL_FILE_BYTES)
     if largest <= share:
-        return _records(files, columns)
-    shared_out = _records(files.where(size > share), columns).repartition(cores, "file_name", "index")
-    return _records(files.where(size <= share), columns).union(shared_out)
+        return _records(files, columns, dialect)
+    shared_out = _records(files.where(size > share), columns, dialect).repartition(cores, "file_name", "index")
+    return _records(files.where(size <= share), columns, dialect).union(shared_out)
 
 
-def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ``record`` as it was written, with the ``places`` of the wanted columns in its file."""
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
-    headed = files.select(*FILE_KEY, records.alias("records")).withColumn(
-        "header", _fields(F.coalesce(F.get("records", 0), F.lit("")))
+def _records(files: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+    records = dialect.records(F.col("content").cast("string"))
+    headed = files.select(*FILE_KEY, "records_before", records.alias("records")).withColumn(
+        "header", dialect.fields(F.coalesce(F.get("records", 0), F.lit("")))
     )
     wanted, header = F.lit(list(columns)), F.col("header")
     places = F.transform(wanted, lambda name: F.size(header) - F.nullifzero(F.array_position(F.reverse(header), name)))
     located = headed.select(
         *FILE_KEY,
+        "records_before",
         F.array_join(F.sort_array(F.array_except(wanted, header)), ",").alias("missing_columns"),
         places.cast("array<int>").alias("places"),
+        F.size(header).alias("width"),
         F.slice("records", 2, F.size("records")).alias("body"),
     )
     return located.select("*", F.posexplode_outer("body").alias("index", "record")).drop("body")
-
-
-def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -1,5 +1,7 @@
-"""Whole tables as folders of UTF-8 CSV part files that share one header."""
+"""Whole tables as UTF-8 CSV: a folder of part files that each have the header, or one file."""
 
+import csv
+import io
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,27 +10,50 @@ from pyspark.sql import functions as F
 from cohortmill.functions.values import boolean_label
 from cohortmill.operators.rows import conform_schema, require_columns
 from cohortmill.schema import ddl
+from cohortmill.sources import counts, csv_records, deliveries, filesystem, single_file
 
+# The endings of the files that Spark decompresses as it reads them.
+_COMPRESSED = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
 
-def write_csv(df: DataFrame, path: str, separator: str = ",", missing_flag: str | None = None) -> None:
-    """Write a new folder with minimal quoting, ISO dates, ``True`` and ``False``, and nulls as empty fields."""
+
+def write_csv(
+    df: DataFrame, path: str, separator: str = ",", missing_flag: str | None = None, header: bool = True
+) -> int:
+    """Write a new folder with minimal quoting, ISO dates, ``True`` and ``False``, and nulls as empty fields.
+
+    Returns the number of records.
+    """
 
     def rendered(name: str, kind: str) -> Column:
         value = F.col(f"`{name}`")
         return (boolean_label(value, missing_flag) if kind == "boolean" else value.cast("string")).alias(name)
 
-    # By default Spark trims fields, writes '' as "", escapes with backslashes and quotes a leading '#'.
-    writer = df.select(*(rendered(*column) for column in df.dtypes)).write.option("comment", '"')
-    writer.csv(
-        path,
-        header=True,
-        sep=separator,
-        lineSep="\n",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    def write(fields: DataFrame) -> None:
+        # By default Spark trims fields, writes '' as "", escapes with backslashes and quotes a leading '#'.
+        fields.write.option("comment", '"').csv(
+            path,
+            header=header,
+            sep=separator,
+            lineSep="\n",
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            compression="none",
+        )
+
+    return counts.while_writing(df.select(*(rendered(*column) for column in df.dtypes)), write)["rows"]
+
+
+def write_csv_file(df: DataFrame, path: str, separator: str = ",", missing_flag: str | None = None) -> int:
+    """Like ``write_csv``, but as one new file with one header, in the order of ``df``. All tasks share the work."""
+    header = io.StringIO()
+    csv.writer(header, delimiter=separator, lineterminator="\n").writerow(df.columns)
+
+    def write_parts(folder: str) -> int:
+        return write_csv(df, folder, separator, missing_flag, header=False)
+
+    return single_file.write_file(df.sparkSession, path, header.getvalue().encode(), write_parts)
 
 
 def read_written_lines(spark: SparkSession, path: str, columns: Sequence[str], separator: str = ",") -> DataFrame:
@@ -41,29 +66,24 @@ def read_written(spark: SparkSession, path: str, types: Mapping[str, str], separ
     return conform_schema(_read_written(spark, path, list(types), separator, header=True), types)
 
 
-def read_export_fields(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """The text fields of files with plain column names in their first line, whichever program exported them."""
-    first = spark.read.text(path, lineSep="\n").first()
-    header = first.value if first else ""
-    columns = [name.strip('"') for name in header.rstrip("\r").split(separator)]
-    return _read_written(spark, path, columns, separator, True, "\r\n" if header.endswith("\r") else "\n")
-
-
-def _read_written(
-    spark: SparkSession, path: str, columns: Sequence[str], separator: str, header: bool, line_end: str = "\n"
-) -> DataFrame:
+def _read_written(spark: SparkSession, path: str, columns: Sequence[str], separator: str, header: bool) -> DataFrame:
     # A fixed line separator keeps the parser from rewriting line breaks inside quotes, and unless it is
     # given another character for escaping escapes, it swallows a NUL before a quote.
     reader = spark.read.schema(ddl(dict.fromkeys(columns, "string"))).option("charToEscapeQuoteEscaping", '"')
-    return reader.csv(path, header=header, sep=separator, lineSep=line_end, escape='"', multiLine=True, mode="FAILFAST")
+    return reader.csv(path, header=header, sep=separator, lineSep="\n", escape='"', multiLine=True, mode="FAILFAST")
 
 
 def scan_csv(
     spark: SparkSession, path: str, columns: Sequence[str], separator: str = ",", multi_line: bool = True
 ) -> DataFrame:
-    """Text columns by header name from any CSV files with one layout. Other columns are ignored.
+    """Text columns by header name from CSV files of any size. Other columns are ignored.
 
-    Turn ``multi_line`` off if no field holds a line break: Spark can then split a large file among tasks.
+    Tasks share a large file even if quoted fields hold line breaks, which takes two passes over it. Turn
+    ``multi_line`` off for files of one layout without such fields. A compressed file is one task's work.
     """
-    table = spark.read.csv(path, header=True, sep=separator, escape='"', multiLine=multi_line, enforceSchema=False)
+    compressed = f"{filesystem.literal(path)}/*.{{{','.join(_COMPRESSED)}}}"
+    if multi_line and path.rpartition(".")[2] not in _COMPRESSED and not filesystem.last_matching(spark, compressed):
+        table = csv_records.require_records(deliveries.read_csv(spark, path, separator), columns, separator)
+    else:
+        table = spark.read.csv(path, header=True, sep=separator, escape='"', multiLine=multi_line, enforceSchema=False)
     return require_columns(table, columns).select(*columns)

@@ -4,7 +4,7 @@
 that number and then by name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.operators.rows import InvalidInput
-from cohortmill.sources import filesystem
+from cohortmill.operators.sizing import bytes_setting
+from cohortmill.sources import csv_ranges, filesystem
+from cohortmill.sources.csv_dialect import Dialect
 from cohortmill.sources.scratch import scratch_folder
 
 FILE_KEY = ("file_id", "file_name")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# A CSV file that is parsed as one value needs several times its size in memory.
+_WHOLE_FILE_BYTES = 16 << 20
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file of a folder, or for a single file. Executors read the contents."""
@@ -33,34 +38,65 @@ def read_filled_files(spark: SparkSession, folder: str) -> DataFrame:
     return _identified(_binary_files(spark, folder))
 
 
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], separator: str = ",", whole_bytes: int | None = None
+) -> DataFrame:
+    """Uncompressed CSV files of any size, or a folder of them, as pieces for ``csv_records``.
+
+    A file of up to ``whole_bytes`` is one piece. Tasks share a larger one, and each of its pieces has the header
+    and the number of ``records_before`` it.
+    """
+    scan = _binary_files(spark, paths)
+    is_large = F.col("_metadata.file_size") > (whole_file_bytes(spark) if whole_bytes is None else whole_bytes)
+    empty = empty_files(filesystem.listed_files(scan), _identified(scan))
+    small = _identified(scan.where(~is_large)).union(empty).selectExpr(*FILE_KEY, "content", "0L AS records_before")
+    large = csv_ranges.pieces(scan.where(is_large), Dialect(separator))
+    return small if large is None else large.select(*_file_key(), "content", "records_before").union(small)
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The size up to which one task reads a CSV file."""
+    return min(_WHOLE_FILE_BYTES, bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
+
+
 def fingerprint(spark: SparkSession, folder: str) -> int | None:
     """A number that changes when a file of the folder is added, removed or rewritten. Reads no content."""
     return _binary_files(spark, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    if not filesystem.exists(spark, folder):
-        raise InvalidInput(f"There is no {folder}.")
-    return spark.read.format("binaryFile").load(folder)
+def _binary_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    paths = [paths] if isinstance(paths, str) else paths
+    for path in paths:
+        if not filesystem.exists(spark, path):
+            raise InvalidInput(f"There is no {path}.")
+    return spark.read.format("binaryFile").load(list(map(filesystem.literal, paths)))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in a folder, as a stream. Spark does not report those of zero bytes."""
+    """The files that arrive in a folder, as a stream. It leaves out those that are empty or too large for one task."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _identified(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    arriving = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return _identified(arriving.where(F.col("length") <= whole_file_bytes(spark)))
+
+
+def unread_files(listed: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``path`` of each file whose ``uri`` is listed, but of whose ``file_name`` nothing was read."""
+    paths = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
+    return paths.select("path", *_file_key()).join(seen.select("file_name").distinct(), "file_name", "anti")
 
 
 def empty_files(listed: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows for the files of zero bytes: Spark lists their ``uri``, but reads nothing of that ``file_name``."""
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    files = _identified(listed.select(path.alias("path"), F.lit(0).alias("length"), F.lit(b"").alias("content")))
-    return files.join(seen.select("file_name").distinct(), "file_name", "anti").select(*files.columns)
+    """The rows for the files of zero bytes, which Spark lists but does not read."""
+    return unread_files(listed, seen).selectExpr(*FILE_KEY, "0L AS length", "X'' AS content")
 
 
 def _identified(files: DataFrame) -> DataFrame:
+    return files.select(*_file_key(), "length", "content")
+
+
+def _file_key() -> tuple[Column, Column]:
     name = F.substring_index("path", "/", -1)
-    number = F.regexp_substr(name, F.lit(r"\A-?\d+")).try_cast("bigint")
-    return files.select(number.alias("file_id"), name.alias("file_name"), "length", "content")
+    return F.regexp_substr(name, F.lit(r"\A-?\d+")).try_cast("bigint").alias("file_id"), name.alias("file_name")
 
 
 def delivery_order(position: str) -> Column:

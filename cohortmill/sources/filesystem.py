@@ -1,5 +1,6 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -37,6 +38,17 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         files.deleteOnExit(location)
 
 
+def literal(path: str) -> str:
+    """The glob that matches just this path. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob."""
+    files, location = _open(spark, pattern)
+    return {found.getPath().toString(): found.getLen() for found in files.globStatus(location) or ()}
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in name order."""
     files, location = _open(spark, pattern)
@@ -71,6 +83,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of a path joins files by itself."""
+    files, location = _open(spark, path)
+    return files.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, target: str, parts: Sequence[str]) -> None:
+    """Have the file system turn some non-empty files into one new file in their folder."""
+    files, location = _open(spark, target)
+    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(parts))
+    for place, part in enumerate(parts):
+        sources[place] = _open(spark, part)[1]
+    files.create(location, False).close()
+    files.concat(location, sources)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     return read_bytes(spark, path).decode()

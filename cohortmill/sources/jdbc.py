@@ -8,16 +8,22 @@ from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortmill.operators.numbering import row_in_task
+from cohortmill.operators.rows import quoted as spark_quoted
+from cohortmill.operators.rows import spare_name
 from cohortmill.session import concurrently
+from cohortmill.sources.scratch import keep_shuffle
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.cohortmill.jdbc.url"
 BATCH_ROWS = 1000
 
-_ATTEMPTS = 3
+_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 # An integer or date column, or several in order of precedence.
 Key = str | Sequence[str]
@@ -45,6 +51,7 @@ class Database:
         """Replace tables all at once, indexing each on its entry in ``keys``. Returns the inserted row counts.
 
         Executors fill draft tables, which one transaction swaps in. A failure leaves the old tables as they were.
+        A task that runs twice inserts its rows once.
         """
         drafts = {name: f"{name}_{uuid4().hex[:8]}" for name in tables}
         with self._transaction() as sql:
@@ -52,9 +59,12 @@ class Database:
                 sql.execute(f"CREATE SCHEMA {quoted(self.schema)}")
         try:
             for name, rows in tables.items():
-                rows.limit(0).write.jdbc(self.url, self.table(drafts[name]), properties=self.properties)
+                self._create_draft(drafts[name], rows)
             fills = {name: partial(self._fill, drafts[name], rows) for name, rows in tables.items()}
             counts = concurrently(self.spark, fills)
+            with self._transaction() as sql:
+                for name, rows in tables.items():
+                    sql.execute(f"ALTER TABLE {self.table(drafts[name])} DROP COLUMN {quoted(_marker(rows))}")
             self._swap_in(drafts, keys or {})
             log.info("Rows inserted into schema %s: %s", self.schema, counts)
             return counts
@@ -76,17 +86,63 @@ class Database:
         properties = {"fetchsize": str(BATCH_ROWS), **self.properties}
         return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
 
-    def _fill(self, draft: str, rows: DataFrame) -> int:
-        """A task that is lost just after its commit inserts twice, so the count decides whether to start over."""
-        expected = rows.count()
-        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
-        for _ in range(_ATTEMPTS):
-            writer.jdbc(self.url, self.table(draft), "append", self.properties)
+    def catalog_tables(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """Some or all tables through Spark's JDBC catalog, which leaves filters and aggregates to the database.
+
+        Use these for counts and other summaries. Each is read by one task, so use ``read`` for the rows themselves.
+        """
+        if names is None:
             with self._transaction() as sql:
-                if _first_row(sql, f"SELECT COUNT(*) FROM {self.table(draft)}") == [str(expected)]:
-                    return expected
-                sql.execute(f"DELETE FROM {self.table(draft)}")
-        raise RuntimeError(f"{_ATTEMPTS} loads of {draft} did not give the expected {expected} rows.")
+                names = sorted(self._table_names(sql))
+        catalog = f"cohortmill_{uuid4().hex}"
+        options = {**self.properties, "url": self.url, "pushDownAggregate": "true"}
+        settings = {f"spark.sql.catalog.{catalog}.{name}": value for name, value in options.items()}
+        # Spark reads these once, as it opens the catalog, so the address and any password need not stay in the session.
+        settings[f"spark.sql.catalog.{catalog}"] = _CATALOG
+        try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            schema = f"{catalog}.{spark_quoted(self.schema)}"
+            return {name: self.spark.table(f"{schema}.{spark_quoted(name)}") for name in names}
+        finally:
+            for key in settings:
+                self.spark.conf.unset(key)
+
+    def _create_draft(self, draft: str, rows: DataFrame) -> None:
+        columns = rows.limit(0).withColumn(_marker(rows), F.lit(None).cast("int"))
+        columns.write.jdbc(self.url, self.table(draft), properties=self.properties)
+        with self._transaction() as sql:
+            sql.execute(f"ALTER TABLE {self.table(draft)} ADD UNIQUE ({quoted(_marker(rows))})")
+
+    def _fill(self, draft: str, rows: DataFrame) -> int:
+        """Insert each task's part in one transaction, whose first row holds the part's number in a unique column.
+
+        A task that was lost just after its commit is run again. The database then refuses the marker and rolls
+        the second copy back, which fails the job. The markers tell which parts are in, and only the others are sent.
+        """
+        parts, part, marker = keep_shuffle(rows.repartition(self.connections)), F.spark_partition_id(), _marker(rows)
+        marked = parts.withColumn(marker, F.when(row_in_task(F.monotonically_increasing_id()) == 0, part))
+        committed: set[int] = set()
+        while True:
+            pending = marked.where(~part.isin(list(committed))).write.option("batchsize", BATCH_ROWS)
+            try:
+                pending.jdbc(self.url, self.table(draft), "append", self.properties)
+                break
+            except (Py4JJavaError, PySparkException):
+                before, committed = committed, self._committed_parts(draft, marker)
+                if committed == before:
+                    raise
+                log.warning("Resuming the load of %s after parts %s", draft, sorted(committed))
+        with self._transaction() as sql:
+            inserted = int(_first_row(sql, f"SELECT COUNT(*) FROM {self.table(draft)}")[0])
+        if inserted != (expected := parts.count()):
+            raise RuntimeError(f"{draft} got {inserted} rows instead of {expected}.")
+        return inserted
+
+    def _committed_parts(self, draft: str, marker: str) -> set[int]:
+        with self._transaction() as sql:
+            found = f"SELECT {quoted(marker)} FROM {self.table(draft)} WHERE {quoted(marker)} IS NOT NULL"
+            return set(map(int, _column_values(sql.executeQuery(found), marker)))
 
     def _swap_in(self, drafts: Mapping[str, str], keys: Mapping[str, Key]) -> None:
         rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
@@ -120,7 +176,9 @@ class Database:
             yield from self._ranges(sql, name, finer, condition, enough)
 
     def _table_names(self, sql) -> set[str]:
-        return _column_values(sql.getConnection().getMetaData().getTables(None, self.schema, None, None), "TABLE_NAME")
+        kinds = self.spark.sparkContext._gateway.new_array(self.spark._jvm.String, 1)
+        kinds[0] = "TABLE"
+        return _column_values(sql.getConnection().getMetaData().getTables(None, self.schema, None, kinds), "TABLE_NAME")
 
     @contextmanager
     def _transaction(self):
@@ -166,6 +224,10 @@ def quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+def _marker(rows: DataFrame) -> str:
+    return spare_name(rows, "_part")
+
+
 def _columns(key: Key) -> list[str]:
     return [quoted(column) for column in ([key] if isinstance(key, str) else key)]
 

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -45,6 +45,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job of several steps, and free what those steps stored."""
+    folder = scratch_folder(spark, "step")
+    _temporary.get([]).append(folder)
+    with temporary_steps(spark):
+        (outcome := compute()).write.parquet(folder)
+    return spark.read.schema(outcome.schema).parquet(folder)
+
+
+def keep_shuffle(dealt: DataFrame) -> DataFrame:
+    """Run the shuffle that ends a plan, and let several jobs read the same partitions of it.
+
+    Each action on a DataFrame would shuffle again, with other range bounds and merged partitions. This copies
+    nothing and keeps the lineage: Spark computes a lost partition again, with the same rows in some order.
+    """
+    spark, plan = dealt.sparkSession, dealt._jdf
+    partitions = plan.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(partitions, plan.schema(), False), spark)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Free what the block materializes when it ends. Its results must be written elsewhere."""

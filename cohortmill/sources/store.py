@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.operators.rows import InvalidInput
 from cohortmill.schema import ddl
 from cohortmill.session import concurrently
-from cohortmill.sources import filesystem
+from cohortmill.sources import catalog, filesystem
+from cohortmill.sources.layouts import PLAIN, Layout, read_folders
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ class Snapshot:
         """A table. Later loads do not change what the DataFrame holds."""
         if name not in self.schemas:
             raise MissingOutput(f"No completed load has written a table {name}.")
-        return self.spark.read.schema(self.schemas[name]).parquet(*self.folders[name])
+        return read_folders(self.spark, self.schemas[name], self.folders[name])
 
     def path(self, name: str) -> str:
         """Where an output lies now. For the current export, report or model that is always ``<root>/<name>``."""
@@ -110,9 +111,9 @@ class Load(Snapshot):
         filesystem.write_text(self.spark, self.claim(name), json.dumps(report, ensure_ascii=False, indent=2))
         log.info("%s: %s", name, report)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        rows.write.parquet(f"{self.folder}/{name}")
+        layout.write(rows, f"{self.folder}/{name}")
         self.folders[name] = [f"{self.folder}/{name}"]
         self.schemas[name] = ddl(dict(rows.dtypes))
         return self.read(name)
@@ -168,8 +169,7 @@ class Load(Snapshot):
 class Store:
     """A namespace at ``root``, created by its first load. It takes one writer at a time.
 
-    With ``catalog_schema``, every load also publishes the tables as views in that schema of the
-    session's catalog, for SQL users.
+    With ``catalog_schema``, every load also publishes the tables in that schema of the session's catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_schema: str | None = None):
@@ -204,7 +204,9 @@ class Store:
         log.info("Committed %s", load.folder)
         self.publish()
         if self.catalog_schema:
-            self._publish_views(load)
+            catalog.create_schema(self.spark, self.catalog_schema, f"{self.root}/_catalog/{self.catalog_schema}")
+            for name, columns in load.schemas.items():
+                catalog.publish(self.spark, self.catalog_schema, name, columns, load.folders[name])
 
     def publish(self) -> None:
         """Bring the fixed paths in line with the last commit. This also finishes what a stopped run left undone."""
@@ -223,12 +225,3 @@ class Store:
         current = [folder for folders in self.snapshot().folders.values() for folder in folders]
         loads = filesystem.matching(self.spark, f"{self.root}/_loads/load-*")
         return [load for load in loads if not any(folder.startswith(f"{load}/") for folder in current)]
-
-    def _publish_views(self, snapshot: Snapshot) -> None:
-        # The schema gets an empty folder of its own, so that dropping it can never take data along.
-        home = {"home": f"{self.root}/_catalog/{self.catalog_schema}"}
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.catalog_schema}` LOCATION :home", home)
-        for name in snapshot.schemas:
-            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in snapshot.folders[name])
-            if rows:
-                self.spark.sql(f"CREATE OR REPLACE VIEW `{self.catalog_schema}`.`{name}` AS {rows}")

@@ -1,12 +1,15 @@
 """The input tables in a folder of Parquet files, and the star as a set of named tables."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill import schema
 from cohortmill.operators.sizing import spread
+from cohortmill.sources.layouts import Layout
+from cohortmill.sources.store import Snapshot
 
 _DECLARED_TYPES = {
     **schema.STAR_TYPES,
@@ -18,10 +21,13 @@ _DECLARED_TYPES = {
 
 
 class Star:
-    """The seven warehouse tables. Each is opened by ``read`` when a job asks for it."""
+    """The seven warehouse tables. Each is opened by ``read`` when a job asks for it.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self.read = read
+    If facts and students share buckets of ``id_etudiant``, ``in_buckets`` opens them so that Spark knows it.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], in_buckets: "Star | None" = None):
+        self.read, self.in_buckets = read, in_buckets
 
     def tables(self, names: Sequence[str] = schema.STAR_TABLES) -> dict[str, DataFrame]:
         """Tables by their stored names."""
@@ -64,3 +70,18 @@ def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The warehouse left by an earlier load."""
     return Star(lambda name: read_table(spark, data_dir, name))
+
+
+def open_star(snapshot: Snapshot) -> Star:
+    """The star in a store, with its buckets unless facts or students have been changed since they were laid out."""
+    spark, pair = snapshot.spark, (schema.FACTS, schema.STUDENTS)
+    whole = [table for table in pair if len(snapshot.folders.get(table, ())) == 1]
+    layouts = {table: Layout.of(spark, snapshot.path(table)) for table in whole}
+    buckets = [layout.buckets for layout in layouts.values() if layout.bucket_by == "id_etudiant"]
+    if len(buckets) < 2 or buckets[0] != buckets[1]:
+        return Star(snapshot.read)
+
+    def read_buckets(table: str) -> DataFrame:
+        return layouts[table].read_buckets(spark, snapshot.schemas[table], snapshot.path(table))
+
+    return Star(snapshot.read, Star(cache(read_buckets)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortmill.operators.rows import conform_schema
 from cohortmill.plans.staging import FILE_VERDICTS, STAGING, accepted_records, checked_records, verdicts_on
 from cohortmill.schema import RECORD_TYPES, ddl
 from cohortmill.sources import deliveries
@@ -24,10 +25,13 @@ def follow_deliveries(
 
     def append(files: DataFrame, load: Load) -> None:
         checked = materialize(checked_records(files))
-        # A file of zero bytes starts a batch but gives it no row, and it needs a verdict like any other.
-        empty = checked_records(deliveries.empty_files(runner.batch_files(STAGING, load), checked))
-        verdicts = load.append_batch(FILE_VERDICTS, verdicts_on(checked.unionByName(empty)))
-        load.append_batch(STAGING, accepted_records(checked, verdicts))
+        # Empty and large files are in the batch, at most ``files_per_batch`` of them, but give it no row.
+        unread = deliveries.unread_files(runner.batch_files(STAGING, load), checked).collect()
+        if unread:
+            pieces = deliveries.read_csv(spark, [file.path for file in unread])
+            checked = checked.unionByName(materialize(checked_records(pieces)))
+        records = accepted_records(checked, load.append_batch(FILE_VERDICTS, verdicts_on(checked)))
+        load.append_batch(STAGING, conform_schema(records, _COLUMNS))
 
     if STAGING not in store.snapshot():
         with store.load() as load:

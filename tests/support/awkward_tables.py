@@ -119,12 +119,13 @@ def write_awkward_tables(folder, seed=7):
     new_year = [datetime(2020, 12, 31, 23, 30, tzinfo=UTC), datetime(2021, 1, 1, 0, 30, tzinfo=UTC)]
     moments = [*new_year, datetime(2023, 6, 1, tzinfo=UTC)]
     staging = [_typed_row(rng, schema.RECORD_TYPES, [None, 2019, 2020, 2021, 2023]) for _ in range(200)]
+    former = [{"nom": "Ancien", "prenom": given, "annee": year} for given, year in (("Élève", 2015), ("ELEVE", None))]
     plain = [{name: cell for name, cell in row.items() if name != "description_projet"} for row in raw]
     workbooks = [record_workbook(plain[:40]), record_workbook(plain[30:60]), record_workbook([]), b"", b"PK cut off"]
     tables = {
         **_star(rng),
         "sheet_rows": [{"row_id": n, "entered_at": rng.choice(moments), **row} for n, row in zip(row_ids, raw)],
-        "ods_etudiants": [*staging, *rng.choices(staging, k=30), *staging[:1] * 100, {}],
+        "ods_etudiants": [*staging, *rng.choices(staging, k=30), *staging[:1] * 100, {}, *former],
         "csv_files": [(3 * n - 9, "../same name.csv", text) for n, text in enumerate(_csv_files(rng))],
         "workbooks": [(10 - n, "same.xlsx", content) for n, content in enumerate(workbooks)],
         "match_labels": [(n, *rng.choices([*row_ids, 9999], k=2), rng.choice([None, True, False])) for n in range(40)],

@@ -24,6 +24,7 @@ class TestDates:
             "44000": date(2020, 6, 18),
             "le 1er août 2020": date(2020, 8, 1),
             **dict.fromkeys(["été 2018", "mars 2019", "2019", "31/02/2020", "31/31/20", "", None]),
+            **dict.fromkeys(["12345-6789", "-44000", "75001/2", "10:30:45", "en 44000", "+1/2/03", "1,5,20"]),
         }
         rows = sheet(spark, [{"nom": cell, "stage_fin": cell} for cell in cells])
         recovered = date_recovery.with_recovered_dates(rows)
@@ -45,6 +46,12 @@ class TestDates:
         written = [line.split(",") for line in written_lines(load.path(cleaning.PERSON_YEARS))]
         assert [(fields[2], len(fields)) for fields in written] == [(str(row[0]), 17) for row in expected]
 
+    def test_the_csv_follows_the_joined_key_not_its_parts(self, spark):
+        keys = [("ab", None, "999"), ("a", "2001-01-01", "2020"), ("a", "2001-01-01", "999"), ("a", None, None)]
+        rows = sheet(spark, [dict(zip(["nom", "date_naissance", "annee"], key)) for key in keys[::-1]])
+        ordered = cleaning.in_key_order(cleaning.person_years(rows)).select("nom", "annee").collect()
+        assert ordered == [("Ab", 999), ("A", 2020), ("A", 999), ("A", None)]
+
     def test_the_samples_mended_cells_are_those_that_the_audits_list(self, spark, sample_dir, no_broadcast):
         rows = sheet_rows(spark, sample_dir)
         totals = date_recovery.person_years(rows).agg(*map(F.sum, ["source_rows", "corrected_cells", "guessed_cells"]))
@@ -74,6 +81,7 @@ class TestRestore:
             ("id_projet\n", "description, nom_projet"),
             (FILES["dimension_projet.csv"] + "1.5,,,\n", "id_projet is not a valid bigint: 1.5"),
             (FILES["dimension_projet.csv"] + "1,,,yes\n", "publier is not a valid boolean"),
+            (FILES["dimension_projet.csv"] + "1,,\n", "Record 1 of dimension_projet.csv does not have 4 fields"),
         ],
     )
     def test_a_bad_export_replaces_no_table(self, store, tmp_path, content, complaint):

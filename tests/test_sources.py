@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cohortmill.operators.profiling import row_counts
 from cohortmill.operators.rows import InvalidInput
 from cohortmill.session import concurrently
 from cohortmill.sources import csv_records, csv_tables, deliveries, filesystem, workbooks
@@ -332,16 +333,43 @@ class TestDatabase:
             database.replace_tables({"a": spark.range(9), "b": failing(spark.range(9))})
         assert (database.read("a", "id").count(), database.read("b", "id").count()) == (1, 2)
 
-    def test_rows_inserted_twice_are_noticed_and_loaded_again(self, spark, database, monkeypatch):
-        write, repeats = DataFrameWriter.jdbc, iter([2, 1])
+    def test_a_repeated_task_adds_nothing_and_only_unfinished_parts_are_sent_again(self, spark, database, monkeypatch):
+        write, sent = DataFrameWriter.jdbc, []
 
-        def repeated_once(writer, url, table, mode=None, properties=None):
-            for _ in range(next(repeats) if mode == "append" else 1):
-                write(writer, url, table, mode, properties)
+        def with_doubled_tasks(writer, url, table, mode=None, properties=None):
+            if mode == "append" and not sent:
+                sent.append(early := writer._df.where(F.spark_partition_id() < 3))
+                for _ in range(2):
+                    write(early.write, url, table, mode, properties)
+            sent.extend([writer._df] * (mode == "append"))
+            write(writer, url, table, mode, properties)
 
-        monkeypatch.setattr(DataFrameWriter, "jdbc", repeated_once)
-        assert database.replace_tables({"t": spark.range(5)}) == {"t": 5}
-        assert_same_rows(database.read("t", "id"), spark.range(5))
+        monkeypatch.setattr(DataFrameWriter, "jdbc", with_doubled_tasks)
+        rows = spark.range(0, 800, 1, 1).selectExpr("id % 3 AS _part")
+        assert database.replace_tables({"t": rows}) == {"t": 800}
+        assert [part.count() for part in sent] == [300, 500]
+        assert_same_rows(database.read("t", "_part"), rows)
+
+    def test_a_load_that_makes_no_progress_fails_and_leaves_no_draft(self, spark, database, monkeypatch):
+        write = DataFrameWriter.jdbc
+
+        def refused(writer, url, table, mode=None, properties=None):
+            write(failing(writer._df).write if mode == "append" else writer, url, table, mode, properties)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", refused)
+        with pytest.raises(Exception, match="USER_RAISED"):
+            database.replace_tables({"t": spark.range(5)})
+        assert database.catalog_tables() == {}
+
+    def test_counts_and_filters_run_inside_the_database(self, spark, database, capsys):
+        database.replace_tables({"Some rows": spark.range(50), "none": spark.range(0)})
+        tables = database.catalog_tables()
+        (sizes := row_counts(tables)).explain("formatted")
+        (highest := tables["Some rows"].where("id < 10").agg(F.max("id"))).explain("formatted")
+        plans = capsys.readouterr().out
+        assert plans.count("SELECT COUNT(*) FROM") == 2 and 'SELECT MAX("id") FROM' in plans
+        assert_same_rows(sizes, [("Some rows", 50), ("none", 0)])
+        assert highest.first()[0] == 9 and not any(database.url in value for value in spark.conf.getAll.values())
 
     def test_sparse_and_null_keys_are_read_once_in_even_tasks(self, spark, database):
         ids = [(n,) for n in (*range(400), -(2**63), 2**63 - 1, 10**12, None)]

@@ -229,15 +229,23 @@ class TestCommandLine:
 
     def test_each_stage_alone(self, spark, command, workbook_folder, tmp_path):
         clean, ods, dwh, out = (tmp_path / name for name in ("clean", "ods", "dwh", "out"))
-        cleaned = command("clean", workbook_folder, clean, "--workbook-copy")
+        cleaned = command("clean", workbook_folder, clean, "--workbook-copy", "--single-file")
+        assert len((clean / "person_years.csv").read_text().splitlines()) == 8
         assert (cleaned["quality_report"], cleaned["rejected_files"]) == (scenario.REPORT, 1)
         assert (local(cleaned["outputs"][cleaning.WORKBOOK_COPY]) / "1.xlsx").exists()
         assert command("stage", cleaned["outputs"][cleaning.PERSON_YEARS], ods)["rows"] == 7
         assert command("stage", clean, ods)["rows"] == 7
         assert command("model", ods, dwh) == scenario.TABLE_SIZES
         assert flat_lines(command("export", dwh, out)[export.FLAT]["path"]) == sorted(scenario.FLAT_LINES)
+        single = local(command("export", dwh, out, "--single-files")[f"{export.FLAT}.csv"]["path"])
+        assert len(single.read_text().splitlines()) == 1 + len(scenario.FLAT_LINES)
+        in_2020 = sum(line.startswith("2020,") for line in scenario.FLAT_LINES)
+        assert command("fetch", dwh, tmp_path / "roll", "--year", 2020)["rows"] == in_2020 > 0
+        purged = command("purge", ods, dwh, tmp_path / "purged", 3000)
+        assert (purged["deleted"][schema.FACTS], purged["kept"][schema.FACTS]) == (len(scenario.FLAT_LINES), 0)
         with open_database(spark, "dwh") as database:
             assert command("to-database", dwh, database.url, "dwh") == scenario.TABLE_SIZES
+            assert command("count", database.url) == command("count", dwh) == scenario.TABLE_SIZES
             assert flat_lines(command("export", database.url, out)[export.FLAT]["path"]) == sorted(scenario.FLAT_LINES)
         reported = Store(spark, str(out)).snapshot().notes["row_counts"]
         assert reported == {**scenario.TABLE_SIZES, export.FLAT: len(scenario.FLAT_LINES)}
