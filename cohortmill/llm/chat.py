@@ -2,7 +2,8 @@
 
 Turns have ``conv_id``, ``turn``, ``role`` and ``text``. A turn may also carry ``tool_calls``, a list of
 ``id``, ``name`` and ``arguments`` (a JSON text). A turn of role ``tool`` answers the call whose id is in
-its ``tool_call_id``. An argument ``{"$result": id}`` stands for the result of another call.
+its ``tool_call_id``. An argument ``{"$result": id}`` stands for the result of another call. Later turns
+may use an id again: it always means the latest call with that id in the same or an earlier turn.
 
 Logs list results as they arrived and calls as they were written. The output is in topological order:
 a call follows the calls that it depends on, and each result follows its call at once. Dependencies on
@@ -13,6 +14,7 @@ has to hold a whole conversation.
 import heapq
 import json
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortmill.llm import json_values
 from cohortmill.llm.json_values import Schema
 from cohortmill.llm.tasks import Columns, map_batches
-from cohortmill.operators.joins import lookup
+from cohortmill.operators.joins import lookup, with_group_totals
 from cohortmill.operators.numbering import rank_within
 from cohortmill.operators.rows import union_all
 from cohortmill.sources.scratch import materialize
@@ -49,46 +51,51 @@ _EVENT_TYPES = {
     "content": "string",
     "problems": "array<string>",
 }
+_PLACE = ["conv_id", "turn", "origin", "step"]
 _CALLS = (
     "conv_id bigint, turn bigint, origin bigint, step int, call_id string, name string, content string,"
     " problems array<string>, needs array<string>"
 )
 
 
-def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema], max_depth: int = json_values.MAX_DEPTH) -> DataFrame:
     """One row for each message, call and result: ``conv_id`` and the columns of ``_EVENT_TYPES``.
 
     ``tools`` has the JSON Schema of each tool's arguments. A result takes the ``turn`` and the ``name`` of
     its call, and keeps its own turn in ``answered_in``. Nothing is dropped; ``problems`` says what is wrong:
 
-    - of a call: ``missing_id``, ``duplicate_id`` (an earlier call owns the id), ``unknown_tool``,
-      ``malformed_arguments``, ``invalid_arguments`` and a place, ``cyclic_dependency``,
-      ``unmet_dependency`` (on no call of this or an earlier turn) and ``unanswered``;
+    - of a call: ``missing_id``, ``duplicate_id`` (an earlier call of its turn owns the id), ``unknown_tool``,
+      ``malformed_arguments``, ``arguments_too_deep`` (to be read, by ``max_depth``), ``invalid_arguments`` and a
+      place, ``cyclic_dependency``, ``unmet_dependency`` (on no call of this or an earlier turn) and ``unanswered``;
     - of a result: ``orphan``, ``before_call`` and ``duplicate_result`` (an earlier turn answered).
 
     The two tool columns may be absent, and other columns are ignored. A null text is empty, a null role
     stays null, null turns come first, and turns without a conversation form one. Different rows of the
-    same turn are ordered by their ``origin``, a hash. Repeated rows give repeated events.
+    same turn are ordered by their ``origin``, a hash. Repeated rows give repeated events. Texts of any
+    length stay whole, and an empty table gives no events.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
     rows = _conformed(turns)
     is_result = F.col("role").eqNullSafe("tool")
     calling = rows.where("size(tool_calls) > 0").select("conv_id", "turn", "origin", "tool_calls")
-    calls = materialize(map_batches(calling, _CALLS, lambda batches: _checked_calls(batches, tools)))
+    calls = materialize(map_batches(calling, _CALLS, lambda batches: _checked_calls(batches, tools, max_depth)))
     results = rows.where(is_result).drop("text", "tool_calls").withColumnRenamed("tool_call_id", "call_id")
+    needs = calls.select(*_PLACE, F.explode("needs").alias("call_id"))
+    calls, results, needs = _with_generations(calls, results, needs)
     links = materialize(_links(calls, results))
 
     is_spoken = (F.col("content") != "") | ~F.coalesce(F.size("tool_calls") > 0, F.lit(False))
     messages = rows.where(~is_result & is_spoken).withColumns({"step": F.lit(0), "kind": F.lit("message")})
-    return union_all(map(_as_events, [messages, _linked_calls(calls, links), _linked_results(results, links)]))
+    return union_all(map(_as_events, [messages, _linked_calls(calls, needs, links), _linked_results(results, links)]))
 
 
 def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
     """The events of ``link_tool_calls`` as ``conv_id``, ``part``, ``json``, ``n_events``, ``n_calls``, ``n_problems``.
 
-    ``json`` is canonical, so equal conversations give equal texts. A conversation of more than
-    ``max_events`` continues in further parts, numbered from 0; only such conversations are range-sorted.
+    ``json`` is canonical, so equal conversations give equal texts. So that no row outgrows a task, a conversation
+    of more than ``max_events`` continues in further parts, numbered upwards from 0. It is cut only between
+    messages: a message, its calls and all their results are always in one part. No events give no rows.
     """
     sizes = events.groupBy("conv_id").count()
     long = materialize(sizes.where(F.col("count") > max_events).select("conv_id"))
@@ -96,7 +103,8 @@ def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
     if not long.isEmpty():
         lengthy = lookup(events, long, null_safe=["conv_id"], how="semi")
         ranked = rank_within(lengthy, ["conv_id"], list(_EVENT_TYPES), "place")
-        parts = parts.unionByName(ranked.withColumn("part", F.expr(f"(place - 1) DIV {max_events}")).drop("place"))
+        begun = with_group_totals(materialize(ranked), ["conv_id", "turn", "origin"], F.min("place").alias("start"))
+        parts = parts.unionByName(begun.select(*events.columns, F.expr(f"(start - 1) DIV {max_events} AS part")))
 
     # Every event ends up in a list, so collecting partial lists before the shuffle would save nothing.
     gathered = parts.repartition("conv_id", "part").groupBy("conv_id", "part")
@@ -122,28 +130,48 @@ def _as_events(rows: DataFrame) -> DataFrame:
     return rows.select("conv_id", *(columns[name].cast(kind).alias(name) for name, kind in _EVENT_TYPES.items()))
 
 
+def _with_generations(calls: DataFrame, *mentions: DataFrame) -> list[DataFrame]:
+    """Give calls, and rows that mention a ``call_id``, its ``generation``: how many turns have called it so far.
+
+    Only ids that are used again are sorted for this, by ranges, as one may recur in every turn of a huge conversation.
+    """
+    key, tables = ["conv_id", "call_id"], [calls, *mentions]
+    by_id = calls.where("call_id IS NOT NULL").groupBy(*key)
+    spans = by_id.agg(F.expr("min(turn) < max(turn) OR count(turn) BETWEEN 1 AND count(*) - 1 AS recurs"))
+    reused = materialize(spans.where("recurs").select(*key))
+    if reused.isEmpty():
+        return [rows.withColumn("generation", F.lit(1)) for rows in tables]
+
+    uses = union_all(rows.select(*key, "turn", F.lit(rows is calls).alias("calls")) for rows in tables)
+    turns = lookup(uses, reused, null_safe=key, how="semi").groupBy(*key, "turn").agg(F.max("calls").alias("calls"))
+    ranked = rank_within(rank_within(turns, key, ["turn"], "among_all"), [*key, "calls"], ["turn"], "among_alike")
+    generation = F.expr("if(calls, among_alike, greatest(among_all - among_alike, 1)) AS generation")
+    generations = materialize(ranked.select(*key, "turn", generation))
+    return [lookup(rows, generations, null_safe=[*key, "turn"]).fillna({"generation": 1}) for rows in tables]
+
+
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """For each id of a conversation, its first call as ``owner``, and the first turn that answers it."""
-    sides = calls.selectExpr("conv_id", "call_id", "struct(turn, origin, step, name) AS owner").unionByName(
-        results.selectExpr("conv_id", "call_id", "struct(turn, origin) AS answer"), allowMissingColumns=True
+    """For each generation of an id, its first call as ``owner``, and the first turn that answers it."""
+    key = "conv_id", "call_id", "generation"
+    sides = calls.selectExpr(*key, "struct(turn, origin, step, name) AS owner").unionByName(
+        results.selectExpr(*key, "struct(turn, origin) AS answer"), allowMissingColumns=True
     )
-    firsts = sides.groupBy("conv_id", "call_id").agg(F.min("owner").alias("owner"), F.min("answer").alias("answer"))
+    firsts = sides.groupBy(*key).agg(F.min("owner").alias("owner"), F.min("answer").alias("answer"))
     return firsts.where("call_id IS NOT NULL AND owner IS NOT NULL")
 
 
 def _hash_join(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return lookup(rows, links.hint("shuffle_hash"), ["call_id"], ["conv_id"])
+    return lookup(rows, links.hint("shuffle_hash"), ["call_id", "generation"], ["conv_id"])
 
 
 def _problems(**conditions: str) -> Column:
     return F.array_compact(F.array(*(F.when(F.expr(condition), name) for name, condition in conditions.items())))
 
 
-def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
-    place = ["conv_id", "turn", "origin", "step"]
-    needed = _hash_join(calls.select(*place, F.explode("needs").alias("call_id")), links)
-    unmet = needed.where("owner IS NULL OR (owner.turn, owner.origin) > (turn, origin)").select(*place).distinct()
-    linked = lookup(_hash_join(calls, links), materialize(unmet.withColumn("unmet", F.lit(True))), null_safe=place)
+def _linked_calls(calls: DataFrame, needs: DataFrame, links: DataFrame) -> DataFrame:
+    unmet = _hash_join(needs, links).where("owner IS NULL OR (owner.turn, owner.origin) > (turn, origin)")
+    waiting = materialize(unmet.select(*_PLACE, F.lit(True).alias("unmet")).distinct())
+    linked = lookup(_hash_join(calls, links), waiting, null_safe=_PLACE)
     problems = _problems(
         duplicate_id="owner != struct(turn, origin, step, name)",
         unmet_dependency="unmet",
@@ -163,24 +191,25 @@ def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
     return _hash_join(results, links).withColumns(changes)
 
 
-def _checked_calls(batches: Iterator[pa.RecordBatch], tools: Mapping[str, Schema]) -> Iterator[Columns]:
+def _checked_calls(batches: Iterator[pa.RecordBatch], tools: Mapping[str, Schema], max_depth: int) -> Iterator[Columns]:
+    check = partial(_checked, tools=tools, max_depth=max_depth)
     for batch in batches:
         rows = [
             {"conv_id": turn["conv_id"], "turn": turn["turn"], "origin": turn["origin"], "step": 2 * rank + 1, **call}
             for turn in batch.to_pylist()
-            for rank, call in enumerate(_in_dependency_order([_checked(call, tools) for call in turn["tool_calls"]]))
+            for rank, call in enumerate(_in_dependency_order(list(map(check, turn["tool_calls"]))))
         ]
         yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _checked(call: Mapping[str, str | None], tools: Mapping[str, Schema]) -> dict[str, Any]:
-    """A call with its arguments in canonical form. Malformed ones are kept as a JSON string."""
+def _checked(call: Mapping[str, str | None], tools: Mapping[str, Schema], max_depth: int) -> dict[str, Any]:
+    """A call with its arguments in canonical form. Those that cannot be read are kept as a JSON string."""
     problems = ["missing_id"] * (call["id"] is None) + ["unknown_tool"] * (call["name"] not in tools)
     try:
-        arguments = json_values.parse(call["arguments"] or "{}")
-    except ValueError:
+        arguments = json_values.parse(call["arguments"] or "{}", max_depth)
+    except ValueError as error:
         arguments = call["arguments"]
-        problems.append("malformed_arguments")
+        problems.append("arguments_too_deep" if isinstance(error, json_values.TooDeep) else "malformed_arguments")
     else:
         places = json_values.violations(arguments, tools.get(call["name"], True))
         problems += [f"invalid_arguments {place}" for place in places]

@@ -8,7 +8,7 @@ from typing import Any
 
 Schema = Mapping[str, Any]
 
-_DEEPEST = 64
+MAX_DEPTH = 64
 
 _TYPES = {
     "object": (dict,),
@@ -44,17 +44,21 @@ _SINGLE = ("additionalProperties", "items")
 _KEYWORDS = {"type", "enum", "const", "required", "$ref", *_NAMED, *_LISTED, *_SINGLE, *_LIMITS}
 
 
-def parse(text: str) -> Any:
+class TooDeep(ValueError):
+    """A value that may be sound, but is nested more deeply than was allowed."""
+
+
+def parse(text: str, max_depth: int = MAX_DEPTH) -> Any:
     """The value of a JSON text, with whole numbers as integers.
 
-    Raises ValueError also for what has no canonical form: repeated keys, non-finite numbers, lone
-    surrogates, and nesting beyond 64 levels.
+    Raises ValueError also for what has no canonical form: repeated keys, non-finite numbers and lone
+    surrogates. Nesting beyond ``max_depth`` levels, or beyond Python's own stack, raises ``TooDeep``.
     """
     try:
         value = json.loads(text, object_pairs_hook=_object, parse_float=_number)
-        _require_shallow(value, _DEEPEST)
+        _require_shallow(value, max_depth)
     except RecursionError as error:
-        raise ValueError("The value is nested too deeply.") from error
+        raise TooDeep("The value is nested too deeply.") from error
     canonical(value).encode()
     return value
 
@@ -156,7 +160,7 @@ def _members(value: Any) -> list[Any]:
 
 def _require_shallow(value: Any, levels: int) -> None:
     if not levels:
-        raise ValueError("The value is nested too deeply.")
+        raise TooDeep("The value is nested too deeply.")
     for member in _members(value):
         _require_shallow(member, levels - 1)
 

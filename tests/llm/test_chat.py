@@ -69,7 +69,7 @@ def test_a_conversation_becomes_canonical_json_in_dependency_order(spark, no_bro
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     rows = [
         asks(1, 0, call("a", "b"), call("b", "a"), call("c", "later"), call("d", "nowhere")),
-        asks(1, 1, call("later", "c"), call("a")),
+        asks(1, 1, call("later", "c"), call("later")),
         asks(2, 1, ("e", "subtract", "{}"), ("f", "add", '{"terms": '), ("g", "add", None), call(None), None),
         *(answers(1, 5, call_id) for call_id in ("a", "b", "c", "d", "later", "e", None)),
         *(answers(2, turn, call_id) for turn, call_id in ((0, "e"), (2, "f"), (3, "f"))),
@@ -78,7 +78,7 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         *((1, "call", call_id, "cyclic_dependency") for call_id in "ab"),
         *((1, "call", call_id, "unmet_dependency") for call_id in "cd"),
         (1, "call", "later", ""),
-        (1, "call", "a", "duplicate_id"),
+        (1, "call", "later", "duplicate_id"),
         (2, "call", "e", "unknown_tool"),
         (2, "call", "f", "malformed_arguments"),
         (2, "call", "g", "invalid_arguments $.terms: required,unanswered"),
@@ -111,6 +111,52 @@ def test_a_dominant_conversation_is_cut_into_parts_that_keep_a_topological_order
         done.add(answered["tool_call_id"])
 
 
+def plain_linker(rows):
+    """Each conversation's (kind, id or text) in final order, for logs of independent calls with distinct turns."""
+    conversations = {}
+    for conv_id in {row[0] for row in rows}:
+        own, slots = sorted((row for row in rows if row[0] == conv_id), key=lambda row: row[1]), {}
+        for _, turn, role, text, calls, _ in own:
+            slots |= {(turn, place, call[0]): [("call", call[0])] for place, call in enumerate(calls or ())}
+            slots |= {(turn, 0, None): [("message", text)]} if role == "user" else {}
+        for _, turn, _, text, _, call_id in (row for row in own if row[2] == "tool"):
+            named = [slot for slot in slots if slot[2] == call_id]
+            slot = max((slot for slot in named if slot[0] < turn), default=min(named, default=(turn, 0, None)))
+            slots.setdefault(slot, []).append(("result", text))
+        conversations[conv_id] = [event for slot in sorted(slots) for event in slots[slot]]
+    return conversations
+
+
+def test_random_logs_that_reuse_ids_equal_a_plain_linker_and_no_part_splits_an_exchange(spark, no_broadcast):
+    chance, ids = random.Random(2), [f"call_{n}" for n in range(3)]
+
+    def row(conv_id, turn):
+        calling = asks(conv_id, turn, *map(call, chance.sample(ids, chance.randint(1, 2))))
+        answering = answers(conv_id, turn, chance.choice(ids), f"result {turn}")
+        return chance.choice([(conv_id, turn, "user", f"question {turn}", None, None), calling, answering, answering])
+
+    def event(said):
+        if "tool_call" in said:
+            return "call", said["tool_call"]["id"]
+        return "result" if said["role"] == "tool" else "message", said["content"]
+
+    rows, found = [row(conv_id, turn) for conv_id in range(40) for turn in range(1 + conv_id)], {}
+    parts = records(chat.transcripts(linked(spark, rows), max_events=7).orderBy("conv_id", "part"))
+    for part in parts:
+        messages = json.loads(part["json"])["messages"]
+        assert messages[0]["role"] != "tool" or messages[0]["problems"] == ["orphan"]
+        found.setdefault(part["conv_id"], []).extend(map(event, messages))
+    assert found == plain_linker(rows) and len(parts) > 100
+
+
+def test_deep_arguments_have_their_own_outcome_and_a_limit_that_can_be_raised(spark):
+    deep = "[" * 64 + '{"$result": "absent"}' + "]" * 64
+    turns = spark.createDataFrame([asks(1, 0, ("a", "any", deep)), answers(1, 1, "a")], TURNS)
+    for limit, problem in (({}, "arguments_too_deep"), ({"max_depth": 66}, "unmet_dependency")):
+        events = chat.link_tool_calls(turns, {"any": {}}, **limit)
+        assert events.where("kind = 'call'").first().problems == [problem]
+
+
 def test_odd_rows_without_tool_columns(spark):
     long = "x" * 2_000_000
     rows = [(None, 1, None, None), (None, None, "user", long), (1, 0, "user", "a"), (1, 0, "user", "b")]
