@@ -2,8 +2,8 @@
 
 Folding removes case, accents, invisible characters, look-alike letters and digits written for letters,
 so ``1d10t`` and ``ｉｄｉｏｔ`` meet ``idiot``. Terms match whole words, or a word's beginning if they end
-in ``*``. The weights of a text's matches are summed and divided by its length. Labelled documents
-extend the lexicon and set the threshold.
+in ``*``. A sign next to a letter is read both ways, as in ``id!ot`` and ``idiot!Go``. The weights of a text's
+matches are summed and divided by its length. Labelled documents extend the lexicon and set the threshold.
 """
 
 import math
@@ -43,7 +43,10 @@ _MOST_USES = 3
 
 _PENDING_COUNTS = 300_000
 
-_LATIN = {sign: letter for letter, signs in LOOKALIKES.items() for sign in signs}
+_LATIN = {sign: letter for letter, signs in LOOKALIKES.items() for sign in signs if sign.isalnum()}
+
+# The signs that may stand for a letter or part two words.
+_AMBIGUOUS = {sign: letter for letter, signs in LOOKALIKES.items() for sign in signs if not sign.isalnum()}
 
 # Numbers, closing exclamation marks and the sign before a user name, none of which stands for a letter.
 _MEANT_AS_WRITTEN = re.compile(r"[0-9$!@](?:(?<![\w$@].)[0-9$]*+(?![\w$@])|(?<=!)!*+(?!\w)|(?<=@)(?<!\w@)(?=\w))")
@@ -56,7 +59,8 @@ class _Folding(dict):
         parts = unicodedata.normalize("NFKD", chr(code))
         visible = "".join(_LATIN.get(part, part) for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
         letters = (_LATIN.get(part, part) for part in visible.casefold())
-        self[code] = "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in letters)
+        kept = (part if unicodedata.category(part)[0] in "LMN" or part in _AMBIGUOUS else " " for part in letters)
+        self[code] = "".join(kept)
         return self[code]
 
 
@@ -65,7 +69,17 @@ _FOLDING = _Folding()
 
 def folded_words(text: str) -> list[str]:
     """A text's words without their disguises. As ``1`` is written for both, ``l`` folds to ``i``."""
-    return _MEANT_AS_WRITTEN.sub(" ", text).translate(_FOLDING).split()
+    return _read_signs(_folded(text), _AMBIGUOUS).split()
+
+
+def _folded(text: str) -> str:
+    return _MEANT_AS_WRITTEN.sub(" ", text).translate(_FOLDING)
+
+
+def _read_signs(folded: str, readings: Mapping[str, str]) -> str:
+    for sign, reading in readings.items():
+        folded = folded.replace(sign, reading)
+    return folded
 
 
 @dataclass(frozen=True)
@@ -79,16 +93,16 @@ class Lexicon:
     def measure(self, texts: pa.Array) -> Columns:
         """``n_matches``, their weight for each word as ``rate``, and ``score`` of non-null texts."""
         counts, rates = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for row, words in enumerate(map(folded_words, strings(texts))):
+        for row, words in enumerate(_folded(text).split() for text in strings(texts)):
             weights = self._matched_weights(words)
             counts[row], rates[row] = len(weights), sum(weights) / (len(words) + _LENGTH_PRIOR)
         return {"n_matches": counts, "rate": rates, "score": rates / (rates + self.threshold)}
 
     def _matched_weights(self, words: list[str]) -> list[float]:
         """A match inside a longer one does not count. An exception is a match without weight."""
-        if not len(self._automaton):
+        if not self._patterns:
             return []
-        matches = sorted((end - size, -end, weight) for end, (size, weight) in self._automaton.iter(_spaced(words)))
+        matches = sorted({(end - size, -end, weight) for end, size, weight in self._matches(_spaced(words))})
         weights, covered = [], 0
         for _, minus_end, weight in matches:
             if -minus_end > covered and weight:
@@ -96,22 +110,51 @@ class Lexicon:
             covered = max(covered, -minus_end)
         return weights
 
+    def _matches(self, text: str) -> Iterator[tuple[int, int, float]]:
+        """The last place, the size and the weight of each match, counting the gaps around its words."""
+        if not any(sign in text for sign in _AMBIGUOUS):
+            yield from ((end, *found) for end, found in self._automaton.iter(text))
+            return
+        gaps = dict.fromkeys([*_AMBIGUOUS, " "], " ")
+        for readings in (_AMBIGUOUS, gaps):
+            for end, core in self._core_automaton.iter(_read_signs(text, readings)):
+                for after in {"", gaps.get(text[end + 1], "")} if text[end - len(core)] in gaps else ():
+                    if (pattern := f" {core}{after}") in self._patterns:
+                        yield end + len(after), len(pattern), self._patterns[pattern]
+
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
+    def _patterns(self) -> dict[str, float]:
+        """The weight of each folded phrase, with a space before it and, unless it is a stem, after it."""
+        patterns = {}
         for phrase, weight in [*self.terms.items(), *((phrase, 0.0) for phrase in self.exceptions)]:
             if words := folded_words(phrase):
-                pattern = _spaced(words).rstrip() if phrase.endswith("*") else _spaced(words)
-                automaton.add_word(pattern, (len(pattern), weight))
-        automaton.make_automaton()
-        return automaton
+                patterns[_spaced(words).rstrip() if phrase.endswith("*") else _spaced(words)] = weight
+        return patterns
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        return _automaton_of({pattern: (len(pattern), weight) for pattern, weight in self._patterns.items()})
+
+    @cached_property
+    def _core_automaton(self) -> ahocorasick.Automaton:
+        """Finds the phrases wherever they start, for the few texts in which words may end at a sign."""
+        return _automaton_of({pattern.strip(): pattern.strip() for pattern in self._patterns})
+
+
+def _automaton_of(values: Mapping[str, object]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for pattern, value in values.items():
+        automaton.add_word(pattern, value)
+    automaton.make_automaton()
+    return automaton
 
 
 def score(docs: DataFrame, lexicon: Lexicon = Lexicon(SEED_TERMS), text: str = "text") -> DataFrame:
     """Add ``n_matches``, ``rate`` and ``score`` to every row, replacing columns of these names.
 
     The score runs from 0 to 1, and from one half on the text is toxic. Null and empty texts score 0.
-    There is no shuffle.
+    Texts of any length are matched whole, repeated rows score alike, and an empty table stays empty. There is
+    no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(lexicon))
     schema = "n_matches bigint, rate double, score double"
@@ -123,19 +166,18 @@ def train(
     labels: DataFrame,
     seed: Lexicon = Lexicon(SEED_TERMS),
     max_examples: int = 200_000,
-    max_terms: int = 50_000,
 ) -> Lexicon:
     """Add to ``seed`` the words and stems that mark toxic documents, and fit its threshold.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels
     are ignored, and a document labelled both ways is toxic. The fit uses at most ``max_examples``
-    labelled documents, chosen by a hash of their ids, and keeps the ``max_terms`` best attested terms.
+    labelled documents, chosen by a hash of their ids, and keeps every term that they attest.
     Without examples of both kinds, the result is ``seed``.
     """
     examples = _examples(docs, labels, max_examples)
     if examples.select("toxic").distinct().count() < 2:
         return seed
-    lexicon = replace(seed, terms={**seed.terms, **_telling_terms(examples, max_terms)})
+    lexicon = replace(seed, terms={**seed.terms, **_telling_terms(examples)})
     return replace(lexicon, threshold=_best_threshold(score(examples, lexicon)) or seed.threshold)
 
 
@@ -186,7 +228,7 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield drained()
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
     """The terms that are much more frequent in toxic documents, beyond what chance gives in this vocabulary."""
     partial_counts = map_batches(examples, "term string, toxic bigint, clean bigint, followers bigint", _count_uses)
     # A word in a passage that many toxic texts share always has the same follower, and is no evidence. The
@@ -207,7 +249,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     ratio = toxic / (clean + 1) * (all_clean / all_toxic)
     telling = words.union(_stems(words)).where((ratio >= _LEAST_RATIO) & (evidence >= math.log(vocabulary)))
     weight = F.least(F.log(float(_FULL_WEIGHT_RATIO), ratio), F.lit(1.0))
-    return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", weight).collect())
+    return dict(sorted(telling.select("term", weight).collect()))
 
 
 def _stems(words: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """The toxicity lexicon. The insults, their disguises and the labels in these tests are made up."""
 
+import random
+import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ def labels(spark, rows):
     [
         *((disguise, 1.0) for disguise in ("IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "i​díot", "id!ot", "@idiot")),
         *((disguise, 0.5) for disguise in ("l0$3r", "1oser", "(Loser)")),
+        *((crowded, 1.0) for crowded in ("You idiot!Go away", "Go!idiot", "id!ot!Go", "idiot@home", "white!trash")),
         ("a55", 0.25),
         ("455 $455 class idiotic", 0),
         ("idiot idiot,loser", 2.5),
@@ -38,6 +42,33 @@ def test_matches_see_through_disguises_and_respect_words_and_exceptions(text, we
     assert rate * (len(toxicity.folded_words(text)) + 100) == pytest.approx(weight)
 
 
+def plain_weight(text):
+    """The weight of the matches that lie in no other, by one pattern for each phrase and way to read signs."""
+    text, spans = f" {' '.join(toxicity._folded(text).split())} ", set()
+    for phrase, weight in [*LEXICON.terms.items(), *((phrase, 0) for phrase in LEXICON.exceptions)]:
+        words = " ".join(toxicity.folded_words(phrase))
+        disguised = words.translate({ord("a"): "[a@]", ord("i"): "[i!]", ord("s"): "[s$]"})
+        pattern = f"(?=([ !@$](?:{disguised}|{words.replace(' ', '[ !@$]')}){'' if '*' in phrase else '[ !@$]'}))"
+        spans |= {(*match.span(1), weight) for match in re.finditer(pattern, text)}
+    return sum(own[2] for own in spans if not any(a <= own[0] and own[1] <= b for a, b, _ in spans - {own}))
+
+
+def test_random_texts_weigh_what_plain_patterns_find():
+    chance = random.Random(1)
+    parts = ["idiot", "ID!OT", "l0ser", "a$$", "trash", "white", "can", "scum", "pond", "go", *"   !@$,"]
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(3000)]
+    for text, rate in zip(texts, LEXICON.measure(pa.array(texts))["rate"]):
+        assert rate * (len(toxicity.folded_words(text)) + 100) == pytest.approx(plain_weight(text)), text
+
+
+def test_every_attested_term_is_used_however_many_there_are(spark):
+    words, chance = ["".join(letters) for letters in product("bcdfghjkmnpqrtvw", repeat=4)][:52_000], random.Random(2)
+    texts = [" ".join(chance.sample(words * 3, 3 * len(words))) for _ in range(4)]
+    texts += [" ".join(f"z{word}" for word in chance.sample(words * 3, 3 * len(words))) for _ in range(20)]
+    lexicon = toxicity.train(documents(spark, texts), labels(spark, [(n, int(n < 4)) for n in range(len(texts))]))
+    assert sum(word in lexicon.terms for word in words) > 51_000
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark, large_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table(large_dir, "labels")}
     result = in_order(queries.toxicity_scores(spark, large_dir))
