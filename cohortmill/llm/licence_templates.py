@@ -20,11 +20,44 @@ def _creative_commons(name: str, short: str) -> list[str]:
     ]
 
 
+# Sentences by which the whole text of a licence is known.
+FULL_TEXTS = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "MPL": [
+        "Mozilla Foundation is the license steward",
+        "The contents of this file are subject to the Mozilla Public License",
+    ],
+    "GPL": [
+        "The GNU General Public License is a free, copyleft license for software",
+        "This General Public License applies to most of the Free Software Foundation's software",
+    ],
+    "LGPL": [
+        "This license, the Library General Public License, applies to some specially designated software",
+        "This license, the Lesser General Public License, applies to some specially designated software",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions",
+    ],
+    "AGPL": ["The GNU Affero General Public License is a free, copyleft license for software"],
+    "public-domain": [
+        "This is free and unencumbered software released into the public domain",
+        "voluntarily elects to apply CC0 to the Work",
+    ],
+}
+
+# The other families that such a text speaks of without granting them. Its copyright line may also reserve all rights.
+SPOKEN_OF = {
+    "GPL": ("LGPL", "AGPL"),
+    "LGPL": ("GPL",),
+    "AGPL": ("GPL",),
+    "MPL": ("GPL", "LGPL", "AGPL"),
+}
+
 # Numbers all count as the same word, so a template stands for every version of its family.
-TEMPLATES = {
+_NOTICES = {
     "MIT": [
         "released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "or the MIT License, at your option",
         "SPDX-License-Identifier: MIT",
     ],
     "Apache": [
@@ -36,12 +69,10 @@ TEMPLATES = {
     "BSD": [
         "released under the BSD License",
         "licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "ISC": [
         "released under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
         "SPDX-License-Identifier: ISC",
     ],
     "MPL": [
@@ -50,7 +81,7 @@ TEMPLATES = {
         "SPDX-License-Identifier: MPL-2.0",
     ],
     "GPL": _gnu("General", "GPL"),
-    "LGPL": _gnu("Lesser General", "LGPL"),
+    "LGPL": [*_gnu("Lesser General", "LGPL"), *_gnu("Library General", "LGPL")[:3]],
     "AGPL": _gnu("Affero General", "AGPL"),
     "CC-BY": _creative_commons("Attribution", "BY"),
     "CC-BY-SA": _creative_commons("Attribution-ShareAlike", "BY-SA"),
@@ -61,7 +92,6 @@ TEMPLATES = {
         *_creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
     ],
     "public-domain": [
-        "This is free and unencumbered software released into the public domain",
         "dedicated to the public domain",
         "CC0 1.0 Universal Public Domain Dedication",
     ],
@@ -72,6 +102,8 @@ TEMPLATES = {
     ],
 }
 
+TEMPLATES = {family: [*notices, *FULL_TEXTS.get(family, ())] for family, notices in _NOTICES.items()}
+
 # Sentences that use the same words but declare no known licence.
 NEAR_MISSES = [
     "licensed under the terms of a separate agreement",

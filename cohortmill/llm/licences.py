@@ -3,15 +3,18 @@
 A multinomial logistic regression on sparse word unigrams and bigrams names each paragraph's licence
 family, or ``unknown``. It learns the families from damaged copies of their templates, and ``unknown``
 from the corpus's own paragraphs and from near misses. Held-out examples calibrate its temperature and
-the weight of ``unknown``. A prediction is *confirmed* if the paragraph also holds most of the word
-pairs of one of that family's templates.
+the weight of ``unknown``. A prediction is *confirmed* if one stretch of the paragraph holds most of the
+word pairs of one of that family's templates, and all of its names. That stretch is then taken out and the
+rest is classified again, so a paragraph may declare several licences.
 """
 
 import random
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise, product
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +24,40 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.llm.licence_templates import NEAR_MISSES, TEMPLATES
+from cohortmill.llm.licence_templates import FULL_TEXTS, NEAR_MISSES, SPOKEN_OF, TEMPLATES
 from cohortmill.llm.selection import hash_sample
 from cohortmill.llm.tasks import Columns, with_text_columns
 from cohortmill.llm.words import Words, distinct, split_words, strings
 
 UNKNOWN = "unknown"
 
+# A line that ends a sentence, or holds nothing but comment marks. Any other line is wrapped, and its paragraph goes on.
+PARAGRAPH_BREAK = r"[.!?] *\r?\n|(?m:^)[ \t#*/;>-]*\r?\n"
+
 _NOTICE = "struct<paragraph: int, family: string, probability: double, similarity: double, confirmed: boolean>"
 _COPIES_PER_FAMILY = 200
 _DAMAGE = 0.05
-_LONGEST_EXAMPLE = 4000
 _CALIBRATION_SHARE = 4
 
+# A class, and the features of a paragraph in ascending order.
+_Example = tuple[int, list[int]]
+
+
+class _Notice(NamedTuple):
+    paragraph: int
+    family: str
+    probability: float
+    similarity: float
+    confirmed: bool
+
+
+class _Template(NamedTuple):
+    """The codes of a phrase's word ``pairs``, and the numbers of the words without which it is not this phrase."""
+
+    phrase: str
+    pairs: np.ndarray
+    names: np.ndarray
+
 
 class _Grams:
     """Numbers the words of some phrases and their neighbouring pairs. No other n-gram is a feature."""
@@ -56,6 +80,25 @@ class _Grams:
         rows, features = np.divmod(distinct(rows * self.count + features), self.count)
         return features, np.searchsorted(rows, np.arange(len(texts) + 1))
 
+    def each(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct features."""
+        features, bounds = self.of(texts)
+        return np.split(features, bounds[1:-1])
+
+    def numbers(self, text: str) -> np.ndarray:
+        """The number of each word of a text in order, -1 for unknown ones."""
+        return _words(pa.array([text])).looked_up(self._numbers)
+
+    def pairs(self, numbers: np.ndarray) -> np.ndarray:
+        """The code of each word with the next, -1 if either is unknown."""
+        known = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
+        return np.where(known, numbers[:-1] * len(self._numbers) + numbers[1:], -1)
+
+    def features(self, numbers: np.ndarray) -> np.ndarray:
+        """The distinct features of some words in order."""
+        pairs = np.flatnonzero(np.isin(self._pairs, self.pairs(numbers)))
+        return np.concatenate([distinct(numbers[numbers >= 0]), self.first_pair + pairs])
+
     def _pair_codes(self, numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & (rows[:-1] == rows[1:]))
         return rows[firsts], numbers[firsts] * len(self._numbers) + numbers[firsts + 1]
@@ -72,19 +115,48 @@ class LicenceModel:
     paragraph_break: str
 
     def notices(self, texts: pa.Array, least_similarity: float) -> Columns:
-        """For each non-null text, its paragraphs that are likelier to declare a known licence than not."""
+        """For each non-null text, what its paragraphs declare that are likelier to name a known licence than not."""
         split = pc.split_pattern_regex(texts, self.paragraph_break)
-        features, bounds = self.grams.of(split.flatten())
-        probabilities = _softmax(self.logits(features, bounds))
-        owners, firsts = pc.list_parent_indices(split).to_numpy(), split.offsets.to_numpy()
+        paragraphs, owners, firsts = split.flatten(), pc.list_parent_indices(split).to_numpy(), split.offsets.to_numpy()
         found = [[] for _ in texts]
-        for paragraph in np.flatnonzero(probabilities[:, 0] < 0.5).tolist():
-            best = probabilities[paragraph, 1:].argmax()
-            family, present = list(self.templates)[best], set(features[bounds[paragraph] : bounds[paragraph + 1]])
-            similarity = max(len(pairs & present) / len(pairs) for pairs in self._template_pairs[family])
-            place, probability = paragraph - firsts[owners[paragraph]], probabilities[paragraph, best + 1]
-            found[owners[paragraph]].append((place, family, probability, similarity, similarity >= least_similarity))
-        return {"notices": found}
+        for paragraph in np.flatnonzero(_softmax(self.logits(*self.grams.of(paragraphs)))[:, 0] < 0.5).tolist():
+            words, owner = self.grams.numbers(paragraphs[paragraph].as_py()), owners[paragraph]
+            found[owner] += self._declared(words, paragraph - firsts[owner], least_similarity)
+        return {"notices": [_without_mere_mentions(own) if own else [] for own in found]}
+
+    def _declared(self, words: np.ndarray, place: int, least_similarity: float) -> Iterator[tuple[_Notice, str | None]]:
+        """A paragraph's confirmed notices with their templates, or else its likeliest family."""
+        families, confirmed = list(self.templates), []
+        while True:
+            features = self.grams.features(words)
+            unknown, *chances = _softmax(self.logits(features, np.array([0, len(features)])))[0]
+            ranked = sorted(zip(chances, families), key=lambda own: -own[0]) if unknown < 0.5 else []
+            compared = ((chance, family, *self._closest(family, words)) for chance, family in ranked)
+            if not (best := next((own for own in compared if own[2] >= least_similarity and own[2]), None)):
+                break
+            chance, family, similarity, phrase, stretch = best
+            if phrase not in confirmed:
+                yield _Notice(place, family, chance, similarity, True), phrase
+            confirmed.append(phrase)
+            words[stretch] = -1
+        for chance, family in [] if confirmed else ranked[:1]:
+            yield _Notice(place, family, chance, self._closest(family, words)[0], False), None
+
+    def _closest(self, family: str, words: np.ndarray) -> tuple[float, str | None, list[int]]:
+        """The highest share of a template's pairs in a stretch that has its names, the template, and all such places.
+
+        A stretch is at most half as long again as the template.
+        """
+        pairs, best = self.grams.pairs(words), (0.0, None, [])
+        for phrase, wanted, names in self._templates[family]:
+            hits = np.flatnonzero(np.isin(pairs, wanted)) if np.isin(names, words).all() else ()
+            for first, start in enumerate(hits):
+                inside = hits[first : np.searchsorted(hits, start + 1.5 * len(wanted))]
+                share, stretch = len(set(pairs[inside])) / len(wanted), range(start, inside[-1] + 2)
+                if (share > best[0] or (share, phrase) == best[:2]) and np.isin(names, words[stretch]).all():
+                    best = best if share == best[0] else (share, phrase, [])
+                    best[2].extend(stretch)
+        return best
 
     def logits(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row for each text and a column for each class."""
@@ -93,36 +165,46 @@ class LicenceModel:
         return np.column_stack([np.bincount(rows, own[features], texts) for own in self.weights]) + self.intercepts
 
     @cached_property
-    def _template_pairs(self) -> dict[str, list[set[int]]]:
-        """Each template's word pairs, or its word if it has only one."""
+    def _templates(self) -> dict[str, list[_Template]]:
+        """A template's names are its capitalised words, and "under", without which a licence is only mentioned."""
+
+        def template(phrase: str) -> _Template:
+            names = re.findall(r"(?<!^)\b(?!Licen[cs]e|Version|International)[A-Z][A-Za-z]+|\bunder\b", phrase)
+            pairs = distinct(self.grams.pairs(self.grams.numbers(phrase)))
+            return _Template(phrase, pairs, self.grams.numbers(" ".join(names)))
 
-        def pairs(phrase: str) -> set[int]:
-            features, _ = self.grams.of(pa.array([phrase]))
-            return set(features[features >= self.grams.first_pair]) or set(features)
+        return {family: list(map(template, phrases)) for family, phrases in self.templates.items()}
 
-        return {family: list(map(pairs, phrases)) for family, phrases in self.templates.items()}
+
+def _without_mere_mentions(found: list[tuple[_Notice, str | None]]) -> list[_Notice]:
+    """In a document with a licence's whole text, the families that this text speaks of are not confirmed."""
+    whole = {notice.family for notice, phrase in found if phrase in FULL_TEXTS.get(notice.family, ())}
+    mentioned = {other for family in whole for other in (*SPOKEN_OF.get(family, ()), "proprietary")} - whole
+    return [notice._replace(confirmed=notice.confirmed and notice.family not in mentioned) for notice, _ in found]
 
 
 def train(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     text: str = "text",
-    paragraph_break: str = r"\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
     max_background: int = 5000,
 ) -> LicenceModel:
     """Fit and calibrate the classifier for a corpus whose paragraphs end at the pattern ``paragraph_break``.
 
-    The examples of ``unknown`` are at most ``max_background`` distinct paragraphs of the corpus, chosen
-    by hash, less those that quote a template. An empty corpus leaves only the near misses.
+    A template has at least two words. The examples of ``unknown`` are paragraphs of any length from at most
+    ``max_background`` documents, chosen by hash, less those that quote a template. An empty corpus leaves only
+    the near misses.
     """
     phrases = [phrase for family in templates.values() for phrase in family]
     grams = _Grams([*phrases, *NEAR_MISSES])
-    background = _free_of(phrases, _background(docs, text, paragraph_break, max_background), grams)
-    texts, labels = _examples(templates, background)
-    held_out = np.arange(len(labels)) % _CALIBRATION_SHARE == 0
-    weights, intercepts = _fit(docs.sparkSession, grams, texts.filter(~held_out), labels[~held_out])
-    model = LicenceModel(templates, grams, weights, intercepts, paragraph_break)
-    return _calibrated(model, texts.filter(held_out), labels[held_out])
+    if short := [phrase for phrase in phrases if len(grams.numbers(phrase)) < 2]:
+        raise ValueError(f"One word cannot confirm a licence: {', '.join(short)}.")
+    background = _free_of(phrases, _background(docs, text, paragraph_break, max_background, grams), grams)
+    examples = _examples(templates, background, grams)
+    fitted = [example for place, example in enumerate(examples) if place % _CALIBRATION_SHARE]
+    model = LicenceModel(templates, grams, *_fit(docs.sparkSession, grams, fitted), paragraph_break)
+    return _calibrated(model, examples[::_CALIBRATION_SHARE])
 
 
 def scan(docs: DataFrame, model: LicenceModel, text: str = "text", least_similarity: float = 0.7) -> DataFrame:
@@ -131,7 +213,8 @@ def scan(docs: DataFrame, model: LicenceModel, text: str = "text", least_similar
     A notice has its ``paragraph`` (from 0), ``family``, ``probability``, ``similarity`` (the share of a
     template's word pairs that it holds) and whether that ``confirmed`` it. Of families that tie, the
     first in the templates wins. ``licences`` lists the confirmed families in order. Both are empty for
-    a null or empty text.
+    a null or empty text. Texts of any length are scanned whole, repeated rows get the same notices, and an
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = f"notices array<{_NOTICE}>"
@@ -146,55 +229,51 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(lowered, r"v?[0-9][0-9.]*", " 0 "), r"[^\pL0 ]+")
 
 
-def _background(docs: DataFrame, text: str, paragraph_break: str, limit: int) -> pa.Array:
-    """One paragraph of moderate length from each of up to ``limit`` documents."""
-    split = docs.select(F.split(text, paragraph_break).alias("paragraphs"), F.xxhash64(text).alias("draw"))
-    paragraph = F.expr("get(paragraphs, int(pmod(draw, size(paragraphs))))")
-    drawn = split.select("draw", F.when(F.octet_length(paragraph) <= _LONGEST_EXAMPLE, paragraph).alias("paragraph"))
-    sample = hash_sample(drawn, "draw", docs.count(), limit).collect()
-    return pa.array(list(dict.fromkeys(row.paragraph for row in sample if row.paragraph)), pa.string())
+def _background(docs: DataFrame, text: str, paragraph_break: str, limit: int, grams: _Grams) -> list[set[int]]:
+    """The features of one paragraph from each of up to ``limit`` documents. They are few, however long it is."""
+    population, draw = docs.count(), F.xxhash64(text)
+    thinned = docs.where(F.pmod(F.xxhash64(draw), max(population, 1)) < limit)
+    split = thinned.select(F.split(text, paragraph_break).alias("paragraphs"), draw.alias("draw"))
+    drawn = split.selectExpr("draw", "get(paragraphs, int(pmod(draw, size(paragraphs)))) AS paragraph")
+    described = with_text_columns(drawn, "paragraph", "features array<int>", lambda own: {"features": grams.each(own)})
+    return [set(row.features) for row in hash_sample(described.drop("paragraph"), "draw", population, limit).collect()]
 
 
-def _free_of(phrases: Sequence[str], paragraphs: pa.Array, grams: _Grams) -> list[str]:
+def _free_of(phrases: Sequence[str], paragraphs: list[set[int]], grams: _Grams) -> list[set[int]]:
     """The paragraphs that hold less than half the word pairs of every phrase."""
-
-    def pair_sets(texts: pa.Array) -> list[set[int]]:
-        features, bounds = grams.of(texts)
-        return [{pair for pair in features[start:end] if pair >= grams.first_pair} for start, end in pairwise(bounds)]
-
-    quoted = [pairs for pairs in pair_sets(pa.array(phrases)) if pairs]
-    judged = zip(strings(paragraphs), pair_sets(paragraphs))
-    return [paragraph for paragraph, own in judged if all(2 * len(own & pairs) < len(pairs) for pairs in quoted)]
+    quoted = [set(features[features >= grams.first_pair].tolist()) for features in grams.each(pa.array(phrases))]
+    return [own for own in paragraphs if all(2 * len(own & pairs) < len(pairs) for pairs in quoted)]
 
 
-def _examples(templates: Mapping[str, Sequence[str]], background: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """Shuffled texts and their classes. A copy may lose a word, and half the copies follow an ordinary paragraph."""
+def _examples(templates: Mapping[str, Sequence[str]], background: list[set[int]], grams: _Grams) -> list[_Example]:
+    """Shuffled examples. A copy may lose a word, and half the copies follow an ordinary paragraph."""
     chance = random.Random(0)
 
     def damaged(phrase: str) -> str:
-        before = chance.choice(background) if background and chance.random() < 0.5 else ""
-        return " ".join([before, *(word for word in phrase.split() if chance.random() >= _DAMAGE)])
+        return " ".join(word for word in phrase.split() if chance.random() >= _DAMAGE)
 
-    examples = [(paragraph, 0) for paragraph in background]
+    examples = [(0, sorted(paragraph)) for paragraph in background]
     for label, phrases in enumerate([NEAR_MISSES, *templates.values()]):
-        copies = _COPIES_PER_FAMILY * (1 if label else 5)
-        examples += [(damaged(phrases[copy % len(phrases)]), label) for copy in range(copies)]
+        copies = [damaged(phrases[copy % len(phrases)]) for copy in range(_COPIES_PER_FAMILY * (1 if label else 5))]
+        for features in grams.each(pa.array(copies)):
+            before = chance.choice(background) if background and chance.random() < 0.5 else set()
+            examples.append((label, sorted(before.union(features.tolist()))))
     chance.shuffle(examples)
-    return pa.array([text for text, _ in examples]), np.array([label for _, label in examples])
+    return examples
 
 
-def _fit(spark: SparkSession, grams: _Grams, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    features, bounds = grams.of(texts)
-    vectors = (Vectors.sparse(grams.count, own, np.ones(len(own))) for own in np.split(features, bounds[1:-1]))
+def _fit(spark: SparkSession, grams: _Grams, examples: list[_Example]) -> tuple[np.ndarray, np.ndarray]:
+    rows = [(label, Vectors.sparse(grams.count, own, np.ones(len(own)))) for label, own in examples]
     # The examples are few, and one task adds their gradients in the same order every time.
-    examples = spark.createDataFrame(list(zip(labels.tolist(), vectors)), ["label", "features"]).coalesce(1)
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40).fit(examples)
+    table = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
+    fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40).fit(table)
     return fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
 
 
-def _calibrated(model: LicenceModel, texts: pa.Array, labels: np.ndarray) -> LicenceModel:
+def _calibrated(model: LicenceModel, examples: list[_Example]) -> LicenceModel:
     """The model with the temperature and the shift of ``unknown`` that make held-out labels likeliest."""
-    logits, is_unknown = model.logits(*model.grams.of(texts)), np.arange(len(model.intercepts)) == 0
+    logits = np.array([model.weights[:, own].sum(axis=1) for _, own in examples]) + model.intercepts
+    labels, is_unknown = [label for label, _ in examples], np.arange(len(model.intercepts)) == 0
 
     def likelihood(setting: tuple[float, float]) -> float:
         scale, shift = setting

@@ -1,11 +1,17 @@
 """Licence notices in the sample table and in made-up texts."""
 
+import random
+import re
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.llm import licences, queries
-from cohortmill.llm.licence_templates import TEMPLATES
+from cohortmill.llm.licence_templates import NEAR_MISSES, TEMPLATES
 from tests.llm.support import documents, in_order, prose, table
 
 MARKS = {
@@ -48,6 +54,8 @@ def test_every_template_is_told_from_its_relatives(model):
         ("Distributed under the GNU Lesser General Public License, v2.1 or later", ["LGPL"]),
         ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0; terms apply.", ["CC-BY-SA"]),
         ("© 2031 Vornet & Bruzac. ALL RIGHTS RESERVED.", ["proprietary"]),
+        ("Licensed under a Creative Commons Attribution\n-NonCommercial 4.0 International License.", ["CC-BY-NC"]),
+        ("It is compatible with the GNU Affero General Public License.", []),
         ("Licensed under the Vornet Source License, Version 2.0", []),
         ("Released under the Bruzac License", []),
         ("He lost his license under the general rules for public roads.", []),
@@ -58,6 +66,70 @@ def test_wordings_that_training_never_saw(model, text, families):
     assert confirmed(model, text) == families
 
 
+def test_a_paragraph_may_declare_several_licences(model):
+    dual = "Licensed under the Apache License, Version 2.0 or released under the MIT License"
+    assert sorted(confirmed(model, dual)) == sorted(confirmed(model, f"{dual}, " * 500)) == ["Apache", "MIT"]
+
+
+@pytest.mark.parametrize("name", "Apache-2.0 BSD CC0-1.0 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split())
+def test_the_whole_text_of_a_licence_gives_its_own_family_alone(model, name):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("This system keeps no licence texts.")
+    assert set(confirmed(model, path.read_text())) == {name.split("-")[0].replace("CC0", "public-domain")}
+
+
+def plain_first_notice(model, text):
+    """The likeliest family that a template confirms, by adding weights and sliding windows one at a time."""
+
+    def words_of(phrase):
+        return re.findall("[a-z]+|0", re.sub(r"v?[0-9][0-9.]*", " 0 ", phrase.lower()))
+
+    def similarity(phrase):
+        wanted, best = set(pairwise(words_of(phrase))), 0
+        names = {word.lower() for word in re.findall(r"\b[A-Z][A-Za-z]+|\bunder\b", f"x{phrase}")}
+        hits = [place for place, pair in enumerate(pairs) if pair in wanted]
+        for start in hits:
+            inside = [place for place in hits if start <= place < start + 1.5 * len(wanted)]
+            if names - {"license", "version", "international"} <= set(words[start : inside[-1] + 2]):
+                best = max(best, len({pairs[place] for place in inside}) / len(wanted))
+        return best
+
+    words = words_of(text)
+    pairs = list(pairwise(words))
+    features = set(np.concatenate(model.grams.each(pa.array([*words, *map(" ".join, pairs)]))))
+    odds = np.exp(model.intercepts + sum(model.weights[:, feature] for feature in features))
+    unknown, *chances = odds / odds.sum()
+    for chance, family in sorted(zip(chances, TEMPLATES), reverse=True) if unknown < 0.5 else ():
+        if (best := max(map(similarity, TEMPLATES[family]))) >= 0.7:
+            return family, pytest.approx(chance), best
+
+
+def test_damaged_notices_are_judged_as_by_a_plain_scorer_and_template_check(model):
+    chance, phrases = random.Random(1), [*NEAR_MISSES, *(phrase for own in TEMPLATES.values() for phrase in own)]
+    outcomes = set()
+    for seed in range(300):
+        words = f"{prose(seed, 3)} {' '.join(chance.sample(phrases, chance.randint(1, 2)))}".split()
+        text = " ".join(word for word in words if chance.random() > 0.1)
+        (notices,) = model.notices(pa.array([text]), 0.7)["notices"]
+        first = next((notice[1:4] for notice in notices if notice.similarity >= 0.7), None)
+        assert first == plain_first_notice(model, text), text
+        outcomes.add(first and first[0])
+    assert outcomes == {None, *TEMPLATES}
+
+
+def test_of_families_that_tie_the_first_wins(spark):
+    twins = licences.train(documents(spark, []), dict.fromkeys(["One", "Other"], ["shared by the rules of the house"]))
+    twins.weights[2], twins.intercepts[2] = twins.weights[1], twins.intercepts[1]
+    assert confirmed(twins, "Shared by the rules of the house") == ["One"]
+
+
+def test_a_long_paragraph_can_be_an_example(spark, model):
+    docs = documents(spark, [f"{prose(1, 5000)} museum"])
+    (features,) = licences._background(docs, "text", licences.PARAGRAPH_BREAK, 10, model.grams)
+    assert features == set(model.grams.numbers("museum"))
+
+
 def test_odd_rows(spark, model):
     two = "All rights reserved.\n\nReleased under the MIT License."
     docs = documents(spark, [None, "", "\n", two, two, f"{prose(1, 200_000)} Released under the BSD License"])
