@@ -11,12 +11,15 @@ _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _GZIP = (zlib.MAX_WBITS | 16,)
 _WINDOW_BITS = {"gzip": _GZIP, "x-gzip": _GZIP, "deflate": (zlib.MAX_WBITS, -zlib.MAX_WBITS)}
 
+MAX_BODY_BYTES = 1 << 28
 
-def decoded_body(head: bytes, body: bytes, most_bytes: int = 1 << 28) -> bytes | None:
-    """The body without the chunks and the compression that its header names.
 
-    The result is None if the body is damaged, has an unknown encoding or inflates beyond ``most_bytes``.
-    """
+class UndecodableBody(ValueError):
+    """Its message is the reason: ``damaged``, ``unknown_encoding`` or ``too_large``."""
+
+
+def decoded_body(head: bytes, body: bytes, most_bytes: int = MAX_BODY_BYTES) -> bytes:
+    """The body without the chunks and the compression that its header names, inflated to at ``most_bytes``."""
     fields = header_fields(head)
     applied = f"{fields.get('content-encoding', '')} {fields.get('transfer-encoding', '')}"
     for coding in reversed(applied.lower().replace(",", " ").split()):
@@ -25,23 +28,25 @@ def decoded_body(head: bytes, body: bytes, most_bytes: int = 1 << 28) -> bytes |
     return body
 
 
-def _unchunked(body: bytes) -> bytes | None:
+def _unchunked(body: bytes) -> bytes:
     chunks, position = [], 0
     while position < len(body) and (line := _CHUNK_SIZE.match(body, position)):
         if not (size := int(line[1], 16)):
             return b"".join(chunks)
         position = line.end() + size
         chunks.append(body[line.end() : position])
-    return None
+    raise UndecodableBody("damaged")
 
 
-def _inflated(body: bytes, coding: str, most_bytes: int) -> bytes | None:
+def _inflated(body: bytes, coding: str, most_bytes: int) -> bytes:
     for bits in _WINDOW_BITS.get(coding, ()):
         inflater = zlib.decompressobj(bits)
         try:
             content = inflater.decompress(body, most_bytes + 1)
         except zlib.error:
             continue
-        if inflater.eof and not inflater.unused_data.strip() and len(content) <= most_bytes:
+        if len(content) > most_bytes:
+            raise UndecodableBody("too_large")
+        if inflater.eof and not inflater.unused_data.strip():
             return content
-    return None
+    raise UndecodableBody("damaged" if coding in _WINDOW_BITS else "unknown_encoding")

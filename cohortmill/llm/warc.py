@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortmill.llm.http_bodies import MAX_BODY_BYTES
 from cohortmill.llm.selection import without_keys
 from cohortmill.llm.warc_source import READABLE, SCHEMA, WarcDataSource
 from cohortmill.operators.joins import lookup
@@ -31,18 +32,24 @@ def register(spark: SparkSession) -> None:
 
 
 def read(
-    spark: SparkSession, path: str, where: Column | str = "true", columns: Sequence[str] = SCHEMA.names
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    columns: Sequence[str] = SCHEMA.names,
+    max_body_bytes: int = MAX_BODY_BYTES,
 ) -> DataFrame:
     """The records of the archives at ``path`` for which ``where`` holds.
 
     Its predicates on header columns are pushed down, so the blocks of other records are skipped. Without
     ``payload``, ``http_head`` or ``body`` among the ``columns``, no block is decoded. Ask for ``body`` to get
-    a page as the browser saw it, without HTTP chunking and compression. A damaged archive is an error, unless
+    a page as the browser saw it, without HTTP chunking and compression, and for ``body_problem`` to learn why one
+    is null, such as that it inflates beyond ``max_body_bytes``. A damaged archive is an error, unless
     the session sets ``spark.sql.files.ignoreCorruptFiles``.
     """
     register(spark)
     reader = spark.read.format("warc").schema(StructType([READABLE[name] for name in columns]))
     reader = reader.option("ignoreCorruptFiles", spark.conf.get("spark.sql.files.ignoreCorruptFiles"))
+    reader = reader.option("maxBodyBytes", max_body_bytes)
     partition_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     scan = reader.load(filesystem.qualify(spark, path), partitionBytes=partition_bytes, pushDown=True)
     # No later predicate can move past this always-true one, so every use of the result pushes down the same.
@@ -56,7 +63,7 @@ def write_pages(pages: DataFrame, folder: str, fetched: datetime | None = None,
     ``min_revisit_bytes``, the lowest id is a response and the others are revisits of it. Repeated rows
     give repeated records, a row without an id is always a response, a null URL leaves its header out,
     and other columns are ignored. Copies are found by their digests, so payloads that occur once are
-    written without a shuffle.
+    written without a shuffle. A page of any length is stored whole, and an empty table adds no record.
     """
     spark = pages.sparkSession
     rows = pages.select("page_id", "url", F.ifnull("html", F.lit("")).cast("binary").alias("payload"))

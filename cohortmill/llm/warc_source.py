@@ -27,7 +27,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql import types
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cohortmill.llm.http_bodies import decoded_body
+from cohortmill.llm.http_bodies import MAX_BODY_BYTES, UndecodableBody, decoded_body
 from cohortmill.llm.warc_records import MalformedArchive, Record, compressed_record, records
 
 log = logging.getLogger(__name__)
@@ -56,9 +56,10 @@ _COLUMN_TYPES = {
 SCHEMA = types.StructType([types.StructField(name, kind) for name, kind in _COLUMN_TYPES.items()])
 
 # A reader may also ask for ``body``. It is not in the default schema, as it would double most rows.
-READABLE = types.StructType([*SCHEMA, types.StructField("body", types.BinaryType())])
+READABLE = types.StructType([*SCHEMA]).add("body", types.BinaryType()).add("body_problem", types.StringType())
 
-_BLOCK_COLUMNS = {"http_head", "payload", "body"}
+_BODY_COLUMNS = {"body", "body_problem"}
+_BLOCK_COLUMNS = {"http_head", "payload", *_BODY_COLUMNS}
 _FILTERED_COLUMNS = {*HEADER_COLUMNS, "content_length", "file", "offset"}
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -82,6 +83,7 @@ class WarcDataSource(api.DataSource):
     ``headers`` has all WARC headers by lower-case name. The block of an ``application/http`` record is
     split into ``http_head`` and ``payload``, which stays as it was stored; any other block is all
     payload. ``body`` is the payload without HTTP chunking and compression, null if those cannot be undone.
+    ``body_problem`` then says why: ``damaged``, ``unknown_encoding``, or ``too_large`` for the option ``maxBodyBytes``.
     A damaged file fails its task with the file's name and the offset. With ``ignoreCorruptFiles`` that is
     logged instead: the records before the damage are kept, and the task goes on with its next file.
 
@@ -101,7 +103,8 @@ class WarcDataSource(api.DataSource):
     def reader(self, schema: types.StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partitionBytes", 128 << 20))
         switches = (self.options.get(name, "").lower() == "true" for name in ("pushDown", "ignoreCorruptFiles"))
-        return WarcReader(self.options["path"], schema, partition_bytes, *switches)
+        max_body_bytes = int(self.options.get("maxBodyBytes", MAX_BODY_BYTES))
+        return WarcReader(self.options["path"], schema, partition_bytes, *switches, max_body_bytes)
 
     def writer(self, schema: types.StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -121,12 +124,18 @@ class WarcReader(api.DataSourceReader):
     """Reads one archive, or all ``.warc`` and ``.warc.gz`` files below a folder."""
 
     def __init__(
-        self, path: str, schema: types.StructType, partition_bytes: int, push_down: bool = False, lenient: bool = False
+        self,
+        path: str,
+        schema: types.StructType,
+        partition_bytes: int,
+        push_down: bool = False,
+        lenient: bool = False,
+        max_body_bytes: int = MAX_BODY_BYTES,
     ):
         if unknown := set(schema.names) - set(READABLE.names):
             raise ValueError(f"WARC records have no column {', '.join(sorted(unknown))}.")
         self._path, self._schema, self._partition_bytes, self._push_down = path, schema, partition_bytes, push_down
-        self._lenient = lenient
+        self._lenient, self._max_body_bytes = lenient, max_body_bytes
         self._tests: list[Callable[[Mapping[str, Any]], bool | None]] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
@@ -168,7 +177,7 @@ class WarcReader(api.DataSourceReader):
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict[str, Any]]:
         files, _ = _file_system(self._path)
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
-        wants_body = "body" in self._schema.names
+        body_limit = None if _BODY_COLUMNS.isdisjoint(self._schema.names) else self._max_body_bytes
         with files.open_input_file(path) as file:
             cuts = [0, *_read_cuts(files, path), file.size()]
             stream = io.BufferedReader(file, 1 << 20)
@@ -176,7 +185,7 @@ class WarcReader(api.DataSourceReader):
                 for record in records(stream, cuts[bisect_left(cuts, start)], cuts[bisect_left(cuts, end)]):
                     row = _header_columns(record, path)
                     if all(test(row) for test in self._tests):
-                        yield {**row, **_block_columns(record, wants_body)} if wants_block else row
+                        yield {**row, **_block_columns(record, body_limit)} if wants_block else row
             except MalformedArchive as error:
                 if not self._lenient:
                     raise MalformedArchive(f"{path}: {error}") from error
@@ -272,12 +281,15 @@ def _header_columns(record: Record, path: str) -> dict[str, Any]:
     return {**named, "content_length": length, "headers": record.headers, "file": path, "offset": record.offset}
 
 
-def _block_columns(record: Record, wants_body: bool) -> dict[str, Any]:
+def _block_columns(record: Record, body_limit: int | None) -> dict[str, Any]:
     if not record.headers.get("content-type", "").lower().startswith("application/http"):
         return dict.fromkeys(["payload", "body"], record.block())
     head, _, payload = record.block().partition(b"\r\n\r\n")
-    body = decoded_body(head, payload) if wants_body else None
-    return {"http_head": head.decode(errors="replace"), "payload": payload, "body": body}
+    columns = {"http_head": head.decode(errors="replace"), "payload": payload}
+    try:
+        return columns if body_limit is None else {**columns, "body": decoded_body(head, payload, body_limit)}
+    except UndecodableBody as problem:
+        return {**columns, "body_problem": str(problem)}
 
 
 def _is_supported(condition: api.Filter) -> bool:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.llm import http_bodies, queries, warc, warc_records, warc_source
+from cohortmill.llm import queries, warc, warc_records, warc_source
 from tests.llm.support import plan_of, prose, table
 from tests.support.frames import assert_same_rows, frame, records, settings
 
@@ -137,9 +137,15 @@ def test_bodies_are_unchunked_and_inflated_on_request(spark, tmp_path):
     assert_same_rows(warc.read(spark, str(tmp_path), columns=["payload", "body"]), expected)
 
 
-def test_a_body_is_not_inflated_beyond_the_limit():
-    head, packed = b"HTTP/1.1 200\r\nContent-Encoding: gzip", gzip.compress(bytes(1000))
-    assert [http_bodies.decoded_body(head, packed, most) for most in (1000, 999)] == [bytes(1000), None]
+def test_the_limit_on_a_body_is_a_parameter_with_its_own_outcome(spark, tmp_path):
+    packed = gzip.compress(bytes(1000))
+    blocks = [b"gzip\r\n\r\n" + packed, b"gzip\r\n\r\n" + packed[:12], b"br\r\n\r\nx"]
+    blocks = (b"HTTP/1.1 200\r\nContent-Encoding: " + block for block in blocks)
+    archive = b"".join(plain_record("response", block, "Content-Type: application/http") for block in blocks)
+    (tmp_path / "crawl.warc").write_bytes(archive)
+    for limit, first in ((1000, (bytes(1000), None)), (999, (None, "too_large"))):
+        found = warc.read(spark, str(tmp_path), columns=["body", "body_problem"], max_body_bytes=limit)
+        assert_same_rows(found, [first, (None, "damaged"), (None, "unknown_encoding")])
 
 
 def test_a_lost_attempt_adds_nothing_and_large_files_are_split(tmp_path):
