@@ -18,25 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmill.llm.selection import without_keys
 from cohortmill.llm.tasks import Columns, map_batches, slices, with_text_columns
 from cohortmill.llm.words import Words, split_words, strings
 from cohortmill.operators.joins import lookup, lookup_distinct
 from cohortmill.operators.rows import spare_name, union_all
 from cohortmill.session import shuffle_partitions
-from cohortmill.sources.scratch import materialize
+from cohortmill.sources.scratch import materialize, materialize_outcome
 
 UNDETERMINED = "und"
 
 # The ``size`` that marks a feature as a whole word rather than an n-gram.
 _WORD = 0
 
-# A task sums its word counts, and hands them on, whenever it holds so many.
+# A task sums its word counts or gains, and hands them on, whenever it holds so many.
 _PENDING_COUNTS = 500_000
+_PENDING_GAINS = 2_000_000
 
-_VERDICT = "lang_pred string, score double"
+_VERDICT = "lang_pred string, score double, recognised boolean"
 
-# Unlike a sum of doubles, this does not depend on the order in which a shuffle delivers its rows.
-_SUMMED_GAIN = "double(sum(CAST(gain AS decimal(18, 14)))) AS gain"
+# Gains that meet through a shuffle are added as multiples of this, so that their order cannot change the sum.
+_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class LanguageModel:
     A gain is the log of how much likelier the feature is in that language than in one that lacks it.
     ``languages`` are in code-point order, which also breaks ties.
 
-    A model too large to broadcast has all its entries in ``stored``, and only frequent words in ``table``.
+    If ``table`` has no room for all words, it holds the frequent ones, and ``stored`` holds all entries. It holds
+    either all n-grams or none.
     """
 
     table: pa.Table
@@ -55,12 +58,12 @@ class LanguageModel:
     stored: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> Columns:
-        """``lang_pred`` and ``score`` of non-null texts, by a model that is all in ``table``."""
+        """The verdicts on non-null texts, by a model that is all in ``table``."""
         if self.stored is not None:
             raise ValueError("This model is too large for one process. Apply it with identify().")
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = _words(texts)
+        if not self.languages:
+            return _verdicts([UNDETERMINED], np.zeros((len(texts), 1)), words.per_text, pa.repeat(False, len(texts)))
         sums = _text_sums(words, self._word_gains(strings(words.vocabulary)))
         return _verdicts(self.languages, sums, words.per_text, _has_letter(texts))
 
@@ -77,6 +80,15 @@ class LanguageModel:
             "has_letter": _has_letter(texts),
         }
 
+    def rare_gains(self, rows: pa.RecordBatch) -> np.ndarray:
+        """A row of gains for each stored ``lang`` and ``gain``, or for each ``word`` that has to back off."""
+        gains, is_unseen = np.zeros((len(rows), len(self.languages))), rows["lang"].is_null()
+        stored, unseen = rows.filter(pc.invert(is_unseen)), rows["word"].filter(is_unseen).dictionary_encode()
+        backs_off = is_unseen.to_numpy(zero_copy_only=False)
+        gains[~backs_off, pc.index_in(stored["lang"], pa.array(self.languages)).to_numpy()] = stored["gain"].to_numpy()
+        gains[backs_off] = self._word_gains(strings(unseen.dictionary))[unseen.indices.to_numpy()]
+        return gains
+
     def _word_gains(self, words: list[str]) -> np.ndarray:
         """A row for each word and a column for each language."""
         numbers, *_ = self._index
@@ -115,8 +127,9 @@ def train(
 ) -> LanguageModel:
     """Count the words and n-grams of all rows that have a text and a label. Repeated rows count each time.
 
-    The model keeps every feature. It is broadcast whole if it has at most ``max_features`` entries. A larger
-    one stays in scratch space, and only its frequent words are broadcast, which changes no result.
+    The model keeps every feature, and at most ``max_features`` entries of it are broadcast: one share for the most
+    frequent words, and ``longest_gram`` shares for the n-grams if they all fit. The rest stays in scratch space,
+    which changes no result. An empty table gives a model without languages.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang")).dropna()
     partial_counts = map_batches(labelled, "lang string, feature string, count bigint", _count_words)
@@ -130,85 +143,135 @@ def train(
 
     by_share = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"), F.count("*").alias("entries"))
     totals = materialize(by_share)
-    languages, largest, entries = totals.agg(F.collect_set("lang"), F.max("total"), F.sum("entries")).first()
+    word_entries = F.sum(F.when(F.col("size") == _WORD, F.col("entries")))
+    summary = totals.agg(F.collect_set("lang"), F.max("total"), F.sum("entries"), word_entries)
+    languages, largest, entries, word_entries = summary.fillna(0).first()
     gain = F.log(F.col("count") / F.col("total")) - math.log(0.5 / (largest or 1))
     gains = counts.join(F.broadcast(totals), ["lang", "size"]).withColumn("gain", gain)
 
-    fits, order = (entries or 0) <= max_features, ["size", "feature", "lang"]
-    sent = gains if fits else _frequent_words(gains, max_features // (longest_gram + 1))
+    word_share, order = max_features // (longest_gram + 1), ["size", "feature", "lang"]
+    words_fit, grams_fit = word_entries <= word_share, entries - word_entries <= max_features - word_share
+    sent = gains.where(F.when(F.col("size") == _WORD, words_fit).otherwise(grams_fit))
+    sent = sent if words_fit else sent.unionByName(_frequent_words(gains, word_share))
     table = sent.select(*order, "gain").toArrow().sort_by([(name, "ascending") for name in order])
-    return LanguageModel(table, sorted(languages), longest_gram, None if fits else gains.select(*order, "gain"))
+    stored = None if words_fit and grams_fit else gains.select(*order, "gain")
+    return LanguageModel(table, sorted(languages), longest_gram, stored)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its confidence ``score`` from 0 to 1 to every row, replacing columns of these names.
+    """Add ``lang_pred``, its confidence ``score`` from 0 to 1, and ``recognised``, replacing columns of these names.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    learned no language. Of languages that tie, the first in code-point order wins.
+    A text is recognised if the model knows any feature of it. One that is null or has no letter is ``und`` with
+    score 0, and so is every text if the model learned no language. Of languages that tie, the first in code-point
+    order wins. Texts of any length are scored whole, repeated rows get the same verdict, and an empty table stays
+    empty.
 
-    A model that is broadcast whole needs no shuffle. With a larger one the rare words are scored by joins,
-    and ``docs`` is read more than once, so it should be stored or cheap to compute.
+    A model that is broadcast whole needs no shuffle. With a larger one the rare words are scored by a join, and
+    the verdicts are joined to ``docs``, so select only the columns that are needed afterwards.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
     if model.stored is None:
+        shared = docs.sparkSession.sparkContext.broadcast(replace(model))
         return with_text_columns(docs, text, _VERDICT, lambda texts: shared.value.predict(texts))
+    key, verdict = spare_name(docs, "_digest"), spare_name(docs, "_verdict")
+    verdicts = materialize_outcome(docs.sparkSession, lambda: _verdicts_by_digest(docs, model, text))
+    names = verdicts.columns[1:]
+    packed = verdicts.select("digest", F.struct(*names)).toDF(key, verdict)
+    judged = lookup(docs.withColumn(key, _digest(text)), packed, [key])
+    return judged.withColumns({name: F.col(verdict)[name] for name in names}).drop(key, verdict)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows whose text is recognised and likelier to be in one language than in all others together.
+
+    So a tie goes, like a text without letters or in an unknown script. All columns stay as they are, and only the
+    rejected texts and a few others are shuffled.
+    """
+    accepted, key = F.col("recognised") & (F.col("score") > 0.5), spare_name(docs, "_digest")
+    if model.stored is None:
+        packed = docs.select(docs[text].alias("text"), F.struct("*").alias("row"))
+        return identify(packed, model).where(accepted).select("row.*")
+    rejected = materialize_outcome(docs.sparkSession, lambda: _verdicts_by_digest(docs, model, text).where(~accepted))
+    return without_keys(docs.withColumn(key, _digest(text)), rejected.select("digest").toDF(key), key).drop(key)
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.ifnull(text, F.lit("")), 256))
+
 
-    digest = F.unhex(F.sha2(F.ifnull(text, F.lit("")), 256))
-    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"))
+def _verdicts_by_digest(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """The verdict on each distinct text, by a model that is not all broadcast.
+
+    A task scores a text's frequent words at once. Only its rare words travel, each with the number of its row. They
+    meet their stored entries, or back off in the task where none is found, and return as partial sums.
+    """
+    shared, languages = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None)), model.languages
+    texts = docs.select(_digest(text).alias("digest"), F.col(text).alias("text"))
     schema = "sums array<double>, rare array<string>, n_words bigint, has_letter boolean"
     tallied = with_text_columns(texts, "text", schema, lambda batch: shared.value.tally(batch))
     tallies = materialize(tallied.drop("text").withColumn("id", F.monotonically_increasing_id()))
 
-    key, verdict = spare_name(docs, "_digest"), spare_name(docs, "_verdict")
-    verdicts = _completed(tallies, model).groupBy("digest").agg(F.first(F.struct("lang_pred", "score")))
-    judged = lookup(docs.withColumn(key, digest), materialize(verdicts.toDF(key, verdict)), [key])
-    return judged.withColumns({name: F.col(verdict)[name] for name in ("lang_pred", "score")}).drop(key, verdict)
-
-
-def _completed(tallies: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``digest`` and the verdict of each tally, once its rare words have been added."""
-    languages, rare = model.languages, tallies.select("id", F.explode("rare").alias("word"))
-    scored = lookup(rare, _stored_gains(rare.select("word").distinct(), model), ["word"], how="inner")
-    sums = scored.select("id", F.inline("gains")).groupBy("id", "lang").agg(F.expr(_SUMMED_GAIN))
-    added = sums.groupBy("id").agg(F.expr("map_from_entries(collect_list((lang, gain))) AS added"))
-    names = F.lit(languages)
-    whole = F.zip_with("sums", names, lambda own, name: own + F.zeroifnull(F.try_element_at("added", name)))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ids, gains = [], []
+        for batch in batches:
+            ids.append(batch["id"].to_numpy())
+            gains.append(shared.value.rare_gains(batch))
+            if sum(own.size for own in gains) >= _PENDING_GAINS:
+                yield _sums_by_id(np.concatenate(ids), np.concatenate(gains))
+                ids, gains = [], []
+        if ids:
+            yield _sums_by_id(np.concatenate(ids), np.concatenate(gains))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            matrix = batch["sums"].flatten().to_numpy().reshape(-1, len(languages))
-            verdicts = _verdicts(languages, matrix, batch["n_words"].to_numpy(), batch["has_letter"])
+            sums = batch["sums"].flatten().to_numpy().reshape(-1, len(languages))
+            added, parts = np.zeros(sums.shape, np.int64), batch["parts"].flatten().flatten().to_numpy()
+            np.add.at(added, pc.list_parent_indices(batch["parts"]).to_numpy(), parts.reshape(-1, len(languages)))
+            verdicts = _verdicts(languages, sums + added * _UNIT, batch["n_words"].to_numpy(), batch["has_letter"])
             yield {"digest": batch["digest"], **verdicts}
 
-    completed = lookup_distinct(tallies.drop("rare"), added, ["id"]).withColumn("sums", whole)
-    return map_batches(completed.drop("id", "added"), f"digest binary, {_VERDICT}", judge)
-
-
-def _stored_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``gains`` of each distinct ``word``: its own, or else the mean of its longest known n-grams."""
-    scored = []
-    for size in (_WORD, *range(model.longest_gram, 0, -1)):
-        words = materialize(words)
-        if scored and words.isEmpty():
-            break
-        entries = model.stored.where(F.col("size") == size)
-        features = entries.groupBy("feature").agg(F.expr("collect_list((lang, gain)) AS gains"))
-        parts = words.withColumn("feature", F.explode(_features_of("word", size)))
-        if size == _WORD:
-            found = lookup_distinct(parts, features, ["feature"], how="inner").drop("feature")
-        else:
-            found = _mean_gains(lookup(parts, features, ["feature"], how="inner"))
-        scored.append(materialize(found))
-        words = lookup_distinct(words, scored[-1], ["word"], how="anti")
-    return union_all(scored)
+    rare = tallies.select("id", F.explode("rare").alias("word"))
+    shares = map_batches(lookup(rare, _stored_gains(rare, model), ["word"]), "id bigint, part array<bigint>", add_up)
+    parts = shares.groupBy("id").agg(F.collect_list("part").alias("parts"))
+    judged = map_batches(lookup_distinct(tallies.drop("rare"), parts, ["id"]), f"digest binary, {_VERDICT}", judge)
+    return judged.dropDuplicates(["digest"])
+
+
+def _sums_by_id(ids: np.ndarray, gains: np.ndarray) -> Columns:
+    distinct_ids, owners = np.unique(ids, return_inverse=True)
+    sums = np.zeros((len(distinct_ids), gains.shape[1]), np.int64)
+    np.add.at(sums, owners, np.rint(gains / _UNIT).astype(np.int64))
+    starts = np.arange(0, sums.size + 1, sums.shape[1])
+    return {"id": distinct_ids, "part": pa.ListArray.from_arrays(starts, sums.ravel())}
+
+
+def _stored_gains(rare: DataFrame, model: LanguageModel) -> DataFrame:
+    """``word``, ``lang`` and ``gain`` for the known words, and for the others if tasks lack the n-grams."""
+
+    def entries(size: int) -> DataFrame:
+        return model.stored.where(F.col("size") == size).drop("size")
+
+    def backed_off() -> DataFrame:
+        words, scored = rare.select("word").distinct(), [known]
+        for size in range(model.longest_gram, 0, -1):
+            words = materialize(lookup_distinct(words, scored[-1], ["word"], how="anti"))
+            features = entries(size).groupBy("feature").agg(F.expr("collect_list((lang, gain)) AS gains"))
+            grams = words.withColumn("feature", F.explode(_features_of("word", size)))
+            scored.append(materialize(_mean_gains(lookup(grams, features, ["feature"], how="inner"))))
+        return union_all(scored[1:])
+
+    known = entries(_WORD).withColumnRenamed("feature", "word")
+    if not model.longest_gram or pc.max(model.table["size"]).as_py():
+        return known
+    return known.unionByName(materialize_outcome(rare.sparkSession, backed_off))
 
 
 def _mean_gains(grams: DataFrame) -> DataFrame:
-    """Each ``word`` with the mean ``gains`` of its rows."""
+    """Each ``word`` and ``lang`` with the mean ``gain`` of the word's rows."""
     entries = grams.select("word", F.posexplode("gains")).select("word", "pos", "col.*")
-    sums = entries.groupBy("word", "lang").agg(F.expr(_SUMMED_GAIN), F.expr("count_if(pos = 0) AS grams"))
+    total = F.sum(F.rint(F.col("gain") / _UNIT).cast("bigint")) * _UNIT
+    sums = entries.groupBy("word", "lang").agg(total.alias("gain"), F.expr("count_if(pos = 0) AS grams"))
     words = sums.groupBy("word").agg(F.expr("collect_list((lang, gain)) AS sums"), F.sum("grams").alias("grams"))
-    return words.selectExpr("word", "transform(sums, own -> (own.lang AS lang, own.gain / grams AS gain)) AS gains")
+    return words.select("word", "grams", F.inline("sums")).selectExpr("word", "lang", "gain / grams AS gain")
 
 
 def _text_sums(words: Words, gains: np.ndarray) -> np.ndarray:
@@ -222,6 +285,7 @@ def _verdicts(languages: list[str], sums: np.ndarray, n_words: np.ndarray, has_l
     return {
         "lang_pred": np.where(is_text, np.array(languages, object)[sums.argmax(axis=1)], UNDETERMINED),
         "score": is_text / np.exp(evidence).sum(axis=1),
+        "recognised": is_text & sums.any(axis=1),
     }
 
 

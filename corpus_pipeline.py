@@ -3,8 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every stage takes an
-empty table, and passes on the columns that it does not use, whatever their names. Repeated rows share
-one fate: they stay or go together.
+empty table, reads texts of any length whole, and passes on the columns that it does not use, whatever
+their names. Repeated rows share one fate: they stay or go together.
 """
 
 import argparse
@@ -21,10 +21,10 @@ from cohortmill.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one of the corpus's labelled languages is likelier than all others together.
 
-    Null texts and texts without a letter go. If no document has a label, there is no language to keep.
+    Ties go, as do null texts, texts without a letter and texts of which nothing is known. If no document has a
+    label, there is no language to keep.
     """
-    identified = language.identify(_packed(docs), language.train(docs))
-    return identified.where("score >= 0.5").select("row.*")
+    return language.keep_identified(docs, language.train(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def test_the_model_is_bounded_and_still_tells_the_languages_apart(spark):
     assert [row["lang_pred"] for row in in_order(language.identify(docs, small))] == list(SYLLABLES)
 
 
-@pytest.mark.parametrize("max_features", [0, 100])
+@pytest.mark.parametrize("max_features", [0, 100, 600])
 def test_a_model_too_large_to_broadcast_still_scores_by_every_feature(spark, no_broadcast, max_features):
     large = language.train(labelled(spark, LABELLED), max_features=max_features)
     texts = sorted({word for text, _ in LABELLED for word in text.split()})
@@ -89,10 +89,24 @@ def test_a_model_too_large_to_broadcast_still_scores_by_every_feature(spark, no_
     rows = in_order(language.identify(docs, large))
     for row, expected in zip(rows, [*map(brute_force, texts), *[("und", 0)] * 3], strict=True):
         assert (row["lang_pred"], row["score"], row["_digest"]) == pytest.approx((*expected, "own"))
-    assert len(large.table) <= max_features
+    assert len(large.table) <= max_features and large.stored
+    assert (max(large.table["size"].to_pylist(), default=0) > 0) == (max_features == 600), "Tasks have the n-grams."
+
+
+@pytest.mark.parametrize("max_features", [1_000_000, 600])
+def test_ties_and_unknown_scripts_are_not_kept(spark, max_features):
+    mirrored = [(f"{prose(0, 300, own)} xo", name) for name, own in (("north", "abcd"), ("south", "efgh"))]
+    docs = documents(spark, ["abab cd", "xo", "日本語", None, "hgfe"]).withColumn("_digest", F.lit("own"))
+    kept = language.keep_identified(docs, language.train(labelled(spark, mirrored), max_features=max_features))
+    assert_same_rows(kept, [(0, "abab cd", "own"), (4, "hgfe", "own")])
+
+
+def test_a_single_language_does_not_claim_every_text(spark):
+    only = language.train(labelled(spark, LABELLED[:1]))
+    assert_same_rows(language.keep_identified(documents(spark, ["lomi", "日本語"]), only), [(0, "lomi")])
 
 
 def test_empty_tables(spark, model):
     untrained = language.train(labelled(spark, []))
-    assert_same_rows(language.identify(documents(spark, ["ka"]), untrained), [(0, "ka", "und", 0.0)])
+    assert_same_rows(language.identify(documents(spark, ["ka"]), untrained), [(0, "ka", "und", 0.0, False)])
     assert language.identify(documents(spark, []), model).isEmpty()
