@@ -27,6 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Replace each row's whole ``text`` by its ``token_ids``, which also replace a column of that name.
 
     A null text is empty. No special token is added, but one that the text spells out gets its id.
+    Texts of any length are streamed, repeated rows stay repeated, and an empty table stays empty.
     """
 
     def convert(texts: pa.Array, encoder: Encoder, _: Decoder) -> Columns:
@@ -52,6 +53,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rest
     """``encode`` and ``decode`` in one pass: replace ``text`` by ``tokens`` and ``decoded``.
 
     ``tokens`` holds the ids as unsigned 32-bit little-endian integers, ready to append to a training shard.
+    As there, a null text is empty, repeated rows stay repeated, and an empty table stays empty.
     """
 
     def convert(texts: pa.Array, encoder: Encoder, decoder: Decoder) -> Columns:

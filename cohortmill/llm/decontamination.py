@@ -113,7 +113,7 @@ def find(docs: DataFrame, items: DataFrame, window: int = 10, shard_bytes: int =
     excluded), ``n_hit`` (the words in them), ``longest_match`` (0 without a hit) and ``item_ids``
     (distinct, as sorted texts). Other columns are ignored, and rows that repeat an id and its text give
     one row. A null text has no words, an item without words matches nothing, and an item without an id
-    hits but is not listed.
+    hits but is not listed. Texts of any length are searched whole. No documents give no rows, and no items no hits.
 
     An automaton holds a shard of about ``shard_bytes`` of items. A single shard is broadcast, and only the
     findings are shuffled. If there are more, each document is sent to just those shards that it may hit, and
@@ -129,7 +129,8 @@ def remove(
 
     A document goes altogether if spans cover more than ``max_coverage`` of its words. What remains
     of the others is searched again, since a cut can bring two halves of an item together. Documents
-    without a hit, null and empty ones included, stay unchanged, and repeated rows stay repeated.
+    without a hit, null and empty ones included, stay unchanged, and repeated rows stay repeated. An
+    empty table stays empty.
     """
     finished, hit, search = [], spare_name(docs, "_hit"), _searcher(items, window, shard_bytes)
     while not (hits := materialize(_merged_findings(docs, search).where("n_hit > 0"))).isEmpty():

@@ -66,7 +66,7 @@ def near_duplicates(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, nor
     do two of different lengths. Other columns are ignored, rows without an id are left out, and rows
-    that share an id are one vector, the one that sorts first.
+    that share an id are one vector, the one that sorts first. An empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 <= spill <= 0.5):
         raise ValueError("The threshold and the recall lie between 0 and 1, and the spill between 0 and 0.5.")
@@ -194,7 +194,8 @@ class _Forest:
             grown += trees
 
             risks = found.settled.groupBy("id").agg((1 - F.avg("together")).alias("risk"))
-            judged = pending.join(risks.hint("merge"), "id").withColumn("missed", F.pow("risk", trees) * F.col("missed"))
+            missed = F.pow("risk", trees) * F.col("missed")
+            judged = pending.join(risks.hint("merge"), "id").withColumn("missed", missed)
             pending = materialize(judged.where(F.col("missed") > 1 - recall))
             wanted = F.ceil(F.log((1 - recall) / F.col("missed")) / F.log("risk"))
             vectors, usual, most = pending.agg(F.count("*"), F.ceil(F.avg(wanted)), F.max(wanted)).first()

@@ -52,7 +52,8 @@ def similarity_join(
 
     A shingle is ``width`` lower-cased words, and a shorter text is one shingle. Null and blank texts
     link with nothing. Other columns are ignored, rows without an id are left out, and rows that share
-    an id are one document, whose text is the one with the lowest hash.
+    an id are one document, whose text is the one with the lowest hash. Texts of any length are compared
+    whole, and an empty table gives no rows.
     """
     paths = _ChosenPaths(threshold, recall, bucket_size)
     measure = _ExactJaccard(threshold, width, block_size)

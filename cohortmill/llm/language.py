@@ -31,9 +31,8 @@ UNDETERMINED = "und"
 # The ``size`` that marks a feature as a whole word rather than an n-gram.
 _WORD = 0
 
-# A task sums its word counts or gains, and hands them on, whenever it holds so many.
+# A task sums its word counts, and hands them on, whenever it holds so many.
 _PENDING_COUNTS = 500_000
-_PENDING_GAINS = 2_000_000
 
 _VERDICT = "lang_pred string, score double, recognised boolean"
 
@@ -80,14 +79,17 @@ class LanguageModel:
             "has_letter": _has_letter(texts),
         }
 
-    def rare_gains(self, rows: pa.RecordBatch) -> np.ndarray:
-        """A row of gains for each stored ``lang`` and ``gain``, or for each ``word`` that has to back off."""
-        gains, is_unseen = np.zeros((len(rows), len(self.languages))), rows["lang"].is_null()
-        stored, unseen = rows.filter(pc.invert(is_unseen)), rows["word"].filter(is_unseen).dictionary_encode()
-        backs_off = is_unseen.to_numpy(zero_copy_only=False)
-        gains[~backs_off, pc.index_in(stored["lang"], pa.array(self.languages)).to_numpy()] = stored["gain"].to_numpy()
-        gains[backs_off] = self._word_gains(strings(unseen.dictionary))[unseen.indices.to_numpy()]
-        return gains
+    def rare_gains(self, rows: pa.RecordBatch) -> Columns:
+        """``id``, ``language`` and ``units`` of gain for each stored ``lang`` and ``gain``, or by backing off."""
+        stored, unseen = rows.filter(rows["lang"].is_valid()), rows.filter(rows["lang"].is_null())
+        words = unseen["word"].dictionary_encode()
+        gains = self._word_gains(strings(words.dictionary))[words.indices.to_numpy()]
+        row, language = np.nonzero(gains)
+        return {
+            "id": np.concatenate([stored["id"], unseen["id"].take(row)]),
+            "language": np.concatenate([pc.index_in(stored["lang"], pa.array(self.languages)), language]),
+            "units": np.rint(np.concatenate([stored["gain"], gains[row, language]]) / _UNIT).astype(np.int64),
+        }
 
     def _word_gains(self, words: list[str]) -> np.ndarray:
         """A row for each word and a column for each language."""
@@ -210,40 +212,23 @@ def _verdicts_by_digest(docs: DataFrame, model: LanguageModel, text: str) -> Dat
     tallied = with_text_columns(texts, "text", schema, lambda batch: shared.value.tally(batch))
     tallies = materialize(tallied.drop("text").withColumn("id", F.monotonically_increasing_id()))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        ids, gains = [], []
-        for batch in batches:
-            ids.append(batch["id"].to_numpy())
-            gains.append(shared.value.rare_gains(batch))
-            if sum(own.size for own in gains) >= _PENDING_GAINS:
-                yield _sums_by_id(np.concatenate(ids), np.concatenate(gains))
-                ids, gains = [], []
-        if ids:
-            yield _sums_by_id(np.concatenate(ids), np.concatenate(gains))
-
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            sums = batch["sums"].flatten().to_numpy().reshape(-1, len(languages))
-            added, parts = np.zeros(sums.shape, np.int64), batch["parts"].flatten().flatten().to_numpy()
-            np.add.at(added, pc.list_parent_indices(batch["parts"]).to_numpy(), parts.reshape(-1, len(languages)))
-            verdicts = _verdicts(languages, sums + added * _UNIT, batch["n_words"].to_numpy(), batch["has_letter"])
+            sums, added = np.array(batch["sums"].flatten()).reshape(-1, len(languages)), batch["added"].flatten()
+            language, units = (added.field(name).to_numpy() for name in ("language", "units"))
+            sums[pc.list_parent_indices(batch["added"]).to_numpy(), language] += units * _UNIT
+            verdicts = _verdicts(languages, sums, batch["n_words"].to_numpy(), batch["has_letter"])
             yield {"digest": batch["digest"], **verdicts}
 
     rare = tallies.select("id", F.explode("rare").alias("word"))
-    shares = map_batches(lookup(rare, _stored_gains(rare, model), ["word"]), "id bigint, part array<bigint>", add_up)
-    parts = shares.groupBy("id").agg(F.collect_list("part").alias("parts"))
-    judged = map_batches(lookup_distinct(tallies.drop("rare"), parts, ["id"]), f"digest binary, {_VERDICT}", judge)
+    met = lookup(rare, _stored_gains(rare, model), ["word"])
+    gains = map_batches(met, "id bigint, language int, units bigint", lambda own: map(shared.value.rare_gains, own))
+    totals = gains.groupBy("id", "language").agg(F.sum("units").alias("units"))
+    added = totals.groupBy("id").agg(F.collect_list(F.struct("language", "units")).alias("added"))
+    judged = map_batches(lookup_distinct(tallies.drop("rare"), added, ["id"]), f"digest binary, {_VERDICT}", judge)
     return judged.dropDuplicates(["digest"])
 
 
-def _sums_by_id(ids: np.ndarray, gains: np.ndarray) -> Columns:
-    distinct_ids, owners = np.unique(ids, return_inverse=True)
-    sums = np.zeros((len(distinct_ids), gains.shape[1]), np.int64)
-    np.add.at(sums, owners, np.rint(gains / _UNIT).astype(np.int64))
-    starts = np.arange(0, sums.size + 1, sums.shape[1])
-    return {"id": distinct_ids, "part": pa.ListArray.from_arrays(starts, sums.ravel())}
-
-
 def _stored_gains(rare: DataFrame, model: LanguageModel) -> DataFrame:
     """``word``, ``lang`` and ``gain`` for the known words, and for the others if tasks lack the n-grams."""
 

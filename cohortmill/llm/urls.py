@@ -131,7 +131,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None
 
     Without a ``model``, one is trained on the URLs that the rules decide, and so extends them to similar
     URLs. It blocks below an acceptance of one half, so a tie or a total lack of examples allows.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated, and an empty table stays empty.
     """
     model = model or train(apply_rules(pages.select(F.col(url).alias("url")), rules))
     modelled = F.when(F.col("acceptance") >= 0.5, ALLOW).otherwise(BLOCK)

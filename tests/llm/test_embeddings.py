@@ -36,6 +36,13 @@ def test_the_sample_table_equals_brute_force(spark, large_dir):
     assert_same_rows(queries.similar_embeddings(spark, large_dir), expected)
 
 
+def test_links_planted_in_the_sample_table_are_found(spark, large_dir, tmp_path):
+    given = units(np.array([row["embedding"] for row in table(large_dir, "embeddings")]))
+    matrix = np.vstack([given, turned(given[:300], 0.95, np.random.default_rng(0)), given[:20]]).astype("f4")
+    vectors(spark, matrix).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_same_rows(queries.similar_embeddings(spark, str(tmp_path)), brute_force(matrix))
+
+
 def test_deep_trees_find_pairs_just_above_the_threshold_and_none_just_below(spark):
     chance = np.random.default_rng(1)
     base = units(chance.standard_normal((2000, 48)))

@@ -110,3 +110,9 @@ def test_oddly_named_columns_pass_when_one_url_dominates(spark, no_broadcast):
     pages = spark.range(3000).select(F.lit("http://x.net/").alias("url"), *(F.lit(n).alias(n) for n in names))
     judged = urls.judge(pages, queries.URL_RULES).drop("url", "host", "path", "score", "acceptance")
     assert_same_rows(judged, [(*names, "net/", urls.BLOCK)] * 3000)
+
+
+def test_of_equally_long_rules_the_first_wins(spark):
+    rules = [urls.Rule(urls.ALLOW, "a.test", "/"), urls.Rule(urls.BLOCK, "test", "/x/")]
+    for order in (rules, rules[::-1]):
+        assert urls.apply_rules(pages(spark, ["https://a.test/x/"]), order).first().verdict == order[0].verdict
