@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.operators import joins, numbering
+from cohortmill.operators import joins, learning, numbering
 from cohortmill.operators.constraints import ConstraintViolation
 from cohortmill.operators.rows import InvalidInput
 from cohortmill.plans import export, fact_index, rebuilding, retention, warehouse
@@ -59,6 +59,13 @@ class TestCounts:
             load.append("t", spark.range(2))
         assert counts.of_tables(store.snapshot(), ["t"]) == {"t": 5}
 
+    def test_models_still_reach_the_tasks_of_a_session_that_has_counted(self, spark, store):
+        with store.load() as load:
+            counts.replace_table(load, "t", spark.range(10))
+        labelled = load.read("t").selectExpr("'train' AS role", "id < 5 AS label", "array(int(id < 5)) AS tokens")
+        examples = learning.with_hashed_features(labelled, "tokens", 64)
+        assert learning.score(learning.train(examples, 1.0, 3), examples).where("probability > 0.5").count() == 5
+
     @pytest.mark.parametrize("order", [[], ["few"]])
     def test_ids_and_counts_survive_lost_shuffle_files(self, spark, store, order):
         rows = spark.range(50_000).selectExpr("id % 7 AS few", "id AS own").repartition(5)
