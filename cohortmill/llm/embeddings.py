@@ -150,7 +150,14 @@ class _ExactCosine:
         lengths, rows = np.linalg.norm(right, axis=1), zip(np.linalg.norm(left, axis=1), left @ right.T)
         return np.array([products / (length * lengths) >= self.threshold for length, products in rows])
 
-    def in_core(self, sample: pa.Array, payloads: pa.Array) -> np.ndarray:
+    def verify_crowds(self, stars: DataFrame, members: DataFrame) -> DataFrame:
+        def describe(sample: pa.Array, payloads: pa.Array) -> Columns:
+            return {"core": self._in_core(sample, payloads), "payload": payloads, "bytes": pc.binary_length(payloads)}
+
+        marked = links.around_centres(members, "core boolean, payload binary, bytes int", describe)
+        return links.verify_in_blocks(stars, marked, self)
+
+    def _in_core(self, sample: pa.Array, payloads: pa.Array) -> np.ndarray:
         """Two vectors within half the threshold's angle of a centre are within that angle of each other."""
         centre = self._units(sample).sum(axis=0)
         least_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9

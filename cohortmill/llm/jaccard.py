@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 
 from cohortmill.llm import candidates, links
 from cohortmill.llm.selection import possible_matches, without_keys
+from cohortmill.llm.set_crowds import Differences, overlaps, set_sizes, similarities
 from cohortmill.llm.tasks import Columns, stacked, with_text_columns
 from cohortmill.llm.words import shingle_sets
 from cohortmill.operators.rows import union_all
@@ -33,8 +34,6 @@ _PERMUTATIONS = np.random.PCG64(0).random_raw(_TOKENS) | np.uint64(1)
 # The first runs are planned for this depth. More follow if the data takes them deeper.
 _EXPECTED_DEPTH = 4
 
-_MATRIX_COLUMNS = 2048
-
 
 def similarity_join(
     docs: DataFrame,
@@ -169,36 +168,13 @@ class _ExactJaccard:
             "payload": [next(tokens).tobytes() if size else None for size in sizes],
         }
 
-    def links(self, payloads: pa.Array) -> np.ndarray:
-        sets = shingle_sets(payloads, self.width)
-        sizes = np.array([len(shingles) for shingles in sets])
-        rows = zip(sizes, _overlaps(sets))
-        return np.array([shared / (size + sizes - shared) >= self.threshold for size, shared in rows])
-
-    def in_core(self, sample: pa.Array, payloads: pa.Array) -> np.ndarray:
-        """Two sets share at least the centre less what each lacks of it, and need t / (1 + t) of their summed sizes."""
-        shingles, counts = np.unique(np.concatenate(shingle_sets(sample, self.width)), return_counts=True)
-        centre = shingles[counts * 2 > len(sample)]
-        sets = shingle_sets(payloads, self.width)
-        sizes = np.array([len(shingles) for shingles in sets])
-        held = np.add.reduceat(np.isin(np.concatenate(sets), centre), np.cumsum(sizes) - sizes, dtype=np.int64)
-        return held - len(centre) / 2 > self.threshold / (1 + self.threshold) * sizes * (1 + 1e-12)
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two sets share, by products of 0/1 matrices over the values that several sets have."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))[order]
-    repeats = np.concatenate([[False], np.diff(values[order]) == 0, [False]])
-    in_several = repeats[:-1] | repeats[1:]
-    owners, columns = owners[in_several], np.cumsum(~repeats[:-1][in_several]) - 1
-
-    overlaps = np.zeros((len(sets), len(sets)), np.int32)
-    total = columns.max(initial=-1) + 1
-    for first in range(0, total, _MATRIX_COLUMNS):
-        start, end = np.searchsorted(columns, [first, first + _MATRIX_COLUMNS])
-        holds = np.zeros((len(sets), min(_MATRIX_COLUMNS, total - first)), np.float32)
-        holds[owners[start:end], columns[start:end] - first] = 1
-        np.add(overlaps, holds @ holds.T, out=overlaps, casting="unsafe")
-    return overlaps
+    def links(self, payloads: pa.Array, others: pa.Array | None = None) -> np.ndarray:
+        sets, other_sets = self._sets(payloads), None if others is None else self._sets(others)
+        shared = overlaps(sets, other_sets)
+        return similarities(shared, set_sizes(sets), set_sizes(other_sets or sets)) >= self.threshold
+
+    def verify_crowds(self, stars: DataFrame, members: DataFrame) -> DataFrame:
+        return Differences(self.threshold, self.block_size).verify(stars, members, self._sets)
+
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        return shingle_sets(texts, self.width)

@@ -1,42 +1,58 @@
 """From candidates to exact links and classes, without ever making a row for a pair.
 
-Items that candidates connect form a *group*. A task compares a small group whole. A large group is
+Items that candidates connect form a *group*. A task compares a small group whole. A large group, a *crowd*, is
 dealt into blocks, and a task compares the candidates between two blocks, so every pair has exactly one
 place where it can be counted. Members that lie so close to their group's centre that any two of them
 must be linked form its *core*. They are counted by arithmetic and never compared with each other, so
 a tight group costs linear time even if it holds a third of all rows.
+
+A member is sent once to each block that it meets. A crowd therefore gets only as many blocks as keep every task
+busy (Okcan and Riedewald, 2011), unless they would outgrow a task's memory.
 """
 
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.candidates import first_reachable
 from cohortmill.llm.tasks import Columns, map_groups, materialize_summary
 from cohortmill.operators.components import connected_components, with_component_totals
 from cohortmill.operators.joins import fan_out, lookup
+from cohortmill.session import shuffle_partitions
 from cohortmill.sources.scratch import materialize
 
-_BLOCK_BYTES = 2 << 20
+# The most that is unpacked at once, the most that a block of a crowd holds, and what a row adds to its payload.
+_WHOLE_BYTES = 2 << 20
+_BLOCK_BYTES = 8 << 20
+_ROW_BYTES = 64
+
+# Meetings are hashed to tasks, so they only even out if each task gets several.
+_MEETINGS_PER_TASK = 2
 
 # The centre only decides how much comparing is saved, so a few members suffice to place it.
 _CENTRE_SAMPLE = 16
 
 
-class Measure(Protocol):
-    """An exact similarity with a threshold."""
+class Comparison(Protocol):
+    """An exact similarity with a threshold, computed for ``block_size`` payloads against as many at a time."""
 
     block_size: int
 
-    def links(self, payloads: pa.Array) -> np.ndarray:
-        """The square boolean matrix of the pairs that reach the threshold."""
+    def links(self, payloads: pa.Array, others: pa.Array | None = None) -> np.ndarray:
+        """The boolean matrix of the pairs that reach the threshold. Without ``others`` it is square."""
+
 
-    def in_core(self, sample: pa.Array, payloads: pa.Array) -> np.ndarray:
-        """Which payloads are so near the centre of ``sample`` that any two such are sure to be linked."""
+class Measure(Comparison, Protocol):
+    """A comparison that knows how to shorten the work on crowds."""
+
+    def verify_crowds(self, stars: DataFrame, members: DataFrame) -> DataFrame:
+        """The result of ``verify`` for the members of crowds, by way of ``around_centres`` and ``verify_in_blocks``."""
 
 
 @dataclass(frozen=True)
@@ -70,31 +86,50 @@ def verify(stars: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
     """
     groups = connected_components(stars.where("id != leader")).toDF("id", "group")
     members = materialize(items.join(groups.hint("merge"), "id"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(measure))
-    large = materialize_summary(sizes.where("blocks > 1"))
+    parts = F.ceil(F.greatest(F.count("*") / measure.block_size, F.sum("bytes") / _WHOLE_BYTES)).alias("parts")
+    large = materialize_summary(members.groupBy("group").agg(F.count("*").alias("size"), parts).where("parts > 1"))
     whole = lookup(members, large, ["group"], how="anti").withColumns({"block": F.lit(0), "other": F.lit(0)})
     found = _compare(whole, measure)
     if large.isEmpty():
         return found
-    return found.union(_verify_in_blocks(stars, lookup(members, large, ["group"], how="inner"), measure))
+    return found.union(measure.verify_crowds(stars, lookup(members, large, ["group"], how="inner")))
 
 
-def _blocks(measure: Measure) -> Column:
-    return F.ceil(F.greatest(F.count("*") / measure.block_size, F.sum("bytes") / _BLOCK_BYTES)).alias("blocks")
+def around_centres(members: DataFrame, schema: str, describe: Callable[[pa.Array, pa.Array], Columns]) -> DataFrame:
+    """Store each member's ``id``, ``group`` and ``copies``, with the columns of ``schema``.
 
+    ``describe`` makes those from a sample of a group's payloads and some of its members' payloads. It always gets
+    the same sample for one group, never an empty one, and so finds the same centre.
+    """
 
-def _verify_in_blocks(stars: DataFrame, members: DataFrame, measure: Measure) -> DataFrame:
-    marked = materialize(_mark_cores(members, measure))
-    totals = _blocks(measure), F.sum("copies").alias("total"), F.min("id").alias("first")
-    parts = lookup(marked, materialize_summary(marked.groupBy("group", "core").agg(*totals)), ["group", "core"])
+    def mark(rows: pa.RecordBatch) -> Columns:
+        is_sample = rows["is_sample"].to_numpy(zero_copy_only=False)
+        sample, part = rows["payload"].filter(is_sample), rows.filter(~is_sample)
+        return {**{name: part[name] for name in ("id", "group", "copies")}, **describe(sample, part["payload"])}
+
+    drawn = F.expr(f"id = group OR pmod(xxhash64(id, group), size) < least({_CENTRE_SAMPLE}, size / parts) - 1")
+    dealt = members.selectExpr("id", "group", "copies", "payload", "pmod(xxhash64(id), parts) AS part")
+    sample = members.where(drawn).join(dealt.select("group", "part").distinct(), "group").select(dealt.columns)
+    rows = sample.withColumn("is_sample", F.lit(True)).union(dealt.withColumn("is_sample", F.lit(False)))
+    return materialize(map_groups(rows, ["group", "part"], f"id bigint, group bigint, copies bigint, {schema}", mark))
+
+
+def verify_in_blocks(stars: DataFrame, members: DataFrame, comparison: Comparison) -> DataFrame:
+    """The result of ``verify`` for stored items that also name their ``group`` and say if they are in its ``core``."""
+    enough = math.sqrt(2 * _MEETINGS_PER_TASK * shuffle_partitions(members.sparkSession))
+    for_speed = F.least(F.count("*") / comparison.block_size, F.lit(enough))
+    blocks = F.ceil(F.greatest(for_speed, F.sum(F.col("bytes") + _ROW_BYTES) / _BLOCK_BYTES))
+    totals = blocks.alias("blocks"), F.sum("copies").alias("total"), F.min("id").alias("first")
+    sizes = materialize_summary(members.groupBy("group", "core").agg(*totals))
+    parts = lookup(members.select("id", "group", "core", "copies"), sizes, ["group", "core"])
     placed = parts.select("id", "core", F.expr("pmod(xxhash64(id), blocks) * 2 + int(core) AS block"))
 
     # A member visits each block that holds one of its candidates, but the core never visits the core.
-    starred = materialize(stars.join(placed, "id"))
+    starred = materialize(lookup(stars, placed, ["id"], how="inner"))
     hosts = starred.selectExpr("leader", "core AS other_core", "block AS other").distinct()
     guests = starred.withColumn("other_core", F.expr("explode(if(core, array(false), array(false, true)))"))
     visits = fan_out(guests, hosts, ["leader", "other_core"]).select("id", "block", "other").distinct()
-    compared = _compare(members.join(visits.hint("merge"), "id"), measure)
+    compared = _compare(members.join(visits.hint("merge"), "id"), comparison)
 
     within_core = parts.where("core").selectExpr("id", "total - copies AS links", "first AS leader")
     shares = materialize(compared.union(within_core))
@@ -103,33 +138,45 @@ def _verify_in_blocks(stars: DataFrame, members: DataFrame, measure: Measure) ->
     return with_component_totals(sums, "id", edges, F.min("id").alias("leader"))
 
 
-def _mark_cores(members: DataFrame, measure: Measure) -> DataFrame:
-    """Every block of a group gets the same sample, and so finds the same centre."""
-
-    def mark(rows: pa.RecordBatch) -> Columns:
-        is_sample = rows["is_sample"].to_numpy(zero_copy_only=False)
-        sample, block = rows["payload"].filter(is_sample), rows.filter(~is_sample)
-        core = measure.in_core(sample, block["payload"]) if len(sample) and len(block) else [False] * len(block)
-        return {**{name: block[name] for name in ("id", "group", "copies", "bytes")}, "core": core}
-
-    drawn = F.expr(f"pmod(xxhash64(id, group), size) < least({_CENTRE_SAMPLE}, size / blocks)")
-    sample = members.where(drawn).selectExpr("*", "true AS is_sample", "explode(sequence(0, blocks - 1)) AS block")
-    dealt = members.selectExpr("*", "false AS is_sample", "pmod(xxhash64(id), blocks) AS block")
-    schema = "id bigint, group bigint, copies bigint, bytes bigint, core boolean"
-    return map_groups(sample.union(dealt), ["group", "block"], schema, mark)
-
-
-def _compare(visits: DataFrame, measure: Measure) -> DataFrame:
+def _compare(visits: DataFrame, comparison: Comparison) -> DataFrame:
     """``id``, ``links`` and ``leader`` from each meeting of a ``block`` with an ``other``."""
 
     def compare(tile: pa.RecordBatch) -> Columns:
-        ids, block, other = (tile[name].to_numpy() for name in ("id", "block", "other"))
-        linked = measure.links(tile["payload"]) & (other[:, None] == block)
-        np.fill_diagonal(linked, False)
-        links = np.einsum("ij,j->i", linked, tile["copies"].to_numpy())
-        return {"id": ids[links > 0], "links": links[links > 0], "leader": ids[first_reachable(linked)[links > 0]]}
+        ids, copies, block, other = (tile[name].to_numpy() for name in ("id", "copies", "block", "other"))
+        links, firsts, payloads = np.zeros(len(tile), np.int64), np.arange(len(tile)), tile["payload"]
+        for rows, columns in _strips(block, other, comparison.block_size):
+            if rows is columns:
+                linked = np.triu(comparison.links(payloads.take(rows)), 1)
+            else:
+                linked = comparison.links(payloads.take(rows), payloads.take(columns))
+            links[rows] += np.einsum("ij,j->i", linked, copies[columns])
+            links[columns] += np.einsum("ij,i->j", linked, copies[rows])
+            down, across = np.nonzero(linked & (firsts[rows, None] != firsts[columns]))
+            _unite(firsts, rows[down], columns[across])
+        return {"id": ids[links > 0], "links": links[links > 0], "leader": ids[firsts[links > 0]]}
 
     tiles = visits.selectExpr(
         "id", "copies", "payload", "group", "block", "other", "least(block, other) low", "greatest(block, other) high"
     )
     return map_groups(tiles, ["group", "low", "high"], "id bigint, links bigint, leader bigint", compare)
+
+
+def _strips(block: np.ndarray, other: np.ndarray, size: int) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    """Two lists of at most ``size`` rows at a time, which together cover each pair of a meeting once."""
+
+    def cut(chosen: np.ndarray) -> list[np.ndarray]:
+        rows = np.flatnonzero(chosen)
+        return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+    if block[0] == other[0]:
+        return combinations_with_replacement(cut(block == other), 2)
+    return product(cut(block < other), cut(block > other))
+
+
+def _unite(firsts: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> None:
+    """Add links to ``firsts``, which holds for each row the first row that a chain of links leads to."""
+    while (apart := firsts[ends] != firsts[other_ends]).any():
+        ends, other_ends = firsts[ends[apart]], firsts[other_ends[apart]]
+        np.minimum.at(firsts, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
+        while ((further := firsts[firsts]) != firsts).any():
+            firsts[:] = further

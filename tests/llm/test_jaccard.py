@@ -54,6 +54,58 @@ def test_a_tight_crowd_is_counted_without_comparing_it_with_itself_or_bystanders
     assert sum(compared) == 0
 
 
+def filled(template, values):
+    words = template.split()
+    for place, value in values.items():
+        words[place] = value
+    return " ".join(words)
+
+
+@pytest.fixture
+def shipped(monkeypatch):
+    """The rows and payload bytes that each comparison of crowds is sent."""
+    sizes, compare = [], links._compare
+
+    def measured(rows, how):
+        if "core" in rows.columns:
+            sizes.append(tuple(rows.agg(F.count("*"), F.sum("bytes")).first()))
+        return compare(rows, how)
+
+    monkeypatch.setattr(links, "_compare", measured)
+    return sizes
+
+
+def test_a_loose_crowd_ships_its_differences_in_proportion_to_its_size(spark, shipped):
+    texts = [edited(prose(1, 200), seed, 3) for seed in range(800)]
+    jaccard.similarity_join(documents(spark, texts[:200]), block_size=32)
+    joined = jaccard.similarity_join(documents(spark, texts), block_size=32)
+    assert_same_rows(joined, brute_force(dict(enumerate(texts))))
+    (_, few), (_, many) = shipped
+    assert many <= 5 * few and many < sum(map(len, texts))
+
+
+def test_pages_that_fill_the_same_slots_are_compared_as_one(spark, shipped):
+    template = prose(1, 200)
+    # Twins that link with each other, that link only through the last text, and that link with nothing.
+    layouts = [(20, 60), (10, 40, 70, 100, 130), (25, 55, 85, 115, 145, 175)]
+    texts = [filled(template, dict.fromkeys(slots, f"value{n}")) for n in range(100) for slots in layouts]
+    texts.append(" ".join(word for place, word in enumerate(template.split()) if place not in layouts[1]))
+    expected = brute_force(dict(enumerate(texts)), threshold=0.78)
+    assert [row[1:3] for row in expected[3:6]] == [(99, 0), (1, 1), (0, 5)]
+    assert_same_rows(jaccard.similarity_join(documents(spark, texts), threshold=0.78, block_size=32), expected)
+    assert shipped[0][0] <= 8
+
+
+def test_additions_that_few_members_share_decide_their_links(spark, monkeypatch):
+    monkeypatch.setattr(links, "_BLOCK_BYTES", 4000)
+    template, chance = prose(1, 120), random.Random(0)
+    texts = [filled(template, {slot: f"value{chance.randrange(3)}" for slot in range(9, 120, 20)}) for _ in range(200)]
+    texts += [f"{template} {prose(seed // 2, 40)} end{seed}" for seed in range(20, 40)]
+    texts += [f"{template} {prose(seed, seed)}" for seed in range(27, 33)] + [template]
+    joined = jaccard.similarity_join(documents(spark, texts), block_size=8)
+    assert_same_rows(joined, brute_force(dict(enumerate(texts))))
+
+
 def test_odd_rows(spark):
     long, eight = prose(4, 200_000), "a b c d e f g h"
     texts = [None, None, "", " \n", "one", "ONE\xa0", "one two", "?!", "?!", eight, f"{eight} i", f"{eight} x y"]
