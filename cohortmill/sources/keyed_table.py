@@ -15,7 +15,8 @@ from cohortmill.sources.store import Load, Snapshot
 class KeyedTable:
     """An upsert appends new editions of rows, and readers keep the latest for each ``key`` (nulls equal).
 
-    After ``compact_after`` upserts the table is rewritten without its outdated rows.
+    The table is rewritten without its outdated rows once at least ``compact_after`` upserts have added half as
+    many rows as it had. All rewrites together thus cost a fixed multiple of the changes, however long it lives.
     """
 
     name: str
@@ -24,11 +25,16 @@ class KeyedTable:
 
     def upsert(self, load: Load, changed: DataFrame) -> DataFrame:
         """Insert or replace rows with distinct keys. Returns them as written."""
-        editions = changed.withColumn("_version", F.lit(load.version))
-        if len(load.folders.get(self.name, [])) < self.compact_after:
-            return load.append(self.name, editions).drop("_version")
-        compacted = latest_rows(load.read(self.name).unionByName(editions), self.key, "_version")
-        return load.replace(self.name, compacted).where(F.col("_version") == load.version).drop("_version")
+        editions, note = changed.withColumn("_version", F.lit(load.version)), f"{self.name}_growth"
+        had, added, upserts = load.notes.get(note, (0, 0, 0))
+        if self.name not in load or upserts + 1 < self.compact_after or 2 * added < had:
+            written = load.append_batch(self.name, editions, self.compact_after)
+            load.notes[note] = had, added + written.count(), upserts + 1
+            return written.drop("_version")
+        latest = latest_rows(load.read(self.name).unionByName(editions), self.key, "_version")
+        compacted = load.replace(self.name, latest)
+        load.notes[note] = compacted.count(), 0, 0
+        return compacted.where(F.col("_version") == load.version).drop("_version")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""

@@ -133,14 +133,17 @@ class Load(Snapshot):
     def append_batch(self, name: str, rows: DataFrame, fan_in: int = 16) -> DataFrame:
         """``append`` for a table that grows by many small loads.
 
-        Once the table has ``fan_in`` folders, one job reads them all and rewrites them as one.
+        Every ``fan_in`` batches are rewritten as one folder, which then stays, so no row is written more than twice.
         """
         if fan_in < 2:
             raise ValueError("A merge takes at least two folders.")
-        added = self.append(name, rows)
-        if len(self.folders[name]) >= fan_in:
-            self.read(name).write.parquet(rewritten := f"{self.folder}/rewritten/{name}")
-            self.folders[name] = [rewritten]
+        added, note = self.append(name, rows), f"{name}_batches"
+        recent = {*self.notes.get(note, ()), self.folders[name][-1]}
+        self.notes[note] = [folder for folder in self.folders[name] if folder in recent]
+        if len(self.notes[note]) >= fan_in:
+            batches = read_folders(self.spark, self.schemas[name], self.notes.pop(note))
+            batches.write.parquet(rewritten := f"{self.folder}/rewritten/{name}")
+            self.folders[name] = [*(folder for folder in self.folders[name] if folder not in recent), rewritten]
         return added
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:

@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -270,20 +271,72 @@ def test_appended_batches_merge_into_few_folders_and_earlier_readers_keep_their_
     for batch in range(1, 6):
         with store.load() as load:
             assert_same_rows(load.append_batch("log", spark.range(batch, batch + 1, 1, 1), fan_in=2), [(batch,)])
-        assert len(store.snapshot().folders["log"]) == 1
+        assert len(store.snapshot().folders["log"]) == (batch + 1) // 2
         editions.append(store.read("log"))
     for batches, edition in enumerate(editions, 1):
         assert_same_rows(edition, [(n + 1,) for n in range(batches)])
 
 
-def test_piled_up_folders_are_all_rewritten_as_one(spark, store):
+def rows_ever_written(store):
+    return sum(pq.read_metadata(path).num_rows for path in local(store.root).rglob("part-*.parquet"))
+
+
+def test_only_new_batches_are_rewritten_and_each_once(spark, store):
+    with store.load() as load:
+        load.replace("log", spark.range(-100, 0))
     folders = []
-    for batch in range(6):
+    for batch in range(7):
         with store.load() as load:
             load.append_batch("log", spark.range(batch, batch + 1, 1, 1), fan_in=3)
         folders.append(len(store.snapshot().folders["log"]))
-    assert folders == [1, 2, 1, 2, 1, 2]
-    assert_same_rows(store.read("log"), [(batch,) for batch in range(6)])
+    assert folders == [2, 3, 2, 3, 4, 3, 4]
+    assert rows_ever_written(store) == 100 + 7 + 6
+    assert_same_rows(store.read("log"), [(n,) for n in range(-100, 7)])
+
+
+def test_batches_of_a_replaced_table_do_not_come_back_in_a_merge(spark, store):
+    with store.load() as load:
+        load.append_batch("log", spark.range(1), fan_in=2)
+    with store.load() as load:
+        load.replace("log", spark.range(1, 2))
+    for batch in (2, 3):
+        with store.load() as load:
+            load.append_batch("log", spark.range(batch, batch + 1), fan_in=2)
+    assert_same_rows(store.read("log"), [(1,), (2,), (3,)])
+
+
+def test_a_merge_that_fails_is_made_by_the_next_load(spark, store):
+    with store.load() as load:
+        load.append_batch("log", spark.range(1), fan_in=2)
+    with pytest.raises(ConnectionError), store.load() as load:
+        load.append_batch("log", spark.range(1, 2), fan_in=2)
+        raise ConnectionError
+    with store.load() as load:
+        load.append_batch("log", spark.range(2, 3), fan_in=2)
+    assert len(load.folders["log"]) == 1
+    assert_same_rows(store.read("log"), [(0,), (2,)])
+
+
+def test_a_keyed_table_is_rewritten_only_after_changes_in_proportion_to_its_size(spark, store):
+    table, expected = KeyedTable("t", ["id"], compact_after=2), {}
+
+    def upsert(rows):
+        with store.load() as load:
+            table.upsert(load, spark.range(0, rows, 1, 1).selectExpr("id", f"{load.version} AS value"))
+        expected.update(dict.fromkeys(range(rows), load.version))
+
+    upsert(1000)
+    upsert(1)
+    before = rows_ever_written(store)
+    for _ in range(6):
+        upsert(5)
+    assert rows_ever_written(store) - before == 2 * 6 * 5
+    assert_same_rows(table.read(store.snapshot()), expected.items())
+
+    upsert(500)
+    upsert(1)
+    assert store.read("t").count() == 1000
+    assert_same_rows(table.read(store.snapshot()), expected.items())
 
 
 def test_scratch_lies_in_the_shared_folder(spark):
