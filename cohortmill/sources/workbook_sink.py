@@ -6,7 +6,7 @@ A tab holds about a million rows at most, so each task writes as many workbooks
 import io
 import json
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 from xml.sax.saxutils import escape, quoteattr
 
@@ -23,6 +23,9 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA = "application/vnd.openxmlformats"
 _BEFORE_TEXT, _AFTER_TEXT = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
+# A workbook is closed at so much XML, which bounds what a task holds however long the cells are.
+_SHEET_BYTES = 256 << 20
+
 # Characters that XML cannot carry as they are, and how a workbook spells them.
 _ESCAPES = {
     "&": "&amp;",
@@ -34,23 +37,36 @@ _ESCAPES = {
 
 def write_workbooks(df: DataFrame, folder: str, tab: str, rows_per_file: int = 100_000) -> None:
     """Write ``1.xlsx``, ``2.xlsx`` and so on, each with a header. Integers stay numbers; all else is text."""
-    fixed_parts = _fixed_parts(tab)
     header = "".join(f"{_BEFORE_TEXT}{escape(name)}{_AFTER_TEXT}" for name in df.columns)
     cells = (_number_cell(df[name]) if kind.endswith("int") else _text_cell(df[name]) for name, kind in df.dtypes)
-    rows = df.select(F.concat(*(F.coalesce(cell, F.lit("<c/>")) for cell in cells)))
+    rows = df.select(F.concat(*(F.coalesce(cell, F.lit("<c/>")) for cell in cells)).cast("binary"))
+    pack = _packer(_fixed_parts(tab), header, rows_per_file)
+    lay_out(surrogate_keys(rows.mapInArrow(pack, "content binary"), "file_id"), "xlsx", folder)
+
+
+def _packer(fixed_parts: dict[str, str], header: str, rows_per_file: int, sheet_bytes: int = _SHEET_BYTES) -> Callable:
+    """The task that turns the XML of rows into workbooks. Rows are compressed as they come, so no tab is held whole."""
+
+    def workbook(lines: Iterator[bytes]) -> bytes:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, xml in fixed_parts.items():
+                archive.writestr(name, xml)
+            with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+                written = sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData><row>{header}</row>'.encode())
+                for line in lines:
+                    written += sheet.write(b"<row>%b</row>" % line)
+                    if written >= sheet_bytes:
+                        break
+                sheet.write(b"</sheetData></worksheet>")
+        return content.getvalue()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = chain.from_iterable(batch[0].to_pylist() for batch in batches)
-        while chunk := list(islice(lines, rows_per_file)):
-            body = "".join(f"<row>{line}</row>" for line in (header, *chunk))
-            sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-                for name, xml in {**fixed_parts, "xl/worksheets/sheet1.xml": sheet}.items():
-                    archive.writestr(name, xml)
-            yield pa.record_batch({"content": [content.getvalue()]})
+        lines = (line.as_py() for batch in batches for line in batch[0])
+        for first in lines:
+            yield pa.record_batch({"content": [workbook(chain([first], islice(lines, rows_per_file - 1)))]})
 
-    lay_out(surrogate_keys(rows.mapInArrow(pack, "content binary"), "file_id"), "xlsx", folder)
+    return pack
 
 
 def _number_cell(value: Column) -> Column:

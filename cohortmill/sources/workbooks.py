@@ -1,6 +1,7 @@
 """Reading and validating many workbooks at once. A workbook cannot be split, so files are the unit of work."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,6 +34,9 @@ _DECODED = pa.schema(
 )
 _ROWS_PER_BATCH = 10_000
 
+# So many rows are Python objects at a time, which take several times the room of their text.
+_ROWS_PER_CHUNK = 1000
+
 
 def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The rows of each first tab, with ``cells`` in the order of ``headers``.
@@ -40,38 +44,55 @@ def decode(files: DataFrame, headers: Sequence[str], optional: Sequence[str] = (
     ``cell_types`` has a letter for the type of each cell. Row 1 always appears, and an unreadable
     file gives one row with a null ``sheet_row``. Of two columns with one header the leftmost counts.
     """
+    return files.select(*FILE_KEY, "content").mapInArrow(_decoder(headers, optional), from_arrow_schema(_DECODED))
 
-    def rows_of(content: bytes) -> list[tuple]:
-        rows, places = [], {}
-        for number, cells in xlsx.FirstTab(content).rows():
-            if number == 1:
-                places = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
-            else:
-                texts, types = zip(*(cells.get(places.get(header), (None, xlsx.TEXT)) for header in headers))
-                rows.append((number, texts, "".join(types)))
-        missing = ",".join(sorted(set(headers) - set(optional) - set(places)))
-        return [(missing, *row) for row in [(1, None, None), *rows]]
 
-    def batches_of(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(rows), _ROWS_PER_BATCH):
-            columns = zip(*rows[start : start + _ROWS_PER_BATCH])
-            yield pa.record_batch(list(columns), schema=_DECODED)
+def _decoder(headers: Sequence[str], optional: Sequence[str]) -> Callable:
+    """The task behind ``decode``. Damage may show only at a file's end, so its rows wait, packed as Arrow batches."""
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)), schema=_DECODED)
+
+    def batches_of(key: tuple, content: bytes) -> list[pa.RecordBatch]:
+        places = {}
+
+        def data() -> Iterator[tuple]:
+            nonlocal places
+            for number, cells in xlsx.FirstTab(content).rows():
+                if number == 1:
+                    places = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
+                else:
+                    texts, types = zip(*(cells.get(places.get(header), (None, xlsx.TEXT)) for header in headers))
+                    yield *key, None, number, texts, "".join(types)
+
+        rows, batches = chain([(*key, None, 1, None, None)], data()), []
+        while chunk := list(islice(rows, _ROWS_PER_CHUNK)):
+            batches.append(batch_of(chunk))
+        missing = ",".join(sorted(set(headers) - set(optional) - set(places)))
+        place = _DECODED.get_field_index("missing_headers")
+        return [batch.set_column(place, "missing_headers", pa.repeat(missing, len(batch))) for batch in batches]
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
         for batch in batches:
             for file_id, file_name, content in zip(*batch.columns):
+                key = file_id.as_py(), file_name.as_py()
                 try:
-                    rows = rows_of(content.as_py())
+                    decoded = batches_of(key, content.as_py())
                 except xlsx.DAMAGE:
-                    rows = [(None, None, None, None)]
-                pending += [(file_id.as_py(), file_name.as_py(), *row) for row in rows]
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield from batches_of(pending)
-                    pending = []
-        yield from batches_of(pending)
-
-    return files.select(*FILE_KEY, "content").mapInArrow(decode_files, from_arrow_schema(_DECODED))
+                    decoded = [batch_of([(*key, None, None, None, None)])]
+                yield from decoded
+
+    def in_full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, rows = [], 0
+        for decoded in decode_files(batches):
+            pending.append(decoded)
+            rows += len(decoded)
+            if rows >= _ROWS_PER_BATCH:
+                yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+                pending, rows = [], 0
+        yield from pa.Table.from_batches(pending, _DECODED).combine_chunks().to_batches()
+
+    return in_full_batches
 
 
 def validate(decoded: DataFrame) -> DataFrame:
