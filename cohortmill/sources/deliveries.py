@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.rows import InvalidInput
 from cohortmill.operators.sizing import bytes_setting
+from cohortmill.session import session_with
 from cohortmill.sources import csv_ranges, filesystem
 from cohortmill.sources.csv_dialect import Dialect
 from cohortmill.sources.scratch import scratch_folder
@@ -26,6 +27,9 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 # A CSV file that is parsed as one value needs several times its size in memory.
 _WHOLE_FILE_BYTES = 16 << 20
 
+# Spark reckons 4 MB for opening a file, which gives a task 32 files at most, however small they are.
+_OPEN_COST_SETTING, _OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 64 << 10
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file of a folder, or for a single file. Executors read the contents."""
@@ -65,11 +69,19 @@ def fingerprint(spark: SparkSession, folder: str) -> int | None:
 
 
 def _binary_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """A scan whose tasks each take many small files. It keeps the settings of the session that opened it."""
     paths = [paths] if isinstance(paths, str) else paths
     for path in paths:
         if not filesystem.exists(spark, path):
             raise InvalidInput(f"There is no {path}.")
-    return spark.read.format("binaryFile").load(list(map(filesystem.literal, paths)))
+    open_cost = min(bytes_setting(spark, _OPEN_COST_SETTING), _OPEN_COST_BYTES)
+    reader = session_with(spark, {_OPEN_COST_SETTING: str(open_cost)}).read.format("binaryFile")
+    view = f"cohortmill_{uuid4().hex}"
+    reader.load(list(map(filesystem.literal, paths))).select("*", "_metadata").createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
