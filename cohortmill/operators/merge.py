@@ -90,5 +90,6 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Column | str) -> DataF
 
 def collated_list(df: DataFrame, key: Sequence[str], item: str, name: str, separator: str = "; ") -> DataFrame:
     """Each key's distinct items joined in dictionary order: ``Chimie; Économie; Physique``."""
-    entries = df.select(*key, F.struct(fold_accents(F.col(item)).alias("folded"), item).alias("_entry"))
-    return entries.groupBy(*key).agg(F.array_join(F.sort_array(F.collect_set("_entry"))[item], separator).alias(name))
+    sets = df.groupBy(*key).agg(F.collect_set(item).alias(name))
+    entries = F.transform(name, lambda value: F.struct(fold_accents(value).alias("folded"), value.alias("item")))
+    return sets.select(*key, F.array_join(F.sort_array(entries)["item"], separator).alias(name))

@@ -24,7 +24,7 @@ from cohortmill.operators.rows import (
     filter_required_and_any,
     select_aliased,
 )
-from cohortmill.operators.sizing import materialize_if_large
+from cohortmill.operators.sizing import is_broadcast_size, materialize_if_large
 from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
 from cohortmill.session import concurrently
 from cohortmill.sources.scratch import materialize
@@ -43,6 +43,9 @@ SOURCES = {
 }
 FACT_LOOKUPS = (schema.SCHOOLS, schema.PROJECTS, schema.INTERNSHIPS)
 
+# The dimensions with long values, and the column in which a 64-bit hash stands in for those in a shuffle.
+_HASHES = {schema.PROJECTS: "project_hash", schema.INTERNSHIPS: "internship_hash"}
+
 # A row that lacks one of these finds no member. In all other lookup columns, null finds null.
 _STRICT = ("entreprise", "pays_entreprise", "ecole")
 _LOOKUP_TEXTS = [source for sources in SOURCES.values() for source in sources.values() if source in schema.TEXTS]
@@ -86,8 +89,9 @@ def member_match(table: str, members: DataFrame) -> Match:
 
 def key_profile(staging: DataFrame) -> KeyProfile:
     """The frequent people, employments, schools, projects and internships, for all lookups of one build."""
-    key_sets = [strict + null_safe for strict, null_safe in map(_lookup_keys, SOURCES)]
-    return KeyProfile(lookup_values(staging.withColumns(_linked_employment()), SOURCES), [list(PERSON), *key_sets])
+    key_sets = [[_HASHES[table]] if table in _HASHES else sum(_lookup_keys(table), []) for table in SOURCES]
+    values = lookup_values(staging.withColumns(_linked_employment()), SOURCES)
+    return KeyProfile(_with_hashes(values), [list(PERSON), *key_sets])
 
 
 def employments(staging: DataFrame) -> DataFrame:
@@ -153,10 +157,23 @@ def subject_lists(staging: DataFrame, student_members: DataFrame, profile: KeyPr
 
 
 def year_keys(staging: DataFrame, members: Mapping[str, DataFrame], profile: KeyProfile | None = None) -> DataFrame:
-    """Each person-year's distinct combinations of school, project and internship ids, stored."""
-    matches = (member_match(table, members[table]) for table in FACT_LOOKUPS)
-    resolved = lookup_all(lookup_values(named_years(staging), FACT_LOOKUPS), *matches, profile=profile)
-    return materialize(distinct_rows(resolved, [*PERSON_YEAR, *(PRIMARY_KEYS[table] for table in FACT_LOOKUPS)]))
+    """Each person-year's distinct combinations of school, project and internship ids, stored.
+
+    ``members`` must hold all that ``staging`` yields. If no two of them share a hash, a row's hash can then only be
+    that of its own member, and the texts stay out of the shuffles. Otherwise the texts are compared.
+    """
+    rows = _with_hashes(lookup_values(named_years(staging), FACT_LOOKUPS))
+    ids = [PRIMARY_KEYS[table] for table in FACT_LOOKUPS]
+    by_text = {table: member_match(table, members[table]) for table in FACT_LOOKUPS}
+    by_hash = {table: _hash_match(table, by_text[table]) for table in _HASHES if not is_broadcast_size(members[table])}
+    if not all(map(_has_unique_keys, by_hash.values())):
+        by_hash, profile = {}, None
+    profile = profile or KeyProfile(rows, [match.keys for match in (by_text | by_hash).values()])
+    rows = lookup_all(rows, *(match for table, match in by_text.items() if table not in by_hash), profile=profile)
+    rows = rows.drop(*(key for match in by_text.values() for key in match.keys))
+    for match in by_hash.values():
+        rows = lookup_all(rows, match, profile=profile).drop(*match.keys)
+    return materialize(distinct_rows(rows, [*PERSON_YEAR, *ids]))
 
 
 def facts(keys: DataFrame, subject_list_members: DataFrame) -> DataFrame:
@@ -213,6 +230,27 @@ def _lookup_keys(table: str) -> tuple[list[str], list[str]]:
     return [key for key in keys if key in _STRICT], [key for key in keys if key not in _STRICT]
 
 
+def _hash(table: str) -> Column:
+    """The hash of a member's staging columns. ``xxhash64`` skips nulls, so their places are hashed too."""
+    keys = SOURCES[table].values()
+    return F.xxhash64(*keys, *map(F.isnull, keys))
+
+
+def _with_hashes(values: DataFrame) -> DataFrame:
+    """Give rows from ``lookup_values`` the hash of their project, and of their internship if that is a member."""
+    internship = F.when(finds_internship(), _hash(schema.INTERNSHIPS))
+    hashes = {schema.PROJECTS: _hash(schema.PROJECTS), schema.INTERNSHIPS: internship}
+    return values.withColumns({_HASHES[table]: hashed for table, hashed in hashes.items()})
+
+
+def _hash_match(table: str, by_text: Match) -> Match:
+    return Match(by_text.table.select(PRIMARY_KEYS[table], _hash(table).alias(_HASHES[table])), [_HASHES[table]])
+
+
+def _has_unique_keys(match: Match) -> bool:
+    return match.table.groupBy(*match.keys).count().where("count > 1").isEmpty()
+
+
 def _linked_employment() -> dict[str, Column]:
     linked = (F.col("entreprise") != "") & (F.col("pays_entreprise") != "")
     return {name: F.when(linked, F.col(name)) for name in SOURCES[schema.EMPLOYMENTS].values()}

@@ -23,6 +23,9 @@ from cohortmill.sources import filesystem
 # The comment on the catalog entries that this library declares, and may therefore replace.
 OWN_ENTRY = "Published by cohortmill"
 
+# The tables are mostly text, which Snappy, the default, leaves much larger.
+COMPRESSION = "zstd"
+
 _DESCRIPTION = "_layout.json"
 
 
@@ -57,7 +60,7 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write arranged rows into a new folder."""
-        writer = rows.write.format("parquet").option("path", folder)
+        writer = rows.write.format("parquet").options(path=folder, compression=COMPRESSION)
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         if self.bucket_by:

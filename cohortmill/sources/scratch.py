@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.sources import filesystem
+from cohortmill.sources.layouts import COMPRESSION
 from cohortmill.sources.store import Store
 
 _RUN = f"cohortmill-{uuid4().hex}"
@@ -41,7 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, "step")
     _temporary.get([]).append(folder)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -50,7 +51,7 @@ def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -
     folder = scratch_folder(spark, "step")
     _temporary.get([]).append(folder)
     with temporary_steps(spark):
-        (outcome := compute()).write.parquet(folder)
+        (outcome := compute()).write.parquet(folder, compression=COMPRESSION)
     return spark.read.schema(outcome.schema).parquet(folder)
 
 
