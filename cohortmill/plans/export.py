@@ -47,19 +47,26 @@ _JOIN_ORDER = (schema.INTERNSHIPS, schema.STUDENTS, schema.SUBJECT_LISTS, schema
 _FLAT_ORDER = ("matched_student", "annee", "id_template")
 
 
-def _widened_facts(star: Star, from_student: Mapping[str, str]) -> DataFrame:
+def _widened_facts(star: Star, from_student: Mapping[str, str], keep_keys: bool = False) -> DataFrame:
     def match(table: str, source: Star = star) -> Match:
         key = PRIMARY_KEYS[table]
         sources = {key: key, **FLAT_SOURCES[table], **(from_student if table == schema.STUDENTS else {})}
         return Match(select_aliased(source.read(table), sources), [key])
 
+    def widen(rows: DataFrame, tables: Sequence[str]) -> DataFrame:
+        profile = KeyProfile(star.facts, [[PRIMARY_KEYS[table]] for table in tables])
+        for table in tables:
+            rows = lookup_all(rows, match(table), profile=profile)
+            # A salt reads the whole row, so Spark cannot tell that a key is no longer needed.
+            rows = rows if keep_keys else rows.drop(PRIMARY_KEYS[table])
+        return rows
+
     if not star.in_buckets or is_broadcast_size(star.students):
-        return lookup_all(star.facts, *map(match, _JOIN_ORDER))
+        return widen(star.facts, _JOIN_ORDER)
     # The students must come first, while the facts still lie in their buckets.
     students = match(schema.STUDENTS, star.in_buckets).table
     named = lookup_in_buckets(star.in_buckets.facts, students, "id_etudiant", star.facts)
-    others = [match(table) for table in _JOIN_ORDER if table != schema.STUDENTS]
-    return lookup_all(named, *others, profile=KeyProfile(star.facts, [other.keys for other in others]))
+    return widen(named, [table for table in _JOIN_ORDER if table != schema.STUDENTS])
 
 
 def flat_view(star: Star, keep: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +85,8 @@ def detailed_view(star: Star) -> DataFrame:
     employed = lookup(star.students, star.employments, ["id_employe"])
     extended = Star(lambda table: employed if table == schema.STUDENTS else star.read(table))
     employment = {name: name for name in STAR_TYPES[schema.EMPLOYMENTS]}
-    return _widened_facts(extended, employment).select(*{**STAR_TYPES[schema.FACTS], **FLAT_TYPES, **employment})
+    widened = _widened_facts(extended, employment, keep_keys=True)
+    return widened.select(*{**STAR_TYPES[schema.FACTS], **FLAT_TYPES, **employment})
 
 
 def flat_view_with_employment(star: Star) -> DataFrame:

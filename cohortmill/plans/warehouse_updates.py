@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import schema
-from cohortmill.operators.joins import Match, lookup, lookup_all, lookup_distinct, with_group_totals
+from cohortmill.operators.joins import KeyProfile, Match, lookup, lookup_all, lookup_distinct, with_group_totals
 from cohortmill.operators.numbering import absent_members
 from cohortmill.operators.rows import distinct_rows, filter_not_null, union_all
 from cohortmill.plans import dimensions, export, warehouse
-from cohortmill.schema import NAMES, PERSON, PERSON_YEAR, PRIMARY_KEYS
+from cohortmill.schema import NAMES, PERSON, PRIMARY_KEYS
 from cohortmill.session import concurrently
 from cohortmill.sources.scratch import materialize
 from cohortmill.sources.store import Load
@@ -20,6 +20,9 @@ from cohortmill.sources.tables import Star
 # What a fact says. Equal subject lists have different ids, so their text stands in.
 _FACT_CONTENT = ("annee", "id_etudiant", "id_ecole", "id_projet", "id_stage", "nom_matiere")
 
+# What tells derived facts apart. A derived subject list belongs to one student and year.
+_DERIVED_KEY = ("id_matiere", "id_ecole", "id_projet", "id_stage")
+
 
 class _Extension:
     """The rows that a load adds to its star. A member equal to a stored one takes that one's id instead."""
@@ -36,8 +39,11 @@ class _Extension:
         if table in (schema.SUBJECT_LISTS, schema.FACTS):
             self.new[table] = number(members)
             return self.new[table]
-        reusable = warehouse.lowest_ids(table, self.stored[table])
-        known = materialize(lookup_distinct(members, reusable, null_safe=members.columns))
+        # As one struct, in which nulls are equal, the values are grouped and joined in the same shuffle.
+        values = F.struct(*members.columns).alias("member")
+        reusable = self.stored[table].select(values, key).groupBy("member").agg(F.min(key).alias(key))
+        found = lookup_distinct(members.select(values).distinct(), reusable, ["member"])
+        known = materialize(found.select("member.*", key))
         self.new[table] = number(known.where(F.isnull(key)).drop(key))
         return self.new[table].unionByName(known.where(F.isnotnull(key)))
 
@@ -81,29 +87,40 @@ def restate(staging: DataFrame, load: Load, on_written: warehouse.Progress = lam
     ``inserted``) and, unless it is new, its ``stored_id``.
     """
     extension = _Extension(load)
-    (members, wanted), before = dimensions.derive_star(staging, extension.identify), Star(extension.stored.get)
-    lists = members[schema.SUBJECT_LISTS]
+    members, wanted = dimensions.derive_star(staging, extension.identify, dimensions.key_profile(staging))
+    before, lists = Star(extension.stored.get), members[schema.SUBJECT_LISTS]
     texts = lists.select("id_matiere", "nom_matiere")
-    derived = materialize(lookup(materialize(wanted), texts, ["id_matiere"]))
-    people = Match(before.students.select("id_etudiant", *PERSON), ["id_etudiant"])
-    stored = materialize(lookup_all(before.facts, people, Match(before.subject_lists, ["id_matiere"])))
-
-    restated = lookup(stored, distinct_rows(lists, PERSON_YEAR), [*NAMES, "annee"], ["date_naissance"], how="semi")
-    restated = materialize(restated.select("id_template", *_FACT_CONTENT))
-    outdated = lookup(restated, derived, null_safe=_FACT_CONTENT, how="anti")
-    deletions = materialize(outdated.select("id_template", F.lit("deleted").alias("action")))
-    judged = lookup_distinct(before.facts, deletions, ["id_template"]).fillna({"action": "kept"})
-    unknown = lookup_distinct(derived, distinct_rows(restated, _FACT_CONTENT), null_safe=_FACT_CONTENT, how="anti")
-    inserted = extension.identify(schema.FACTS, unknown.drop("nom_matiere"))
+    derived = materialize(wanted)
+    compared = _with_equal_fact(_restated_facts(before, lists), derived, texts)
+    deletions = compared.where("id_matiere IS NULL").select("id_template", F.lit("deleted").alias("action"))
+    judged = materialize(lookup_distinct(before.facts, deletions, ["id_template"]).fillna({"action": "kept"}))
+    confirmed = distinct_rows(compared.where("id_matiere IS NOT NULL"), _DERIVED_KEY)
+    inserted = extension.identify(schema.FACTS, lookup_distinct(derived, confirmed, null_safe=_DERIVED_KEY, how="anti"))
     extension.new[schema.SUBJECT_LISTS] = texts.join(distinct_rows(inserted, ["id_matiere"]), "id_matiere", "semi")
 
     kept = dimensions.stored_form(schema.FACTS, judged.where("action = 'kept'"))
     extension.write(on_written, lambda new_facts: load.replace(schema.FACTS, kept.union(new_facts)))
-    facts = judged.withColumn("stored_id", F.col("id_template")).unionByName(
-        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
-    )
-    both = Star(lambda table: facts if table == schema.FACTS else load.read(table))
-    return export.flat_view(both, keep=["action", "stored_id"]).drop("id_template")
+    facts = judged.unionByName(inserted.withColumn("action", F.lit("inserted")))
+    flat = export.flat_view(Star(lambda table: facts if table == schema.FACTS else load.read(table)), keep=["action"])
+    stored_id = F.when(F.col("action") != "inserted", F.col("id_template"))
+    return flat.withColumn("id_template", stored_id).withColumnRenamed("id_template", "stored_id")
+
+
+def _restated_facts(star: Star, person_years: DataFrame) -> DataFrame:
+    """The id and content of the stored facts of some person-years. Names meet the students, not their many facts."""
+    years = person_years.groupBy(*PERSON).agg(F.collect_set("annee").alias("years"))
+    students = lookup(star.students.select("id_etudiant", *PERSON), years, NAMES, ["date_naissance"], how="inner")
+    profile = KeyProfile(star.facts, [["id_etudiant"], ["id_matiere"]])
+    of_students = Match(students.select("id_etudiant", "years"), ["id_etudiant"], how="inner")
+    facts = lookup_all(star.facts, of_students, profile=profile).where("array_contains(years, annee)").drop("years")
+    listed = lookup_all(facts, Match(star.subject_lists, ["id_matiere"]), profile=profile)
+    return materialize(listed.select("id_template", *_FACT_CONTENT))
+
+
+def _with_equal_fact(stored: DataFrame, derived: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each stored fact's id with the key of the derived fact that equals it. ``id_matiere`` is null if none does."""
+    paired = lookup(stored, lookup(derived, texts, ["id_matiere"]), null_safe=_FACT_CONTENT)
+    return materialize(paired.select("id_template", *_DERIVED_KEY))
 
 
 def _highest_values(tables: dict[str, DataFrame]) -> dict[str, int | None]:
