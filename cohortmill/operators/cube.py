@@ -1,21 +1,32 @@
 """A cube with exact distinct counts that does not multiply the rows before shuffling them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The rows that one task may have to tell apart in memory after the fan-out.
+_ROWS_PER_TASK = 1_000_000
 
-def cube_with_distinct_counts(df: DataFrame, axes: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
+
+def cube_with_distinct_counts(
+    df: DataFrame, axes: Sequence[str], counted: Mapping[str, str], input_rows: int | None = None
+) -> DataFrame:
     """For every grouping by a subset of ``axes``: ``rolled_up`` (its grouping id), ``rows`` and distinct counts.
 
     ``counted`` maps each result column to the column whose distinct non-null values it counts; these
     share one type. With three axes and two counts, ``cube`` would shuffle 16 rows for each input row.
     Here a value's finest cells first meet in one task, and only there fan out into the subtotals. A
     value has at most one row for each cell by then, however frequent it is.
+
+    Spark would size those tasks by what they read, before it multiplies. Their number follows ``input_rows``
+    instead, which is counted unless it is given.
     """
+    fanned_out = (df.count() if input_rows is None else input_rows) * len(counted) * 2 ** len(axes)
+    tasks = max(math.ceil(fanned_out / _ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
     stacked = df.select(*axes, F.posexplode(F.array(*counted.values())).alias("_kind", "_value"))
-    cells = stacked.groupBy(*stacked.columns).count().repartition("_kind", "_value")
+    cells = stacked.groupBy(*stacked.columns).count().repartition(tasks, "_kind", "_value")
 
     groupings = cells.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))))
     bits = {axis: F.getbit("rolled_up", F.lit(bit)) for bit, axis in enumerate(reversed(axes))}

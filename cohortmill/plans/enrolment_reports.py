@@ -26,7 +26,7 @@ def enrolment_cube(star: Star) -> DataFrame:
         Match(star.schools, ["id_ecole"]),
     )
     counted = {"students": "id_etudiant", "internships": "id_stage"}
-    cube = cube_with_distinct_counts(facts, ["annee", "nom_ecole", "nationalite"], counted)
+    cube = cube_with_distinct_counts(facts, ["annee", "nom_ecole", "nationalite"], counted, star.facts.count())
     return cube.withColumnRenamed("rows", "facts")
 
 
